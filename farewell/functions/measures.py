@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farewell.functions.time import ColumnOrName
+from farewell.functions.rows import ColumnOrName, as_column
 
 
 def total(values: ColumnOrName) -> Column:
@@ -11,9 +11,19 @@ def total(values: ColumnOrName) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """Money as a whole number. Sums of it are just as exact as those of wide decimals, and several times faster."""
+    return (as_column(amount) * 100).cast("long")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    """Money in the type in which it is stored."""
+    return (as_column(cents) * F.expr("0.01BD")).cast("decimal(18,2)")
+
+
 def money_total(amounts: ColumnOrName) -> Column:
-    """``total`` in the type in which money is stored."""
-    return total(amounts).cast("decimal(18,2)")
+    """The ``total`` of a money column."""
+    return from_cents(total(to_cents(amounts)))
 
 
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -1,10 +1,16 @@
-"""Turn one row into a fixed handful of rows."""
+"""Small building blocks: naming the conditions that hold, and turning one row into a fixed handful."""
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """Generate one row per mapping of column names to columns or constants."""

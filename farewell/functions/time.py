@@ -9,6 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farewell.functions.rows import ColumnOrName, as_column
+
 # Fixed offsets from UTC of the zones in which the service reports.
 ZONE_OFFSETS = {"IST": timedelta(minutes=330), "CDT": timedelta(minutes=-300)}
 IST = ZONE_OFFSETS["IST"]
@@ -19,12 +21,6 @@ DAY = timedelta(days=1)
 GRACE = timedelta(hours=3)
 EPOCH = datetime(1970, 1, 1)
 
-ColumnOrName = Column | str
-
-
-def _column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
 
 def timestamp(moment: datetime) -> Column:
     """A UTC time as a ``timestamp_ntz`` literal."""
@@ -35,28 +31,28 @@ def timestamp(moment: datetime) -> Column:
 
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, floored: one second backwards is -1."""
-    return F.unix_date((timestamp(EPOCH) + (_column(end) - _column(start))).cast("date")).cast("long")
+    return F.unix_date((timestamp(EPOCH) + (as_column(end) - as_column(start))).cast("date")).cast("long")
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end``, with their fraction."""
-    return (_column(end) - _column(start)).cast("decimal(18,6)").cast("double")
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
 def slot(moment: ColumnOrName, width: timedelta) -> Column:
     """Number consecutive stretches of time. Two moments in one slot are less than ``width`` apart."""
-    seconds = (_column(moment) - timestamp(datetime.min)).cast("long")
+    seconds = (as_column(moment) - timestamp(datetime.min)).cast("long")
     return F.floor(seconds / width.total_seconds())
 
 
 def ist_day(moment: ColumnOrName) -> Column:
     """The Indian calendar date of a moment."""
-    return (_column(moment) + IST).cast("date")
+    return (as_column(moment) + IST).cast("date")
 
 
 def ist_day_start(day: ColumnOrName) -> Column:
     """The UTC time at which an Indian calendar date begins."""
-    return _column(day).cast("timestamp_ntz") - IST
+    return as_column(day).cast("timestamp_ntz") - IST
 
 
 def ist_hour_start(moment: ColumnOrName) -> Column:
@@ -66,4 +62,4 @@ def ist_hour_start(moment: ColumnOrName) -> Column:
 
 def first_open_day(moment: ColumnOrName) -> Column:
     """The earliest Indian date that has not closed by a moment, counting its grace period."""
-    return ist_day(_column(moment) - GRACE)
+    return ist_day(as_column(moment) - GRACE)

@@ -17,8 +17,9 @@ from farewell.models.training_set import assembler
 from farewell.session import concurrently
 
 SEED = 7
-FOREST_TREES = 60
-BOOSTING_TREES = 15
+# Each boosted tree costs a pass over the examples per level. On held-out riders, more trees gained nothing.
+FOREST_TREES = 30
+BOOSTING_TREES = 10
 BOOSTING_STEP = 0.3
 MIN_LEAF_RIDERS = 10
 

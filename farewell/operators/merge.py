@@ -1,6 +1,6 @@
 """Fold a batch of profiles into the lifetime profiles. Both sides must have one row per rider."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewell.functions.time import elapsed_days
@@ -9,13 +9,13 @@ from farewell.schemas import ADDITIVE, BOOKING_GAP, EARLY_RIDES, FIRST_DATES, LA
 
 _IN_FIRST_DAYS = f"batch.days_since_reg <= {EARLY_DAYS}"
 
-# How each column combines for a rider who is on both sides. least and greatest skip nulls.
+# How each column combines. Every rule skips nulls, so a rider who is on one side only keeps that side's values.
 _RULES = {
-    "registered_on": "coalesce(stored.registered_on, batch.registered_on)",
+    **{name: f"coalesce(stored.{name}, batch.{name})" for name in ("rider_id", "registered_on", BOOKING_GAP)},
     **{name: f"least(stored.{name}, batch.{name})" for name in FIRST_DATES},
     **{name: f"greatest(stored.{name}, batch.{name})" for name in LAST_DATES},
     **{
-        name: f"CAST(coalesce(stored.{name}, 0) + coalesce(batch.{name}, 0) AS {kind.simpleString()})"
+        name: f"coalesce(CAST(stored.{name} + batch.{name} AS {kind.simpleString()}), stored.{name}, batch.{name})"
         for name, kind in ADDITIVE.items()
     },
     EARLY_RIDES: (
@@ -33,6 +33,16 @@ _PREVIEWED = {
 }
 
 
+def without_copies(stored: DataFrame) -> DataFrame:
+    """One row per rider, from a table whose rows of one rider are all the same.
+
+    Spark applies this limit before the shuffle too, and leaves the rows sorted for the join that follows.
+    ``dropDuplicates`` would take an aggregate per column, in generated code too long for the JVM to compile.
+    """
+    copy = F.row_number().over(Window.partitionBy("rider_id").orderBy("rider_id"))
+    return stored.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def profile_pairs(stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
     """Line up each rider's two rows, under the qualifiers ``stored`` and ``batch``."""
     return stored.alias("stored").join(batch.alias("batch"), F.expr("stored.rider_id = batch.rider_id"), how)
@@ -44,16 +54,33 @@ def profiles_to_update(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per rider of either side. A rider on one side only is passed through untouched."""
-    on_both = "stored.rider_id = batch.rider_id"
+    """One row per rider of either side. The booking gap is worked out afresh for riders who are on both."""
+    return _merged(profile_pairs(stored, batch, "full"))
+
+
+def changed_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``merge_profiles`` for the batch's riders only, which is all that an upsert has to write."""
+    return _merged(profile_pairs(stored, batch, "right"))
 
-    def merged(name: str) -> str:
-        either = f"coalesce(stored.{name}, batch.{name})"
-        return f"if({on_both}, {_RULES[name]}, {either}) AS {name}" if name in _RULES else f"{either} AS {name}"
 
-    rows = profile_pairs(stored, batch, "full").selectExpr(*map(merged, PROFILE.names), f"{on_both} AS on_both")
-    gap = F.when(F.col("on_both"), elapsed_days("first_booking_date", "last_booking_date"))
-    return rows.withColumn(BOOKING_GAP, gap.otherwise(F.col(BOOKING_GAP))).drop("on_both")
+def profiles_after_each_day(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """What merging daily batches in turn would make of each rider, on each ``ist_day`` on which they have one.
+
+    The batches are first accumulated per rider, so the stored profiles are read once however many days there are.
+    """
+    so_far = "OVER (PARTITION BY rider_id ORDER BY ist_day ROWS UNBOUNDED PRECEDING)"
+    # Tenure only grows: the days that may raise the early rides come first, and after them the first count stays.
+    while_new = f"max(if(days_since_reg <= {EARLY_DAYS}, {EARLY_RIDES}, NULL)) {so_far}"
+    accumulated = batches.selectExpr(
+        "rider_id",
+        "ist_day",
+        "registered_on",
+        *(f"min({name}) {so_far} AS {name}" for name in (*FIRST_DATES, "days_since_reg")),
+        *(f"max({name}) {so_far} AS {name}" for name in LAST_DATES),
+        *(f"CAST(sum({name}) {so_far} AS {kind.simpleString()}) AS {name}" for name, kind in ADDITIVE.items()),
+        f"coalesce({while_new}, first({EARLY_RIDES}) {so_far}) AS {EARLY_RIDES}",
+    ).withColumn(BOOKING_GAP, _booking_gap())
+    return _merged(profile_pairs(stored, accumulated, "right"), "ist_day")
 
 
 def preview_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -64,3 +91,14 @@ def preview_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         *(f"{side}.{name} AS {side}_{short}" for short, name in _PREVIEWED.items() for side in ("stored", "batch")),
         f"coalesce({_IN_FIRST_DAYS}, false) AS in_first_30_days",
     )
+
+
+def _booking_gap() -> Column:
+    return elapsed_days("first_booking_date", "last_booking_date")
+
+
+def _merged(pairs: DataFrame, *also: str) -> DataFrame:
+    merged = [f"{_RULES[name]} AS {name}" for name in PROFILE.names]
+    rows = pairs.selectExpr(*merged, *also, "stored.rider_id = batch.rider_id AS on_both")
+    gap = F.when(F.col("on_both"), _booking_gap()).otherwise(F.col(BOOKING_GAP))
+    return rows.withColumn(BOOKING_GAP, gap).drop("on_both")

@@ -97,19 +97,22 @@ def booking_stats(bookings: DataFrame) -> DataFrame:
 
 
 def bookings_with(bookings: DataFrame, per_booking: DataFrame, how: str, by: Sequence[str] = BY_RIDER) -> DataFrame:
-    """``distinct_bookings`` joined to figures that are already summed per booking id."""
-    return lookup_join(distinct_bookings(bookings, by), per_booking, "booking_id", how, census=bookings)
+    """``distinct_bookings`` with figures that are already summed per booking id.
 
-
-def cancellation_flags() -> list[Column]:
-    """Aggregates over a booking's cancellation records: whether it falls in each class."""
-    return [F.bool_or(F.col("source").isin(*kind.sources)).alias(kind.column) for kind in CANCELLATION_CLASSES]
+    The join comes first: it leaves a booking's rows together, so collapsing them needs no shuffle of its own.
+    """
+    figures = [name for name in per_booking.columns if name != "booking_id"]
+    return distinct_bookings(lookup_join(with_rider(bookings), per_booking, "booking_id", how), [*by, *figures])
 
 
 def cancellations_per_booking(cancellations: DataFrame) -> DataFrame:
-    """One row of ``cancellation_flags`` per booking that falls in some class."""
-    sources = [source for kind in CANCELLATION_CLASSES for source in kind.sources]
-    return cancellations.where(F.col("source").isin(sources)).groupBy("booking_id").agg(*cancellation_flags())
+    """One row per booking that falls in some cancellation class, with a flag for each class."""
+    source = F.col("source")
+    return (
+        cancellations.where(source.isin(*(code for kind in CANCELLATION_CLASSES for code in kind.sources)))
+        .groupBy("booking_id")
+        .agg(*(F.bool_or(source.isin(*kind.sources)).alias(kind.column) for kind in CANCELLATION_CLASSES))
+    )
 
 
 def cancellation_measures(booked: Period = ALL_TIME) -> list[Column]:
@@ -190,14 +193,14 @@ def ride_totals(rides: DataFrame, bookings: DataFrame, *also_by: str) -> DataFra
     return bookings_with(bookings, per_booking, "inner").groupBy("rider_id", *also_by).agg(*summed_ride_measures())
 
 
-def booking_riders(bookings: DataFrame) -> DataFrame:
+def booking_riders(bookings: DataFrame, by: Sequence[str] = BY_RIDER) -> DataFrame:
     """The distinct pairs of a booking and a rider."""
-    return with_rider(bookings).select("booking_id", "rider_id").distinct()
+    return with_rider(bookings).select("booking_id", *by).distinct()
 
 
-def rides_with_rider(rides: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Each ride row once per rider of its booking, or once with no rider if the booking is not among these."""
-    return lookup_join(rides, booking_riders(bookings), "booking_id")
+def rides_with_rider(rides: DataFrame, bookings: DataFrame, how: str, by: Sequence[str] = BY_RIDER) -> DataFrame:
+    """Each ride row once per rider of its booking. A ``left`` join also keeps the rides that have none."""
+    return lookup_join(rides, booking_riders(bookings, by), "booking_id", how)
 
 
 def with_variant(rides: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Assemble rider profiles: one row of dates, counts and totals per rider.
 
-All measures come from two aggregates, which meet in one join on the key that both are already partitioned by:
+All measures come from three aggregates, which are joined on the key that each is already partitioned by:
 
 * accounts and searches;
-* bookings, each carrying the sums of its rides and the classes of its cancellations.
+* bookings, each flagged with the classes of its cancellations;
+* rides, summed for all vehicle variants at once.
+
+Rows stay narrow until they have been reduced to one per rider.
 """
 
 from collections.abc import Sequence
@@ -13,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewell.functions.codes import VARIANT_CODES, is_completed
-from farewell.functions.periods import ALL_TIME, Period, ist_dates
+from farewell.functions.measures import from_cents, to_cents
+from farewell.functions.periods import Period, ist_dates
 from farewell.functions.time import DAY, elapsed_days, ist_day, ist_day_start, timestamp
 from farewell.operators import metrics
 from farewell.operators.extracts import Activity, with_rider
-from farewell.schemas import EARLY_RIDES, MEASURES, OVERALL_RIDES, PROFILE, RIDE_TOTALS, VARIANT_RIDES
+from farewell.schemas import EARLY_RIDES, MEASURES, MONEY, OVERALL_RIDES, PROFILE, VARIANT_RIDES
 
 BY_RIDER_AND_DAY = ["rider_id", "ist_day"]
 
@@ -34,9 +38,10 @@ def build_profiles(
     ``activity.riders`` must hold all accounts, since an old rider's registration decides which rides are early.
     Batches that are to be added up need ``include_bookers``: a booking's search may lie in the batch before.
     """
-    bookings = metrics.with_registration(_settled_bookings(activity), activity.riders, census=activity.bookings)
+    bookings = metrics.with_registration(_flagged_bookings(activity), activity.riders, census=activity.bookings)
     booked = bookings.groupBy("rider_id").agg(
-        *_booking_side_measures(Period.after(cancellations_since)),
+        *metrics.booking_measures(),
+        *metrics.cancellation_measures(Period.after(cancellations_since)),
         F.count_if(metrics.is_early("first_ridden_at")).alias(EARLY_RIDES),
     )
     wanted = metrics.registered_or_searched(Period.after(since))
@@ -44,7 +49,7 @@ def build_profiles(
         wanted |= F.col("total_bookings").isNotNull()
     known = metrics.registrations_and_searches(activity.riders, activity.searches)
     profiles = known.join(booked, "rider_id", "full" if include_bookers else "left").where(wanted)
-    return _finish(profiles, timestamp(as_of))
+    return _finish(profiles.join(_ride_totals(activity), "rider_id", "left"), timestamp(as_of))
 
 
 def build_daily_profiles(history: Activity, days: Period) -> DataFrame:
@@ -54,7 +59,7 @@ def build_daily_profiles(history: Activity, days: Period) -> DataFrame:
     by adding, so each day's count covers the rider's whole history up to that day's end.
     """
     searches = _by_day(history.searches, "created_at", days)
-    bookings = _by_day(history.bookings, "booking_created_at", days)
+    daily = history._replace(bookings=_by_day(history.bookings, "booking_created_at", days))
     registrations = _by_day(history.riders, "registered_on", days).select(*BY_RIDER_AND_DAY, F.lit(True).alias("is_new"))
     seen = (
         metrics.distinct_searches(searches, BY_RIDER_AND_DAY)
@@ -64,9 +69,10 @@ def build_daily_profiles(history: Activity, days: Period) -> DataFrame:
         .agg(*metrics.search_measures(), F.bool_or("is_new").alias("is_new"), F.count("booking_id").alias(EARLY_RIDES))
     )
     booked = (
-        _settled_bookings(history._replace(bookings=bookings), BY_RIDER_AND_DAY)
+        _flagged_bookings(daily, BY_RIDER_AND_DAY)
         .groupBy(BY_RIDER_AND_DAY)
-        .agg(*_booking_side_measures(ALL_TIME))
+        .agg(*metrics.booking_measures(), *metrics.cancellation_measures())
+        .join(_ride_totals(daily, BY_RIDER_AND_DAY), BY_RIDER_AND_DAY, "left")
     )
     profiles = (
         seen.join(booked, BY_RIDER_AND_DAY, "full")
@@ -91,33 +97,26 @@ def _early_rides(history: Activity, days: Period) -> DataFrame:
     return early.groupBy("rider_id", "booking_id").agg(day.alias("ist_day"))
 
 
-def _settled_bookings(activity: Activity, by: Sequence[str] = metrics.BY_RIDER) -> DataFrame:
-    """Distinct bookings with what came of them. Rides and cancellations share one shuffle and one join."""
-    conditions = {OVERALL_RIDES: "is_ride"}
-    conditions |= {VARIANT_RIDES[name]: f"vehicle_variant = '{code}'" for name, code in VARIANT_CODES.items()}
-    ride_sums = [
-        F.expr(f"sum({value}) FILTER (WHERE {condition}) AS {name}")
-        for columns, condition in conditions.items()
-        for name, value in zip(columns, ("1", "chargeable_distance", "total_fare"))
-    ]
-    outcomes = (
-        activity.rides.withColumn("is_ride", F.lit(True))
-        .unionByName(activity.cancellations, allowMissingColumns=True)
-        .groupBy("booking_id")
-        .agg(*ride_sums, *metrics.cancellation_flags())
-    )
-    return metrics.bookings_with(activity.bookings, outcomes, "left", by)
+def _flagged_bookings(activity: Activity, by: Sequence[str] = metrics.BY_RIDER) -> DataFrame:
+    flags = metrics.cancellations_per_booking(activity.cancellations)
+    return metrics.bookings_with(activity.bookings, flags, "left", by)
 
 
-def _booking_side_measures(cancellations_count: Period) -> list[Column]:
-    ride_sums = [F.expr(f"sum({name}) AS {name}") for name in RIDE_TOTALS]
-    return [*metrics.booking_measures(), *metrics.cancellation_measures(cancellations_count), *ride_sums]
+def _ride_totals(activity: Activity, by: Sequence[str] = metrics.BY_RIDER) -> DataFrame:
+    """Rides, distance and fare in cents: overall, and for each listed variant."""
+    rides = activity.rides.withColumn("cents", to_cents("total_fare"))
+    covered = {OVERALL_RIDES: "true"}
+    covered |= {VARIANT_RIDES[name]: f"vehicle_variant = '{code}'" for name, code in VARIANT_CODES.items()}
+    sums = [
+        F.expr(f"sum({value}) FILTER (WHERE {condition}) AS {name}")
+        for columns, condition in covered.items()
+        for name, value in zip(columns, ("1", "chargeable_distance", "cents"))
+    ]
+    return metrics.rides_with_rider(rides, activity.bookings, "inner", by).groupBy(*by).agg(*sums)
 
 
 def _finish(profiles: DataFrame, as_of: Column, *also: str) -> DataFrame:
     """Put the columns in order and add tenure. Missing measures become 0, while missing dates stay null."""
-    columns = [
-        f"CAST(coalesce({name}, 0) AS {MEASURES[name].simpleString()}) AS {name}" if name in MEASURES else name
-        for name in PROFILE.names
-    ]
-    return profiles.selectExpr(*columns, *also).withColumn("days_since_reg", elapsed_days("registered_on", as_of))
+    filled = [f"coalesce({name}, 0) AS {name}" if name in MEASURES else name for name in PROFILE.names]
+    fares = {name: from_cents(name) for name, kind in MEASURES.items() if kind == MONEY}
+    return profiles.selectExpr(*filled, *also).withColumns(fares | {"days_since_reg": elapsed_days("registered_on", as_of)})

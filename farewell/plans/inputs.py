@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewell.functions.periods import Period
 from farewell.models.tree_stack import TreeStack
-from farewell.operators import extracts, features
+from farewell.operators import extracts, features, merge
 from farewell.schemas import PREDICTIONS, PROFILE
 from farewell.sources.tables import read_table, read_tables, table_path
 from farewell.sources.versioned import VersionedTable
@@ -12,15 +12,15 @@ from farewell.sources.versioned import VersionedTable
 ACTIVITY_TABLES = ("person", "search_request", "booking", "booking_cancellation_reason", "ride")
 
 
-def read_activity(spark: SparkSession, data_dir: str, period: Period) -> extracts.Activity:
-    """The searches, bookings and completed rides of a period, with all accounts and cancellation records."""
+def read_activity(spark: SparkSession, data_dir: str, period: Period, rides_in: Period) -> extracts.Activity:
+    """A period's searches and bookings, the completed rides of another, and all accounts and cancellations."""
     person, search_request, booking, reasons, ride = read_tables(spark, data_dir, *ACTIVITY_TABLES)
     return extracts.Activity(
         riders=extracts.riders(person),
         searches=extracts.searches(search_request, period),
         bookings=extracts.bookings(booking, period),
         cancellations=reasons,
-        rides=extracts.completed_rides(ride, period),
+        rides=extracts.completed_rides(ride, rides_in),
     )
 
 
@@ -47,7 +47,7 @@ def read_profile_rows(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def read_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The stored profiles, each rider once."""
-    return read_profile_rows(spark, data_dir, path).dropDuplicates(["rider_id"])
+    return merge.without_copies(read_profile_rows(spark, data_dir, path))
 
 
 def read_model_inputs(spark: SparkSession, data_dir: str, profile_path: str | None = None) -> DataFrame:

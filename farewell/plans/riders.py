@@ -72,7 +72,7 @@ def rides_with_rider(spark: SparkSession, data_dir: str, *, since: datetime = se
     ride, booking = read_tables(spark, data_dir, "ride", "booking")
     period = Period.after(since)
     rides = metrics.with_variant(extracts.completed_rides(ride, period))
-    return metrics.rides_with_rider(rides, extracts.bookings(booking, period))
+    return metrics.rides_with_rider(rides, extracts.bookings(booking, period), "left")
 
 
 def rider_usual_route(spark: SparkSession, data_dir: str, *, since: datetime = settings.SINCE) -> DataFrame:

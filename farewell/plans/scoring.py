@@ -100,7 +100,6 @@ def profile_refresh_and_score(
     through: datetime | None = None,
     cancellations_since: datetime = settings.CANCELLATIONS_SINCE,
     as_of: datetime = settings.AS_OF,
-    include_bookers: bool = False,
     model_path: str | None = None,
     active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
@@ -114,8 +113,9 @@ def profile_refresh_and_score(
     predictions = inputs.predictions_table(spark, f"{folder}/predictions")
 
     def refresh_profiles() -> DataFrame:
-        calendar = {"since": since, "through": through, "cancellations_since": cancellations_since, "as_of": as_of}
-        return profile_merge_upsert(spark, data_dir, folder, include_bookers=include_bookers, **calendar)
+        return profile_merge_upsert(
+            spark, data_dir, folder, since=since, through=through, cancellations_since=cancellations_since, as_of=as_of
+        )
 
     def seed_predictions() -> None:
         if not predictions.batches:

@@ -17,8 +17,14 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column triples the time it takes to build a wide plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The profile's plans are wide. These keep Spark from recording the call site of every column, describing the
+    # whole plan after every stage, and compiling the same code again for every day of a backfill.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a method of more than 8000 bytes, which is slower than running operators one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 Item = TypeVar("Item")

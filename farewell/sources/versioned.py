@@ -13,7 +13,9 @@ A table has one writer at a time. Nothing is ever deleted here: ``unused_folders
 can go.
 """
 
-from itertools import takewhile
+from collections.abc import Iterator
+from functools import cached_property
+from itertools import count, takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -49,7 +51,6 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: tuple[str, ...] = ()):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
         self._commits = [Commit.from_marker(name) for name in list_folder(spark, f"{path}/_applied")]
-        self._last_number = max(self._folder_numbers(), default=0)
         self._check_stored_schema()
 
     @property
@@ -84,14 +85,14 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, which ``read`` no longer needs."""
-        live = {commit.number for commit in _live(self._commits)}
-        settled = [number for number in self._folder_numbers() if number < max(live, default=0)]
-        return [self._folder(number) for number in settled if number not in live]
+        needed = [f"{folder}/" for folder in self._data_folders(_live(self._commits))]
+        newest = max((commit.number for commit in self._commits), default=0)
+        older = [self._folder(number) for number in self._folder_numbers() if number < newest]
+        return [folder for folder in older if not any(path.startswith(f"{folder}/") for path in needed)]
 
     def _commit(self, rows: DataFrame, batch: str | None, is_whole: bool) -> None:
         require_columns(rows.schema, self.schema, f"rows for {self.path}")
-        self._last_number += 1
-        commit = Commit(self._last_number, is_whole, batch or "")
+        commit = Commit(next(self._free_numbers), is_whole, batch or "")
         ordered = rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
         self._writer(ordered).parquet(self._folder(commit.number))
         create_file(self.spark, f"{self.path}/_applied/{commit.marker}")
@@ -124,6 +125,10 @@ class VersionedTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
 
+    @cached_property
+    def _free_numbers(self) -> Iterator[int]:
+        return count(max(self._folder_numbers() + [commit.number for commit in self._commits], default=0) + 1)
+
     def _folder_numbers(self) -> list[int]:
         names = list_folder(self.spark, self.path)
         return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))

@@ -20,7 +20,7 @@ _DAYS = [0, 0, 0, 0, 1, 1, 2, 3, 6, 7, 10, 30, 31, 39, 40]
 _STATUSES = ["COMPLETED"] * 5 + ["CANCELLED", "OPEN", "completed", "COMPLETED ", "", None]
 _SOURCES = ["ByDriver", "ByUser", "ByMerchant", "ByApplication", "byuser", "Other", "", None]
 
-NAMES = [None, "", " ", "NULL", " Asha ", "a,b", 'say "hi"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "\r", "#1", "ಆಶಾ 🛺"]
+NAMES = [None, "", " ", "NULL", " Asha ", "a,b", 'say "hi"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "\r", "#1", '"\0', "ಆಶಾ 🛺"]
 
 _TIME_TEXTS = ["2024-02-29 23:59:59", "2024-03-10 02:30:00.5", "2024-11-18 18:30:00.000001", "0001-01-01 00:00:00", ""]
 _BAD_TIMES = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-1-1 10:00:00", "0", "2024-01-01"]

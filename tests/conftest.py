@@ -10,7 +10,13 @@ from tests.support import session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, none long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -39,8 +45,16 @@ def awkward_dir(awkward_rows, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_dir(awkward_rows, tmp_path_factory):
+    """A saved model, and no other rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), churn_model_tree=awkward_rows["churn_model_tree"])
+
+
+@pytest.fixture
+def foreign_session(spark):
+    """A session that someone else set up: in a zone with clock changes, and with lenient arithmetic."""
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Chicago", "spark.sql.ansi.enabled": False}):
+        yield
 
 
 @pytest.fixture

@@ -1,35 +1,49 @@
 """Helpers for writing small tables and for comparing results."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farewell.schemas import TABLES
+from farewell.sources import versioned
 
 Rows = Sequence[Mapping[str, object]]
 
 at = datetime.fromisoformat
 
 
-def write_rows(folder: Path | str, table: str, rows: Rows) -> None:
+def rows_of(table: str, text: str) -> Rows:
+    """Rows from an indented block of comma-separated lines under a header. An empty field is null."""
+    lines = [",".join(field.strip() for field in line.split(",")) for line in text.strip().splitlines()]
+    types = csv.ConvertOptions(column_types=to_arrow_schema(TABLES[table]), strings_can_be_null=True)
+    return csv.read_csv(io.BytesIO("\n".join(lines).encode()), convert_options=types).to_pylist()
+
+
+def write_rows(folder: Path | str, table: str, rows: Rows | str) -> None:
     """Add one file to a table. Columns that the rows leave out are null."""
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
+    listed = rows_of(table, rows) if isinstance(rows, str) else list(rows)
+    content = pa.Table.from_pylist(listed, to_arrow_schema(TABLES[table]))
     pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
 
 
-def write_tables(folder: Path | str, **tables: Rows) -> str:
+def write_tables(folder: Path | str, **tables: Rows | str) -> str:
     """Write all the input tables; those that are not given are empty."""
     for table in TABLES:
         write_rows(folder, table, tables.get(table, []))
@@ -80,6 +94,20 @@ def area_under_curve(scores: Iterable[float], labels: Iterable[int]) -> float:
     return (ranks[left].sum() - left.sum() * (left.sum() + 1) / 2) / (left.sum() * (~left).sum())
 
 
+@contextmanager
+def dying_before_publishing(marker_pattern: str) -> Iterator[None]:
+    """Expect the block to fail: it may write a matching batch's files, but not the marker that publishes them."""
+    create_file = versioned.create_file
+
+    def create_or_die(spark: SparkSession, path: str) -> None:
+        if re.search(marker_pattern, path):
+            raise OSError("the job was killed")
+        create_file(spark, path)
+
+    with mock.patch.object(versioned, "create_file", create_or_die), pytest.raises(Exception, match="was killed"):
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
