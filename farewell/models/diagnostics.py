@@ -29,7 +29,8 @@ def drift(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = ("before", "after")
     tagged = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
     # A row that is on neither side keeps each feature in the result when there are no riders at all.
-    placeholders = before.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))
+    each_feature = F.explode(F.lit(list(FEATURES))).alias("feature")
+    placeholders = before.sparkSession.range(1, numPartitions=1).select(each_feature)
     counts = (
         feature_values(tagged, "side")
         .unionByName(placeholders, allowMissingColumns=True)

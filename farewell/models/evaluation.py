@@ -12,12 +12,13 @@ from farewell.operators.features import FEATURES, feature_values
 from farewell.operators.ranks import medians
 
 CLASSES = (0, 1)
+_OUTCOMES = [(true, said) for true in CLASSES for said in CLASSES]
 
 
 def class_report(scored: DataFrame) -> DataFrame:
     """One row per class: its line of the confusion matrix, precision, recall and F1, and the overall accuracy."""
     matrix = scored.withColumn("predicted", predicted_label()).selectExpr(
-        *(f"count_if({LABEL} = {true} AND predicted = {said}) AS n_{true}_{said}" for true in CLASSES for said in CLASSES)
+        *(f"count_if({LABEL} = {true} AND predicted = {said}) AS n_{true}_{said}" for true, said in _OUTCOMES)
     )
 
     def line(label: int) -> dict[str, object]:

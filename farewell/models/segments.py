@@ -27,7 +27,9 @@ def segment_riders(inputs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return empty_table(inputs.sparkSession, MEMBERSHIP)
     vectors = assembler().transform(standardize(stored))
     # The default block solver fails when there are fewer distinct riders than segments.
-    k_means = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
+    k_means = KMeans(
+        k=segments, predictionCol="segment", solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED
+    )
     with cached_for_training(vectors, n_riders) as cached:
         members = k_means.fit(cached).transform(vectors)
     # The model's centres are one step behind its assignments, so take the means afresh: one row per segment.

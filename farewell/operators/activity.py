@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from farewell.functions.codes import OVERALL, is_completed, or_unknown
 from farewell.functions.measures import fare_per_km
 from farewell.functions.periods import Period
-from farewell.functions.rows import as_rows
 from farewell.functions.time import HOUR, IST, ist_day, ist_day_start
 from farewell.operators import metrics
 from farewell.operators.extracts import with_rider
@@ -20,9 +19,10 @@ ROLLING_DAYS = 40
 
 def events(searches: DataFrame, bookings: DataFrame) -> DataFrame:
     """Searches and bookings as one table: ``(rider_id, kind, id, created_at, is_completed)``."""
-    searched = searches.selectExpr("rider_id", "'search' AS kind", "bap_sr_id AS id", "created_at", "false AS is_completed")
-    booked = bookings.select("rider_id", F.lit("booking"), "booking_id", "booking_created_at", is_completed("booking_status"))
-    return searched.union(booked)
+    searched = searches.select("rider_id", F.lit("search"), "bap_sr_id", "created_at", F.lit(False))
+    completed = is_completed("booking_status")
+    booked = bookings.select("rider_id", F.lit("booking"), "booking_id", "booking_created_at", completed)
+    return searched.union(booked).toDF("rider_id", "kind", "id", "created_at", "is_completed")
 
 
 def count_of(kind: str) -> Column:
@@ -87,7 +87,7 @@ def usual_routes(bookings: DataFrame) -> DataFrame:
 
 def search_and_searcher() -> Column:
     """Generate two rows ``(kind, id)`` from a search, so that one pass can count distinct searches and riders."""
-    return as_rows([{"kind": "search", "id": F.col("bap_sr_id")}, {"kind": "rider", "id": F.col("rider_id")}])
+    return F.expr("stack(2, 'search', bap_sr_id, 'rider', rider_id) AS (kind, id)")
 
 
 def hourly_searches(searches: DataFrame) -> DataFrame:
@@ -128,18 +128,23 @@ def window_totals(searches: DataFrame, bookings: DataFrame, windows: Mapping[str
     """Distinct searches, bookings and riders in each named window. They may overlap, and still share one scan."""
     inside = {f"in_{at}": window.contains("created_at") for at, window in enumerate(windows.values())}
     counted = {"searches": "search", "bookings": "booking", "riders": "rider"}
+    cells = [(flag, name) for flag in inside for name in counted]
     counts = (
         events(searches, bookings)
         .where(reduce(Column.__or__, inside.values()))
         .withColumns(inside)
-        .select(*inside, as_rows([{"kind": F.col("kind"), "id": F.col("id")}, {"kind": "rider", "id": F.col("rider_id")}]))
+        .selectExpr(*inside, "stack(2, kind, id, 'rider', rider_id) AS (kind, id)")
         .where("id IS NOT NULL")
         .groupBy("kind", "id")
         .agg(*(F.expr(f"bool_or({flag}) AS {flag}") for flag in inside))
-        .agg(*(F.expr(f"count_if({flag} AND kind = '{kind}') AS {name}_{flag}") for flag in inside for name, kind in counted.items()))
+        .selectExpr(*(f"count_if({flag} AND kind = '{counted[name]}') AS {name}_{flag}" for flag, name in cells))
     )
     rows = [
-        F.struct(F.lit(setting).alias("setting"), *window.bounds(), *(F.col(f"{name}_{flag}").alias(name) for name in counted))
+        F.struct(
+            F.lit(setting).alias("setting"),
+            *window.bounds(),
+            *(F.col(f"{name}_{flag}").alias(name) for name in counted),
+        )
         for flag, (setting, window) in zip(inside, windows.items())
     ]
     return counts.select(F.inline(F.array(*rows)))
@@ -162,14 +167,11 @@ def city_funnel(riders: DataFrame, searches: DataFrame, bookings: DataFrame, per
         "city_id",
         ist_day("created_at").alias("ist_day"),
         "is_completed",
-        as_rows(
-            [
-                {"kind": F.col("kind"), "id": F.col("id")},
-                {"kind": "searcher", "id": F.expr("if(kind = 'search', rider_id, NULL)")},
-            ]
-        ),
+        F.expr("stack(2, kind, id, 'searcher', if(kind = 'search', rider_id, NULL)) AS (kind, id)"),
+    )
+    distinct = (
+        acted.where("id IS NOT NULL").groupBy(*day, "kind", "id").agg(F.bool_or("is_completed").alias("is_completed"))
     )
-    distinct = acted.where("id IS NOT NULL").groupBy(*day, "kind", "id").agg(F.bool_or("is_completed").alias("is_completed"))
     registered = name_city(riders.where(period.contains("registered_on"))).select(
         "city_id", ist_day("registered_on").alias("ist_day"), F.lit("registration").alias("kind")
     )
@@ -193,5 +195,8 @@ def monthly_revenue(rides: DataFrame) -> DataFrame:
     per_variant = metrics.with_variant(rides).groupBy(month, "variant").agg(*metrics.ride_measures())
     month_fare = F.max(F.when(F.col("variant") == OVERALL, F.col("fare"))).over(Window.partitionBy("month_start"))
     return metrics.with_overall_variant(per_variant, "month_start").withColumns(
-        {"fare_per_km": fare_per_km("fare", "distance"), "fare_share": F.try_divide(F.col("fare").cast("double"), month_fare)}
+        {
+            "fare_per_km": fare_per_km("fare", "distance"),
+            "fare_share": F.try_divide(F.col("fare").cast("double"), month_fare),
+        }
     )

@@ -76,7 +76,10 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         reduce(DataFrame.union, ids)
         .where("id IS NOT NULL")
         .groupBy("parent", "id")
-        .agg(F.expr("bool_or(link < 0) AS found"), *(F.expr(f"count_if(link = {at}) AS n_{at}") for at in range(len(LINKS))))
+        .agg(
+            F.expr("bool_or(link < 0) AS found"),
+            *(F.expr(f"count_if(link = {at}) AS n_{at}") for at in range(len(LINKS))),
+        )
         .where("NOT found")
         .select(
             as_rows(

@@ -84,4 +84,5 @@ def _was_active(since: datetime) -> Column:
 
 
 def _obstacles() -> dict[str, Column]:
-    return {"no_ride": F.col("last_ride_date").isNull(), **{ratio.reason: ratio.is_infinite() for ratio in RATIOS.values()}}
+    infinite = {ratio.reason: ratio.is_infinite() for ratio in RATIOS.values()}
+    return {"no_ride": F.col("last_ride_date").isNull(), **infinite}

@@ -60,7 +60,7 @@ def build_daily_profiles(history: Activity, days: Period) -> DataFrame:
     """
     searches = _by_day(history.searches, "created_at", days)
     daily = history._replace(bookings=_by_day(history.bookings, "booking_created_at", days))
-    registrations = _by_day(history.riders, "registered_on", days).select(*BY_RIDER_AND_DAY, F.lit(True).alias("is_new"))
+    registrations = _by_day(history.riders, "registered_on", days).selectExpr(*BY_RIDER_AND_DAY, "true AS is_new")
     seen = (
         metrics.distinct_searches(searches, BY_RIDER_AND_DAY)
         .unionByName(registrations, allowMissingColumns=True)
@@ -119,4 +119,5 @@ def _finish(profiles: DataFrame, as_of: Column, *also: str) -> DataFrame:
     """Put the columns in order and add tenure. Missing measures become 0, while missing dates stay null."""
     filled = [f"coalesce({name}, 0) AS {name}" if name in MEASURES else name for name in PROFILE.names]
     fares = {name: from_cents(name) for name, kind in MEASURES.items() if kind == MONEY}
-    return profiles.selectExpr(*filled, *also).withColumns(fares | {"days_since_reg": elapsed_days("registered_on", as_of)})
+    tenure = {"days_since_reg": elapsed_days("registered_on", as_of)}
+    return profiles.selectExpr(*filled, *also).withColumns(fares | tenure)

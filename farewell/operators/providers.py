@@ -24,8 +24,8 @@ def traced_tries(tries: DataFrame, provider_searches: DataFrame) -> DataFrame:
 def search_map(provider_searches: DataFrame, searches: DataFrame) -> DataFrame:
     """Both sides' searches, marked ``matched``, ``provider_only`` or ``rider_only``."""
     pairs = provider_searches.select("bpp_sr_id", "bap_sr_id").distinct()
-    sent = searches.select("bap_sr_id").distinct().withColumn("was_sent", F.lit(True))
-    status = F.when(F.col("bpp_sr_id").isNull(), "rider_only").when(F.col("was_sent"), "matched").otherwise("provider_only")
+    sent = searches.select("bap_sr_id").distinct().withColumn("known", F.lit(True))
+    status = F.expr("CASE WHEN bpp_sr_id IS NULL THEN 'rider_only' WHEN known THEN 'matched' ELSE 'provider_only' END")
     linked = lookup_join(pairs, sent, "bap_sr_id", "full", census=provider_searches)
     return linked.select("bpp_sr_id", "bap_sr_id", status.alias("link_status"))
 

@@ -30,7 +30,9 @@ def running_totals(counts: DataFrame, keys: Sequence[str], order: str, weights:
         )
     )
     in_range = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    through = {f"{weight}_through": F.zeroifnull(f"_{weight}_before") + F.sum(weight).over(in_range) for weight in weights}
+    through = {
+        f"{weight}_through": F.zeroifnull(f"_{weight}_before") + F.sum(weight).over(in_range) for weight in weights
+    }
     helpers = ["_range", *(f"_{weight}_before" for weight in weights)]
     return ranged.join(offsets, [*keys, "_range"]).withColumns(through).drop(*helpers)
 

@@ -30,7 +30,8 @@ def churn_labels(booking: DataFrame, cutoff: datetime) -> DataFrame:
 def cohort_retention(new_riders: DataFrame, completed_bookings: DataFrame, as_of: datetime) -> DataFrame:
     """The share of each weekly registration cohort that rode in each week, through the last full one."""
     members = new_riders.select("rider_id", F.trunc(ist_day("registered_on"), "week").alias("cohort_week"))
-    ridden = completed_bookings.select("rider_id", F.trunc(ist_day("booking_created_at"), "week").alias("week")).distinct()
+    week = F.trunc(ist_day("booking_created_at"), "week")
+    ridden = completed_bookings.select("rider_id", week.alias("week")).distinct()
     active = (
         members.join(ridden, "rider_id")
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
@@ -65,7 +66,8 @@ def activation_lag(new_riders: DataFrame, searches: DataFrame, completed_booking
         .groupBy("city_id")
         .agg(
             *(F.expr(f"sum(if(step = '{step}', n_values, 0)) AS {name}") for name, step in counts.items()),
-            *(F.expr(f"max(if(step = '{step}', median, NULL)) AS median_hours_to_{step}") for step in ("search", "ride")),
+            F.expr("max(if(step = 'search', median, NULL)) AS median_hours_to_search"),
+            F.expr("max(if(step = 'ride', median, NULL)) AS median_hours_to_ride"),
         )
     )
 
@@ -90,4 +92,5 @@ def survival_curve(completed_bookings: DataFrame, riders: DataFrame, as_of: date
     city = Window.partitionBy("city_id")
     at_risk = F.sum(F.col("churned") + F.col("censored")).over(city.orderBy(F.desc("day_no")))
     survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(city.orderBy("day_no"))
-    return exits.select("city_id", "day_no", at_risk.alias("at_risk"), "churned", "censored").withColumn("survival", survival)
+    steps = exits.select("city_id", "day_no", at_risk.alias("at_risk"), "churned", "censored")
+    return steps.withColumn("survival", survival)

@@ -44,7 +44,10 @@ def active_riders(daily_sketches: DataFrame, spans: Sequence[int] = ACTIVE_SPANS
     return (
         daily_sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("ist_day", age).alias("ist_day"))
-        .agg(F.min(age).alias("age"), *(_estimate(F.when(age < days, F.col("sketch"))).alias(f"riders_{days}d") for days in spans))
+        .agg(
+            F.min(age).alias("age"),
+            *(_estimate(F.when(age < days, F.col("sketch"))).alias(f"riders_{days}d") for days in spans),
+        )
         .where(age == 0)
         .drop("age")
     )

@@ -46,7 +46,8 @@ def session_bookings(sessions: DataFrame, bookings: DataFrame, gap: timedelta =
     booked = metrics.distinct_bookings(bookings).select(
         "rider_id", slot("first_booked_at", gap).alias("slot"), "first_booked_at"
     )
-    covered = sessions.withColumn("slot", F.explode(F.sequence(slot("session_start", gap), slot("session_end", gap) + 1)))
+    slots = F.sequence(slot("session_start", gap), slot("session_end", gap) + 1)
+    covered = sessions.withColumn("slot", F.explode(slots))
     booked_at = F.col("first_booked_at")
     converted_at = F.when(booked_at.between(F.col("session_start"), F.col("session_end") + gap), booked_at)
     return (
@@ -72,7 +73,8 @@ def returns_after_cancellation(bookings: DataFrame, cancellations: DataFrame) ->
         .agg(F.min(ridden_at).alias("first_ride"), F.max(ridden_at).alias("last_ride"))
         .select(*_BY_SLOT, "last_ride", F.min("first_ride").over(later_slots).alias("ride_after_slot"))
     )
-    cancelled = lookup_join(booked, metrics.cancellations_per_booking(cancellations), "booking_id", "inner", census=bookings)
+    flags = metrics.cancellations_per_booking(cancellations)
+    cancelled = lookup_join(booked, flags, "booking_id", "inner", census=bookings)
     census = with_rider(bookings).withColumn("slot", slot("booking_created_at", HOUR))
     later_ride = F.when(F.col("last_ride") > booked_at, F.col("last_ride")).otherwise(F.col("ride_after_slot"))
     return (
@@ -101,7 +103,8 @@ def with_lapses(spans: DataFrame) -> DataFrame:
     ``lapsed_at`` is null if the rider came back sooner. After a rider's latest ride it may lie in the future.
     """
     due = F.col("last_ride_date") + LAPSE
-    followed = spans.withColumn("returned_at", F.lead("first_ride_date").over(Window.partitionBy("rider_id").orderBy("slot")))
+    in_order = Window.partitionBy("rider_id").orderBy("slot")
+    followed = spans.withColumn("returned_at", F.lead("first_ride_date").over(in_order))
     return followed.withColumn("lapsed_at", F.when(F.col("returned_at") < due, None).otherwise(due))
 
 

@@ -33,7 +33,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Lines are parsed where they lie, and only the headers travel, so one huge file is no slower than many small.
     """
-    split = lookup_join(lines, _layouts(lines), "file_name").withColumn("fields", csv_text.raw_fields(F.col("line_text")))
+    laid_out = lookup_join(lines, _layouts(lines), "file_name")
+    split = laid_out.withColumn("fields", csv_text.raw_fields(F.col("line_text")))
     texts = split.withColumns({f"{name}_text": csv_text.field_text(F.get("fields", f"{name}_at")) for name in COLUMNS})
     typed = texts.withColumns({name: _typed(F.col(f"{name}_text"), kind) for name, kind in VALUES.items()})
 

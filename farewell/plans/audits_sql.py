@@ -35,7 +35,8 @@ ORPHANS_SQL = " UNION ALL ".join(
 
 RIDE_COUNT_MISMATCHES_SQL = f"""
 SELECT rider_id, count(*) FILTER (completed) AS completed_bookings, sum(n)::BIGINT AS ride_rows,
-       count(*) FILTER (completed AND n = 0) AS missing_rides, sum(if(completed AND n > 0, n - 1, n))::BIGINT AS extra_rides
+       count(*) FILTER (completed AND n = 0) AS missing_rides,
+       sum(if(completed AND n > 0, n - 1, n))::BIGINT AS extra_rides
 FROM (
     SELECT *, (SELECT count(*) FROM ride WHERE booking_id = id AND status = 'COMPLETED' AND created_at > {SINCE}) AS n
     FROM (
@@ -50,7 +51,8 @@ LATE_CHANGES_SQL = f"""
 SELECT *, (status_at_close = 'COMPLETED') IS TRUE <> ((final_status = 'COMPLETED') IS TRUE) AS needs_rebuild
 FROM (
     SELECT id AS booking_id, rider_id, ist_day,
-           first(status ORDER BY updated_at DESC, status DESC NULLS LAST) FILTER (updated_at < closes) AS status_at_close,
+           first(status ORDER BY updated_at DESC, status DESC NULLS LAST) FILTER (updated_at < closes)
+               AS status_at_close,
            first(status ORDER BY updated_at DESC, status DESC NULLS LAST) AS final_status
     FROM (
         SELECT *, {ist_day("min(created_at) OVER (PARTITION BY id, rider_id)")} AS ist_day,
@@ -67,7 +69,7 @@ _PROFILE_RULES = {
     "negative_measure": f"list_min({_MEASURES}) < 0",
     "zero_date": "list_contains([*COLUMNS('^(registered_on|.*_date)$')], TIMESTAMP '1970-01-01')",
     "date_order": " OR ".join(f"first_{event}_date > last_{event}_date" for event in ("search", "ride", "booking")),
-    "variant_rides": " + ".join(f"coalesce(total_no_of_{name}_rides, 0)" for name in VARIANTS) + " > total_rides_overall",
+    "variant_rides": "total_rides_overall < " + " + ".join(f"ifnull(total_no_of_{name}_rides, 0)" for name in VARIANTS),
     "rides_over_bookings": "total_rides_overall > total_bookings",
     "stale_gap": f"gap_in_first_n_last_booking <> {days('first_booking_date', 'last_booking_date')}",
 }

@@ -13,7 +13,7 @@ from farewell.session import checkpoint
 
 
 def classification_report(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
-    """The saved model's confusion matrix and accuracy on the labelled riders, with each class's precision and recall."""
+    """The saved model's confusion matrix, accuracy, precision, recall and F1 on the labelled riders."""
     return evaluation.class_report(_scored_examples(spark, data_dir, model_path))
 
 

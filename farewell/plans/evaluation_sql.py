@@ -64,12 +64,14 @@ _NEUTRALIZED = " UNION ALL ".join(
 
 FEATURE_IMPORTANCE_SQL = f"""
 WITH examples AS MATERIALIZED ({EXAMPLES_SQL}), {_SCORED}, middles AS MATERIALIZED (
-    SELECT feature, list(x ORDER BY x)[(count(*) + 1) // 2] AS neutral_value FROM ({_long_form("examples")}) GROUP BY feature
+    SELECT feature, list(x ORDER BY x)[(count(*) + 1) // 2] AS neutral_value
+    FROM ({_long_form("examples")}) GROUP BY feature
 )
 SELECT feature, neutral_value, avg(-ln(abs(1 - churn_status - s.probability))) AS base_loss,
        avg(-ln(abs(1 - churn_status - w.probability))) AS loss_without,
        count(*) FILTER ((w.probability > 0.5)::INT <> predicted) AS flipped
-FROM ({probabilities_sql(_NEUTRALIZED, "feature, rider_id")}) w JOIN scored s USING (rider_id) JOIN middles USING (feature)
+FROM ({probabilities_sql(_NEUTRALIZED, "feature, rider_id")}) w
+JOIN scored s USING (rider_id) JOIN middles USING (feature)
 GROUP BY ALL
 """
 

@@ -51,7 +51,9 @@ def completed_rides(spark: SparkSession, data_dir: str, *, since: datetime = set
     return extracts.completed_rides(read_table(spark, data_dir, "ride"), Period.after(since))
 
 
-def booking_cancellations(spark: SparkSession, data_dir: str, *, since: datetime = settings.CANCELLATIONS_SINCE) -> DataFrame:
+def booking_cancellations(
+    spark: SparkSession, data_dir: str, *, since: datetime = settings.CANCELLATIONS_SINCE
+) -> DataFrame:
     """The cancellation records of the bookings since the cutoff, dated by their booking."""
     reasons, booking = read_tables(spark, data_dir, "booking_cancellation_reason", "booking")
     return extracts.cancellations(reasons, booking, Period.after(since))
@@ -75,12 +77,12 @@ def source_extract_landing(
     A rerun replaces the days that it lands and keeps the others, so cutoffs should fall on Indian midnight.
     """
     person, search, booking, reasons, ride, provider_search, provider_try = read_tables(spark, data_dir, *SOURCE_TABLES)
-    period = Period.after(since)
+    period, cancellation_period = Period.after(since), Period.after(cancellations_since)
     wanted = [
         _Extract("riders", extracts.new_riders(person, period), "rider_id", "registered_on"),
         _Extract("searches", extracts.searches(search, period), "bap_sr_id"),
         _Extract("bookings", extracts.bookings(booking, period), "booking_id", "booking_created_at"),
-        _Extract("cancellations", extracts.cancellations(reasons, booking, Period.after(cancellations_since)), "booking_id"),
+        _Extract("cancellations", extracts.cancellations(reasons, booking, cancellation_period), "booking_id"),
         _Extract("rides", extracts.completed_rides(ride, period), "booking_id"),
         _Extract("provider_searches", extracts.provider_searches(provider_search, period), "bpp_sr_id"),
         _Extract("provider_tries", extracts.provider_tries(provider_try, period), "bpp_st_id"),

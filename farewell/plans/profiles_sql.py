@@ -9,7 +9,8 @@ _RIDE_COLUMNS = {("total_rides_overall", "total_dist_travelled_overall", "total_
     )
     for name in VARIANTS
 }
-_SUMMED = dict.fromkeys(("total_searches", "total_bookings", "bydrivercanc", "byusercanc", "byappormerchantcanc"), "BIGINT")
+_COUNTS = ("total_searches", "total_bookings", "bydrivercanc", "byusercanc", "byappormerchantcanc")
+_SUMMED = dict.fromkeys(_COUNTS, "BIGINT")
 _SUMMED |= {name: kind for names in _RIDE_COLUMNS for name, kind in zip(names, ("BIGINT", "DOUBLE", "DECIMAL(18, 2)"))}
 _EVENTS = ("search", "ride", "booking")
 _STORED = "(SELECT DISTINCT * FROM person_meta)"
@@ -69,7 +70,8 @@ def _day_batch_sql(day_no: int) -> str:
     start, end = (f"{SINCE} + INTERVAL {offset} DAY" for offset in (day_no, day_no + 1))
     members = f"""SELECT rider_id FROM searched UNION SELECT rider_id FROM booked
         UNION SELECT rider_id FROM {RIDERS} WHERE registered_on >= {start} AND registered_on < {end}"""
-    return profile_sql(members, f"created_at >= {start} AND created_at < {end}", "true", "true", f"created_at < {end}", end)
+    before_end = f"created_at < {end}"
+    return profile_sql(members, f"created_at >= {start} AND {before_end}", "true", "true", before_end, end)
 
 
 def _merge_sql(stored: str, batch: str) -> str:

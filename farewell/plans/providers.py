@@ -29,7 +29,9 @@ def rider_match_funnel(spark: SparkSession, data_dir: str, *, since: datetime =
     search, copies, tries = read_tables(spark, data_dir, "search_request", "bpp_search_request", "bpp_search_try")
     period = Period.after(since)
     return providers.match_funnel(
-        extracts.searches(search, period), extracts.provider_searches(copies, period), extracts.provider_tries(tries, period)
+        extracts.searches(search, period),
+        extracts.provider_searches(copies, period),
+        extracts.provider_tries(tries, period),
     )
 
 

@@ -3,7 +3,9 @@
 from farewell.plans.inputs_sql import SINCE, ist_day
 
 _SEARCHES = f"(SELECT id AS bap_sr_id, rider_id FROM search_request WHERE created_at > {SINCE})"
-_PAIRS = f"(SELECT DISTINCT id AS bpp_sr_id, transaction_id AS bap_sr_id FROM bpp_search_request WHERE created_at > {SINCE})"
+_PAIRS = f"""(
+    SELECT DISTINCT id AS bpp_sr_id, transaction_id AS bap_sr_id FROM bpp_search_request WHERE created_at > {SINCE}
+)"""
 _TRIES = f"""(
     SELECT id AS bpp_st_id, request_id AS bpp_sr_id, created_at, search_repeat_type
     FROM bpp_search_try WHERE created_at > {SINCE}

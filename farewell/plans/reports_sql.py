@@ -48,12 +48,14 @@ FROM member_weeks LEFT JOIN rode USING (rider_id, monday) GROUP BY ALL
 """
 
 ACTIVATION_LAG_SQL = f"""
-SELECT coalesce(mocid, 'unknown') AS city_id, count(*) AS riders, count(searched_at) AS searched, count(rode_at) AS rode,
+SELECT coalesce(mocid, 'unknown') AS city_id, count(*) AS riders,
+       count(searched_at) AS searched, count(rode_at) AS rode,
        median((epoch_us(searched_at) - epoch_us(registered_on)) / 3600e6) AS median_hours_to_search,
        median((epoch_us(rode_at) - epoch_us(registered_on)) / 3600e6) AS median_hours_to_ride
 FROM {RIDERS}
 LEFT JOIN (SELECT rider_id, min(created_at) AS searched_at FROM search_request GROUP BY ALL) USING (rider_id)
-LEFT JOIN (SELECT rider_id, min(created_at) AS rode_at FROM booking WHERE status = 'COMPLETED' GROUP BY ALL) USING (rider_id)
+LEFT JOIN (SELECT rider_id, min(created_at) AS rode_at FROM booking WHERE status = 'COMPLETED' GROUP BY ALL)
+    USING (rider_id)
 WHERE registered_on > {SINCE} GROUP BY ALL
 """
 
@@ -71,7 +73,8 @@ SELECT cancel_class, {ist_day("moment")} AS ist_day, count(*) AS cancellations,
        count(*) FILTER (next_ride <= moment + INTERVAL 720 HOUR) AS rode_within_30_days,
        count(*) FILTER (next_ride IS NULL) AS never_rode_again
 FROM followed
-JOIN (SELECT DISTINCT booking_id, {CANCELLATION_CLASS} AS cancel_class FROM booking_cancellation_reason) ON booking_id = id
+JOIN (SELECT DISTINCT booking_id, {CANCELLATION_CLASS} AS cancel_class FROM booking_cancellation_reason)
+    ON booking_id = id
 WHERE cancel_class IS NOT NULL GROUP BY ALL
 """
 
@@ -91,7 +94,8 @@ WITH rides AS (
 )
 SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY city_id ORDER BY day_no) AS survival
 FROM (
-    SELECT city_id, day_no, (sum(churned + censored) OVER (PARTITION BY city_id ORDER BY day_no DESC))::BIGINT AS at_risk,
+    SELECT city_id, day_no,
+           (sum(churned + censored) OVER (PARTITION BY city_id ORDER BY day_no DESC))::BIGINT AS at_risk,
            churned, censored
     FROM exits
 )

@@ -33,13 +33,17 @@ def booking_stats(spark: SparkSession, data_dir: str, *, since: datetime = setti
     return metrics.booking_stats(extracts.bookings(read_table(spark, data_dir, "booking"), Period.after(since)))
 
 
-def cancellation_summary(spark: SparkSession, data_dir: str, *, since: datetime = settings.CANCELLATIONS_SINCE) -> DataFrame:
+def cancellation_summary(
+    spark: SparkSession, data_dir: str, *, since: datetime = settings.CANCELLATIONS_SINCE
+) -> DataFrame:
     """Count each rider's cancelled bookings since the cutoff, by who cancelled them."""
     booking, reasons = read_tables(spark, data_dir, "booking", "booking_cancellation_reason")
     return metrics.cancellation_counts(extracts.bookings(booking, Period.after(since)), reasons)
 
 
-def cancellation_classes(spark: SparkSession, data_dir: str, *, since: datetime = settings.CANCELLATIONS_SINCE) -> DataFrame:
+def cancellation_classes(
+    spark: SparkSession, data_dir: str, *, since: datetime = settings.CANCELLATIONS_SINCE
+) -> DataFrame:
     """The rows behind the cancellation counts: each cancelled booking, once for every class that it falls in."""
     booking, reasons = read_tables(spark, data_dir, "booking", "booking_cancellation_reason")
     cancelled = metrics.cancelled_bookings(extracts.bookings(booking, Period.after(since)), reasons)
@@ -64,7 +68,8 @@ def variant_totals(spark: SparkSession, data_dir: str, *, since: datetime = sett
     ride, booking = read_tables(spark, data_dir, "ride", "booking")
     period = Period.after(since)
     rides = metrics.with_variant(extracts.completed_rides(ride, period))
-    return metrics.with_overall_variant(metrics.ride_totals(rides, extracts.bookings(booking, period), "variant"), "rider_id")
+    per_variant = metrics.ride_totals(rides, extracts.bookings(booking, period), "variant")
+    return metrics.with_overall_variant(per_variant, "rider_id")
 
 
 def rides_with_rider(spark: SparkSession, data_dir: str, *, since: datetime = settings.SINCE) -> DataFrame:

@@ -45,7 +45,9 @@ WHERE created_at > {CANCELLATIONS_SINCE} AND rider_id IS NOT NULL AND {CANCELLAT
 
 CANCELLATION_SUMMARY_SQL = f"SELECT rider_id, {CANCELLATION_COUNTS} FROM {_CANCELLED} GROUP BY ALL"
 
-CANCELLATION_CLASSES_SQL = f"SELECT DISTINCT rider_id, booking_id, {CANCELLATION_CLASS} AS cancel_class FROM {_CANCELLED}"
+CANCELLATION_CLASSES_SQL = f"""
+SELECT DISTINCT rider_id, booking_id, {CANCELLATION_CLASS} AS cancel_class FROM {_CANCELLED}
+"""
 
 _RIDE_GAPS = f"""(
     SELECT rider_id, registered_on, id AS booking_id, coalesce({days("registered_on", "created_at")}, 0) AS gap
@@ -64,7 +66,8 @@ EARLY_RIDES_SQL = f"SELECT * EXCLUDE (gap), min(gap) AS gap_in_rides FROM {_RIDE
 RIDES_WITH_RIDER_SQL = f"""
 SELECT ride.* EXCLUDE (status), {VARIANT} AS variant, rider_id
 FROM ride
-LEFT JOIN (SELECT DISTINCT id, rider_id FROM booking WHERE created_at > {SINCE} AND rider_id IS NOT NULL) ON id = booking_id
+LEFT JOIN (SELECT DISTINCT id, rider_id FROM booking WHERE created_at > {SINCE} AND rider_id IS NOT NULL)
+    ON id = booking_id
 WHERE status = 'COMPLETED' AND created_at > {SINCE}
 """
 

@@ -15,7 +15,9 @@ from farewell.schemas import PREDICTIONS
 from farewell.session import concurrently, output_folder
 
 
-def scoring_candidates(spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE) -> DataFrame:
+def scoring_candidates(
+    spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE
+) -> DataFrame:
     """The stored riders who registered or searched recently, with the columns that their features come from."""
     recent = features.candidates(inputs.read_profile_rows(spark, data_dir), active_since)
     return recent.select("rider_id", *features.PROFILE_INPUTS).distinct()
@@ -29,18 +31,24 @@ def churn_features(spark: SparkSession, data_dir: str, *, active_since: datetime
 
 def model_inputs(spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE) -> DataFrame:
     """Exactly the rows that scoring hands to the model: the nine inputs of the recently active riders."""
-    return features.model_inputs(features.candidates(inputs.read_profile_rows(spark, data_dir), active_since)).distinct()
+    return eligible_inputs(inputs.read_profile_rows(spark, data_dir), active_since)
 
 
-def unscorable_riders(spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE) -> DataFrame:
+def unscorable_riders(
+    spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE
+) -> DataFrame:
     """The stored riders whom scoring leaves out: not recently active, without a ride, or with an infinite ratio."""
     return features.unscorable(inputs.read_profile_rows(spark, data_dir), active_since).distinct()
 
 
+def eligible_inputs(profiles: DataFrame, active_since: datetime, *also: str) -> DataFrame:
+    """The model inputs of the recently active riders, each once even if their profile row is repeated."""
+    return features.model_inputs(features.candidates(profiles, active_since), *also).distinct()
+
+
 def score_profiles(profiles: DataFrame, model: TreeStack, active_since: datetime, *also: str) -> DataFrame:
-    """One prediction for each eligible rider, with any further profile columns. Rows may be repeated."""
-    eligible = features.model_inputs(features.candidates(profiles, active_since), *also).distinct()
-    return model.predict(eligible).select(*PREDICTIONS.names, *also)
+    """One prediction for each eligible rider, with any further profile columns."""
+    return model.predict(eligible_inputs(profiles, active_since, *also)).select(*PREDICTIONS.names, *also)
 
 
 def score_riders(
@@ -80,13 +88,14 @@ def pickled_model_scoring(
     active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """Score the recently active riders with a pickled scikit-learn style classifier, and store the predictions."""
-    recent = features.candidates(inputs.read_profile_rows(spark, data_dir, profile_path), active_since)
-    return store_predictions(predict_with_pickle(features.model_inputs(recent).distinct(), model_path), output_dir)
+    eligible = eligible_inputs(inputs.read_profile_rows(spark, data_dir, profile_path), active_since)
+    return store_predictions(predict_with_pickle(eligible, model_path), output_dir)
 
 
 def store_predictions(scores: DataFrame, output_dir: str | None) -> DataFrame:
     """Make ``scores`` the whole of ``<output_dir>/predictions``, and return them as stored."""
-    table = inputs.predictions_table(scores.sparkSession, f"{output_folder(scores.sparkSession, output_dir)}/predictions")
+    spark = scores.sparkSession
+    table = inputs.predictions_table(spark, f"{output_folder(spark, output_dir)}/predictions")
     table.replace(scores)
     return table.read()
 
@@ -141,16 +150,23 @@ def profile_refresh_and_score(
     )
 
 
-def churn_risk_by_segment(spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE) -> DataFrame:
+def churn_risk_by_segment(
+    spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE
+) -> DataFrame:
     """Predicted churn, and the fare that the likely leavers have paid, by city, merchant and gender."""
     return risk.risk_by_segment(_scores_with_fare(spark, data_dir, active_since), inputs.read_riders(spark, data_dir))
 
 
 def top_at_risk_riders(
-    spark: SparkSession, data_dir: str, *, per_city: int = risk.CAMPAIGN_SIZE, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    per_city: int = risk.CAMPAIGN_SIZE,
+    active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """The list for a retention campaign: each city's highest-paying riders among those predicted to leave."""
-    return risk.campaign_list(_scores_with_fare(spark, data_dir, active_since), inputs.read_riders(spark, data_dir), per_city)
+    scores = _scores_with_fare(spark, data_dir, active_since)
+    return risk.campaign_list(scores, inputs.read_riders(spark, data_dir), per_city)
 
 
 def _scores_with_fare(spark: SparkSession, data_dir: str, active_since: datetime) -> DataFrame:

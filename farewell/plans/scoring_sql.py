@@ -55,7 +55,8 @@ def probabilities_sql(inputs: str, key: str = "rider_id") -> str:
 
 def _scores_sql(profiles: str) -> str:
     candidates = f"SELECT * FROM ({features_sql(profiles)}) WHERE is_candidate"
-    return f"SELECT rider_id, (probability > 0.5)::INT AS churn_status, probability FROM ({probabilities_sql(candidates)})"
+    scores = probabilities_sql(candidates)
+    return f"SELECT rider_id, (probability > 0.5)::INT AS churn_status, probability FROM ({scores})"
 
 
 SCORING_CANDIDATES_SQL = f"""
@@ -109,7 +110,8 @@ GROUP BY ALL
 """
 
 TOP_AT_RISK_SQL = f"""
-SELECT city AS city_id, (row_number() OVER (PARTITION BY city ORDER BY total_fair_paid DESC, rider_id))::INT AS risk_rank,
+SELECT city AS city_id,
+       (row_number() OVER (PARTITION BY city ORDER BY total_fair_paid DESC, rider_id))::INT AS risk_rank,
        rider_id, total_fair_paid, probability
 FROM {_SCORED_RIDERS} WHERE churn_status = 1 QUALIFY risk_rank <= 100
 """

@@ -28,7 +28,8 @@ def approx_overlapping_search_totals(
 
     One sketch per rider and extract is kept in ``<output_dir>/extract_searches``, in place of the search ids.
     """
-    per_extract = sketches.extract_search_sketches(extracts.searches(read_table(spark, data_dir, "search_request")), anchor)
+    searches = extracts.searches(read_table(spark, data_dir, "search_request"))
+    per_extract = sketches.extract_search_sketches(searches, anchor)
     return sketches.lifetime_searches(_store(per_extract, f"{output_folder(spark, output_dir)}/extract_searches"))
 
 

@@ -101,7 +101,9 @@ def stacked_model_training(
     examples = inputs.read_examples(spark, data_dir, profile_path, label_path)
     stack = stacking.fit_stack(examples.where(splits.is_train()))
     stack.save(model_path or f"{folder}/model")
-    scored = checkpoint(stacking.with_probability(stack, examples).select("rider_id", LABEL, splits.split(), "probability"))
+    scored = checkpoint(
+        stacking.with_probability(stack, examples).select("rider_id", LABEL, splits.split(), "probability")
+    )
     _store_test_report(evaluation.class_report(scored.where("split = 'test'")), f"{folder}/test_report")
     return scored.withColumn("predicted", predicted_label())
 

@@ -36,7 +36,7 @@ def scheduled_window_run(
         if first_date is None and last_date is None:
             first_date, last_date = settings.REPORT_FIRST_DATE, settings.REPORT_LAST_DATE
     windows = {
-        f"{zone.lower()}_hour" if mode == "hour" else mode: periods.reporting_window(mode, clock, zone, first_date, last_date)
+        _setting_name(mode, zone): periods.reporting_window(mode, clock, zone, first_date, last_date)
         for mode, zone in schedule
     }
     search, booking = read_tables(spark, data_dir, "search_request", "booking")
@@ -51,7 +51,8 @@ def date_range_searches(
     last_date: date | str = settings.SEARCH_BACKFILL_LAST_DATE,
 ) -> DataFrame:
     """Backfill: each rider's searches in each Indian day of a date range."""
-    searches = extracts.searches(read_table(spark, data_dir, "search_request"), periods.date_range(first_date, last_date))
+    days = periods.date_range(first_date, last_date)
+    searches = extracts.searches(read_table(spark, data_dir, "search_request"), days)
     daily = metrics.search_stats(searches.withColumn("ist_day", ist_day("created_at")), ["rider_id", "ist_day"])
     start = ist_day_start("ist_day")
     return daily.select("rider_id", start.alias("window_start"), (start + DAY).alias("window_end"), *daily.columns[2:])
@@ -61,20 +62,25 @@ def yesterday_bookings(spark: SparkSession, data_dir: str, *, clock: datetime =
     """The daily run: each rider's bookings in the Indian day before the clock's UTC date."""
     window = periods.yesterday(clock)
     stats = metrics.booking_stats(extracts.bookings(read_table(spark, data_dir, "booking"), window))
-    return stats.select("rider_id", *window.bounds(), "total_bookings", "completed_bookings", "first_booking_date", "last_booking_date")
+    wanted = ["total_bookings", "completed_bookings", "first_booking_date", "last_booking_date"]
+    return _in_window(stats.select("rider_id", *wanted), window)
 
 
-def previous_hour_searches_ist(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
+def previous_hour_searches_ist(
+    spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK
+) -> DataFrame:
     """The hourly run: each rider's searches in the last full Indian hour."""
     window = periods.previous_hour(clock)
-    return _in_window(metrics.search_stats(extracts.searches(read_table(spark, data_dir, "search_request"), window)), window)
+    searches = extracts.searches(read_table(spark, data_dir, "search_request"), window)
+    return _in_window(metrics.search_stats(searches), window)
 
 
 def day_to_date_activity(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
     """Each rider's searches and bookings so far today, through the last full Indian hour."""
     window = periods.day_to_date(clock)
     search, booking = read_tables(spark, data_dir, "search_request", "booking")
-    return _in_window(activity.rider_activity(extracts.searches(search, window), extracts.bookings(booking, window)), window)
+    counts = activity.rider_activity(extracts.searches(search, window), extracts.bookings(booking, window))
+    return _in_window(counts, window)
 
 
 def daily_rides_with_grace(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
@@ -84,14 +90,18 @@ def daily_rides_with_grace(spark: SparkSession, data_dir: str, *, clock: datetim
     return rides.select("*", *day.bounds(), (~day.contains("created_at")).alias("in_grace"))
 
 
-def previous_hour_bookings_cdt(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
+def previous_hour_bookings_cdt(
+    spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK
+) -> DataFrame:
     """The booking rows of the last full hour, for an operation that runs on CDT."""
     window = periods.previous_hour(clock, "CDT")
     bookings = extracts.bookings(read_table(spark, data_dir, "booking"), window)
     return bookings.select("booking_id", "rider_id", "booking_created_at", "booking_status", *window.bounds())
 
 
-def previous_week_cancellations(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
+def previous_week_cancellations(
+    spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK
+) -> DataFrame:
     """The weekly run: each rider's bookings and cancellations from last Monday through Sunday."""
     window = periods.previous_week(clock)
     booking, reasons = read_tables(spark, data_dir, "booking", "booking_cancellation_reason")
@@ -114,5 +124,9 @@ def hourly_day_to_date_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.hourly_searches(extracts.searches(read_table(spark, data_dir, "search_request")))
 
 
+def _setting_name(mode: str, zone: str) -> str:
+    return f"{zone.lower()}_hour" if mode == "hour" else mode
+
+
 def _in_window(per_rider: DataFrame, window: periods.Period) -> DataFrame:
     return per_rider.select("rider_id", *window.bounds(), *per_rider.columns[1:])

@@ -9,7 +9,6 @@ from farewell.functions.codes import CANCELLATION_CLASSES, VARIANT_CODES
 TEXT = T.StringType()
 TIME = T.TimestampNTZType()
 DATE = T.DateType()
-FLAG = T.BooleanType()
 INT = T.IntegerType()
 COUNT = T.LongType()
 REAL = T.DoubleType()
@@ -43,7 +42,7 @@ CANCELLATION_COUNTS = tuple(kind.column for kind in CANCELLATION_CLASSES)
 # The profile's columns, grouped by how a batch is merged into them.
 FIRST_DATES = ("first_search_date", "first_ride_date", "first_booking_date")
 LAST_DATES = ("last_search_date", "last_ride_date", "last_booking_date")
-ADDITIVE = {"total_searches": COUNT, "total_bookings": COUNT, **dict.fromkeys(CANCELLATION_COUNTS, COUNT), **RIDE_TOTALS}
+ADDITIVE = dict.fromkeys(("total_searches", "total_bookings", *CANCELLATION_COUNTS), COUNT) | RIDE_TOTALS
 EARLY_RIDES = "rides_in_first_30_days"
 BOOKING_GAP = "gap_in_first_n_last_booking"
 MEASURES = {EARLY_RIDES: COUNT, **ADDITIVE}
@@ -55,7 +54,6 @@ PROFILE = schema_of(
     **MEASURES,
     **{BOOKING_GAP: COUNT},
 )
-BATCH_PROFILE = T.StructType([*PROFILE, T.StructField("days_since_reg", COUNT)])
 PREDICTIONS = schema_of(rider_id=TEXT, churn_status=INT, probability=REAL)
 
 # The tables of the rider app and of the ride providers ("bpp"). The first column of each is its key.

@@ -19,11 +19,16 @@ from farewell.sources.versioned import VersionedTable
 from farewell.streaming.runner import CATCH_UP, Pace, run_into_table, run_stream
 
 _DAY_TOTALS = {"ist_day": DATE, "rides": COUNT, "distance": REAL, "fare": MONEY}
+PUBLISHED_DAYS = schema_of(**_DAY_TOTALS, late_rides=COUNT)
+LEDGER = schema_of(**_DAY_TOTALS, late_rides=COUNT, latest_at=TIME)
+
 # Part of the join's saved state: changing it means starting the stream afresh.
 _BOOKING_SALTS = 256
 
 
-def stream_hourly_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_hourly_searches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep exact counts of searches and searchers per city and Indian hour in ``<output_dir>/hourly_searches``."""
     searches = extracts.searches(read_stream(spark, data_dir, "search_request", pace.files_per_batch))
     landed = read_table(spark, data_dir, "search_request")
@@ -36,11 +41,17 @@ def stream_hourly_searches(spark: SparkSession, data_dir: str, output_dir: str |
         .groupBy("city_id", "window_start", (F.col("window_start") + HOUR).alias("window_end"))
         .agg(activity.count_of("search").alias("searches"), activity.count_of("rider").alias("riders"))
     )
-    return run_into_table(hourly, f"{output_folder(spark, output_dir)}/hourly_searches", ("city_id", "window_start"), pace)
+    path = f"{output_folder(spark, output_dir)}/hourly_searches"
+    return run_into_table(hourly, path, ("city_id", "window_start"), pace)
 
 
 def stream_ride_attribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: datetime = settings.SINCE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: datetime = settings.SINCE,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each completed ride to ``<output_dir>/attributed_rides`` once both it and its booking have arrived."""
     ride, booking = (read_stream(spark, data_dir, name, pace.files_per_batch) for name in ("ride", "booking"))
@@ -48,9 +59,10 @@ def stream_ride_attribution(
     folder = output_folder(spark, output_dir)
     hot = _hot_bookings(read_table(spark, data_dir, "ride"), f"{folder}/hot_bookings")
     riders = metrics.booking_riders(extracts.bookings(booking, period))
-    attributed = skew.salted_join(extracts.completed_rides(ride, period), riders, ["booking_id"], "inner", hot, _BOOKING_SALTS)
-    columns = ["booking_id", "rider_id", "created_at AS ride_created_at", "vehicle_variant", "total_fare", "chargeable_distance"]
-    return run_into_table(attributed.selectExpr(*columns), f"{folder}/attributed_rides", (), pace)
+    rides = extracts.completed_rides(ride, period).withColumnRenamed("created_at", "ride_created_at")
+    attributed = skew.salted_join(rides, riders, ["booking_id"], "inner", hot, _BOOKING_SALTS)
+    columns = ["booking_id", "rider_id", "ride_created_at", "vehicle_variant", "total_fare", "chargeable_distance"]
+    return run_into_table(attributed.select(columns), f"{folder}/attributed_rides", (), pace)
 
 
 def _hot_bookings(landed_rides: DataFrame, path: str) -> list[int]:
@@ -67,8 +79,8 @@ class DailyClose:
     """The books of completed rides: a ``ledger`` of all days, the ``published`` closed days, and the ``late_rides``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = VersionedTable(spark, f"{folder}/ledger", schema_of(**_DAY_TOTALS, late_rides=COUNT, latest_at=TIME))
-        self.published = VersionedTable(spark, f"{folder}/published", schema_of(**_DAY_TOTALS, late_rides=COUNT))
+        self.ledger = VersionedTable(spark, f"{folder}/ledger", LEDGER)
+        self.published = VersionedTable(spark, f"{folder}/published", PUBLISHED_DAYS)
         self.late_rides = VersionedTable(spark, f"{folder}/late_rides", TABLES["ride"])
 
     def take_in(self, rides: DataFrame, batch: str) -> None:
@@ -85,7 +97,11 @@ class DailyClose:
             is_late.cast("long").alias("late_rides"),
             F.col("created_at").alias("latest_at"),
         )
-        totals = [*metrics.summed_ride_measures(), total("late_rides").alias("late_rides"), F.max("latest_at").alias("latest_at")]
+        totals = [
+            *metrics.summed_ride_measures(),
+            total("late_rides").alias("late_rides"),
+            F.max("latest_at").alias("latest_at"),
+        ]
         self.ledger.replace(entries.unionByName(before).groupBy("ist_day").agg(*totals), batch)
         self.published.replace(self.days().where("is_closed"), batch)
 
@@ -96,7 +112,9 @@ class DailyClose:
         return ledger.where("rides > 0").select(*_DAY_TOTALS, is_closed.alias("is_closed"), "late_rides")
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Publish each Indian day's ride totals once a ride from three hours after its end has arrived.
 
     Rides that come after that are logged, and their day is corrected. ``DailyClose`` names the tables.

@@ -1,8 +1,9 @@
 """Live tables with a row per rider: accounts, profile measures, predictions and lapse alerts."""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell import settings
@@ -21,24 +22,54 @@ from farewell.streaming.runner import CATCH_UP, Pace, run_into_table, run_stream
 # One row for each of a rider's ride spans. Only those with a lapsed_at are alerts, so clearing it withdraws one.
 ALERTS = schema_of(rider_id=TEXT, slot=COUNT, last_ride_date=TIME, lapsed_at=TIME, returned_at=TIME)
 
-_TOTALS = {"search": "total_searches", "booking": "total_bookings"}
 _BY_SPAN = ("rider_id", "slot")
 
 
-def stream_current_riders(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+class _Kind(NamedTuple):
+    """A kind of event, and the profile columns that it moves."""
+
+    name: str
+    dates: tuple[str, str]
+    total: str
+
+    def aggregates(self) -> list[Column]:
+        first, last = self.dates
+        return [
+            F.min(first).alias(first),
+            F.max(last).alias(last),
+            F.max(self.total).alias(self.total),
+            activity.count_of(self.name).alias(f"new_{self.name}"),
+        ]
+
+
+_KINDS = (
+    _Kind("search", ("first_search_date", "last_search_date"), "total_searches"),
+    _Kind("booking", ("first_booking_date", "last_booking_date"), "total_bookings"),
+)
+
+
+def stream_current_riders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``<output_dir>/riders`` at each account's highest version, in whatever order the versions arrive."""
     riders = extracts.riders(read_stream(spark, data_dir, "person", pace.files_per_batch))
     return run_into_table(riders, f"{output_folder(spark, output_dir)}/riders", ("rider_id",), pace)
 
 
 def stream_profile_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: datetime = settings.SINCE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: datetime = settings.SINCE,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the search and booking measures of the lifetime profile current in ``<output_dir>/live_profile``.
 
     The stored profiles enter the stream's state with the first batch. After that, a batch costs only its own rows.
     """
-    search, booking = (read_stream(spark, data_dir, name, pace.files_per_batch) for name in ("search_request", "booking"))
+    search = read_stream(spark, data_dir, "search_request", pace.files_per_batch)
+    booking = read_stream(spark, data_dir, "booking", pace.files_per_batch)
     period = Period.after(since)
     events = activity.events(extracts.searches(search, period), extracts.bookings(booking, period))
     measures = running_measures(read_stream(spark, data_dir, "person_meta"), extracts.with_rider(events))
@@ -47,29 +78,22 @@ def stream_profile_merge(
 
 def running_measures(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Stored measures, moved on by events. Only an id's first delivery counts, but any delivery can move a date."""
-    dates = {f"{end}_{kind}_date": (kind, pick) for kind in _TOTALS for end, pick in (("first", "min"), ("last", "max"))}
-    dated = events.selectExpr("rider_id", *(f"if(kind = '{kind}', created_at, NULL) AS {name}" for name, (kind, _) in dates.items()))
-    counted = events.select("rider_id", "kind", "id").dropDuplicates().drop("id")
-    carried = (*_TOTALS.values(), BOOKING_GAP)
+    dates = {name: F.when(F.col("kind") == kind.name, F.col("created_at")) for kind in _KINDS for name in kind.dates}
+    deliveries = events.withColumns(dates).select("rider_id", *dates)
+    first_deliveries = events.select("rider_id", "kind", "id").dropDuplicates().drop("id")
+    columns = ["rider_id", *(name for kind in _KINDS for name in (*kind.dates, kind.total)), BOOKING_GAP]
     state = (
-        stored.select("rider_id", *dates, *carried)
-        .unionByName(dated, allowMissingColumns=True)
-        .unionByName(counted, allowMissingColumns=True)
+        stored.select(columns)
+        .unionByName(deliveries, allowMissingColumns=True)
+        .unionByName(first_deliveries, allowMissingColumns=True)
         .groupBy("rider_id")
-        .agg(
-            *(F.expr(f"{pick}({name}) AS {name}") for name, (_, pick) in dates.items()),
-            *(F.max(name).alias(name) for name in carried),
-            *(activity.count_of(kind).alias(f"new_{kind}") for kind in _TOTALS),
-        )
+        .agg(*(column for kind in _KINDS for column in kind.aggregates()), F.max(BOOKING_GAP).alias(BOOKING_GAP))
     )
-    moved_on = {name: F.zeroifnull(name) + F.col(f"new_{kind}") for kind, name in _TOTALS.items()}
+    moved_on = {kind.total: F.zeroifnull(kind.total) + F.col(f"new_{kind.name}") for kind in _KINDS}
     moved_on[BOOKING_GAP] = elapsed_days("first_booking_date", "last_booking_date")
     was_seen = F.expr("new_search + new_booking > 0")
-    return state.withColumns({name: F.when(was_seen, value).otherwise(F.col(name)) for name, value in moved_on.items()}).select(
-        "rider_id",
-        *(column for kind, name in _TOTALS.items() for column in (f"first_{kind}_date", f"last_{kind}_date", name)),
-        BOOKING_GAP,
-    )
+    current = {name: F.when(was_seen, value).otherwise(F.col(name)) for name, value in moved_on.items()}
+    return state.withColumns(current).select(columns)
 
 
 def stream_churn_scoring(
@@ -92,14 +116,17 @@ def stream_churn_scoring(
     return predictions.read()
 
 
-def stream_lapse_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_lapse_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Raise an alert in ``<output_dir>/alerts`` when a rider goes 30 days without a ride, and note their return.
 
     Time is the latest booking of any kind that has arrived. A late ride that fills a gap withdraws its alert.
     """
     bookings = extracts.bookings(read_stream(spark, data_dir, "booking", pace.files_per_batch))
     # Rows that are no one's ride still move the clock, as the spans of a null rider.
-    changes = timelines.ride_spans(bookings.withColumn("rider_id", F.when(is_completed("booking_status"), F.col("rider_id"))))
+    rider = F.when(is_completed("booking_status"), F.col("rider_id"))
+    changes = timelines.ride_spans(bookings.withColumn("rider_id", rider))
     folder = output_folder(spark, output_dir)
     spans = VersionedTable(spark, f"{folder}/ride_spans", changes.schema, _BY_SPAN)
     alerts = VersionedTable(spark, f"{folder}/alerts", ALERTS, _BY_SPAN)
@@ -123,4 +150,5 @@ def _revised_alerts(spans: DataFrame, changed: DataFrame, before: datetime, now:
     """All rows of the riders who rode in this batch, or for whom 30 days ran out as it moved the clock."""
     fell_due = spans.where(Period.after(before - timelines.LAPSE, now - timelines.LAPSE).contains("last_ride_date"))
     affected = spans.join(changed.union(fell_due).select("rider_id"), "rider_id", "left_semi")
-    return timelines.with_lapses(affected).withColumn("lapsed_at", F.when(timelines.has_lapsed(now), F.col("lapsed_at")))
+    raised_at = F.when(timelines.has_lapsed(now), F.col("lapsed_at"))
+    return timelines.with_lapses(affected).withColumn("lapsed_at", raised_at)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,9 @@ from farewell.sources.versioned import VersionedTable
 
 # State that remembers every id outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -59,7 +62,7 @@ def store_stateful(table: VersionedTable, rows: DataFrame, batch: str) -> None:
 def run_into_table(stream: DataFrame, path: str, key: tuple[str, ...], pace: Pace) -> DataFrame:
     """Upsert a stateful stream into the table at ``path``, or append it if there is no key, and return the table."""
     table = VersionedTable(stream.sparkSession, path, stream.schema, key)
-    run_stream(stream, lambda rows, batch: store_stateful(table, rows, batch), path, pace, "update" if key else "append")
+    run_stream(stream, partial(store_stateful, table), path, pace, "update" if key else "append")
     return table.read()
 
 

@@ -8,7 +8,9 @@ from farewell.sources.tables import read_stream
 from farewell.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def stream_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Load each upload once, into the tables of ``csv_table_load``, and return the log of what each file held.
 
     All lines of an upload must arrive together. One that is delivered again under the same name is ignored.

@@ -20,13 +20,16 @@ _DAYS = [0, 0, 0, 0, 1, 1, 2, 3, 6, 7, 10, 30, 31, 39, 40]
 _STATUSES = ["COMPLETED"] * 5 + ["CANCELLED", "OPEN", "completed", "COMPLETED ", "", None]
 _SOURCES = ["ByDriver", "ByUser", "ByMerchant", "ByApplication", "byuser", "Other", "", None]
 
-NAMES = [None, "", " ", "NULL", " Asha ", "a,b", 'say "hi"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "\r", "#1", '"\0', "ಆಶಾ 🛺"]
+NAMES = [None, "", " ", "NULL", " Asha ", "ಆಶಾ 🛺", "#1", "a,b", "a\nb", "a\r\nb", "\r"]
+NAMES += ['say "hi"', '""', "back\\", '\\"', '"\0']
 
 _TIME_TEXTS = ["2024-02-29 23:59:59", "2024-03-10 02:30:00.5", "2024-11-18 18:30:00.000001", "0001-01-01 00:00:00", ""]
-_BAD_TIMES = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-1-1 10:00:00", "0", "2024-01-01"]
+_BAD_TIMES = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-1-1 10:00:00"]
+_BAD_TIMES += ["0", "2024-01-01"]
 _BAD_TIMES += ["2024-01-01T10:00:00", "2024-01-01 10:00:00.", "2024-01-01 10:00:00.1234567", "0000-01-01 00:00:00"]
 _NUMBER_TEXTS = ["0", "-0", "7", "007", "-12", "3.0", "3.00", "9" * 14, ""]
-_ODD_NUMBERS = ["1.5", "1.25", "1.125", "3.000", "1.", ".5", "+1", " 1", "1 ", "1e3", "NaN", "٣", "9" * 16, "-", "1 "]
+_ODD_NUMBERS = ["1.5", "1.25", "1.125", "3.000", "1.", ".5", "+1", "-", "1e3", "NaN", "9" * 16]
+_ODD_NUMBERS += [" 1", "1 ", "1\N{LINE SEPARATOR}", "\N{ARABIC-INDIC DIGIT THREE}"]
 _UPLOAD_VALUES = {
     "rider_id": (["r1", "r2", " r3", 'r"4', "r,5"], [""]),
     "registered_on": (_TIME_TEXTS, _BAD_TIMES),
@@ -76,7 +79,7 @@ class AwkwardTables:
         }
         return {table: self.with_repeats(rows) for table, rows in repeatable.items()} | {
             "churn_label": [{"rider_id": f"r{rider}", "churn_status": self.pick([0, 1])} for rider in range(30, 170)],
-            "profile_upload": [line for number in range(12) for line in self.upload(f"upload {number}.csv", 8 * number)],
+            "profile_upload": [line for size in range(12) for line in self.upload(f"upload {size}.csv", 8 * size)],
             "churn_model_tree": [self.tree(number, ("forest", "boosting")[number % 2]) for number in range(8)],
         }
 
@@ -84,7 +87,9 @@ class AwkwardTables:
         """A column is given as a function, as a list of choices, or as the prefix and number of its ids."""
 
         def draw(source: object) -> object:
-            return source() if callable(source) else self.id(*source) if isinstance(source, tuple) else self.pick(source)
+            if isinstance(source, tuple):
+                return self.id(*source)
+            return source() if callable(source) else self.pick(source)
 
         return [{name: draw(source) for name, source in columns.items()} for _ in range(count)]
 
@@ -127,9 +132,11 @@ class AwkwardTables:
 
     def booking(self) -> dict:
         places = ["a", "b", "B", "é", None]
-        row = self.rows(1, id=("b", 400), rider_id=self.rider, status=_STATUSES, from_location_id=places, to_location_id=places)[0]
+        route = {"from_location_id": places, "to_location_id": places}
+        (row,) = self.rows(1, id=("b", 400), rider_id=self.rider, status=_STATUSES, **route)
         created_at = self.moment()
-        return row | {"created_at": created_at, "updated_at": self.pick([self.moment(created_at), settings.AS_OF, created_at])}
+        updated_at = self.pick([self.moment(created_at), settings.AS_OF, created_at])
+        return row | {"created_at": created_at, "updated_at": updated_at}
 
     def profile(self, rider: int) -> dict:
         return {"rider_id": f"r{rider}"} | {field.name: self.value(field.dataType) for field in PROFILE[1:]}
@@ -145,7 +152,9 @@ class AwkwardTables:
 
     def csv_line(self, fields: list[str]) -> str:
         quote_all = self.random.random() < 0.3
-        return ",".join('"' + text.replace('"', '""') + '"' if quote_all or set(text) & set('",') else text for text in fields)
+        return ",".join(
+            '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set('",') else text for text in fields
+        )
 
     def tree(self, number: int, learner: str) -> dict:
         inner = 2 ** (number // 2) - 1

@@ -21,7 +21,9 @@ def test_the_help_lists_every_job():
     assert all(job.__name__ in listing for job, _ in BATCH_JOBS + STREAM_JOBS)
 
 
-@pytest.mark.parametrize("arguments", [["rider_profile"], ["rider_profile", "--data-dir", "x", "--since", "soon"], ["nothing"]])
+@pytest.mark.parametrize(
+    "arguments", [["rider_profile"], ["rider_profile", "--data-dir", "x", "--since", "soon"], ["nothing"]]
+)
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)

@@ -72,12 +72,12 @@ HISTORY = {
 }
 
 STORED = """
-    rider_id, registered_on,       first_booking_date,  total_searches, rides_in_first_30_days, gap_in_first_n_last_booking
-    r1,       2024-10-20 00:00:00, 2024-10-22 10:00:00, 10,             1,                      7
-    r2,       ,                    ,                    ,               0,
-    r5,       ,                    ,                    3,              ,
-    r9,       ,                    2024-05-05 00:00:00, ,               4,                      99
-    r9,       ,                    2024-05-05 00:00:00, ,               4,                      99
+    rider_id, registered_on, first_booking_date, total_searches, rides_in_first_30_days, gap_in_first_n_last_booking
+    r1,       2024-10-20,    2024-10-22 10:00,   10,             1,                      7
+    r2,       ,              ,                   ,               0,
+    r5,       ,              ,                   3,              ,
+    r9,       ,              2024-05-05,         ,               4,                      99
+    r9,       ,              2024-05-05,         ,               4,                      99
 """
 
 

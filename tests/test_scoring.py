@@ -113,7 +113,8 @@ def pickle_a_rule(path, with_probability):
 @pytest.mark.parametrize(("with_probability", "chances"), [(True, (0.5, 0.6)), (False, (None, None))])
 def test_a_pickled_classifier_gets_its_own_columns(spark, tmp_path, with_probability, chances):
     tables = write_tables(tmp_path, person_meta=PROFILES)
-    scored = scoring.pickled_model_scoring(spark, tables, model_path=pickle_a_rule(tmp_path / "m.pkl", with_probability))
+    model_path = pickle_a_rule(tmp_path / "m.pkl", with_probability)
+    scored = scoring.pickled_model_scoring(spark, tables, model_path=model_path)
     assert by_rider(scored, "churn_status", "probability") == {"on_split": (0, chances[0]), "above": (1, chances[1])}
 
 

@@ -15,7 +15,8 @@ def data_dir(request):
 
 def estimated_and_exact(result, data_dir, statement):
     key = result.columns[0]
-    estimated, exact = (rows.to_pandas().set_index(key).sort_index() for rows in (result.toArrow(), run_sql(data_dir, statement)))
+    estimated = result.toArrow().to_pandas().set_index(key).sort_index()
+    exact = run_sql(data_dir, statement).to_pandas().set_index(key).sort_index()
     assert list(estimated.index) == list(exact.index)
     assert ((estimated - exact).abs() <= np.maximum(0.03 * exact, 1)).all(axis=None)
     return estimated, exact
@@ -33,7 +34,10 @@ def test_search_totals_are_close_and_batches_exact(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(sketches.approx_active_riders, EXACT_ACTIVE_RIDERS_SQL), (sketches.approx_overlapping_search_totals, EXACT_SEARCH_TOTALS_SQL)],
+    [
+        (sketches.approx_active_riders, EXACT_ACTIVE_RIDERS_SQL),
+        (sketches.approx_overlapping_search_totals, EXACT_SEARCH_TOTALS_SQL),
+    ],
     ids=["active_riders", "search_totals"],
 )
 def test_stored_sketches_unite_runs_over_overlapping_rows(spark, awkward_rows, awkward_dir, tmp_path, job, statement):
@@ -53,7 +57,8 @@ def test_fare_quantiles_have_the_right_ranks(spark, data_dir):
         for variant, values in column.dropna().groupby(rides.vehicle_variant)
     }
     found = sketches.approx_fare_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*group, pct) for group in groups for pct in (5, 25, 50, 75, 95, 99))
+    wanted = [(*group, pct) for group in groups for pct in (5, 25, 50, 75, 95, 99)]
+    assert sorted(row[:3] for row in found) == sorted(wanted)
     for variant, measure, pct, n_values, estimate in found:
         values = groups[variant, measure]
         tied = np.isclose(values, estimate, rtol=1e-12, atol=0)

@@ -40,7 +40,8 @@ def forget_that_the_first_batch_finished(output):
 @pytest.mark.usefixtures("as_if_huge", "foreign_session")
 def test_a_stream_survives_a_replay_and_a_crash(spark, awkward_rows, awkward_dir, tmp_path, job, statement):
     deliveries = {table: in_three_deliveries(awkward_rows[table]) for table in STREAMED_TABLES[job.__name__]}
-    tables = write_tables(tmp_path / "tables", **awkward_rows | {table: parts[0] for table, parts in deliveries.items()})
+    first_deliveries = {table: parts[0] for table, parts in deliveries.items()}
+    tables = write_tables(tmp_path / "tables", **awkward_rows | first_deliveries)
     output = tmp_path / "output"
     job(spark, tables, str(output))
     forget_that_the_first_batch_finished(output)
@@ -56,7 +57,8 @@ def test_a_stream_survives_a_replay_and_a_crash(spark, awkward_rows, awkward_dir
 
 def test_a_day_is_published_when_it_closes_and_corrected_afterwards(spark, tmp_path):
     def deliver(*rides):
-        write_rows(tmp_path, "ride", [{"booking_id": "b", "created_at": at(time), "status": status} for time, status in rides])
+        rows = [{"booking_id": "b", "created_at": at(time), "status": status} for time, status in rides]
+        write_rows(tmp_path, "ride", rows)
         days = demand.stream_daily_close(spark, str(tmp_path), f"{tmp_path}/books")
         return days.select("ist_day", "rides", "is_closed", "late_rides").collect()
 
@@ -74,7 +76,8 @@ def test_a_day_is_published_when_it_closes_and_corrected_afterwards(spark, tmp_p
 
 def test_an_alert_is_raised_by_the_clock_closed_by_a_return_and_withdrawn_by_a_late_ride(spark, tmp_path):
     def deliver(rider, time):
-        write_rows(tmp_path, "booking", [{"id": time, "rider_id": rider, "created_at": at(time), "status": "COMPLETED"}])
+        booking = {"id": time, "rider_id": rider, "created_at": at(time), "status": "COMPLETED"}
+        write_rows(tmp_path, "booking", [booking])
         return riders.stream_lapse_alerts(spark, str(tmp_path), f"{tmp_path}/output").collect()
 
     assert deliver("r1", "2025-01-01") == []

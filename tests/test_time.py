@@ -25,13 +25,15 @@ def test_elapsed_days_are_floored(spark):
 @pytest.mark.usefixtures("foreign_session")
 def test_a_time_that_the_session_zone_skips_is_an_ordinary_time(spark):
     skipped, next_day = time.timestamp(at("2024-03-10 02:45")), time.timestamp(at("2024-03-11 03:00"))
-    columns = [time.elapsed_days(skipped, next_day), time.elapsed_seconds(skipped, next_day), time.ist_hour_start(skipped)]
+    elapsed = [time.elapsed_days(skipped, next_day), time.elapsed_seconds(skipped, next_day)]
+    columns = [*elapsed, time.ist_hour_start(skipped)]
     assert evaluate(spark, *columns) == [1, 87_300.0, at("2024-03-10 02:30")]
 
 
 def test_an_indian_day_starts_at_half_past_six(spark):
     moments = [at("2024-12-03 18:29:59.999999"), at("2024-12-03 18:30")]
-    assert evaluate(spark, *(time.ist_day(time.timestamp(moment)) for moment in moments)) == [date(2024, 12, 3), date(2024, 12, 4)]
+    days = evaluate(spark, *(time.ist_day(time.timestamp(moment)) for moment in moments))
+    assert days == [date(2024, 12, 3), date(2024, 12, 4)]
 
 
 def test_a_time_with_a_zone_is_refused():

@@ -37,7 +37,11 @@ def lead_over_best_feature(riders, probability):
 
 
 def alike_riders(count):
-    profile = {"last_ride_date": settings.SINCE, "total_fair_paid": Decimal("0.10"), "total_dist_travelled_overall": 3.0}
+    profile = {
+        "last_ride_date": settings.SINCE,
+        "total_fair_paid": Decimal("0.10"),
+        "total_dist_travelled_overall": 3.0,
+    }
     return [profile | {"rider_id": f"r{number}"} for number in range(count)]
 
 
@@ -56,7 +60,8 @@ def test_the_stack_beats_every_feature_on_held_out_riders(spark, large_sample_di
     report = VersionedTable(spark, f"{tmp_path}/test_report", evaluation.class_report(result).schema).read()
     assert report.first().accuracy == pytest.approx((held_out.predicted == held_out.churn_status).mean())
 
-    reloaded = stacking.with_probability(PipelineModel.load(f"{tmp_path}/model"), inputs.read_examples(spark, large_sample_dir))
+    saved = PipelineModel.load(f"{tmp_path}/model")
+    reloaded = stacking.with_probability(saved, inputs.read_examples(spark, large_sample_dir))
     assert by_rider(reloaded, "probability") == by_rider(result, "probability")
 
 
@@ -95,12 +100,14 @@ def test_a_folds_labels_do_not_affect_its_own_probabilities(spark, sample_dir):
     def probabilities(examples):
         with training_set(examples) as prepared:
             scored = learners.out_of_fold(assembler().transform(prepared.rows), [learners.FOREST])
-            return by_rider(scored.withColumn("chance", learners.chance_of_leaving(learners.FOREST.name)), "fold", "chance")
+            chance = learners.chance_of_leaving(learners.FOREST.name)
+            return by_rider(scored.withColumn("chance", chance), "fold", "chance")
 
     examples = inputs.read_examples(spark, sample_dir)
     label = F.col("churn_status")
     before = probabilities(examples)
-    after = probabilities(examples.repartition(5).withColumn("churn_status", F.when(splits.fold() == 0, 1 - label).otherwise(label)))
+    flipped_in_fold_0 = F.when(splits.fold() == 0, 1 - label).otherwise(label)
+    after = probabilities(examples.repartition(5).withColumn("churn_status", flipped_in_fold_0))
     assert {fold for rider, (fold, chance) in before.items() if after[rider] != (fold, chance)} == {1, 2}
 
 
@@ -128,7 +135,8 @@ def test_later_activity_changes_labels_but_never_features(spark, awkward_rows, a
     moved = {table: list(map(postponed, awkward_rows[table])) for table in ("search_request", "booking", "ride")}
     examples = training.point_in_time_examples(spark, write_tables(tmp_path, **awkward_rows | moved)).toArrow()
     assert set(examples["churn_status"].to_pylist()) == {1}
-    assert_same_rows(examples.drop("churn_status"), run_sql(awkward_dir, POINT_IN_TIME_EXAMPLES_SQL).drop("churn_status"))
+    unmoved = run_sql(awkward_dir, POINT_IN_TIME_EXAMPLES_SQL)
+    assert_same_rows(examples.drop("churn_status"), unmoved.drop("churn_status"))
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_sample_dir"])
@@ -152,7 +160,8 @@ def test_segments_are_a_converged_k_means(spark, request, tables):
     riders = beside(training.rider_segments(spark, data_dir), data_dir, SCALED_FEATURES_SQL)
     points, members = riders[list(FEATURES)].to_numpy(), riders.groupby("segment")[list(FEATURES)]
     assert riders.segment.between(0, 7).all()
-    assert riders.distance.to_numpy() == pytest.approx(np.linalg.norm(points - members.transform("mean"), axis=1), abs=1e-9)
+    to_own_centre = np.linalg.norm(points - members.transform("mean"), axis=1)
+    assert riders.distance.to_numpy() == pytest.approx(to_own_centre, abs=1e-9)
     nearest = np.linalg.norm(points[:, None] - members.mean().to_numpy(), axis=2).min(axis=1)
     assert (riders.distance <= nearest + 1e-9).mean() >= 0.995
     assert (riders.distance**2).sum() <= 0.8 * (points**2).sum()
