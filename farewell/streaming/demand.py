@@ -16,6 +16,7 @@ from farewell.schemas import COUNT, DATE, MONEY, REAL, TABLES, TIME, schema_of
 from farewell.session import output_folder
 from farewell.sources.tables import read_stream, read_table
 from farewell.sources.versioned import VersionedTable
+from farewell.streaming.dedup import first_deliveries
 from farewell.streaming.runner import CATCH_UP, Pace, run_into_table, run_stream
 
 _DAY_TOTALS = {"ist_day": DATE, "rides": COUNT, "distance": REAL, "fare": MONEY}
@@ -32,12 +33,14 @@ def stream_hourly_searches(
     """Keep exact counts of searches and searchers per city and Indian hour in ``<output_dir>/hourly_searches``."""
     searches = extracts.searches(read_stream(spark, data_dir, "search_request", pace.files_per_batch))
     landed = read_table(spark, data_dir, "search_request")
-    hourly = (
+    seen = (
         activity.with_city(searches, inputs.read_riders(spark, data_dir), census=landed)
         .withColumn("window_start", ist_hour_start("created_at"))
         .select("city_id", "window_start", activity.search_and_searcher())
         .where("id IS NOT NULL")
-        .dropDuplicates()
+    )
+    hourly = (
+        first_deliveries(seen)
         .groupBy("city_id", "window_start", (F.col("window_start") + HOUR).alias("window_end"))
         .agg(activity.count_of("search").alias("searches"), activity.count_of("rider").alias("riders"))
     )
@@ -58,7 +61,7 @@ def stream_ride_attribution(
     period = Period.after(since)
     folder = output_folder(spark, output_dir)
     hot = _hot_bookings(read_table(spark, data_dir, "ride"), f"{folder}/hot_bookings")
-    riders = metrics.booking_riders(extracts.bookings(booking, period))
+    riders = first_deliveries(extracts.with_rider(extracts.bookings(booking, period)).select("booking_id", "rider_id"))
     rides = extracts.completed_rides(ride, period).withColumnRenamed("created_at", "ride_created_at")
     attributed = skew.salted_join(rides, riders, ["booking_id"], "inner", hot, _BOOKING_SALTS)
     columns = ["booking_id", "rider_id", "ride_created_at", "vehicle_variant", "total_fare", "chargeable_distance"]

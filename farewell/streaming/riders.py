@@ -17,6 +17,7 @@ from farewell.schemas import BOOKING_GAP, COUNT, TEXT, TIME, schema_of
 from farewell.session import output_folder
 from farewell.sources.tables import read_stream
 from farewell.sources.versioned import VersionedTable
+from farewell.streaming.dedup import first_deliveries
 from farewell.streaming.runner import CATCH_UP, Pace, run_into_table, run_stream, store_stateful
 
 # One row for each of a rider's ride spans. Only those with a lapsed_at are alerts, so clearing it withdraws one.
@@ -80,12 +81,12 @@ def running_measures(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Stored measures, moved on by events. Only an id's first delivery counts, but any delivery can move a date."""
     dates = {name: F.when(F.col("kind") == kind.name, F.col("created_at")) for kind in _KINDS for name in kind.dates}
     deliveries = events.withColumns(dates).select("rider_id", *dates)
-    first_deliveries = events.select("rider_id", "kind", "id").dropDuplicates().drop("id")
+    new_ids = first_deliveries(events.select("rider_id", "kind", "id")).drop("id")
     columns = ["rider_id", *(name for kind in _KINDS for name in (*kind.dates, kind.total)), BOOKING_GAP]
     state = (
         stored.select(columns)
         .unionByName(deliveries, allowMissingColumns=True)
-        .unionByName(first_deliveries, allowMissingColumns=True)
+        .unionByName(new_ids, allowMissingColumns=True)
         .groupBy("rider_id")
         .agg(*(column for kind in _KINDS for column in kind.aggregates()), F.max(BOOKING_GAP).alias(BOOKING_GAP))
     )
