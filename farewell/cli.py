@@ -27,7 +27,7 @@ from farewell.plans import (
 )
 from farewell.session import build_session
 from farewell.sources.csv_files import write_csv
-from farewell.sources.database import Database
+from farewell.sources.database import Database, append_once
 from farewell.streaming import demand
 from farewell.streaming import riders as live_riders
 from farewell.streaming import uploads as live_uploads
@@ -53,7 +53,10 @@ JOBS: dict[str, Job] = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.save_table and not options.jdbc_url:
+        parser.error("--save-table needs --jdbc-url")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("farewell").setLevel(logging.INFO)
     job = JOBS[options.job]
@@ -62,6 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.save_parquet)
     elif options.save_csv:
         write_csv(result, options.save_csv)
+    elif options.save_table:
+        append_once(result, _database(options), options.save_table)
     else:
         result.show(truncate=False)
 
@@ -74,9 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
             _add_option(command, parameter)
-        saving = command.add_mutually_exclusive_group()
-        saving.add_argument("--save-parquet", metavar="FOLDER", help="write the result to a new folder as Parquet")
-        saving.add_argument("--save-csv", metavar="FOLDER", help="write the result to a new folder as CSV")
+        _add_destinations(command, needs_database="database" in inspect.signature(job).parameters)
     return parser
 
 
@@ -88,10 +91,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is Database:
-        command.add_argument("--jdbc-url", required=True)
-        command.add_argument("--jdbc-properties", metavar="FILE", help="lines of name=value, such as user and password")
-        command.add_argument("--connections", type=int, default=Database.connections)
-    elif kind is Pace:
+        return
+    if kind is Pace:
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every-seconds", type=int, help="keep running, and look for new files this often")
     elif kind is bool:
@@ -104,10 +105,25 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=convert, default=parameter.default, help=hint)
 
 
+def _add_destinations(command: argparse.ArgumentParser, needs_database: bool) -> None:
+    saving = command.add_argument_group("saving the result").add_mutually_exclusive_group()
+    saving.add_argument("--save-parquet", metavar="FOLDER", help="write it to a new folder as Parquet")
+    saving.add_argument("--save-csv", metavar="FOLDER", help="write it to a new folder as CSV")
+    saving.add_argument("--save-table", metavar="TABLE", help="append it to a database table, by column name")
+    connection = command.add_argument_group("database")
+    connection.add_argument("--jdbc-url", required=needs_database)
+    connection.add_argument("--jdbc-properties", metavar="FILE", help="lines of name=value, such as user and password")
+    connection.add_argument("--connections", type=int, default=Database.connections, help="default: %(default)s")
+
+
+def _database(options: argparse.Namespace) -> Database:
+    lines = Path(options.jdbc_properties).read_text().splitlines() if options.jdbc_properties else []
+    return Database(options.jdbc_url, dict(line.split("=", 1) for line in lines if line), options.connections)
+
+
 def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     if parameter.annotation is Database:
-        lines = Path(options.jdbc_properties).read_text().splitlines() if options.jdbc_properties else []
-        return Database(options.jdbc_url, dict(line.split("=", 1) for line in lines if line), options.connections)
+        return _database(options)
     if parameter.annotation is Pace:
         return Pace(options.files_per_batch, options.every_seconds)
     return getattr(options, parameter.name)

@@ -6,7 +6,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farewell.functions.time import DAY, GRACE, HOUR, IST, ZONE_OFFSETS, timestamp
+from farewell.functions.time import DAY, GRACE, HOUR, IST, ZONE_OFFSETS, ist_day, timestamp
 
 TICK = timedelta(microseconds=1)
 
@@ -29,6 +29,11 @@ class Period:
         inside = moment >= timestamp(self.start) if self.start else moment.isNotNull()
         return inside & (moment < timestamp(self.end)) if self.end else inside
 
+    def touches_ist_day(self, column: str) -> Column:
+        """Whether some of the period falls on the Indian date in a column."""
+        first, last = self.start or datetime.min, (self.end or datetime.max) - TICK
+        return F.col(column).between(ist_day(timestamp(first)), ist_day(timestamp(last)))
+
     def overlaps(self, other: "Period") -> bool:
         start = max(self.start or datetime.min, other.start or datetime.min)
         return start < min(self.end or datetime.max, other.end or datetime.max)

@@ -1,6 +1,8 @@
-"""From a probability to a label."""
+"""What every churn model offers, and how a probability becomes a label."""
 
-from pyspark.sql import Column
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "churn_status"
@@ -10,3 +12,15 @@ THRESHOLD = 0.5
 def predicted_label(probability: str = "probability") -> Column:
     """1 if the rider is more likely to leave than to stay, else 0."""
     return (F.col(probability) > THRESHOLD).cast("int")
+
+
+class ChurnModel(ABC):
+    """Scores rows that hold the nine features, each on its own and without a shuffle."""
+
+    @abstractmethod
+    def with_probability(self, inputs: DataFrame) -> DataFrame:
+        """Add the ``probability`` that the rider leaves."""
+
+    def predict(self, inputs: DataFrame) -> DataFrame:
+        """Add ``probability`` and the predicted ``churn_status``."""
+        return self.with_probability(inputs).withColumn(LABEL, predicted_label())

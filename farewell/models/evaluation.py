@@ -1,13 +1,11 @@
 """Judge a classifier. ``scored`` holds the true ``churn_status`` and the model's ``probability``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewell.functions.measures import share, total
 from farewell.functions.rows import as_rows
-from farewell.models.decision import LABEL, predicted_label
+from farewell.models.decision import LABEL, ChurnModel, predicted_label
 from farewell.operators.features import FEATURES, feature_values
 from farewell.operators.ranks import medians
 
@@ -65,16 +63,17 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
     ).where("threshold_pct >= 0")
 
 
-def feature_importance(examples: DataFrame, probability: Callable[[], Column]) -> DataFrame:
+def feature_importance(examples: DataFrame, model: ChurnModel) -> DataFrame:
     """The log loss, and the predictions that flip, when each feature in turn is set to its median for everyone."""
     middles = medians(feature_values(examples), ["feature"], "value").take(len(FEATURES))
     neutral = dict.fromkeys(FEATURES, 0.0) | {row.feature: row.lower_median for row in middles}
-    trials = (
-        examples.withColumn("base", probability())
+    neutralized = (
+        model.with_probability(examples)
+        .withColumnRenamed("probability", "base")
         .select("*", as_rows({"feature": name, "neutral_value": value} for name, value in neutral.items()))
         .withColumns({name: F.expr(f"if(feature = '{name}', neutral_value, {name})") for name in FEATURES})
-        .withColumn("without", probability())
     )
+    trials = model.with_probability(neutralized).withColumnRenamed("probability", "without")
     return trials.groupBy("feature", "neutral_value").agg(
         _log_loss("base").alias("base_loss"),
         _log_loss("without").alias("loss_without"),

@@ -7,12 +7,12 @@ from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewell.models import splits
 from farewell.models.decision import LABEL, THRESHOLD
+from farewell.models.fitted import chance_of_leaving
 from farewell.models.training_set import assembler
 from farewell.session import concurrently
 
@@ -53,11 +53,6 @@ BASE_LEARNERS = (FOREST, BOOSTING)
 DEPTH_GRID = tuple(Learner(kind, depth) for kind, depth in product(("forest", "boosting"), (3, 5)))
 
 
-def chance_of_leaving(probabilities: str) -> Column:
-    """The entry for label 1 of a probability vector."""
-    return vector_to_array(F.col(probabilities))[1]
-
-
 def base_probabilities() -> list[Column]:
     """The columns ``forest_probability`` and ``boosting_probability``, from the base learners' vectors."""
     return [chance_of_leaving(learner.name).alias(f"{learner.kind}_probability") for learner in BASE_LEARNERS]

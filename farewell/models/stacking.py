@@ -5,13 +5,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame
 
-from farewell.models.decision import LABEL, predicted_label
-from farewell.models.learners import BASE_LEARNERS, chance_of_leaving, fit_learners, out_of_fold
+from farewell.models.decision import LABEL
+from farewell.models.fitted import FittedModel
+from farewell.models.learners import BASE_LEARNERS, fit_learners, out_of_fold
 from farewell.models.training_set import assembler, training_set
 from farewell.session import concurrently
 
 
-def fit_stack(examples: DataFrame) -> PipelineModel:
+def fit_stack(examples: DataFrame) -> FittedModel:
     """Fit the scaling, both tree models and the regression, as one pipeline that MLlib can save and load.
 
     The regression learns from out-of-fold probabilities only, or it would trust whichever model overfits most.
@@ -27,17 +28,7 @@ def fit_stack(examples: DataFrame) -> PipelineModel:
             lambda fit: fit(),
             [lambda: fit_learners(vectors, BASE_LEARNERS), lambda: _fit_blend(vectors, training.size)],
         )
-    return PipelineModel([pack, scale, *trees, *blend])
-
-
-def with_probability(stack: PipelineModel, inputs: DataFrame) -> DataFrame:
-    """Add the stack's ``probability`` that the rider leaves."""
-    return stack.transform(inputs).select(*inputs.columns, chance_of_leaving("blended").alias("probability"))
-
-
-def predict(stack: PipelineModel, inputs: DataFrame) -> DataFrame:
-    """Add ``probability`` and the predicted ``churn_status``."""
-    return with_probability(stack, inputs).withColumn(LABEL, predicted_label())
+    return FittedModel(PipelineModel([pack, scale, *trees, *blend]))
 
 
 def _fit_blend(vectors: DataFrame, n_examples: int) -> list[Transformer]:

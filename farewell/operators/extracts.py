@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farewell.functions.codes import is_completed
 from farewell.functions.periods import ALL_TIME, Period
 from farewell.operators.skew import lookup_join
+from farewell.schemas import DAY_FOLDER
 
 _RIDER_COLUMNS = {
     "version": "version",
@@ -32,6 +33,14 @@ class Activity(NamedTuple):
     rides: DataFrame
 
 
+def created_in(rows: DataFrame, period: Period) -> DataFrame:
+    """The rows of a source table that were created in a period. Day folders outside it are never opened."""
+    inside = period.contains("created_at")
+    if DAY_FOLDER in rows.columns:
+        inside &= period.touches_ist_day(DAY_FOLDER)
+    return rows.where(inside).drop(DAY_FOLDER)
+
+
 def riders(person: DataFrame) -> DataFrame:
     """Each rider's account as of its highest version.
 
@@ -50,12 +59,12 @@ def new_riders(person: DataFrame, period: Period) -> DataFrame:
 
 def searches(search_request: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The riders' searches."""
-    return search_request.where(period.contains("created_at")).selectExpr("rider_id", "id AS bap_sr_id", "created_at")
+    return created_in(search_request, period).selectExpr("rider_id", "id AS bap_sr_id", "created_at")
 
 
 def bookings(booking: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """Bookings of any status."""
-    return booking.where(period.contains("created_at")).selectExpr(
+    return created_in(booking, period).selectExpr(
         "rider_id",
         "id AS booking_id",
         "created_at AS booking_created_at",
@@ -72,7 +81,7 @@ def completed_bookings(booking: DataFrame, period: Period = ALL_TIME) -> DataFra
 
 def completed_rides(ride: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """Completed trips, by their own time."""
-    return ride.where(is_completed("status") & period.contains("created_at")).drop("status")
+    return created_in(ride, period).where(is_completed("status")).drop("status")
 
 
 def cancellations(reasons: DataFrame, booking: DataFrame, period: Period) -> DataFrame:
@@ -83,14 +92,14 @@ def cancellations(reasons: DataFrame, booking: DataFrame, period: Period) -> Dat
 
 def provider_searches(bpp_search_request: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The providers' copies of searches, each naming the rider search behind it."""
-    return bpp_search_request.where(period.contains("created_at")).selectExpr(
+    return created_in(bpp_search_request, period).selectExpr(
         "id AS bpp_sr_id", "transaction_id AS bap_sr_id", "created_at"
     )
 
 
 def provider_tries(bpp_search_try: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The providers' attempts to match a search with a vehicle."""
-    return bpp_search_try.where(period.contains("created_at")).selectExpr(
+    return created_in(bpp_search_try, period).selectExpr(
         "id AS bpp_st_id", "request_id AS bpp_sr_id", "created_at", "search_repeat_type"
     )
 

@@ -25,7 +25,7 @@ def threshold_curve(spark: SparkSession, data_dir: str, *, model_path: str | Non
 def feature_importance(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """How much the saved model relies on each feature: its loss when that feature is the same for everyone."""
     model = inputs.read_saved_model(spark, data_dir, model_path)
-    return evaluation.feature_importance(checkpoint(inputs.read_examples(spark, data_dir)), model.probability)
+    return evaluation.feature_importance(checkpoint(inputs.read_examples(spark, data_dir)), model)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def feature_drift(
 
 def _scored_examples(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
     model = inputs.read_saved_model(spark, data_dir, model_path)
-    return inputs.read_examples(spark, data_dir).withColumn("probability", model.probability())
+    return model.with_probability(inputs.read_examples(spark, data_dir))

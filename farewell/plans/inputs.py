@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farewell.functions.periods import Period
-from farewell.models.tree_stack import TreeStack
+from farewell.models.decision import ChurnModel
+from farewell.models.saved import load_model
 from farewell.operators import extracts, features, merge
 from farewell.schemas import PREDICTIONS, PROFILE
 from farewell.sources.tables import read_table, read_tables, table_path
@@ -12,15 +13,22 @@ from farewell.sources.versioned import VersionedTable
 ACTIVITY_TABLES = ("person", "search_request", "booking", "booking_cancellation_reason", "ride")
 
 
-def read_activity(spark: SparkSession, data_dir: str, period: Period, rides_in: Period) -> extracts.Activity:
-    """A period's searches and bookings, the completed rides of another, and all accounts and cancellations."""
+def read_activity(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    *,
+    bookings_in: Period | None = None,
+    rides_in: Period | None = None,
+) -> extracts.Activity:
+    """The searches, bookings and completed rides of a period, with all accounts and cancellation records."""
     person, search_request, booking, reasons, ride = read_tables(spark, data_dir, *ACTIVITY_TABLES)
     return extracts.Activity(
         riders=extracts.riders(person),
         searches=extracts.searches(search_request, period),
-        bookings=extracts.bookings(booking, period),
+        bookings=extracts.bookings(booking, bookings_in or period),
         cancellations=reasons,
-        rides=extracts.completed_rides(ride, rides_in),
+        rides=extracts.completed_rides(ride, rides_in or period),
     )
 
 
@@ -63,6 +71,6 @@ def read_examples(
     return read_model_inputs(spark, data_dir, profile_path).join(labels, "rider_id")
 
 
-def read_saved_model(spark: SparkSession, data_dir: str, path: str | None = None) -> TreeStack:
-    """The classifier that is in production."""
-    return TreeStack.load(read_table(spark, data_dir, "churn_model_tree", path))
+def read_saved_model(spark: SparkSession, data_dir: str, path: str | None = None) -> ChurnModel:
+    """The classifier at ``path``, or else the trees in ``churn_model_tree``."""
+    return load_model(spark, path or table_path(data_dir, "churn_model_tree"))

@@ -1,4 +1,8 @@
-"""Score riders with the saved churn model, and report on the scores."""
+"""Score riders with the saved churn model, and report on the scores.
+
+The model is the table ``churn_model_tree``, unless ``model_path`` names another such table, a pipeline that a
+training job saved, or a pickled scikit-learn classifier.
+"""
 
 from datetime import datetime
 
@@ -6,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewell import settings
 from farewell.functions.periods import Period
-from farewell.models.pickled import predict_with_pickle
-from farewell.models.tree_stack import TreeStack
+from farewell.models.decision import ChurnModel
 from farewell.operators import features, risk
 from farewell.plans import inputs
 from farewell.plans.profiles import profile_merge_upsert
@@ -46,7 +49,7 @@ def eligible_inputs(profiles: DataFrame, active_since: datetime, *also: str) ->
     return features.model_inputs(features.candidates(profiles, active_since), *also).distinct()
 
 
-def score_profiles(profiles: DataFrame, model: TreeStack, active_since: datetime, *also: str) -> DataFrame:
+def score_profiles(profiles: DataFrame, model: ChurnModel, active_since: datetime, *also: str) -> DataFrame:
     """One prediction for each eligible rider, with any further profile columns."""
     return model.predict(eligible_inputs(profiles, active_since, *also)).select(*PREDICTIONS.names, *also)
 
@@ -78,20 +81,6 @@ def churn_scoring(
     return store_predictions(scores, output_dir)
 
 
-def pickled_model_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    model_path: str,
-    profile_path: str | None = None,
-    active_since: datetime = settings.ACTIVE_SINCE,
-) -> DataFrame:
-    """Score the recently active riders with a pickled scikit-learn style classifier, and store the predictions."""
-    eligible = eligible_inputs(inputs.read_profile_rows(spark, data_dir, profile_path), active_since)
-    return store_predictions(predict_with_pickle(eligible, model_path), output_dir)
-
-
 def store_predictions(scores: DataFrame, output_dir: str | None) -> DataFrame:
     """Make ``scores`` the whole of ``<output_dir>/predictions``, and return them as stored."""
     spark = scores.sparkSession

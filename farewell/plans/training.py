@@ -3,7 +3,6 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from farewell import settings
 from farewell.functions.periods import Period
 from farewell.models import baseline, evaluation, learners, scaling, segments, splits, stacking
 from farewell.models.decision import LABEL, predicted_label
+from farewell.models.fitted import FittedModel
 from farewell.models.training_set import assembler, training_set
 from farewell.operators import features, retention
 from farewell.operators.profile import build_profiles
@@ -39,8 +39,7 @@ def point_in_time_examples(
     cancellations_since: datetime = settings.CANCELLATIONS_SINCE,
 ) -> DataFrame:
     """Training examples from the source tables: features from before the cutoff only, and the label from after it."""
-    period = Period(Period.after(since).start, cutoff)
-    activity = inputs.read_activity(spark, data_dir, period, rides_in=period)
+    activity = inputs.read_activity(spark, data_dir, Period(Period.after(since).start, cutoff))
     known_then = features.model_inputs(build_profiles(activity, since, cancellations_since, as_of=cutoff))
     return known_then.join(churn_labels(spark, data_dir, cutoff=cutoff).select("rider_id", LABEL), "rider_id")
 
@@ -101,9 +100,7 @@ def stacked_model_training(
     examples = inputs.read_examples(spark, data_dir, profile_path, label_path)
     stack = stacking.fit_stack(examples.where(splits.is_train()))
     stack.save(model_path or f"{folder}/model")
-    scored = checkpoint(
-        stacking.with_probability(stack, examples).select("rider_id", LABEL, splits.split(), "probability")
-    )
+    scored = checkpoint(stack.with_probability(examples).select("rider_id", LABEL, splits.split(), "probability"))
     _store_test_report(evaluation.class_report(scored.where("split = 'test'")), f"{folder}/test_report")
     return scored.withColumn("predicted", predicted_label())
 
@@ -126,16 +123,15 @@ def retrained_model_scoring(
     stacking.fit_stack(inputs.read_examples(spark, data_dir)).save(f"{folder}/model")
     refreshed = merge_profiles(spark, data_dir, since=since, cancellations_since=cancellations_since, as_of=as_of)
     eligible = features.model_inputs(features.candidates(refreshed, active_since))
-    return store_predictions(stacking.predict(PipelineModel.load(f"{folder}/model"), eligible), folder)
+    return store_predictions(FittedModel.load(f"{folder}/model").predict(eligible), folder)
 
 
 def churn_backtest(spark: SparkSession, data_dir: str, *, cutoff: datetime = settings.LABEL_CUTOFF) -> DataFrame:
     """Test on a later period: score the examples at the cutoff with a forest fitted on those of 30 days before."""
     with training_set(point_in_time_examples(spark, data_dir, cutoff=cutoff - LAPSE)) as training:
-        model = learners.fit_pipeline(training.rows, [learners.FOREST])
-    scored = model.transform(point_in_time_examples(spark, data_dir, cutoff=cutoff))
-    probability = learners.chance_of_leaving(learners.FOREST.name).alias("probability")
-    return scored.select("rider_id", LABEL, probability).withColumn("predicted", predicted_label())
+        model = FittedModel(learners.fit_pipeline(training.rows, [learners.FOREST]))
+    scored = model.with_probability(point_in_time_examples(spark, data_dir, cutoff=cutoff))
+    return scored.select("rider_id", LABEL, "probability").withColumn("predicted", predicted_label())
 
 
 def logistic_churn_fit(spark: SparkSession, data_dir: str) -> DataFrame:

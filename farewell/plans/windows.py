@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farewell import settings
 from farewell.functions import periods
+from farewell.functions.periods import Period
 from farewell.functions.time import DAY, ist_day, ist_day_start
 from farewell.operators import activity, extracts, metrics
 from farewell.schemas import OVERALL_RIDES
@@ -40,7 +41,8 @@ def scheduled_window_run(
         for mode, zone in schedule
     }
     search, booking = read_tables(spark, data_dir, "search_request", "booking")
-    return activity.window_totals(extracts.searches(search), extracts.bookings(booking), windows)
+    span = Period(min(window.start for window in windows.values()), max(window.end for window in windows.values()))
+    return activity.window_totals(extracts.searches(search, span), extracts.bookings(booking, span), windows)
 
 
 def date_range_searches(
@@ -86,7 +88,7 @@ def day_to_date_activity(spark: SparkSession, data_dir: str, *, clock: datetime
 def daily_rides_with_grace(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
     """The ride rows of the last full Indian day, and those of the three hours after it, marked ``in_grace``."""
     day = periods.previous_day(clock)
-    rides = read_table(spark, data_dir, "ride").where(periods.previous_day_with_grace(clock).contains("created_at"))
+    rides = extracts.created_in(read_table(spark, data_dir, "ride"), periods.previous_day_with_grace(clock))
     return rides.select("*", *day.bounds(), (~day.contains("created_at")).alias("in_grace"))
 
 
@@ -128,5 +130,5 @@ def _setting_name(mode: str, zone: str) -> str:
     return f"{zone.lower()}_hour" if mode == "hour" else mode
 
 
-def _in_window(per_rider: DataFrame, window: periods.Period) -> DataFrame:
+def _in_window(per_rider: DataFrame, window: Period) -> DataFrame:
     return per_rider.select("rider_id", *window.bounds(), *per_rider.columns[1:])

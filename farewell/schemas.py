@@ -90,6 +90,9 @@ SOURCE_TABLES = {
     "bpp_search_try": schema_of(id=TEXT, request_id=TEXT, created_at=TIME, search_repeat_type=TEXT),
 }
 
+# A table of events may be divided into folders by this column, the Indian date of created_at.
+DAY_FOLDER = "created_ist_day"
+
 TABLES = {
     **SOURCE_TABLES,
     "person_meta": PROFILE,

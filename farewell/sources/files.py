@@ -9,6 +9,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

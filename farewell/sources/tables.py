@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from farewell.schemas import TABLES, TIME
+from farewell.schemas import DAY_FOLDER, TABLES, TIME
 from farewell.session import concurrently
+from farewell.sources.files import is_folder
 
 
 class SchemaMismatch(ValueError):
@@ -26,15 +27,17 @@ def require_columns(found: T.StructType, expected: T.StructType, where: str) ->
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet as ``schema``, after checking it: Spark alone would fill a missing column with nulls.
 
-    Times that were stored as instants are read as their UTC time of day.
+    Times that were stored as instants are read as their UTC time of day. A table that is divided into day folders
+    keeps that column, by which extracts skip the days outside their period.
     """
     rows = spark.read.parquet(path)
     instants = {field.name for field in rows.schema if isinstance(field.dataType, T.TimestampType)}
     found = [T.StructField(field.name, TIME) if field.name in instants else field for field in rows.schema]
     require_columns(T.StructType(found), schema, path)
     if instants:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+        rows = spark.read.schema(schema).parquet(path)
+    columns = [*schema.names, DAY_FOLDER] if DAY_FOLDER in rows.columns else schema.names
+    return rows if rows.columns == columns else rows.select(columns)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,8 +59,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern, and the pattern also matches a table that is a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}")).select(*TABLES[name].names)
+    path = table_path(data_dir, name)
+    # The file source takes a folder or a pattern, so a table that is a single file is given as a pattern.
+    watched = path if is_folder(spark, path) else table_path(data_dir, "{" + name + "}")
+    return reader.parquet(watched).select(TABLES[name].names)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

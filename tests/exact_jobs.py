@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly, with the SQL that states it."""
 
+import pytest
+
 from farewell.plans import (
     audits,
     audits_sql,
@@ -120,3 +122,13 @@ STREAM_JOBS = [
     (demand.stream_daily_close, demand_sql.DAILY_CLOSE_SQL),
     (live_uploads.stream_csv_load, live_uploads_sql.LOAD_LOG_SQL),
 ]
+
+
+def each_of(jobs):
+    cases = [pytest.param(job, statement, id=job.__name__) for job, statement in jobs]
+    return pytest.mark.parametrize(("job", "statement"), cases)
+
+
+def named(*names):
+    jobs = {job.__name__: (job, statement) for job, statement in BATCH_JOBS + STREAM_JOBS}
+    return [jobs[name] for name in names]

@@ -34,9 +34,9 @@ def rows_of(table: str, text: str) -> Rows:
     return csv.read_csv(io.BytesIO("\n".join(lines).encode()), convert_options=types).to_pylist()
 
 
-def write_rows(folder: Path | str, table: str, rows: Rows | str) -> None:
+def write_rows(folder: Path | str, table: str, rows: Rows | str, subfolder: str = "") -> None:
     """Add one file to a table. Columns that the rows leave out are null."""
-    target = Path(folder, f"{table}.parquet")
+    target = Path(folder, f"{table}.parquet", subfolder)
     target.mkdir(parents=True, exist_ok=True)
     listed = rows_of(table, rows) if isinstance(rows, str) else list(rows)
     content = pa.Table.from_pylist(listed, to_arrow_schema(TABLES[table]))

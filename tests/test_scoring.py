@@ -114,11 +114,11 @@ def pickle_a_rule(path, with_probability):
 def test_a_pickled_classifier_gets_its_own_columns(spark, tmp_path, with_probability, chances):
     tables = write_tables(tmp_path, person_meta=PROFILES)
     model_path = pickle_a_rule(tmp_path / "m.pkl", with_probability)
-    scored = scoring.pickled_model_scoring(spark, tables, model_path=model_path)
+    scored = scoring.churn_scoring(spark, tables, model_path=model_path)
     assert by_rider(scored, "churn_status", "probability") == {"on_split": (0, chances[0]), "above": (1, chances[1])}
 
 
 def test_a_pickle_too_large_to_broadcast_is_refused(spark, empty_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(pickled, "MAX_MODEL_BYTES", 10)
     with pytest.raises(ValueError, match="10 bytes"):
-        scoring.pickled_model_scoring(spark, empty_dir, model_path=pickle_a_rule(tmp_path / "m.pkl", True))
+        scoring.churn_scoring(spark, empty_dir, model_path=pickle_a_rule(tmp_path / "m.pkl", True))

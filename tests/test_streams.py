@@ -6,7 +6,7 @@ import pytest
 
 from farewell.streaming import demand, riders
 from farewell.streaming.runner import Pace
-from tests.exact_jobs import STREAM_JOBS
+from tests.exact_jobs import STREAM_JOBS, each_of
 from tests.support import assert_same_rows, at, dying_before_publishing, run_sql, write_rows, write_tables
 
 STREAMED_TABLES = {
@@ -36,7 +36,7 @@ def forget_that_the_first_batch_finished(output):
         record.unlink()
 
 
-@pytest.mark.parametrize(("job", "statement"), STREAM_JOBS, ids=[job.__name__ for job, _ in STREAM_JOBS])
+@each_of(STREAM_JOBS)
 @pytest.mark.usefixtures("as_if_huge", "foreign_session")
 def test_a_stream_survives_a_replay_and_a_crash(spark, awkward_rows, awkward_dir, tmp_path, job, statement):
     deliveries = {table: in_three_deliveries(awkward_rows[table]) for table in STREAMED_TABLES[job.__name__]}

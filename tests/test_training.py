@@ -9,10 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from farewell import settings
-from farewell.models import evaluation, learners, scaling, splits, stacking
+from farewell.models import evaluation, learners, scaling, splits
+from farewell.models.fitted import chance_of_leaving
 from farewell.models.training_set import OneClassOnly, assembler, training_set
 from farewell.operators.features import FEATURES
 from farewell.plans import inputs, training
+from farewell.plans.evaluation import feature_importance
 from farewell.plans.evaluation_sql import EXAMPLES_SQL
 from farewell.plans.profiles_sql import MERGED_PROFILES_SQL
 from farewell.plans.scoring_sql import features_sql
@@ -60,8 +62,8 @@ def test_the_stack_beats_every_feature_on_held_out_riders(spark, large_sample_di
     report = VersionedTable(spark, f"{tmp_path}/test_report", evaluation.class_report(result).schema).read()
     assert report.first().accuracy == pytest.approx((held_out.predicted == held_out.churn_status).mean())
 
-    saved = PipelineModel.load(f"{tmp_path}/model")
-    reloaded = stacking.with_probability(saved, inputs.read_examples(spark, large_sample_dir))
+    saved = inputs.read_saved_model(spark, large_sample_dir, f"{tmp_path}/model")
+    reloaded = saved.with_probability(inputs.read_examples(spark, large_sample_dir))
     assert by_rider(reloaded, "probability") == by_rider(result, "probability")
 
 
@@ -94,13 +96,15 @@ def test_the_grid_search_saves_its_most_accurate_setting(spark, large_sample_dir
     (best,) = [score for score in scores if score.is_best]
     assert best.mean_accuracy == max(score.mean_accuracy for score in scores)
     assert PipelineModel.load(f"{tmp_path}/model").stages[-1].getProbabilityCol() == f"{best.learner}_{best.max_depth}"
+    importance = feature_importance(spark, large_sample_dir, model_path=f"{tmp_path}/model")
+    assert importance.where("loss_without > base_loss + 0.01").count() > 0
 
 
 def test_a_folds_labels_do_not_affect_its_own_probabilities(spark, sample_dir):
     def probabilities(examples):
         with training_set(examples) as prepared:
             scored = learners.out_of_fold(assembler().transform(prepared.rows), [learners.FOREST])
-            chance = learners.chance_of_leaving(learners.FOREST.name)
+            chance = chance_of_leaving(learners.FOREST.name)
             return by_rider(scored.withColumn("chance", chance), "fold", "chance")
 
     examples = inputs.read_examples(spark, sample_dir)
