@@ -9,7 +9,7 @@ from farewell.models.decision import LABEL
 from farewell.models.fitted import FittedModel
 from farewell.models.learners import BASE_LEARNERS, fit_learners, out_of_fold
 from farewell.models.training_set import assembler, training_set
-from farewell.session import concurrently
+from farewell.session import together
 
 
 def fit_stack(examples: DataFrame) -> FittedModel:
@@ -23,10 +23,10 @@ def fit_stack(examples: DataFrame) -> FittedModel:
         packed = pack.transform(training.rows)
         scale = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(packed)
         vectors = scale.transform(packed).select("rider_id", "features", LABEL)
-        trees, blend = concurrently(
+        trees, blend = together(
             examples.sparkSession,
-            lambda fit: fit(),
-            [lambda: fit_learners(vectors, BASE_LEARNERS), lambda: _fit_blend(vectors, training.size)],
+            lambda: fit_learners(vectors, BASE_LEARNERS),
+            lambda: _fit_blend(vectors, training.size),
         )
     return FittedModel(PipelineModel([pack, scale, *trees, *blend]))
 

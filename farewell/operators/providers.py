@@ -33,34 +33,32 @@ def search_map(provider_searches: DataFrame, searches: DataFrame) -> DataFrame:
 def match_funnel(searches: DataFrame, provider_searches: DataFrame, tries: DataFrame) -> DataFrame:
     """Per rider: searches sent, forwarded and tried, and the tries and repeated tries that they caused.
 
-    Each search and try is reduced to the furthest ``step`` it reached, so five distinct counts take one shuffle.
+    Forwarded searches and tries are made distinct in one shuffle, each noting whether it went on to a further try.
     """
-    sent = with_rider(searches).select("rider_id", "bap_sr_id").distinct()
+    # Stating the filter that the join implies makes both uses of the searches the same shuffle, which Spark reuses.
+    sent = with_rider(searches).where("bap_sr_id IS NOT NULL").select("rider_id", "bap_sr_id").distinct()
     forwarded = lookup_join(search_links(provider_searches), sent, "bap_sr_id", "inner", census=provider_searches)
     attempts = tries.where("bpp_sr_id IS NOT NULL").select(
         "bpp_sr_id", "bpp_st_id", (F.col("search_repeat_type") != FIRST_TRY).alias("is_repeat")
     )
-    reached = lookup_join(attempts, forwarded, "bpp_sr_id", "right").select(
-        "rider_id",
-        as_rows(
-            [
-                {"is_search": True, "id": F.col("bap_sr_id"), "step": F.expr("if(bpp_st_id IS NULL, 1, 2)")},
-                {"is_search": False, "id": F.col("bpp_st_id"), "step": F.expr("if(is_repeat, 1, 0)")},
-            ]
-        ),
+    search_step = {"kind": "search", "id": F.col("bap_sr_id"), "went_on": F.col("bpp_st_id").isNotNull()}
+    try_step = {"kind": "try", "id": F.col("bpp_st_id"), "went_on": F.col("is_repeat")}
+    reached = (
+        lookup_join(attempts, forwarded, "bpp_sr_id", "right")
+        .select("rider_id", as_rows([search_step, try_step]))
+        .where("id IS NOT NULL")
+        .groupBy("rider_id", "kind", "id")
+        .agg(F.bool_or("went_on").alias("went_on"))
     )
-    steps = sent.selectExpr("rider_id", "true AS is_search", "bap_sr_id AS id", "0 AS step").unionByName(reached)
     return (
-        steps.where("id IS NOT NULL")
-        .groupBy("rider_id", "is_search", "id")
-        .agg(F.max("step").alias("step"))
+        reached.unionByName(sent.withColumn("kind", F.lit("sent")), allowMissingColumns=True)
         .groupBy("rider_id")
         .agg(
-            F.expr("count_if(is_search) AS searches"),
-            F.expr("count_if(is_search AND step >= 1) AS forwarded_searches"),
-            F.expr("count_if(is_search AND step = 2) AS tried_searches"),
-            F.expr("count_if(NOT is_search) AS tries"),
-            F.expr("count_if(NOT is_search AND step = 1) AS repeat_tries"),
+            F.expr("count_if(kind = 'sent') AS searches"),
+            F.expr("count_if(kind = 'search') AS forwarded_searches"),
+            F.expr("count_if(kind = 'search' AND went_on) AS tried_searches"),
+            F.expr("count_if(kind = 'try') AS tries"),
+            F.expr("count_if(kind = 'try' AND went_on) AS repeat_tries"),
         )
     )
 

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 200_000
+# A key is hot if it has this many rows, and this share of what an average task gets.
+HOT_KEY_ROWS = 5_000
+HOT_KEY_TASK_SHARE = 0.5
 # Keys beyond the hottest thousand each hold under a thousandth of the rows, and take the ordinary join.
 MAX_HOT_KEYS = 1_000
 CENSUS_FRACTION = 0.01
@@ -50,14 +52,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     if is_small(rows):
         return []
-    counts = rows.select(*keys).sample(CENSUS_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * CENSUS_FRACTION).orderBy(F.desc("count"), "key")
-    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(CENSUS_FRACTION, seed=0)
+    # The rollup's grand total sorts first.
+    counts = sample.rollup("key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS + 1)
+    per_task = counts[0].n / _shuffle_partitions(rows) if counts else 0
+    threshold = max(HOT_KEY_ROWS * CENSUS_FRACTION, HOT_KEY_TASK_SHARE * per_task)
+    return [key for key, n in counts[1:] if n >= threshold]
 
 
 def salt_count(rows: DataFrame) -> int:
     """Enough salts for a hot key to load all shuffle partitions about evenly."""
-    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SALTS_PER_PARTITION * _shuffle_partitions(rows)
 
 
 def salted_join(
@@ -76,3 +81,7 @@ def salted_join(
         # A hot key has facts, so a copy that met none of them is not an unmatched row.
         joined = joined.where(F.col("_is_fact").isNotNull() | ~is_hot)
     return joined.drop("_salt", "_is_fact")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,7 @@ from farewell.operators import features, risk
 from farewell.plans import inputs
 from farewell.plans.profiles import profile_merge_upsert
 from farewell.schemas import PREDICTIONS
-from farewell.session import concurrently, output_folder
+from farewell.session import output_folder, together
 
 
 def scoring_candidates(
@@ -119,7 +119,7 @@ def profile_refresh_and_score(
         if not predictions.batches:
             predictions.replace(score_profiles(inputs.read_profile_rows(spark, data_dir), model, active_since))
 
-    merged, _ = concurrently(spark, lambda stage: stage(), [refresh_profiles, seed_predictions])
+    merged, _ = together(spark, refresh_profiles, seed_predictions)
     batch = str(Period.after(since, through or as_of))
     predictions.add(score_profiles(merged, model, active_since), batch)
     return (

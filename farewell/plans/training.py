@@ -18,7 +18,7 @@ from farewell.operators.timelines import LAPSE
 from farewell.plans import inputs
 from farewell.plans.profiles import merge_profiles
 from farewell.plans.scoring import store_predictions
-from farewell.session import checkpoint, output_folder
+from farewell.session import checkpoint, output_folder, together
 from farewell.sources.tables import read_table
 from farewell.sources.versioned import VersionedTable
 
@@ -99,9 +99,12 @@ def stacked_model_training(
     folder = output_folder(spark, output_dir)
     examples = inputs.read_examples(spark, data_dir, profile_path, label_path)
     stack = stacking.fit_stack(examples.where(splits.is_train()))
-    stack.save(model_path or f"{folder}/model")
-    scored = checkpoint(stack.with_probability(examples).select("rider_id", LABEL, splits.split(), "probability"))
-    _store_test_report(evaluation.class_report(scored.where("split = 'test'")), f"{folder}/test_report")
+    scored = stack.with_probability(examples).select("rider_id", LABEL, splits.split(), "probability")
+    together(
+        spark,
+        lambda: stack.save(model_path or f"{folder}/model"),
+        lambda: _store_test_report(evaluation.class_report(scored.where("split = 'test'")), f"{folder}/test_report"),
+    )
     return scored.withColumn("predicted", predicted_label())
 
 
@@ -120,9 +123,15 @@ def retrained_model_scoring(
     It writes ``model`` and ``predictions`` to ``output_dir``.
     """
     folder = output_folder(spark, output_dir)
-    stacking.fit_stack(inputs.read_examples(spark, data_dir)).save(f"{folder}/model")
-    refreshed = merge_profiles(spark, data_dir, since=since, cancellations_since=cancellations_since, as_of=as_of)
-    eligible = features.model_inputs(features.candidates(refreshed, active_since))
+
+    def retrain() -> None:
+        stacking.fit_stack(inputs.read_examples(spark, data_dir)).save(f"{folder}/model")
+
+    def refresh() -> DataFrame:
+        merged = merge_profiles(spark, data_dir, since=since, cancellations_since=cancellations_since, as_of=as_of)
+        return checkpoint(features.model_inputs(features.candidates(merged, active_since)))
+
+    _, eligible = together(spark, retrain, refresh)
     return store_predictions(FittedModel.load(f"{folder}/model").predict(eligible), folder)
 
 

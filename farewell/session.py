@@ -1,10 +1,11 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,6 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM only interprets a method of more than 8000 bytes, which is slower than running operators one by one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 Item = TypeVar("Item")
@@ -69,3 +68,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """``concurrently``, for actions that differ."""
+    return concurrently(spark, operator.call, actions)

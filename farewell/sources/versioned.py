@@ -105,12 +105,18 @@ class VersionedTable:
         folders = self._data_folders(_live(commits))
         if not folders:
             return empty_table(self.spark, self.schema)
+        oldest, *later = folders
+        if not (self.key and later):
+            return self._scan(folders).drop("commit")
+        # The oldest part is the large one. While the later keys are few enough to broadcast, it is not shuffled.
+        base, changes = self._scan([oldest]), self._scan(later)
+        untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+        return untouched.union(changes.withColumn("_age", age).where("_age = 1").drop("_age")).drop("commit")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         with_commit = T.StructType([*self.schema, T.StructField("commit", T.LongType())])
-        rows = self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*folders)
-        if self.key and len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("commit", "_age")
+        return self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*folders)
 
     def _data_folders(self, commits: list[Commit]) -> list[str]:
         return [self._folder(commit.number) for commit in commits]

@@ -62,6 +62,7 @@ def as_if_huge(spark, monkeypatch):
     """Send small tables down the paths of huge ones: nothing is broadcast or coalesced, and busy keys are salted."""
     monkeypatch.setattr(skew, "CENSUS_FRACTION", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "HOT_KEY_TASK_SHARE", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with session_settings(spark, settings):
         yield
