@@ -6,9 +6,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farewell.functions.time import DAY, GRACE, HOUR, IST, ZONE_OFFSETS, ist_day, timestamp
-
-TICK = timedelta(microseconds=1)
+from farewell.functions.time import DAY, GRACE, HOUR, IST, TICK, ZONE_OFFSETS, ist_day, timestamp
 
 
 @dataclass(frozen=True)

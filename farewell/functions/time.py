@@ -15,6 +15,7 @@ from farewell.functions.rows import ColumnOrName, as_column
 ZONE_OFFSETS = {"IST": timedelta(minutes=330), "CDT": timedelta(minutes=-300)}
 IST = ZONE_OFFSETS["IST"]
 
+TICK = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 # A local day stays open for this long after it ends, to take in stragglers.
@@ -39,6 +40,18 @@ def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
+def to_instant(wall_time: ColumnOrName, zone: str) -> Column:
+    """The instant at which clocks in a zone show a time."""
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_time)
+    return F.timestamp_seconds((utc - timestamp(EPOCH)).cast("decimal(18,6)"))
+
+
+def to_wall_time(instant: ColumnOrName, zone: str) -> Column:
+    """The time that clocks in a zone show at an instant."""
+    utc = timestamp(EPOCH) + F.unix_micros(instant) * F.lit(TICK)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def slot(moment: ColumnOrName, width: timedelta) -> Column:
     """Number consecutive stretches of time. Two moments in one slot are less than ``width`` apart."""
     seconds = (as_column(moment) - timestamp(datetime.min)).cast("long")

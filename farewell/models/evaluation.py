@@ -1,6 +1,6 @@
 """Judge a classifier. ``scored`` holds the true ``churn_status`` and the model's ``probability``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewell.functions.measures import share, total
@@ -38,29 +38,29 @@ def class_report(scored: DataFrame) -> DataFrame:
 def threshold_curve(scored: DataFrame) -> DataFrame:
     """How many riders are flagged, and how rightly, at each whole-percent threshold.
 
-    Each example is counted once, at the highest threshold that it exceeds. The windows see the 101 totals only.
+    Examples are counted once, by the highest threshold that they exceed. Only those counts meet every threshold.
     """
     nearest = F.round(F.col("probability") * 100).cast("int")
     highest = F.when(F.col("probability") > nearest / 100, nearest).otherwise(nearest - 1)
-    every_threshold = scored.sparkSession.range(101, numPartitions=1).selectExpr("int(id)", "NULL")
+    # A row that is no example keeps the thresholds in the result when there are none.
+    placeholder = scored.sparkSession.sql("SELECT NULL, NULL")
     counts = (
-        scored.select(highest.alias("threshold_pct"), LABEL)
-        .union(every_threshold)
-        .groupBy("threshold_pct")
+        scored.select(highest.alias("highest"), LABEL)
+        .union(placeholder)
+        .groupBy("highest")
         .agg(F.expr(f"count_if({LABEL} = 1) AS leavers"), F.expr(f"count_if({LABEL} = 0) AS stayers"))
+        .withColumn("threshold_pct", F.expr("explode(sequence(0, 100))"))
     )
-    above = Window.orderBy(F.desc("threshold_pct"))
-    everyone = above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hits, false_alarms = F.sum("leavers").over(above), F.sum("stayers").over(above)
-    return counts.select(
-        "threshold_pct",
+    is_flagged = F.col("highest") >= F.col("threshold_pct")
+    hits, false_alarms = (total(F.when(is_flagged, F.col(name))) for name in ("leavers", "stayers"))
+    return counts.groupBy("threshold_pct").agg(
         (hits + false_alarms).alias("flagged"),
         hits.alias("true_positives"),
         false_alarms.alias("false_positives"),
         share(hits, hits + false_alarms).alias("precision"),
-        share(hits, F.sum("leavers").over(everyone)).alias("recall"),
-        share(false_alarms, F.sum("stayers").over(everyone)).alias("false_positive_rate"),
-    ).where("threshold_pct >= 0")
+        share(hits, F.sum("leavers")).alias("recall"),
+        share(false_alarms, F.sum("stayers")).alias("false_positive_rate"),
+    )
 
 
 def feature_importance(examples: DataFrame, model: ChurnModel) -> DataFrame:

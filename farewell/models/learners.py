@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewell.models import splits
@@ -86,7 +86,7 @@ def out_of_fold(vectors: DataFrame, learners: Sequence[Learner]) -> DataFrame:
 
 
 def cross_validate(examples: DataFrame, learners: Sequence[Learner]) -> DataFrame:
-    """Each learner's accuracy over the folds. The best has ``is_best``; ties go to the simpler, then to a forest."""
+    """Each learner's accuracy over the folds."""
     trials = [
         F.struct(
             F.lit(learner.kind).alias("learner"),
@@ -95,7 +95,7 @@ def cross_validate(examples: DataFrame, learners: Sequence[Learner]) -> DataFram
         )
         for learner in learners
     ]
-    scores = (
+    return (
         out_of_fold(assembler().transform(examples), learners)
         .select("fold", F.inline(F.array(*trials)))
         .groupBy("learner", "max_depth", "fold")
@@ -109,6 +109,9 @@ def cross_validate(examples: DataFrame, learners: Sequence[Learner]) -> DataFram
             F.max("accuracy").alias("max_accuracy"),
         )
     )
-    # This window has no partitions because it sees one row per learner.
-    preference = Window.orderBy(F.desc("mean_accuracy"), "max_depth", F.col("learner") != "forest")
-    return scores.withColumn("is_best", F.row_number().over(preference) == 1)
+
+
+def best_learner(scores: DataFrame) -> Learner:
+    """The most accurate learner of ``cross_validate``. Ties go to the shallower, and then to a forest."""
+    best = scores.orderBy(F.desc("mean_accuracy"), "max_depth", F.col("learner") != "forest").first()
+    return Learner(best.learner, best.max_depth)

@@ -19,6 +19,7 @@ from farewell.plans import inputs
 from farewell.plans.profiles import merge_profiles
 from farewell.plans.scoring import store_predictions
 from farewell.session import checkpoint, output_folder, together
+from farewell.sources.files import require_absent
 from farewell.sources.tables import read_table
 from farewell.sources.versioned import VersionedTable
 
@@ -75,11 +76,12 @@ def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate both tree learners at two depths, then refit the best and save it as ``<output_dir>/model``."""
+    model_path = require_absent(spark, f"{output_folder(spark, output_dir)}/model")
     with training_set(inputs.read_examples(spark, data_dir)) as training:
         scores = checkpoint(learners.cross_validate(training.rows, learners.DEPTH_GRID))
-        best = learners.Learner(*scores.where("is_best").select("learner", "max_depth").first())
-        learners.fit_pipeline(training.rows, [best]).save(f"{output_folder(spark, output_dir)}/model")
-    return scores
+        best = learners.best_learner(scores)
+        learners.fit_pipeline(training.rows, [best]).save(model_path)
+    return scores.withColumn("is_best", (F.col("learner") == best.kind) & (F.col("max_depth") == best.max_depth))
 
 
 def stacked_model_training(
@@ -97,12 +99,13 @@ def stacked_model_training(
     held-out riders are logged, and stored as ``<output_dir>/test_report``.
     """
     folder = output_folder(spark, output_dir)
+    model_path = require_absent(spark, model_path or f"{folder}/model")
     examples = inputs.read_examples(spark, data_dir, profile_path, label_path)
     stack = stacking.fit_stack(examples.where(splits.is_train()))
     scored = stack.with_probability(examples).select("rider_id", LABEL, splits.split(), "probability")
     together(
         spark,
-        lambda: stack.save(model_path or f"{folder}/model"),
+        lambda: stack.save(model_path),
         lambda: _store_test_report(evaluation.class_report(scored.where("split = 'test'")), f"{folder}/test_report"),
     )
     return scored.withColumn("predicted", predicted_label())
@@ -123,16 +126,17 @@ def retrained_model_scoring(
     It writes ``model`` and ``predictions`` to ``output_dir``.
     """
     folder = output_folder(spark, output_dir)
+    model_path = require_absent(spark, f"{folder}/model")
 
     def retrain() -> None:
-        stacking.fit_stack(inputs.read_examples(spark, data_dir)).save(f"{folder}/model")
+        stacking.fit_stack(inputs.read_examples(spark, data_dir)).save(model_path)
 
     def refresh() -> DataFrame:
         merged = merge_profiles(spark, data_dir, since=since, cancellations_since=cancellations_since, as_of=as_of)
         return checkpoint(features.model_inputs(features.candidates(merged, active_since)))
 
     _, eligible = together(spark, retrain, refresh)
-    return store_predictions(FittedModel.load(f"{folder}/model").predict(eligible), folder)
+    return store_predictions(FittedModel.load(model_path).predict(eligible), folder)
 
 
 def churn_backtest(spark: SparkSession, data_dir: str, *, cutoff: datetime = settings.LABEL_CUTOFF) -> DataFrame:

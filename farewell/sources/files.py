@@ -14,6 +14,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> str:
+    """Return a path that is still free, so that a long job learns of a taken one before it starts."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists, and will not be overwritten")
+    return path
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

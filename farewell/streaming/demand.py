@@ -30,7 +30,10 @@ _BOOKING_SALTS = 256
 def stream_hourly_searches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep exact counts of searches and searchers per city and Indian hour in ``<output_dir>/hourly_searches``."""
+    """Keep exact counts of searches and searchers per city and Indian hour in ``<output_dir>/hourly_searches``.
+
+    Cities come from the accounts that exist when the job starts, so restart a standing job to take in new riders.
+    """
     searches = extracts.searches(read_stream(spark, data_dir, "search_request", pace.files_per_batch))
     landed = read_table(spark, data_dir, "search_request")
     seen = (

@@ -65,6 +65,8 @@ def test_the_stack_beats_every_feature_on_held_out_riders(spark, large_sample_di
     saved = inputs.read_saved_model(spark, large_sample_dir, f"{tmp_path}/model")
     reloaded = saved.with_probability(inputs.read_examples(spark, large_sample_dir))
     assert by_rider(reloaded, "probability") == by_rider(result, "probability")
+    with pytest.raises(FileExistsError):
+        training.stacked_model_training(spark, large_sample_dir, str(tmp_path))
 
 
 def test_each_base_model_beats_every_feature_on_held_out_riders(spark, large_sample_dir):
