@@ -1,7 +1,7 @@
 """Periods of time as scan predicates, and the reporting windows that scheduled runs ask for."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -52,11 +52,21 @@ def build_profiles(
     return _finish(profiles.join(_ride_totals(activity), "rider_id", "left"), timestamp(as_of))
 
 
+def with_recounted_early_rides(profiles: DataFrame, completed_bookings: DataFrame, riders: DataFrame) -> DataFrame:
+    """Count the early rides over a longer history than the profiles cover.
+
+    A merge keeps the larger of two counts, which is right only if the later one includes the earlier one's rides.
+    """
+    recounts = metrics.early_ride_counts(completed_bookings, riders).select("rider_id", EARLY_RIDES)
+    recounted = profiles.drop(EARLY_RIDES).join(recounts, "rider_id", "left").fillna({EARLY_RIDES: 0})
+    return recounted.select(profiles.columns)
+
+
 def build_daily_profiles(history: Activity, days: Period) -> DataFrame:
     """The batches of a run of Indian days, all in one pass: a profile per rider and ``ist_day`` with activity.
 
-    Rides and cancellations follow their booking's day. Early rides are merged by taking the larger count, not
-    by adding, so each day's count covers the rider's whole history up to that day's end.
+    Rides and cancellations follow their booking's day. Each day's early rides are counted over all bookings up to
+    that day's end, so ``history`` must also hold the bookings from before ``days``.
     """
     searches = _by_day(history.searches, "created_at", days)
     daily = history._replace(bookings=_by_day(history.bookings, "booking_created_at", days))

@@ -32,6 +32,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed values, ``is_record``, and for a bad record its ``reason`` and ``bad_column``.
 
     Lines are parsed where they lie, and only the headers travel, so one huge file is no slower than many small.
+    A file whose header cannot be read fails the job.
     """
     laid_out = lookup_join(lines, _layouts(lines), "file_name")
     split = laid_out.withColumn("fields", csv_text.raw_fields(F.col("line_text")))
@@ -39,7 +40,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = texts.withColumns({name: _typed(F.col(f"{name}_text"), kind) for name, kind in VALUES.items()})
 
     is_record = F.expr("line_no <> 1 AND line_text <> ''")
-    is_misshapen = F.expr("NOT coalesce(array_size(fields) = width, false)")
+    width = F.expr("coalesce(width, raise_error(concat(file_name, ' has no readable header')))")
+    is_misshapen = ~F.array_size("fields").eqNullSafe(width)
     lacks_id = F.col("rider_id_text").isNull()
     malformed = first_name_where({name: F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL") for name in VALUES})
     reason = first_name_where(

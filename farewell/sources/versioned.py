@@ -6,8 +6,8 @@ counts only once an empty marker file names it::
     profile/commit=1/part-....parquet
     profile/commit=2/part-....parquet      a run that died: no marker, never read
     profile/commit=3/part-....parquet
-    profile/_applied/0000000001.whole.<batch>
-    profile/_applied/0000000003.part.<batch>
+    profile/_applied/0000000001-whole-<batch>
+    profile/_applied/0000000003-part-<batch>
 
 A table has one writer at a time. Nothing is ever deleted here: ``unused_folders`` tells a retention job what
 can go.
@@ -37,11 +37,11 @@ class Commit(NamedTuple):
 
     @property
     def marker(self) -> str:
-        return f"{self.number:010d}.{'whole' if self.is_whole else 'part'}.{quote(self.batch, safe='')}"
+        return f"{self.number:010d}-{'whole' if self.is_whole else 'part'}-{quote(self.batch, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> "Commit":
-        number, extent, batch = marker.split(".", 2)
+        number, extent, batch = marker.split("-", 2)
         return cls(int(number), extent == "whole", unquote(batch))
 
 

@@ -88,6 +88,7 @@ def history(tmp_path_factory):
 
 def test_profiles_and_features_worked_out_by_hand(spark, history, tmp_path):
     built = profiles.rider_profile_build(spark, history, str(tmp_path), cancellations_since=settings.SINCE, as_of=AS_OF)
+    assert built.count() == 5
     counts = ("total_searches", "total_bookings", *CANCELLATION_COUNTS, EARLY_RIDES)
     assert by_rider(built, *counts, *OVERALL_RIDES, BOOKING_GAP, "days_since_reg") == {
         "r1": (2, 5, 1, 0, 1, 2, 3, 18000.0, Decimal("450.00"), 30, 45),
@@ -137,6 +138,14 @@ def test_consecutive_batches_add_up_to_one_over_their_whole_period(spark, tmp_pa
     assert_same_rows(stepwise.drop(EARLY_RIDES), whole.drop(EARLY_RIDES))
 
 
+def test_early_rides_add_up_across_batches_while_a_rider_is_new(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", **HISTORY)
+    between_rides, end_of_day_30 = at("2024-12-01"), at("2024-12-21 09:59:59")
+    profiles.profile_merge_upsert(spark, tables, str(tmp_path), through=between_rides)
+    merged = profiles.profile_merge_upsert(spark, tables, str(tmp_path), since=between_rides, through=end_of_day_30)
+    assert by_rider(merged, EARLY_RIDES)["r1"] == 2
+
+
 def test_a_stored_profile_of_another_shape_is_refused(spark, history, tmp_path):
     inputs.read_profile_rows(spark, history).drop("total_fair_paid").write.parquet(f"{tmp_path}/person_meta.parquet")
     with pytest.raises(SchemaMismatch, match="total_fair_paid"):
@@ -152,7 +161,7 @@ def test_a_backfill_resumes_after_a_stop_and_after_a_crash(spark, awkward_dir, t
 
     backfill(stop_after_days=2)
     assert days_applied() == 2
-    with dying_before_publishing(r"part\.2024-11-22"):
+    with dying_before_publishing("part-2024-11-22"):
         backfill()
     assert days_applied() == 4
     backfill()

@@ -3,6 +3,8 @@
 import logging
 from decimal import Decimal
 
+import pytest
+
 from farewell.plans.uploads import UploadTables, csv_reject_report, csv_table_load
 from farewell.plans.uploads_sql import ACCEPTED_RECORDS_SQL, REJECTED_RECORDS_SQL
 from farewell.streaming.uploads_sql import LOAD_LOG_SQL
@@ -47,3 +49,10 @@ def test_each_record_is_stored_once_though_files_arrive_between_a_crash_and_reru
     stored = UploadTables(spark, output)
     assert_same_rows(stored.quarantine.read(), run_sql(tables, REJECTED_RECORDS_SQL))
     assert_same_rows(stored.load_log.read(), run_sql(tables, LOAD_LOG_SQL))
+
+
+def test_a_file_without_a_readable_header_fails_the_load(spark, tmp_path):
+    (tmp_path / "upload.csv").write_text('"rider_id,total_searches\nr1,3\n')
+    with pytest.raises(Exception, match="upload.csv has no readable header"):
+        csv_table_load(spark, "unused", f"{tmp_path}/output", csv_path=f"{tmp_path}/upload.csv")
+    assert not (tmp_path / "output").exists()
