@@ -2,7 +2,7 @@
 
 from farewell.plans.inputs_sql import SINCE, ist_day
 
-_SEARCHES = f"(SELECT id AS bap_sr_id, rider_id FROM search_request WHERE created_at > {SINCE})"
+_SEARCHES = f"(SELECT DISTINCT id AS bap_sr_id, rider_id FROM search_request WHERE created_at > {SINCE})"
 _PAIRS = f"""(
     SELECT DISTINCT id AS bpp_sr_id, transaction_id AS bap_sr_id FROM bpp_search_request WHERE created_at > {SINCE}
 )"""
