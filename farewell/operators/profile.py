@@ -99,9 +99,8 @@ def _by_day(rows: DataFrame, moment: str, days: Period) -> DataFrame:
 
 def _early_rides(history: Activity, days: Period) -> DataFrame:
     """One row per early ride up to the end of ``days``. Those before the first day are dated on it."""
-    ridden = with_rider(history.bookings).where(
-        is_completed("booking_status") & Period(end=days.end).contains("booking_created_at")
-    )
+    counts = is_completed("booking_status") & Period(end=days.end).contains("booking_created_at")
+    ridden = with_rider(history.bookings).where(counts).select("rider_id", "booking_id", "booking_created_at")
     early = metrics.with_registration(ridden, history.riders).where(metrics.is_early("booking_created_at"))
     day = F.greatest(ist_day(F.min("booking_created_at")), F.lit(ist_dates(days)[0]))
     return early.groupBy("rider_id", "booking_id").agg(day.alias("ist_day"))

@@ -23,12 +23,13 @@ class UploadTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.records = VersionedTable(spark, f"{folder}/records", uploads.ACCEPTED)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", uploads.REJECTED)
-        self.load_log = VersionedTable(spark, f"{folder}/load_log", uploads.LOAD_LOG)
+        self.load_log = VersionedTable(spark, f"{folder}/load_log", uploads.LOAD_LOG, key=("file_name",))
 
     def load(self, lines: DataFrame) -> None:
         """Load the files that the log does not list yet. The log is written last, and so marks a file as done."""
         parsed = checkpoint(uploads.parse_lines(_without_files(lines, self.load_log.read())))
-        load = f"load-{len(self.load_log.batches) + 1}-"
+        # Attempts at one load share a number, by which the next finds the rows that an interrupted one did store.
+        load = f"load-{sum(map(bool, self.load_log.batches)) + 1}-"
         attempt = load + uuid.uuid4().hex
         outputs = {self.records: uploads.accepted_records(parsed), self.quarantine: uploads.rejected_records(parsed)}
 

@@ -108,3 +108,12 @@ TABLES = {
         leaf_value=T.ArrayType(REAL),
     ),
 }
+
+# The CSV extracts from which a profile can be built, by the name of their folder.
+EXTRACTS = {
+    "riders": schema_of(rider_id=TEXT, first_name=TEXT, gender=TEXT, registered_on=TIME, mocid=TEXT, mid=TEXT),
+    "searches": schema_of(rider_id=TEXT, bap_sr_id=TEXT, created_at=TIME),
+    "bookings": schema_of(rider_id=TEXT, booking_id=TEXT, booking_created_at=TIME, booking_status=TEXT),
+    "cancellations": schema_of(booking_id=TEXT, source=TEXT),
+    "rides": schema_of(booking_id=TEXT, vehicle_variant=TEXT, total_fare=MONEY, chargeable_distance=REAL),
+}

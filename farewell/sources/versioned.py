@@ -55,7 +55,7 @@ class VersionedTable:
 
     @property
     def batches(self) -> list[str]:
-        """The batches applied so far, oldest first."""
+        """The batches applied so far, oldest first. A write that was given no name is listed as empty text."""
         return [commit.batch for commit in self._commits]
 
     def read(self) -> DataFrame:

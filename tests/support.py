@@ -40,7 +40,10 @@ def write_rows(folder: Path | str, table: str, rows: Rows | str, subfolder: str
     target.mkdir(parents=True, exist_ok=True)
     listed = rows_of(table, rows) if isinstance(rows, str) else list(rows)
     content = pa.Table.from_pylist(listed, to_arrow_schema(TABLES[table]))
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    # A stream may be watching, so the file gets its visible name only when it is complete.
+    pq.write_table(content, target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder: Path | str, **tables: Rows | str) -> str:

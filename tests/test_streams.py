@@ -1,13 +1,15 @@
 """Streams: arrival order, batch boundaries, crashes and restarts must not change where they end up."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from time import monotonic, sleep
 
 import pytest
 
 from farewell.streaming import demand, riders
 from farewell.streaming.runner import Pace
 from tests.exact_jobs import STREAM_JOBS, each_of
-from tests.support import assert_same_rows, at, dying_before_publishing, run_sql, write_rows, write_tables
+from tests.support import assert_same_rows, at, by_rider, dying_before_publishing, run_sql, write_rows, write_tables
 
 STREAMED_TABLES = {
     "stream_current_riders": ["person"],
@@ -84,3 +86,28 @@ def test_an_alert_is_raised_by_the_clock_closed_by_a_return_and_withdrawn_by_a_l
     assert deliver(None, "2025-01-31") == [("r1", at("2025-01-01"), at("2025-01-31"), None)]
     assert deliver("r1", "2025-02-05") == [("r1", at("2025-01-01"), at("2025-01-31"), at("2025-02-05"))]
     assert deliver("r1", "2025-01-20") == []
+
+
+def test_a_standing_stream_takes_in_files_as_they_come(spark, tmp_path):
+    def deliver(version):
+        write_rows(tmp_path, "person", [{"id": "r1", "version": version, "created_at": at("2025-01-01")}])
+
+    def wait_for_batch(number):
+        deadline = monotonic() + 120
+        while not list(tmp_path.glob(f"output/riders/_applied/*micro-batch-{number}")):
+            assert monotonic() < deadline and not job.done()
+            sleep(0.2)
+
+    deliver(version=1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            riders.stream_current_riders, spark, str(tmp_path), f"{tmp_path}/output", pace=Pace(every_seconds=1)
+        )
+        try:
+            wait_for_batch(0)
+            deliver(version=2)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert by_rider(job.result(), "version") == {"r1": 2}
