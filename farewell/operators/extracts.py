@@ -47,7 +47,9 @@ def riders(person: DataFrame) -> DataFrame:
     One aggregate per column, where a ranking window would sort whole rows: versions are collapsed before the
     shuffle, and columns that the caller doesn't use are never read.
     """
-    return person.groupBy(F.col("id").alias("rider_id")).agg(
+    # A join would add this filter to its own branch only. With it here, all uses in a plan share one shuffle.
+    accounts = person.where("id IS NOT NULL")
+    return accounts.groupBy(F.col("id").alias("rider_id")).agg(
         *(F.expr(f"max_by({source}, version) AS {name}") for name, source in _RIDER_COLUMNS.items())
     )
 
