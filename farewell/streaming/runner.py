@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farewell.session import is_local
 from farewell.sources.versioned import VersionedTable
 
 # State that remembers every id outgrows the heap, so it goes to RocksDB unless the session says otherwise.
@@ -16,6 +18,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams start one at a time, or one could take back the settings that another is about to copy.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(lambda rows, number: store(rows, f"micro-batch-{number}"))
     )
-    with _state_settings(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -69,9 +73,13 @@ def run_into_table(stream: DataFrame, path: str, key: tuple[str, ...], pace: Pac
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so these need not outlast that moment."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition keeps a store of its own, and Spark's default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -1,4 +1,5 @@
 import os
+from unittest import mock
 
 import pytest
 
@@ -50,19 +51,17 @@ def empty_dir(awkward_rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), churn_model_tree=awkward_rows["churn_model_tree"])
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def foreign_session(spark):
     """A session that someone else set up: in a zone with clock changes, and with lenient arithmetic."""
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Chicago", "spark.sql.ansi.enabled": False}):
         yield
 
 
-@pytest.fixture
-def as_if_huge(spark, monkeypatch):
+@pytest.fixture(scope="class")
+def as_if_huge(spark):
     """Send small tables down the paths of huge ones: nothing is broadcast or coalesced, and busy keys are salted."""
-    monkeypatch.setattr(skew, "CENSUS_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "HOT_KEY_TASK_SHARE", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with session_settings(spark, settings):
+    low_thresholds = mock.patch.multiple(skew, CENSUS_FRACTION=1.0, HOT_KEY_ROWS=5, HOT_KEY_TASK_SHARE=0)
+    with session_settings(spark, settings), low_thresholds:
         yield
