@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,7 +132,7 @@ def window_totals(searches: DataFrame, bookings: DataFrame, windows: Mapping[str
     cells = [(flag, name) for flag in inside for name in counted]
     counts = (
         events(searches, bookings)
-        .where(reduce(Column.__or__, inside.values()))
+        .where(reduce(or_, inside.values()))
         .withColumns(inside)
         .selectExpr(*inside, "stack(2, kind, id, 'rider', rider_id) AS (kind, id)")
         .where("id IS NOT NULL")

@@ -28,12 +28,12 @@ BY_RIDER_AND_DAY = ["rider_id", "ist_day"]
 
 def build_profiles(
     activity: Activity,
-    since: datetime,
+    registered: Period,
     cancellations_since: datetime,
     as_of: datetime,
     include_bookers: bool = False,
 ) -> DataFrame:
-    """Profile everyone who registered after ``since`` or has a search in ``activity``.
+    """Profile everyone who registered in the period ``registered`` or has a search in ``activity``.
 
     ``activity.riders`` must hold all accounts, since an old rider's registration decides which rides are early.
     Batches that are to be added up need ``include_bookers``: a booking's search may lie in the batch before.
@@ -44,7 +44,7 @@ def build_profiles(
         *metrics.cancellation_measures(Period.after(cancellations_since)),
         F.count_if(metrics.is_early("first_ridden_at")).alias(EARLY_RIDES),
     )
-    wanted = metrics.registered_or_searched(Period.after(since))
+    wanted = metrics.registered_or_searched(registered)
     if include_bookers:
         wanted |= F.col("total_bookings").isNotNull()
     known = metrics.registrations_and_searches(activity.riders, activity.searches)

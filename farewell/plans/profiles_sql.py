@@ -66,6 +66,15 @@ def batch_sql(rows: str) -> str:
     return profile_sql(members, rows, f"created_at > {CANCELLATIONS_SINCE}", rows, rows, AS_OF)
 
 
+def bounded_batch_sql(through: str) -> str:
+    """The batch that ``rider_profile`` builds when it is given an end."""
+    rows, recent = f"created_at > {SINCE} AND created_at <= {through}", f"created_at >= {SINCE} - INTERVAL 40 DAY"
+    members = f"""SELECT rider_id FROM searched UNION SELECT rider_id FROM booked
+        UNION SELECT rider_id FROM {RIDERS} WHERE registered_on > {SINCE} AND registered_on <= {through}"""
+    early = f"{recent} AND created_at <= {through}"
+    return profile_sql(members, rows, f"created_at > {CANCELLATIONS_SINCE}", recent, early, through)
+
+
 def _day_batch_sql(day_no: int) -> str:
     start, end = (f"{SINCE} + INTERVAL {offset} DAY" for offset in (day_no, day_no + 1))
     members = f"""SELECT rider_id FROM searched UNION SELECT rider_id FROM booked

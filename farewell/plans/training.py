@@ -40,8 +40,9 @@ def point_in_time_examples(
     cancellations_since: datetime = settings.CANCELLATIONS_SINCE,
 ) -> DataFrame:
     """Training examples from the source tables: features from before the cutoff only, and the label from after it."""
-    activity = inputs.read_activity(spark, data_dir, Period(Period.after(since).start, cutoff))
-    known_then = features.model_inputs(build_profiles(activity, since, cancellations_since, as_of=cutoff))
+    recent = Period.after(since)
+    activity = inputs.read_activity(spark, data_dir, Period(recent.start, cutoff))
+    known_then = features.model_inputs(build_profiles(activity, recent, cancellations_since, as_of=cutoff))
     return known_then.join(churn_labels(spark, data_dir, cutoff=cutoff).select("rider_id", LABEL), "rider_id")
 
 

@@ -8,7 +8,7 @@ from farewell import settings
 from farewell.operators import features
 from farewell.plans import audits, inputs, landing, profiles
 from farewell.plans.landing_sql import LANDED_DAYS_SQL
-from farewell.plans.profiles_sql import BACKFILLED_PROFILES_SQL, MERGED_PROFILES_SQL
+from farewell.plans.profiles_sql import BACKFILLED_PROFILES_SQL, MERGED_PROFILES_SQL, bounded_batch_sql
 from farewell.schemas import BOOKING_GAP, CANCELLATION_COUNTS, EARLY_RIDES, OVERALL_RIDES
 from farewell.sources.tables import SchemaMismatch
 from tests.support import assert_same_rows, at, by_rider, dying_before_publishing, run_sql, write_tables
@@ -128,6 +128,12 @@ def test_a_batch_is_merged_once_through_a_crash_and_a_rerun(spark, history, tmp_
         profiles.profile_daily_backfill(spark, history, str(tmp_path))
 
 
+def test_a_bounded_batch_holds_only_its_own_period(spark, awkward_dir):
+    through = at("2024-12-04 19:00")
+    expected = run_sql(awkward_dir, bounded_batch_sql(f"TIMESTAMP '{through}'"))
+    assert_same_rows(profiles.rider_profile(spark, awkward_dir, through=through), expected)
+
+
 def test_consecutive_batches_add_up_to_one_over_their_whole_period(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", **HISTORY)
     on_a_booking = at("2024-12-04 09:00")
