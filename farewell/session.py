@@ -50,8 +50,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="farewell-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        # The setting itself is fixed once a session has started, so the context remembers the choice.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farewell-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -1,6 +1,9 @@
 """What keeps the jobs fast on a cluster: balanced joins and ranks, pruned scans, and shared scratch space."""
 
+import os
 import re
+import subprocess
+import sys
 from collections import Counter
 from types import SimpleNamespace
 
@@ -102,3 +105,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_folder(session_like(master, {SHARED_FOLDER_SETTING: "/shared/scratch/"})) == "/shared/scratch"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session_like(master, {}))
+
+
+def test_a_local_session_without_a_shared_folder_makes_its_own(tmp_path):
+    script = """
+from farewell.session import build_session, checkpoint, shared_folder
+spark = build_session("local[1]")
+assert shared_folder(spark) == shared_folder(spark)
+assert checkpoint(spark.range(3)).count() == 3
+"""
+    no_defaults = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", script], env=no_defaults, check=True, timeout=300)
