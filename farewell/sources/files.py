@@ -1,5 +1,9 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,6 +13,18 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove it when the block ends. The library removes nothing else."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isDirectory(location)
