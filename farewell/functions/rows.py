@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """A column by its exact name, even if that has dots in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """Generate one row per mapping of column names to columns or constants."""
     return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))

@@ -4,38 +4,91 @@ Adaptive execution splits a skewed partition only if both sides of the join come
 lookups here are aggregates, which it leaves alone, so hot keys are found and salted explicitly.
 """
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewell.functions.rows import column_named
+from farewell.session import checkpoint
+
 # A key is hot if it has this many rows, and this share of what an average task gets.
 HOT_KEY_ROWS = 5_000
 HOT_KEY_TASK_SHARE = 0.5
-# Keys beyond the hottest thousand each hold under a thousandth of the rows, and take the ordinary join.
-MAX_HOT_KEYS = 1_000
 CENSUS_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
+# A lookup whose size has been measured, and not just estimated, is broadcast up to this size.
+MAX_MEASURED_BYTES = 32 << 20
+ROW_OVERHEAD_BYTES = 48
 
 _KEEPS_UNMATCHED_LOOKUPS = ("right", "full")
 
 
+class Census:
+    """The hot values of one or more keys of a table. One scan finds them all, once a join first asks.
+
+    They are estimated from a sample. A wrong estimate changes how work is divided, and never a result.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: list[str]):
+        self.rows, self.keys = rows, keys
+
+    def hot(self, key: list[str]) -> list[int]:
+        """Hashes of the values, null included, that have too many rows for one task."""
+        return [value for position, value in self._found if position == self.keys.index(key)]
+
+    @cached_property
+    def _found(self) -> list[tuple[int, int]]:
+        if is_small(self.rows):
+            return []
+        hashes = self.rows.select(F.array(*(F.xxhash64(*key) for key in self.keys)).alias("hashes"))
+        sample = hashes.sample(CENSUS_FRACTION, seed=0).select(F.posexplode("hashes")).select(F.struct("*").alias("key"))
+        tasks = len(self.keys) * _shuffle_partitions(self.rows)
+        # No more keys than this can each fill their share of a task. The rollup's grand total sorts before them.
+        most = math.floor(tasks / HOT_KEY_TASK_SHARE)
+        counts = sample.rollup("key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "key").take(most + 1)
+        threshold = max(HOT_KEY_ROWS * CENSUS_FRACTION, HOT_KEY_TASK_SHARE * counts[0].n / tasks if counts else 0)
+        return [tuple(key) for key, n in counts[1:] if n >= threshold]
+
+
+class Lookup:
+    """A lookup that is computed once and measured, for where Spark's estimate of its size is far too high."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpoint(rows)
+
+    @cached_property
+    def bytes(self) -> int:
+        width = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+        return self.rows.agg(F.sum(width)).first()[0] or 0
+
+    def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+        """``lookup_join``, with the measured size deciding on the broadcast. ``how`` keeps no unmatched lookup rows."""
+        keys = _listed(on)
+        if self.bytes <= MAX_MEASURED_BYTES:
+            return facts.join(F.broadcast(self.rows), keys, how)
+        return salted_join(facts, self.rows, keys, how, hot_keys(facts, keys), salt_count(facts))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    census: DataFrame | None = None,
+    census: DataFrame | Census | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)``, for facts that may have hot keys and a lookup with few rows per key.
 
     A lookup within the session's broadcast threshold is broadcast. Otherwise the hot keys are spread over all
-    tasks. They are looked for in ``census``, a cheaper table with the same keys as ``facts``, if one is given.
+    tasks, by a hash of all columns of the facts, so these should have none that is not needed. The keys are looked
+    for in ``census``, a cheaper table with the same keys as ``facts``, if one is given.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _listed(on)
     if how not in _KEEPS_UNMATCHED_LOOKUPS and is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(facts if census is None else census, keys)
+    hot = census.hot(keys) if isinstance(census, Census) else hot_keys(facts if census is None else census, keys)
     return salted_join(facts, lookup, keys, how, hot, salt_count(facts))
 
 
@@ -46,18 +99,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that have too many rows for one task.
-
-    They are estimated from a sample. A wrong estimate changes how work is divided, and never a result.
-    """
-    if is_small(rows):
-        return []
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(CENSUS_FRACTION, seed=0)
-    # The rollup's grand total sorts first.
-    counts = sample.rollup("key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS + 1)
-    per_task = counts[0].n / _shuffle_partitions(rows) if counts else 0
-    threshold = max(HOT_KEY_ROWS * CENSUS_FRACTION, HOT_KEY_TASK_SHARE * per_task)
-    return [key for key, n in counts[1:] if n >= threshold]
+    """A ``Census`` of one key."""
+    return Census(rows, list(keys)).hot(list(keys))
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -73,7 +116,8 @@ def salted_join(
         return facts.join(lookup, keys, how)
     is_hot = F.xxhash64(*keys).isin(*hot)
     # The partition id spreads even identical rows. Unlike a random number, it is the same when a task is retried.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
+    hashable = [column_named(name) for name, kind in facts.dtypes if "map<" not in kind]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
     dealt = facts.withColumns({"_salt": F.when(is_hot, spread).otherwise(0), "_is_fact": F.lit(True)})
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     joined = dealt.join(copied, [*keys, "_salt"], how)
@@ -83,5 +127,9 @@ def salted_join(
     return joined.drop("_salt", "_is_fact")
 
 
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,15 +3,15 @@
 import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from farewell.sources.files import temporary_folder
+from farewell.sources.files import tentative_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
@@ -64,9 +64,12 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new place in the shared folder for a job's working files, which go when the ``with`` block ends."""
-    return temporary_folder(spark, shared_folder(spark))
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    with tentative_folder(spark, path):
+        yield path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,15 +13,20 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder in ``parent``, and remove it when the block ends. The library removes nothing else."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+def tentative_folder(spark: SparkSession, path: str) -> Iterator[Callable[[], None]]:
+    """Let a block make a folder that does not exist yet, and remove it again unless the block calls what it is given.
+
+    The library removes nothing else.
+    """
+    file_system, location = _locate(spark, require_absent(spark, path))
+    with ExitStack() as cleanup:
+        cleanup.callback(file_system.delete, location, True)
+        yield cleanup.pop_all
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        file_system.delete(location, True)
+    return file_system.getContentSummary(location).getLength()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

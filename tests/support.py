@@ -54,11 +54,10 @@ def write_tables(folder: Path | str, **tables: Rows | str) -> str:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB, with a view for each input table."""
+    """Run a statement in DuckDB, with a view for each table of the folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            database.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(statement).to_arrow_table()
 
 
