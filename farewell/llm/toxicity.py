@@ -23,17 +23,23 @@ from farewell.llm.corpus import bounded_sample, let, matches, text_or_empty, wit
 from farewell.session import checkpoint
 
 TOKEN = r"[\p{L}\p{N}]+"
+# A longer word also counts as its first letters, which covers forms of it that no example had.
+STEM_LETTERS = 5
 # Counts are divided by sqrt(1 + words / this): a long text needs more abuse than a short one, but less in proportion.
 LENGTH_SCALE = 100
 
 
 @dataclass(frozen=True)
 class Training:
-    """A fit sees ``max_examples`` labelled documents and ``max_terms`` terms at most, which bounds its memory."""
+    """A fit sees ``max_examples`` labelled documents and ``max_terms`` terms at most, which bounds its memory.
+
+    A term is considered only if its link with severity amounts to ``min_evidence`` standard errors.
+    """
 
     max_examples: int = 20_000
     max_terms: int = 1_000
-    l1: float = 0.2
+    min_evidence: float = 3.5
+    l1: float = 0.4
     l2: float = 0.01
 
 
@@ -83,11 +89,11 @@ def _verdict(model: SeverityModel, reject_above: float) -> Column:
 
     weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
 
-    def margin(terms: Column) -> Column:
-        known = F.filter(terms, lambda term: term.isin(*model.weights))
-        return F.aggregate(known, F.lit(0.0), lambda total, term: total + weights[term]) * _length_factor(terms)
+    def margin(words: Column) -> Column:
+        known = _terms_among(words, list(model.weights))
+        return F.aggregate(known, F.lit(0.0), lambda total, term: total + weights[term]) * _length_factor(words)
 
-    return let(let(_terms(), margin), verdict)
+    return let(let(_words(), margin), verdict)
 
 
 def fit_severity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SeverityModel:
@@ -115,12 +121,21 @@ def fit_to_flags(docs: DataFrame, labels: DataFrame, levels: int = 3, training:
     return _fit(examples, np.where(is_toxic, 1 + np.searchsorted(cuts, margins), 0), training)
 
 
-def _terms() -> Column:
+def _words() -> Column:
     return matches(F.lower(text_or_empty()), TOKEN)
 
 
-def _length_factor(terms: Column) -> Column:
-    return 1 / F.sqrt(1 + F.size(terms) / LENGTH_SCALE)
+def _terms(words: Column) -> Column:
+    longer = F.filter(words, lambda word: F.length(word) > STEM_LETTERS)
+    return F.concat(words, F.transform(longer, lambda word: F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("-"))))
+
+
+def _terms_among(words: Column, wanted: list[str]) -> Column:
+    return F.filter(_terms(words), lambda term: term.isin(wanted))
+
+
+def _length_factor(words: Column) -> Column:
+    return 1 / F.sqrt(1 + F.size(words) / LENGTH_SCALE)
 
 
 class _Examples(NamedTuple):
@@ -143,12 +158,9 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> _Exampl
     sample = checkpoint(
         labelled.groupBy(F.xxhash64("text").alias("key")).agg(F.min("text").alias("text"), F.max("grade").alias("grade"))
     )
-    terms = _telling_terms(sample, training.max_terms)
+    terms = _telling_terms(sample, training)
     features = let(
-        _terms(),
-        lambda found: F.struct(
-            F.filter(found, lambda term: term.isin(*terms)).alias("terms"), _length_factor(found).alias("factor")
-        ),
+        _words(), lambda words: F.struct(_terms_among(words, terms).alias("terms"), _length_factor(words).alias("factor"))
     )
     # Ids that are shared by several texts could otherwise exceed the bound.
     table = with_fields(sample, features).drop("text")
@@ -158,17 +170,25 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> _Exampl
     return _Examples(terms, table["grade"].to_numpy(), rows, columns, table["factor"].to_numpy()[rows])
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The terms whose documents lie the most standard errors above the mean grade."""
-    mean_grade = sample.agg(F.avg("grade")).first()[0] or 0.0
+def _telling_terms(sample: DataFrame, training: Training) -> list[str]:
+    """The terms whose documents exceed some grade far more often than chance would have it."""
+    counts = dict(sample.groupBy("grade").count().take(training.max_examples))
+    if len(counts) < 2:
+        return []
+
+    def evidence(grade: int) -> Column:
+        share = sum(n for other, n in counts.items() if other > grade) / sum(counts.values())
+        expected = share * F.count("*")
+        return (F.count_if(F.col("grade") > grade) - expected) / F.sqrt(expected * (1 - share))
+
     ranked = (
-        sample.select("grade", F.explode(F.array_distinct(_terms())).alias("term"))
+        sample.select("grade", F.explode(F.array_distinct(let(_words(), _terms))).alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("documents"), F.avg("grade").alias("mean"))
-        .where((F.col("documents") > 1) & (F.col("mean") > mean_grade))
-        .orderBy(((F.col("mean") - mean_grade) * F.sqrt("documents")).desc(), "term")
+        .agg(F.count("*").alias("documents"), F.array_max(F.array(*map(evidence, sorted(counts)[:-1]))).alias("evidence"))
+        .where((F.col("documents") > 1) & (F.col("evidence") >= training.min_evidence))
+        .orderBy(F.desc("evidence"), "term")
     )
-    return [row.term for row in ranked.take(limit)]
+    return [row.term for row in ranked.take(training.max_terms)]
 
 
 def _fit(examples: _Examples, grades: np.ndarray, training: Training) -> SeverityModel:
