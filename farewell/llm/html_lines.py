@@ -12,7 +12,9 @@ from typing import NamedTuple
 # Elements by what they mean for the layout.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
-ARTICLES = frozenset("article main".split())
+# How surely an element marks the main text.
+CONTENT_RANKS = {"main": 1, "article": 2}
+ARTICLES = frozenset(CONTENT_RANKS)
 REGIONS = frozenset("center div section td".split())
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
@@ -30,6 +32,8 @@ FURNITURE_WORDS = frozenset(
 # A name such as "has-sidebar" or "category-social" describes the page, and not its own element.
 DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
+WRAPPER_FORM_FACTOR = 10
+
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))"""
     r"""|(?P<closing>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -45,16 +49,17 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 class Line(NamedTuple):
     text: str
-    in_article: bool
+    # The highest of ``CONTENT_RANKS`` around the line, else 0, or -1 inside a form.
+    rank: int
 
 
-BLANK = Line("", False)
+BLANK = Line("", -1)
 
 
 class _Element(NamedTuple):
     name: str
     hidden: bool
-    in_article: bool
+    rank: int
     in_prose: bool
     in_link: bool
     first_line: int
@@ -74,9 +79,13 @@ def page_lines(page: str, region_gap: int) -> list[Line]:
             layout.open(name, tag["attributes"])
     layout.add_text(page[position:])
     layout.end_line()
+    # A form is furniture, except on sites that wrap a whole page in one.
+    in_forms, outside = (sum(len(line.text) for line in layout.lines if (line.rank < 0) == side) for side in (True, False))
+    is_wrapped = in_forms > WRAPPER_FORM_FACTOR * outside
     lines = []
     for number, line in enumerate(layout.lines):
-        lines += [BLANK] * (region_gap if number in layout.borders else 0) + [line]
+        if line.rank >= 0 or is_wrapped:
+            lines += [BLANK] * (region_gap if number in layout.borders else 0) + [line._replace(rank=max(line.rank, 0))]
     return lines
 
 
@@ -105,7 +114,7 @@ class _Layout:
         text = " ".join("".join(self.fragments).split())
         # Outside paragraphs and headings, a line that is mostly links is a menu.
         if 3 * self.link_characters < 2 * (len(text) - text.count(" ")):
-            self.lines.append(Line(text, self.stack[-1].in_article))
+            self.lines.append(Line(text, self.stack[-1].rank))
         self.fragments, self.link_characters = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -120,8 +129,8 @@ class _Layout:
         self.stack.append(
             _Element(
                 name,
-                parent.hidden or _is_furniture(name, attributes, parent.in_article),
-                parent.in_article or name in ARTICLES,
+                parent.hidden or _is_furniture(name, attributes, parent.rank > 0),
+                -1 if name == "form" else max(parent.rank, CONTENT_RANKS.get(name, -1)),
                 parent.in_prose or name in PROSE,
                 parent.in_link or name == "a" and "href" in attributes.lower(),
                 len(self.lines),
@@ -140,7 +149,7 @@ class _Layout:
             element = self.stack.pop()
             self.open_names[element.name] -= 1
             size = len(self.lines) - element.first_line
-            if size > 0 and element.name in ARTICLES or size > 1 and element.name in REGIONS and not element.in_article:
+            if size > 0 and element.name in ARTICLES or size > 1 and element.name in REGIONS and element.rank <= 0:
                 self.borders |= {element.first_line, len(self.lines)}
             if element.name == name:
                 return
@@ -148,7 +157,7 @@ class _Layout:
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     """A header is furniture on the page, but holds the title inside an article."""
-    if name in FURNITURE or name == "form" or name == "header" and not in_article:
+    if name in FURNITURE or name == "header" and not in_article:
         return True
     if name in ("html", "body", "main"):
         return False

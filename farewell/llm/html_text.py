@@ -40,8 +40,8 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge_share:
 def main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     lines = page_lines(page, region_gap=window)
     # Where a page marks its article, no text outside can be a surge.
-    has_article = any(line.in_article for line in lines)
-    through = [0, *accumulate(len(line.text) * (line.in_article == has_article) for line in lines)]
+    best_rank = max((line.rank for line in lines), default=0)
+    through = [0, *accumulate(len(line.text) * (line.rank == best_rank) for line in lines)]
     blocks = [through[min(start + window, len(lines))] - through[start] for start in range(len(lines))]
     surge = surge_share * max(blocks, default=0)
 
