@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewell.llm.batches import ship_library
-from farewell.llm.corpus import counted_join
-from farewell.operators.skew import lookup_join
+from farewell.operators.skew import Lookup, lookup_join
 from farewell.session import checkpoint
 
 # What one task resolves in about a hundred megabytes.
@@ -89,7 +88,7 @@ def components_within_groups(members: DataFrame, link_test: LinkTest) -> DataFra
         return found
 
     placed = large.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unsettled = counted_join(placed, _largest_components(placed).where("outer_blocks > 0"), "group", "inner")
+    unsettled = Lookup(_largest_components(placed).where("outer_blocks > 0")).join(placed, "group", "inner")
     # Blocks outside the largest component are numbered first. They meet all blocks, and the others meet only them.
     is_inner = F.col("root") == F.col("largest")
     inner_block = F.col("outer_blocks") + block("inner_blocks", F.lit(0))

@@ -5,17 +5,14 @@ empty, and a row is known by its id and text together.
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewell.operators.skew import lookup_join
-from farewell.session import checkpoint
+from farewell.functions.rows import column_named
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Lookups have a few narrow columns, so this many rows come to some tens of megabytes.
-MAX_BROADCAST_ROWS = 250_000
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -62,21 +59,13 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Texts are shuffled once: repeats are thinned out before that, and the join reuses the partitions.
     """
     key, rank = free_name(docs, "_key"), free_name(docs, "_rank")
-    others = [docs[position] for position, name in enumerate(docs.columns) if name != "text"]
+    others = [column_named(name) for name in docs.columns if name != "text"]
     first = F.row_number().over(Window.partitionBy(key).orderBy(F.struct(*others).cast("string")))
     distinct = docs.withColumn(key, row_key(text_digest())).withColumn(rank, first).where(F.col(rank) == 1)
     kept = verdicts.where("kept").select(row_key(F.col("text_sha256")).alias(key))
     return distinct.join(kept, key, "left_semi").drop(key, rank)
 
 
-def counted_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join a narrow lookup that is computed once and counted: broadcast if it is short, else with hot keys salted."""
-    lookup = checkpoint(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), on, how)
-    return lookup_join(facts, lookup, on, how)
-
-
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of their ``doc_id`` and so alike in every run."""
     return rows.orderBy(F.xxhash64("doc_id")).limit(limit)

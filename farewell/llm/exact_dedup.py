@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewell.llm.batches import ship_library
-from farewell.llm.corpus import counted_join, keep_rows, text_or_empty
+from farewell.llm.corpus import keep_rows, text_or_empty
+from farewell.operators.skew import Lookup
 from farewell.session import checkpoint, scratch_folder
 
 BUCKET_BYTES = 32 << 20
@@ -126,14 +127,14 @@ def _resolve(rows: DataFrame, folder: str, bucket_bytes: int, level: int) -> Dat
     fan_out = 4 * (spill.agg(F.sum("bytes")).first()[0] or 0) // bucket_bytes + spark.sparkContext.defaultParallelism
     records = spill.withColumn("bucket", F.pmod(F.xxhash64("hash"), F.lit(fan_out)))
     loads = records.groupBy("bucket").agg(F.sum("bytes").alias("load"), F.count("*").alias("crowd"))
-    overflowing = checkpoint(loads.where((F.col("load") > bucket_bytes) & (F.col("crowd") > 1)).drop("load"))
-    largest_crowd = overflowing.agg(F.max("crowd")).first()[0]
+    overflowing = Lookup(loads.where((F.col("load") > bucket_bytes) & (F.col("crowd") > 1)).drop("load"))
+    largest_crowd = overflowing.rows.agg(F.max("crowd")).first()[0]
 
     records = records.select("bucket", "hash", "text", "keep_id", "copies", "id")
     if largest_crowd is None:
         groups = _resolve_buckets(records)
     else:
-        records = counted_join(records, overflowing, "bucket")
+        records = overflowing.join(records, "bucket")
         salt = F.pmod(F.xxhash64("id"), F.lit(largest_crowd // MERGE_FAN_IN + 1))
         crowded = records.where("crowd IS NOT NULL").repartition("hash", salt).sortWithinPartitions("hash")
         deeper = _resolve(crowded.select("id", "text", "keep_id", "copies"), folder, bucket_bytes, level + 1)

@@ -11,8 +11,10 @@ from farewell.llm import bpe, exact_dedup, html_text, mixing, near_dedup, qualit
 from farewell.llm.corpus import tokenizer_file
 from farewell.operators.skew import lookup_join
 from farewell.session import checkpoint
+from farewell.sources.files import folder_bytes
 from farewell.sources.tables import table_path
 
+SMALL_TABLE_BYTES = 64 << 20
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 # Half as many words again as the corpus has, and no document more than twice.
@@ -20,7 +22,11 @@ TRAINING_MIX = mixing.Recipe(mixing.repeating_weights(3, 1, 2), scale=1.5, max_p
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Work on texts is heavy, so a table too small to give every core a split of its own is dealt out to them."""
+    path = table_path(data_dir, name)
+    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    is_small = len(rows._jdf.inputFiles()) < cores and folder_bytes(spark, path) < SMALL_TABLE_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2, percent: int = 80) -> DataFrame:

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewell.llm.corpus import counted_join, let, matches, text_or_empty
+from farewell.llm.corpus import let, matches, text_or_empty
 from farewell.llm.license_templates import RESERVED, TEMPLATES
+from farewell.operators.skew import Lookup
 from farewell.session import checkpoint
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(md|rst|txt))?$"
@@ -62,7 +63,7 @@ def scan_licenses(
         .join(best, "file", "left")
         .select("doc_id", "path", "is_license_file", folder.alias("folder"), F.when(license.isNotNull(), own).alias("own"))
     )
-    resolved = counted_join(stated, _inherited(stated), "folder")
+    resolved = Lookup(_inherited(stated)).join(stated, "folder")
     return resolved.withColumn("covering", F.coalesce("own", "inherited")).select("doc_id", "path", "covering.*")
 
 
@@ -142,4 +143,4 @@ def _inherited(stated: DataFrame) -> DataFrame:
     ancestors = F.transform(F.sequence(F.lit(0), F.size("folder")), lambda depth: F.slice("folder", 1, depth))
     lineage = stated.select("folder").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
     nearest = F.max_by("declared", F.size("ancestor"))
-    return counted_join(lineage, declared, "ancestor", "inner").groupBy("folder").agg(nearest.alias("inherited"))
+    return Lookup(declared).join(lineage, "ancestor", "inner").groupBy("folder").agg(nearest.alias("inherited"))

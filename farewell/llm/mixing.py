@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.llm.batches import ship_library
-from farewell.llm.corpus import WORD, counted_join, free_name, text_or_empty
+from farewell.llm.corpus import WORD, free_name, text_or_empty
 from farewell.operators.ranks import running_totals
+from farewell.operators.skew import Lookup
 from farewell.session import checkpoint
 
 # Weights are set per source by hand or by rule, so their number is small. More are refused, not dropped.
@@ -101,7 +102,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     placed = taken.withColumn(block, of["first_block"] + F.col(turn) * of["pass_blocks"] + F.pmod(shuffled, pass_blocks))
     homes = _deal_blocks(docs.sparkSession, quotas, shards, recipe.seed).toDF(block, dealt)
     rows = (
-        counted_join(placed.drop(key, own), homes, block, "inner")
+        Lookup(homes).join(placed.drop(key, own), block, "inner")
         .repartition(shards, dealt)
         .sortWithinPartitions(dealt, F.xxhash64(shuffled))
         .withColumns({"shard": F.col(dealt), "pass_number": F.col(turn).cast("int")})

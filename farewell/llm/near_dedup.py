@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from farewell.llm.batches import split_words, with_computed
 from farewell.llm.components import components_within_groups
-from farewell.llm.corpus import counted_join, keep_rows, row_key, text_digest
-from farewell.operators.skew import hot_keys, lookup_join
+from farewell.llm.corpus import keep_rows, row_key, text_digest
+from farewell.operators.skew import Lookup, hot_keys, lookup_join
 from farewell.session import checkpoint
 
 # A block is what a task compares with one other block.
@@ -220,7 +220,7 @@ def _confirm(docs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
     def with_blocks(members: DataFrame) -> DataFrame:
         load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
-        return counted_join(members, members.groupBy("group").agg(F.ceil(load).alias("blocks")), "group")
+        return Lookup(members.groupBy("group").agg(F.ceil(load).alias("blocks"))).join(members, "group")
 
     members = checkpoint(with_blocks(candidates.drop("sketch").withColumnRenamed("root", "group")))
     # A sprawling cluster is cheaper to check list by list, as that copies a text only once per list of its prefix.
@@ -230,7 +230,7 @@ def _confirm(docs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         by_list = members.where(sprawls).drop("blocks").withColumn("group", F.explode(lists))
         members = members.where(~sprawls).unionByName(with_blocks(by_list))
     places = members.groupBy("row", "node").agg(F.collect_list(F.struct("group", "blocks")).alias("places"))
-    texts = counted_join(docs.select(row_key(text_digest()).alias("row"), "text"), places, "row", "inner")
+    texts = Lookup(places).join(docs.select(row_key(text_digest()).alias("row"), "text"), "row", "inner")
     texts = checkpoint(texts.dropDuplicates(["row"]).drop("row"))
     return components_within_groups(texts.select("node", "text", F.inline("places")), partial(_exact_test, similarity))
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewell.llm import quantile_sketch
-from farewell.llm.corpus import WORD, counted_join, keep_rows, let, matches, text_digest, text_or_empty, with_fields
+from farewell.llm.corpus import WORD, keep_rows, let, matches, text_digest, text_or_empty, with_fields
+from farewell.operators.skew import Lookup
 from farewell.session import checkpoint
 
 MIN_WORDS = 50
@@ -70,7 +71,8 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
-        counted_join(measured, group_limits(checkpoint(sketches), fences), "group")
+        Lookup(group_limits(checkpoint(sketches), fences))
+        .join(measured, "group")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
         .withColumn("outliers", F.array_compact(F.array(*map(name_if_outside, ratios))))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
@@ -98,7 +100,7 @@ def group_limits(sketches: DataFrame, fences: Fences) -> DataFrame:
     entry = F.struct("signal", F.struct(low.alias("low"), high.alias("high")))
     usable = quartiles.where((F.col("n") >= fences.min_documents) | (F.size("scope") == 0))
     limits = usable.groupBy("scope").agg(F.collect_list(entry).alias("entries"))
-    candidates = counted_join(sketches.select("group").distinct().select("group", scopes), limits, "scope", "inner")
+    candidates = Lookup(limits).join(sketches.select("group").distinct().select("group", scopes), "scope", "inner")
     return candidates.groupBy("group").agg(F.map_from_entries(F.max_by("entries", F.size("scope"))).alias("limits"))
 
 
