@@ -23,7 +23,8 @@ def model(spark):
 
 def test_grades_share_their_weights_and_are_recovered_on_held_out_texts(spark, model):
     assert model.thresholds == sorted(model.thresholds) and len(model.thresholds) == 3
-    assert sorted(model.weights, key=model.weights.get)[-3:] == ABUSE_BY_GRADE[1:]
+    heaviest = sorted(model.weights, key=model.weights.get)[-6:]
+    assert [set(heaviest[at : at + 2]) for at in (0, 2, 4)] == [{word, f"{word[:5]}-"} for word in ABUSE_BY_GRADE[1:]]
     held_out = documents(spark, [(n, graded_text(n)) for n in range(1_000, 1_100)])
     for row in score_toxicity(held_out, SeverityModel.from_json(model.to_json())).collect():
         assert (row.grade, row.rejected) == (row.doc_id % 4, row.doc_id % 4 > 0)
