@@ -1,57 +1,85 @@
-"""Parquet tables that take each batch exactly once, and are never seen half written.
+"""Tables of files that take each batch exactly once, and are never seen half written.
 
-Sums cannot be merged twice and Parquet cannot be updated in place. So every write goes to a new folder, and
-counts only once an empty marker file names it::
+Sums cannot be merged twice and files cannot be updated in place. So every write goes to a new folder, and counts only
+once an empty marker file names it::
 
     profile/commit=1/part-....parquet
-    profile/commit=2/part-....parquet      a run that died: no marker, never read
-    profile/commit=3/part-....parquet
+    profile/_revisions/commit=2/part-....parquet      a run that died: no marker, never read
+    profile/_revisions/commit=3/part-....parquet
     profile/_applied/0000000001-whole-<batch>
     profile/_applied/0000000003-part-<batch>
 
-A table has one writer at a time. Nothing is ever deleted here: ``unused_folders`` tells a retention job what
-can go.
+While writes only add rows, any reader can take the folder as it is. A write that supersedes rows goes under
+``_revisions``, which other readers skip, and leaves a notice on which they fail. So they never count a row twice, nor
+take an old version for the current one.
+
+A table has one writer at a time. No earlier write is ever deleted: ``unused_folders`` tells a retention job what can go.
 """
 
-from collections.abc import Iterator
-from functools import cached_property
-from itertools import count, takewhile
+from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farewell.sources.files import create_file, list_folder
-from farewell.sources.tables import empty_table, read_parquet, require_columns
+from farewell.sources.csv_files import read_csv, write_csv
+from farewell.sources.files import create_file, folder_bytes, is_folder, list_folder, tentative_folder
+from farewell.sources.tables import empty_table, require_columns
 
-# A keyed table is rewritten whole when it has this many parts, which bounds the versions of a key on read.
+# With this many parts the newest are merged, which bounds the folders, and the versions of a key, on read.
 MAX_PARTS = 16
 
+_REVISIONS = "_revisions"
+_NOTICE = "commit=0/REVISED-read-this-table-through-farewell.parquet"
+# More than a file without rows can have.
+_SURELY_FILLED_BYTES = 32 * 1024
+
 
 class Commit(NamedTuple):
+    """``extent`` is ``whole``, ``part``, ``empty`` (no folder), or ``from<n>``: the parts from n on, merged."""
+
     number: int
-    is_whole: bool
+    extent: str
     batch: str
 
     @property
     def marker(self) -> str:
-        return f"{self.number:010d}-{'whole' if self.is_whole else 'part'}-{quote(self.batch, safe='')}"
+        return f"{self.number:010d}-{self.extent}-{quote(self.batch, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> "Commit":
         number, extent, batch = marker.split("-", 2)
-        return cls(int(number), extent == "whole", unquote(batch))
+        return cls(int(number), extent, unquote(batch))
+
+    @property
+    def replaces_from(self) -> int:
+        if self.extent.startswith("from"):
+            return int(self.extent.removeprefix("from"))
+        return 0 if self.extent == "whole" else self.number
 
 
 class VersionedTable:
-    """A table that grows by batches. With a ``key``, a batch's rows replace earlier rows of the same key."""
+    """A Parquet table that grows by batches. With a ``key``, a batch's rows replace earlier rows of the same key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None, key: tuple[str, ...] = ()):
+        """Without a ``schema``, the table has the one that it is stored with, if any."""
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
         self._commits = [Commit.from_marker(name) for name in list_folder(spark, f"{path}/_applied")]
-        self._check_stored_schema()
+        self._folders = {
+            int(name.removeprefix("commit=")): f"{parent}/{name}"
+            for parent in (path, f"{path}/{_REVISIONS}")
+            for name in list_folder(spark, parent)
+            if name.startswith("commit=")
+        }
+        for folder in self.folders()[-1:]:
+            self._check_stored_schema(folder)
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return is_folder(spark, f"{path}/_applied")
 
     @property
     def batches(self) -> list[str]:
@@ -60,49 +88,91 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
-        return self._current(self._commits)
+        return self._combined(_live(self._commits))
 
     def read_before(self, batch: str) -> DataFrame:
         """The table as a batch finds it: the same rows before and after that batch is applied."""
-        return self._current(list(takewhile(lambda commit: commit.batch != batch, self._commits)))
+        return self._combined(_live(list(takewhile(lambda commit: commit.batch != batch, self._commits))))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch brought."""
-        return self._current([self._commits[self.batches.index(batch)]])
+        return self._combined(_live([self._commits[self.batches.index(batch)]]))
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Upsert rows with distinct keys, or append to a table without a key. A known batch is skipped."""
-        if batch in self.batches:
-            return
-        if self.key and len(_live(self._commits)) >= MAX_PARTS:
-            self.replace(self.read())
-        self._commit(rows, batch, is_whole=False)
+        if batch not in self.batches:
+            self._merge_newest_parts()
+            self._commit(rows, batch, "part", supersedes=bool(self.key))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole content. A known batch is skipped."""
         if batch not in self.batches:
-            self._commit(rows, batch, is_whole=True)
+            self._commit(rows, batch, "whole", supersedes=True)
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content, writing nothing if they are that already, and return the table."""
+        if not self._commits or self._digests(rows).first() != self._digests(self.read()).first():
+            self.replace(rows)
+        return self.read()
+
+    def folders(self) -> list[str]:
+        """The folders that ``read`` needs."""
+        return self._data_folders(_live(self._commits))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, which ``read`` no longer needs."""
-        needed = [f"{folder}/" for folder in self._data_folders(_live(self._commits))]
+        needed = [f"{folder}/" for folder in self.folders()]
         newest = max((commit.number for commit in self._commits), default=0)
-        older = [self._folder(number) for number in self._folder_numbers() if number < newest]
+        older = [folder for number, folder in sorted(self._folders.items()) if 0 < number < newest]
         return [folder for folder in older if not any(path.startswith(f"{folder}/") for path in needed)]
 
-    def _commit(self, rows: DataFrame, batch: str | None, is_whole: bool) -> None:
+    def _merge_newest_parts(self) -> None:
+        """A part is rewritten only with newer ones of half its size, so small batches never copy a large table."""
+        parts = _live(self._commits)
+        if len(parts) < MAX_PARTS:
+            return
+        sizes = [folder_bytes(self.spark, folder) for folder in self._data_folders(parts)]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[at + 1 :])), len(parts) - 2)
+        self._commit(self._combined(parts[first:]), None, f"from{parts[first].number}", supersedes=True)
+
+    def _commit(self, rows: DataFrame, batch: str | None, extent: str, supersedes: bool) -> None:
         require_columns(rows.schema, self.schema, f"rows for {self.path}")
-        commit = Commit(next(self._free_numbers), is_whole, batch or "")
-        ordered = rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
-        self._writer(ordered).parquet(self._folder(commit.number))
+        published = {0, *(commit.number for commit in self._commits)}
+        # A write also supersedes whatever a run that died has left.
+        is_revision = bool(self._folders) and (supersedes or not published.issuperset(self._folders))
+        number = max(*published, *self._folders, 0) + 1
+        folder = f"{self.path}/{_REVISIONS}/commit={number}" if is_revision else f"{self.path}/commit={number}"
+        with tentative_folder(self.spark, folder) as keep:
+            self._write(rows if rows.columns == self.schema.names else rows.select(*self.schema.names), folder)
+            if extent == "part" and self._holds_nothing(folder):
+                extent = "empty"
+            else:
+                keep()
+                self._folders[number] = folder
+        if is_revision and extent != "empty" and 0 not in self._folders:
+            create_file(self.spark, f"{self.path}/{_NOTICE}", b"Newer rows are under _revisions. See VersionedTable.")
+            self._folders[0] = f"{self.path}/commit=0"
+        commit = Commit(number, extent, batch or "")
         create_file(self.spark, f"{self.path}/_applied/{commit.marker}")
         self._commits.append(commit)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _holds_nothing(self, folder: str) -> bool:
+        return folder_bytes(self.spark, folder) < _SURELY_FILLED_BYTES and self._scan([folder]).isEmpty()
 
-    def _current(self, commits: list[Commit]) -> DataFrame:
-        folders = self._data_folders(_live(commits))
+    def _digests(self, rows: DataFrame, *by: str) -> DataFrame:
+        """A checksum that ignores the order of rows, and the last digits that the order of a sum can change."""
+        values = [
+            F.format_string("%.11e", name).alias(name) if kind == "double" else F.col(name)
+            for name, kind in rows.select(*self.schema.names).dtypes
+        ]
+        nulls = [F.col(name).isNull() for name in self.schema.names]
+        return rows.groupBy(*by).agg(F.sum(F.xxhash64(*values, *nulls).cast("decimal(28,0)")).alias("digest"))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _combined(self, parts: list[Commit]) -> DataFrame:
+        folders = self._data_folders(parts)
         if not folders:
             return empty_table(self.spark, self.schema)
         oldest, *later = folders
@@ -112,54 +182,75 @@ class VersionedTable:
         base, changes = self._scan([oldest]), self._scan(later)
         untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-        return untouched.union(changes.withColumn("_age", age).where("_age = 1").drop("_age")).drop("commit")
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age") if later[1:] else changes
+        return untouched.union(newest).drop("commit")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         with_commit = T.StructType([*self.schema, T.StructField("commit", T.LongType())])
-        return self.spark.read.schema(with_commit).option("basePath", self.path).parquet(*folders)
-
-    def _data_folders(self, commits: list[Commit]) -> list[str]:
-        return [self._folder(commit.number) for commit in commits]
-
-    def _check_stored_schema(self) -> None:
-        for folder in self._data_folders(self._commits[-1:])[:1]:
-            read_parquet(self.spark, folder, self._file_schema())
+        by_parent: dict[str, list[str]] = {}
+        for folder in folders:
+            by_parent.setdefault(folder.rpartition("/commit=")[0], []).append(folder)
+        scans = (self.spark.read.load(paths, "parquet", with_commit, basePath=base) for base, paths in by_parent.items())
+        return reduce(DataFrame.union, scans)
 
-    def _file_schema(self) -> T.StructType:
-        return self.schema
+    def _data_folders(self, parts: list[Commit]) -> list[str]:
+        return [self._folders[part.number] for part in parts]
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/commit={number}"
-
-    @cached_property
-    def _free_numbers(self) -> Iterator[int]:
-        return count(max(self._folder_numbers() + [commit.number for commit in self._commits], default=0) + 1)
-
-    def _folder_numbers(self) -> list[int]:
-        names = list_folder(self.spark, self.path)
-        return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
+    def _check_stored_schema(self, folder: str) -> None:
+        stored = self.spark.read.option("basePath", folder.partition("/ist_day=")[0]).parquet(folder).schema
+        self.schema = self.schema or stored
+        require_columns(stored, self.schema, folder)
 
 
 class DailyTable(VersionedTable):
-    """A table divided into folders by its last column, ``ist_day``. A batch replaces the days that it holds."""
+    """A table divided into folders by its last column, ``ist_day``."""
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def add(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Replace the days that ``rows`` hold. A day that is stored just like that is not written again."""
+        if batch in self.batches:
+            return
+        supersedes = False
+        if self._commits:
+            stored = self._digests(self.read(), "ist_day").withColumnRenamed("digest", "stored")
+            # One row per day of the calendar, however large the table is.
+            changed = self._digests(rows, "ist_day").join(stored, "ist_day", "left").where("!(digest <=> stored)").collect()
+            if not changed and batch is None:
+                return
+            rows = rows.where(F.col("ist_day").isin([day.ist_day for day in changed]))
+            supersedes = any(day.stored is not None for day in changed)
+        self._commit(rows, batch, "part", supersedes)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gives a quiet day one file, and splits a peak day over several tasks.
-        return rows.hint("rebalance", "ist_day").write.partitionBy("ist_day")
+        rows.hint("rebalance", "ist_day").write.partitionBy("ist_day").parquet(folder)
 
-    def _data_folders(self, commits: list[Commit]) -> list[str]:
+    def _data_folders(self, parts: list[Commit]) -> list[str]:
         newest = {
             name: f"{folder}/{name}"
-            for folder in super()._data_folders(commits)
+            for folder in super()._data_folders(parts)
             for name in list_folder(self.spark, folder)
             if name.startswith("ist_day=")
         }
         return list(newest.values())
 
-    def _file_schema(self) -> T.StructType:
-        return self.schema[:-1]
+
+class CsvExport(VersionedTable):
+    """CSV files with headers, which are only ever published whole."""
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_csv(rows, folder)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return reduce(DataFrame.union, (read_csv(self.spark, folder, self.schema) for folder in folders))
+
+    def _check_stored_schema(self, folder: str) -> None:
+        """Each header is checked as its file is read."""
 
 
 def _live(commits: list[Commit]) -> list[Commit]:
-    """The last whole write and the parts that came after it."""
-    return commits[max((at for at, commit in enumerate(commits) if commit.is_whole), default=0) :]
+    """The writes that hold rows and that no later one has replaced."""
+    parts: list[Commit] = []
+    for commit in commits:
+        if commit.extent != "empty":
+            parts = [*(part for part in parts if part.number < commit.replaces_from), commit]
+    return parts

@@ -101,10 +101,10 @@ def dying_before_publishing(marker_pattern: str) -> Iterator[None]:
     """Expect the block to fail: it may write a matching batch's files, but not the marker that publishes them."""
     create_file = versioned.create_file
 
-    def create_or_die(spark: SparkSession, path: str) -> None:
+    def create_or_die(spark: SparkSession, path: str, content: bytes = b"") -> None:
         if re.search(marker_pattern, path):
             raise OSError("the job was killed")
-        create_file(spark, path)
+        create_file(spark, path, content)
 
     with mock.patch.object(versioned, "create_file", create_or_die), pytest.raises(Exception, match="was killed"):
         yield

@@ -44,7 +44,7 @@ def test_an_unfinished_write_is_never_seen_and_can_be_repeated(reopen, scores, t
     assert by_rider(reopen().read(), "score") == {"a": 1}
     reopen().add(scores(a=3), "second")
     assert by_rider(reopen().read(), "score") == {"a": 3}
-    assert reopen().unused_folders() == [f"{tmp_path}/commit=2"]
+    assert reopen().unused_folders() == [f"{tmp_path}/_revisions/commit=2"]
 
 
 def test_many_parts_are_rewritten_as_one(reopen, scores, monkeypatch):
@@ -58,6 +58,33 @@ def test_many_parts_are_rewritten_as_one(reopen, scores, monkeypatch):
     assert "batch 0" in reopen().batches
 
 
+@pytest.mark.parametrize("key", [("rider_id",), ()])
+def test_tiny_batches_are_merged_with_each_other_and_never_copy_a_large_table(spark, reopen, scores, tmp_path, key):
+    table = reopen(key)
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS rider_id", "0 AS score"))
+    for number in range(20):
+        table.add(scores(**{f"r{number}": 1}), f"batch {number}")
+    folders = reopen(key).folders()
+    assert folders[0] == f"{tmp_path}/commit=1" and len(folders) < 10
+    assert reopen(key).read().selectExpr("count(*)", "sum(score)").first() == (20_020, 20)
+    assert reopen(key).read_before("batch 17").count() == 20_017
+
+
+def test_an_empty_batch_is_recorded_without_a_folder(reopen, scores, tmp_path):
+    reopen().add(scores(a=1).where("score = 0"), "nothing")
+    assert reopen().batches == ["nothing"] and reopen().read_batch("nothing").isEmpty()
+    assert not list(tmp_path.rglob("commit=*"))
+
+
+def test_a_plain_reader_sees_each_row_once_or_fails(spark, reopen, scores, tmp_path):
+    for _ in range(2):
+        reopen().publish(scores(a=1, b=2))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert by_rider(reopen().publish(scores(a=2, b=1)), "score") == {"a": 2, "b": 1}
+    with pytest.raises(Exception, match="REVISED-read-this-table"):
+        spark.read.parquet(str(tmp_path)).count()
+
+
 def test_other_columns_are_refused_on_write_and_on_open(spark, reopen, scores, tmp_path):
     with pytest.raises(SchemaMismatch):
         reopen().add(scores(a=1.5))
