@@ -40,8 +40,8 @@ def scheduled_window_run(
         _setting_name(mode, zone): periods.reporting_window(mode, clock, zone, first_date, last_date)
         for mode, zone in schedule
     }
-    search, booking = read_tables(spark, data_dir, "search_request", "booking")
     span = Period(min(window.start for window in windows.values()), max(window.end for window in windows.values()))
+    search, booking = read_tables(spark, data_dir, "search_request", "booking", within=span)
     return activity.window_totals(extracts.searches(search, span), extracts.bookings(booking, span), windows)
 
 
@@ -54,7 +54,7 @@ def date_range_searches(
 ) -> DataFrame:
     """Backfill: each rider's searches in each Indian day of a date range."""
     days = periods.date_range(first_date, last_date)
-    searches = extracts.searches(read_table(spark, data_dir, "search_request"), days)
+    searches = extracts.searches(read_table(spark, data_dir, "search_request", within=days), days)
     daily = metrics.search_stats(searches.withColumn("ist_day", ist_day("created_at")), ["rider_id", "ist_day"])
     start = ist_day_start("ist_day")
     return daily.select("rider_id", start.alias("window_start"), (start + DAY).alias("window_end"), *daily.columns[2:])
@@ -63,7 +63,7 @@ def date_range_searches(
 def yesterday_bookings(spark: SparkSession, data_dir: str, *, clock: datetime = settings.NIGHT_CLOCK) -> DataFrame:
     """The daily run: each rider's bookings in the Indian day before the clock's UTC date."""
     window = periods.yesterday(clock)
-    stats = metrics.booking_stats(extracts.bookings(read_table(spark, data_dir, "booking"), window))
+    stats = metrics.booking_stats(extracts.bookings(read_table(spark, data_dir, "booking", within=window), window))
     wanted = ["total_bookings", "completed_bookings", "first_booking_date", "last_booking_date"]
     return _in_window(stats.select("rider_id", *wanted), window)
 
@@ -73,22 +73,22 @@ def previous_hour_searches_ist(
 ) -> DataFrame:
     """The hourly run: each rider's searches in the last full Indian hour."""
     window = periods.previous_hour(clock)
-    searches = extracts.searches(read_table(spark, data_dir, "search_request"), window)
+    searches = extracts.searches(read_table(spark, data_dir, "search_request", within=window), window)
     return _in_window(metrics.search_stats(searches), window)
 
 
 def day_to_date_activity(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
     """Each rider's searches and bookings so far today, through the last full Indian hour."""
     window = periods.day_to_date(clock)
-    search, booking = read_tables(spark, data_dir, "search_request", "booking")
+    search, booking = read_tables(spark, data_dir, "search_request", "booking", within=window)
     counts = activity.rider_activity(extracts.searches(search, window), extracts.bookings(booking, window))
     return _in_window(counts, window)
 
 
 def daily_rides_with_grace(spark: SparkSession, data_dir: str, *, clock: datetime = settings.DAY_CLOCK) -> DataFrame:
     """The ride rows of the last full Indian day, and those of the three hours after it, marked ``in_grace``."""
-    day = periods.previous_day(clock)
-    rides = extracts.created_in(read_table(spark, data_dir, "ride"), periods.previous_day_with_grace(clock))
+    day, window = periods.previous_day(clock), periods.previous_day_with_grace(clock)
+    rides = extracts.created_in(read_table(spark, data_dir, "ride", within=window), window)
     return rides.select("*", *day.bounds(), (~day.contains("created_at")).alias("in_grace"))
 
 
@@ -97,7 +97,7 @@ def previous_hour_bookings_cdt(
 ) -> DataFrame:
     """The booking rows of the last full hour, for an operation that runs on CDT."""
     window = periods.previous_hour(clock, "CDT")
-    bookings = extracts.bookings(read_table(spark, data_dir, "booking"), window)
+    bookings = extracts.bookings(read_table(spark, data_dir, "booking", within=window), window)
     return bookings.select("booking_id", "rider_id", "booking_created_at", "booking_status", *window.bounds())
 
 
@@ -106,7 +106,7 @@ def previous_week_cancellations(
 ) -> DataFrame:
     """The weekly run: each rider's bookings and cancellations from last Monday through Sunday."""
     window = periods.previous_week(clock)
-    booking, reasons = read_tables(spark, data_dir, "booking", "booking_cancellation_reason")
+    booking, reasons = read_tables(spark, data_dir, "booking", "booking_cancellation_reason", within=window)
     counts = metrics.bookings_and_cancellations(extracts.bookings(booking, window), reasons)
     monday, *_, sunday = periods.ist_dates(window)
     dates = [F.lit(monday).alias("week_first_day"), F.lit(sunday).alias("week_last_day")]

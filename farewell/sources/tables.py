@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from farewell.schemas import DAY_FOLDER, TABLES, TIME
+from farewell.functions.periods import ALL_TIME, Period
+from farewell.schemas import COUNT, DAY_FOLDER, INT, MONEY, REAL, TABLES, TEXT, TIME
 from farewell.session import concurrently
 from farewell.sources.files import is_folder
 
+# For each type, a value that no table holds, to stand for a column that a file does not have.
+_ABSENT = {
+    TEXT: "'\U0010ffff absent'",
+    TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
+    INT: "2147480123",
+    COUNT: "9223372036854770123L",
+    REAL: "1.2345678E308",
+    MONEY: "9999999999999876.54",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a column, or holds it in another type."""
@@ -24,44 +35,69 @@ def require_columns(found: T.StructType, expected: T.StructType, where: str) ->
         raise SchemaMismatch(f"{where}: {'; '.join(problems)}")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet as ``schema``, after checking it: Spark alone would fill a missing column with nulls.
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType, within: Period = ALL_TIME) -> DataFrame:
+    """Read Parquet as ``schema``, after checking every file: Spark alone would fill a missing column with nulls.
 
     Times that were stored as instants are read as their UTC time of day. A table that is divided into day folders
-    keeps that column, by which extracts skip the days outside their period.
+    keeps that column, and the days that do not touch the period ``within`` are never opened.
     """
     rows = spark.read.parquet(path)
     instants = {field.name for field in rows.schema if isinstance(field.dataType, T.TimestampType)}
     found = [T.StructField(field.name, TIME) if field.name in instants else field for field in rows.schema]
     require_columns(T.StructType(found), schema, path)
+    if len(rows._jdf.inputFiles()) > 1:
+        _require_columns_in_every_file(spark, path, schema, within)
     if instants:
         rows = spark.read.schema(schema).parquet(path)
     columns = [*schema.names, DAY_FOLDER] if DAY_FOLDER in rows.columns else schema.names
-    return rows if rows.columns == columns else rows.select(columns)
+    return _days_within(rows if rows.columns == columns else rows.select(columns), within)
+
+
+def _require_columns_in_every_file(spark: SparkSession, path: str, schema: T.StructType, within: Period) -> None:
+    """Have the executors fill in a telltale default for any missing column, and search for it.
+
+    In a sound file the footer's statistics rule that value out, so none of its rows is read.
+    """
+    defaults = {field: _ABSENT[field.dataType] for field in schema if field.dataType in _ABSENT}
+    fields = [T.StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": value}) for f, value in defaults.items()]
+    lacks = {field.name: f"{field.name} = {value}" for field, value in defaults.items()}
+    rows = _days_within(spark.read.schema(T.StructType(fields)).parquet(path), within).where(" OR ".join(lacks.values()))
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in lacks.items())
+    complaint = rows.selectExpr(f"min(_metadata.file_path || ' lacks ' || concat_ws(', ', {names}))").first()[0]
+    if complaint:
+        raise SchemaMismatch(complaint)
+
+
+def _days_within(rows: DataFrame, period: Period) -> DataFrame:
+    return rows.where(period.touches_ist_day(DAY_FOLDER)) if DAY_FOLDER in rows.columns and period != ALL_TIME else rows
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, path: str | None = None, *, within: Period = ALL_TIME
+) -> DataFrame:
     """Read one input table, from ``path`` if it is kept outside ``data_dir``."""
-    return read_parquet(spark, path or table_path(data_dir, name), TABLES[name])
+    return read_parquet(spark, path or table_path(data_dir, name), TABLES[name], within)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str, within: Period = ALL_TIME) -> list[DataFrame]:
     """Read several input tables, listing and checking them side by side."""
-    return concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
+    return concurrently(spark, lambda name: read_table(spark, data_dir, name, within=within), names)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, path: str | None = None
+) -> DataFrame:
     """Follow an input table as a stream of its files, after checking those that are there already."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    path = path or table_path(data_dir, name)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name, path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, name)
     # The file source takes a folder or a pattern, so a table that is a single file is given as a pattern.
-    watched = path if is_folder(spark, path) else table_path(data_dir, "{" + name + "}")
+    watched = path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(watched).select(TABLES[name].names)
 
 

@@ -2,16 +2,17 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from farewell.schemas import MONEY, REAL, TEXT, TIME, schema_of
+from farewell.schemas import MONEY, REAL, TABLES, TEXT, TIME, schema_of
 from farewell.sources.csv_files import read_csv, read_lines, write_csv
 from farewell.sources.tables import SchemaMismatch, read_stream, read_table
 from tests.awkward import NAMES
-from tests.support import at, session_settings
+from tests.support import at, session_settings, write_rows
 
 
 def test_a_missing_table_fails(spark, tmp_path):
@@ -32,6 +33,16 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
         read(spark, str(tmp_path), "search_request")
 
 
+@pytest.mark.parametrize("column", TABLES["ride"].names)
+def test_one_later_file_without_a_column_fails_the_job(spark, tmp_path, column):
+    write_rows(tmp_path, "ride", [{"booking_id": "b1"}])
+    write_rows(tmp_path, "ride", [{"booking_id": "b2"}])
+    sound = read_table(spark, str(tmp_path), "ride").toArrow()
+    pq.write_table(sound.drop(column), tmp_path / "ride.parquet" / "part-9.parquet")
+    with pytest.raises(SchemaMismatch, match=f"part-9.parquet lacks {column}$"):
+        read_table(spark, str(tmp_path), "ride")
+
+
 @pytest.mark.usefixtures("foreign_session")
 def test_instants_are_read_as_utc_and_columns_by_name(spark, tmp_path):
     stored = spark.sql("SELECT TIMESTAMP '2024-12-01 10:00:00Z' AS created_at, 0 AS extra, 'r' AS Rider_Id, 's' AS id")
