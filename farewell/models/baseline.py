@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from farewell.functions.rows import as_rows
 from farewell.models.decision import LABEL
 from farewell.models.scaling import standardize
-from farewell.models.training_set import OneClassOnly, assembler, training_set
+from farewell.models.training_set import NotConverged, OneClassOnly, assembler, training_set
 from farewell.operators.features import FEATURES
 from farewell.schemas import COUNT, REAL, TEXT, schema_of
 from farewell.sources.tables import empty_table
@@ -16,18 +16,20 @@ MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-12
 
 
-def logistic_coefficients(examples: DataFrame) -> DataFrame:
+def logistic_coefficients(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The coefficients that minimize the summed log loss plus half their squares; none unless both labels occur."""
     spark = examples.sparkSession
     try:
         with training_set(examples) as (rows, n_examples):
             # MLlib minimizes the mean loss, so the penalty shrinks by the same factor.
             regression = LogisticRegression(
-                labelCol=LABEL, regParam=1 / n_examples, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+                labelCol=LABEL, regParam=1 / n_examples, standardization=False, maxIter=max_iterations, tol=TOLERANCE
             )
             model = regression.fit(assembler().transform(standardize(rows)))
     except OneClassOnly:
         return empty_table(spark, COEFFICIENTS)
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConverged(f"the regression still moves after {max_iterations} iterations")
     terms = {**dict(zip(FEATURES, model.coefficients.toArray().tolist())), "intercept": model.intercept}
     rows = as_rows({"term": term, "coefficient": value, "n_examples": n_examples} for term, value in terms.items())
     return spark.range(1, numPartitions=1).select(rows).to(COEFFICIENTS)

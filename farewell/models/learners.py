@@ -1,7 +1,7 @@
 """The two tree learners: fitting them, cross-validating them and choosing their depth."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
 
@@ -17,19 +17,17 @@ from farewell.models.training_set import assembler
 from farewell.session import concurrently
 
 SEED = 7
-# Each boosted tree costs a pass over the examples per level. On held-out riders, more trees gained nothing.
-FOREST_TREES = 30
-BOOSTING_TREES = 10
-BOOSTING_STEP = 0.3
 MIN_LEAF_RIDERS = 10
 
 
 @dataclass(frozen=True)
 class Learner:
-    """A tree learner, ``forest`` or ``boosting``, and how deep its trees may grow."""
+    """A tree learner, ``forest`` or ``boosting``, with the depth and number of its trees. Only boosting has a step."""
 
     kind: str
     max_depth: int
+    trees: int
+    step: float = 1.0
 
     @property
     def name(self) -> str:
@@ -38,24 +36,39 @@ class Learner:
     def estimator(self) -> Estimator:
         """An estimator that reads ``features``, and writes its probability vector to the column ``name``."""
         if self.kind == "forest":
-            estimator = RandomForestClassifier(numTrees=FOREST_TREES, featureSubsetStrategy="0.5")
+            estimator = RandomForestClassifier(numTrees=self.trees, featureSubsetStrategy="0.5")
         elif self.kind == "boosting":
-            estimator = GBTClassifier(maxIter=BOOSTING_TREES, stepSize=BOOSTING_STEP)
+            estimator = GBTClassifier(maxIter=self.trees, stepSize=self.step)
         else:
             raise ValueError(f"unknown learner {self.kind!r}")
         estimator.setParams(labelCol=LABEL, maxDepth=self.max_depth, minInstancesPerNode=MIN_LEAF_RIDERS, seed=SEED)
         return estimator.setProbabilityCol(self.name).setRawPredictionCol("").setPredictionCol("")
 
 
-FOREST = Learner("forest", 6)
-BOOSTING = Learner("boosting", 3)
-BASE_LEARNERS = (FOREST, BOOSTING)
-DEPTH_GRID = tuple(Learner(kind, depth) for kind, depth in product(("forest", "boosting"), (3, 5)))
+@dataclass(frozen=True)
+class Ensemble:
+    """The settings of both learners. The defaults come from cross-validation among training riders alone."""
+
+    forest_trees: int = 30
+    forest_depth: int = 6
+    boosting_trees: int = 10
+    boosting_depth: int = 3
+    boosting_step: float = 0.3
+
+    @property
+    def forest(self) -> Learner:
+        return Learner("forest", self.forest_depth, self.forest_trees)
+
+    @property
+    def learners(self) -> tuple[Learner, Learner]:
+        return self.forest, Learner("boosting", self.boosting_depth, self.boosting_trees, self.boosting_step)
 
+    def at_depths(self, *depths: int) -> list[Learner]:
+        return [replace(learner, max_depth=depth) for learner, depth in product(self.learners, depths)]
 
-def base_probabilities() -> list[Column]:
-    """The columns ``forest_probability`` and ``boosting_probability``, from the base learners' vectors."""
-    return [chance_of_leaving(learner.name).alias(f"{learner.kind}_probability") for learner in BASE_LEARNERS]
+    def probabilities(self) -> list[Column]:
+        """The columns ``forest_probability`` and ``boosting_probability``, from the learners' vectors."""
+        return [chance_of_leaving(learner.name).alias(f"{learner.kind}_probability") for learner in self.learners]
 
 
 def with_binary_label(examples: DataFrame) -> DataFrame:
@@ -111,7 +124,7 @@ def cross_validate(examples: DataFrame, learners: Sequence[Learner]) -> DataFram
     )
 
 
-def best_learner(scores: DataFrame) -> Learner:
+def best_learner(scores: DataFrame, learners: Sequence[Learner]) -> Learner:
     """The most accurate learner of ``cross_validate``. Ties go to the shallower, and then to a forest."""
     best = scores.orderBy(F.desc("mean_accuracy"), "max_depth", F.col("learner") != "forest").first()
-    return Learner(best.learner, best.max_depth)
+    return next(each for each in learners if (each.kind, each.max_depth) == (best.learner, best.max_depth))

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 
 from farewell.models.learners import SEED
 from farewell.models.scaling import standardize
-from farewell.models.training_set import assembler, cached_for_training
+from farewell.models.training_set import NotConverged, assembler, cached_for_training
 from farewell.operators.features import FEATURES
 from farewell.schemas import INT, REAL, TEXT, schema_of
 from farewell.session import checkpoint
 from farewell.sources.tables import empty_table
 
 SEGMENTS = 8
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1_000
 # Fitting stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.002
 MEMBERSHIP = schema_of(rider_id=TEXT, segment=INT, distance=REAL)
 
 
-def segment_riders(inputs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def segment_riders(inputs: DataFrame, segments: int = SEGMENTS, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each rider's segment, and their distance in standard deviations from the mean of that segment's riders."""
     stored = checkpoint(inputs)
     n_riders = stored.count()
@@ -28,10 +28,13 @@ def segment_riders(inputs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     vectors = assembler().transform(standardize(stored))
     # The default block solver fails when there are fewer distinct riders than segments.
     k_means = KMeans(
-        k=segments, predictionCol="segment", solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED
+        k=segments, predictionCol="segment", solver="row", maxIter=max_iterations, tol=TOLERANCE, seed=SEED
     )
     with cached_for_training(vectors, n_riders) as cached:
-        members = k_means.fit(cached).transform(vectors)
+        model = k_means.fit(cached)
+    if model.summary.numIter >= max_iterations:
+        raise NotConverged(f"the segments still move after {max_iterations} iterations")
+    members = model.transform(vectors)
     # The model's centres are one step behind its assignments, so take the means afresh: one row per segment.
     centres = F.broadcast(members.groupBy("segment").agg(*(F.expr(f"avg({name}) AS mean_{name}") for name in FEATURES)))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)

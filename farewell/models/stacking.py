@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from farewell.models.decision import LABEL
 from farewell.models.fitted import FittedModel
-from farewell.models.learners import BASE_LEARNERS, fit_learners, out_of_fold
+from farewell.models.learners import Ensemble, fit_learners, out_of_fold
 from farewell.models.training_set import assembler, training_set
 from farewell.session import together
 
 
-def fit_stack(examples: DataFrame) -> FittedModel:
+def fit_stack(examples: DataFrame, ensemble: Ensemble) -> FittedModel:
     """Fit the scaling, both tree models and the regression, as one pipeline that MLlib can save and load.
 
     The regression learns from out-of-fold probabilities only, or it would trust whichever model overfits most.
@@ -25,16 +25,17 @@ def fit_stack(examples: DataFrame) -> FittedModel:
         vectors = scale.transform(packed).select("rider_id", "features", LABEL)
         trees, blend = together(
             examples.sparkSession,
-            lambda: fit_learners(vectors, BASE_LEARNERS),
-            lambda: _fit_blend(vectors, training.size),
+            lambda: fit_learners(vectors, ensemble.learners),
+            lambda: _fit_blend(vectors, training.size, ensemble),
         )
     return FittedModel(PipelineModel([pack, scale, *trees, *blend]))
 
 
-def _fit_blend(vectors: DataFrame, n_examples: int) -> list[Transformer]:
-    gather = VectorAssembler(inputCols=[learner.name for learner in BASE_LEARNERS], outputCol="opinions")
-    pick = VectorSlicer(inputCol="opinions", outputCol="chances", indices=list(range(1, 2 * len(BASE_LEARNERS), 2)))
+def _fit_blend(vectors: DataFrame, n_examples: int, ensemble: Ensemble) -> list[Transformer]:
+    learners = ensemble.learners
+    gather = VectorAssembler(inputCols=[learner.name for learner in learners], outputCol="opinions")
+    pick = VectorSlicer(inputCol="opinions", outputCol="chances", indices=list(range(1, 2 * len(learners), 2)))
     regression = LogisticRegression(
         featuresCol="chances", labelCol=LABEL, probabilityCol="blended", regParam=1 / n_examples, tol=1e-4
     )
-    return [gather, pick, regression.fit(pick.transform(gather.transform(out_of_fold(vectors, BASE_LEARNERS))))]
+    return [gather, pick, regression.fit(pick.transform(gather.transform(out_of_fold(vectors, learners))))]

@@ -16,6 +16,10 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
+class NotConverged(ArithmeticError):
+    """A fit used up its iterations, so its result cannot be trusted."""
+
+
 class OneClassOnly(ValueError):
     """Training data lacks riders who left, or riders who stayed."""
 

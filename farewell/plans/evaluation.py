@@ -6,46 +6,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewell import settings
 from farewell.models import diagnostics, evaluation
+from farewell.models.saved import ModelOptions
 from farewell.operators import features
 from farewell.plans import inputs
 from farewell.plans.profiles import merge_profiles
 from farewell.session import checkpoint
 
 
-def classification_report(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def classification_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
+) -> DataFrame:
     """The saved model's confusion matrix, accuracy, precision, recall and F1 on the labelled riders."""
-    return evaluation.class_report(_scored_examples(spark, data_dir, model_path))
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    return evaluation.class_report(model.with_probability(inputs.read_examples(spark, data_dir, profile_path)))
 
 
-def threshold_curve(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def threshold_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
+) -> DataFrame:
     """How many labelled riders the saved model flags, and how rightly, at each threshold from 0 to 100 percent."""
-    return evaluation.threshold_curve(_scored_examples(spark, data_dir, model_path))
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    return evaluation.threshold_curve(model.with_probability(inputs.read_examples(spark, data_dir, profile_path)))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
+) -> DataFrame:
     """How much the saved model relies on each feature: its loss when that feature is the same for everyone."""
-    model = inputs.read_saved_model(spark, data_dir, model_path)
-    return evaluation.feature_importance(checkpoint(inputs.read_examples(spark, data_dir)), model)
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    return evaluation.feature_importance(checkpoint(inputs.read_examples(spark, data_dir, profile_path)), model)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, *, profile_path: str | None = None) -> DataFrame:
     """Correlate the model inputs with each other and with the churn label."""
-    return diagnostics.correlations(inputs.read_examples(spark, data_dir))
+    return diagnostics.correlations(inputs.read_examples(spark, data_dir, profile_path))
 
 
 def feature_drift(
     spark: SparkSession,
     data_dir: str,
     *,
+    profile_path: str | None = None,
     since: datetime = settings.SINCE,
     cancellations_since: datetime = settings.CANCELLATIONS_SINCE,
     as_of: datetime = settings.AS_OF,
 ) -> DataFrame:
     """How far each model input's distribution moves when the batch is merged. A large gap calls for retraining."""
-    refreshed = merge_profiles(spark, data_dir, since=since, cancellations_since=cancellations_since, as_of=as_of)
-    return diagnostics.drift(inputs.read_model_inputs(spark, data_dir), features.model_inputs(refreshed))
-
-
-def _scored_examples(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    model = inputs.read_saved_model(spark, data_dir, model_path)
-    return model.with_probability(inputs.read_examples(spark, data_dir))
+    refreshed = merge_profiles(
+        spark, data_dir, profile_path=profile_path, since=since, cancellations_since=cancellations_since, as_of=as_of
+    )
+    return diagnostics.drift(inputs.read_model_inputs(spark, data_dir, profile_path), features.model_inputs(refreshed))

@@ -1,13 +1,16 @@
 """The inputs and the stored tables that several jobs share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farewell.functions.periods import Period
+from farewell.functions.periods import ALL_TIME, Period
 from farewell.models.decision import ChurnModel
-from farewell.models.saved import load_model
+from farewell.models.saved import ModelOptions, load_model
 from farewell.operators import extracts, features, merge
 from farewell.schemas import PREDICTIONS, PROFILE
-from farewell.sources.tables import read_table, read_tables, table_path
+from farewell.session import concurrently
+from farewell.sources.tables import read_table, table_path
 from farewell.sources.versioned import VersionedTable
 
 ACTIVITY_TABLES = ("person", "search_request", "booking", "booking_cancellation_reason", "ride")
@@ -22,16 +25,24 @@ def read_activity(
     rides_in: Period | None = None,
 ) -> extracts.Activity:
     """The searches, bookings and completed rides of a period, with all accounts and cancellation records."""
-    person, search_request, booking, reasons, ride = read_tables(spark, data_dir, *ACTIVITY_TABLES)
+    periods = {"search_request": period, "booking": bookings_in or period, "ride": rides_in or period}
+    person, search_request, booking, reasons, ride = concurrently(
+        spark, lambda name: read_table(spark, data_dir, name, within=periods.get(name, ALL_TIME)), ACTIVITY_TABLES
+    )
     return extracts.Activity(
         riders=extracts.riders(person),
         searches=extracts.searches(search_request, period),
-        bookings=extracts.bookings(booking, bookings_in or period),
+        bookings=extracts.bookings(booking, periods["booking"]),
         cancellations=reasons,
-        rides=extracts.completed_rides(ride, rides_in or period),
+        rides=extracts.completed_rides(ride, periods["ride"]),
     )
 
 
+def read_history(spark: SparkSession, data_dir: str, period: Period) -> extracts.Activity:
+    """What bounded batches are built from: the searches of a period, all bookings up to its end, and all rides."""
+    return read_activity(spark, data_dir, period, bookings_in=Period(end=period.end), rides_in=ALL_TIME)
+
+
 def read_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rider's current account."""
     return extracts.riders(read_table(spark, data_dir, "person"))
@@ -48,19 +59,35 @@ def predictions_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def read_profile_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The stored profiles, in which a row may be repeated: plain Parquet, or the table that a merge job wrote."""
-    table = profile_table(spark, path or table_path(data_dir, "person_meta"))
-    return table.read() if table.batches else read_table(spark, data_dir, "person_meta", path)
+    """The profiles at ``path``, or else ``person_meta``. A row may be repeated."""
+    return _stored_profiles(spark, data_dir, path)[0]
 
 
 def read_profiles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The stored profiles, each rider once."""
-    return merge.without_copies(read_profile_rows(spark, data_dir, path))
+    rows, is_keyed = _stored_profiles(spark, data_dir, path)
+    return rows if is_keyed else merge.without_copies(rows)
+
+
+def from_each_profile(
+    spark: SparkSession, data_dir: str, path: str | None, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``derive`` makes of each stored rider, once. Repeats are dropped last, when rows are narrow."""
+    rows, is_keyed = _stored_profiles(spark, data_dir, path)
+    return derive(rows) if is_keyed else derive(rows).distinct()
+
+
+def _stored_profiles(spark: SparkSession, data_dir: str, path: str | None) -> tuple[DataFrame, bool]:
+    """Plain Parquet, or a table that a job keeps, which alone is known to hold each rider once."""
+    path = path or table_path(data_dir, "person_meta")
+    if VersionedTable.exists(spark, path):
+        return profile_table(spark, path).read(), True
+    return read_table(spark, data_dir, "person_meta", path), False
 
 
 def read_model_inputs(spark: SparkSession, data_dir: str, profile_path: str | None = None) -> DataFrame:
-    """The features of every stored rider who can be scored. Repeats are dropped last, when rows are narrow."""
-    return features.model_inputs(read_profile_rows(spark, data_dir, profile_path)).distinct()
+    """The features of every stored rider who can be scored."""
+    return from_each_profile(spark, data_dir, profile_path, features.model_inputs)
 
 
 def read_examples(
@@ -71,6 +98,8 @@ def read_examples(
     return read_model_inputs(spark, data_dir, profile_path).join(labels, "rider_id")
 
 
-def read_saved_model(spark: SparkSession, data_dir: str, path: str | None = None) -> ChurnModel:
+def read_saved_model(
+    spark: SparkSession, data_dir: str, path: str | None = None, options: ModelOptions = ModelOptions()
+) -> ChurnModel:
     """The classifier at ``path``, or else the trees in ``churn_model_tree``."""
-    return load_model(spark, path or table_path(data_dir, "churn_model_tree"))
+    return load_model(spark, path or table_path(data_dir, "churn_model_tree"), options)

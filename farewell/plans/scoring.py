@@ -1,7 +1,8 @@
 """Score riders with the saved churn model, and report on the scores.
 
-The model is the table ``churn_model_tree``, unless ``model_path`` names another such table, a pipeline that a
-training job saved, or a pickled scikit-learn classifier.
+The profiles are ``person_meta``, unless ``profile_path`` names others, such as the table that a merge job keeps. The
+model is the table ``churn_model_tree``, unless ``model_path`` names another such table, a pipeline that a training job
+saved, or a pickled scikit-learn classifier.
 """
 
 from datetime import datetime
@@ -9,49 +10,56 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farewell import settings
-from farewell.functions.periods import Period
 from farewell.models.decision import ChurnModel
+from farewell.models.explanations import shapley_values
+from farewell.models.saved import ModelOptions
 from farewell.operators import features, risk
 from farewell.plans import inputs
-from farewell.plans.profiles import profile_merge_upsert
 from farewell.schemas import PREDICTIONS
-from farewell.session import output_folder, together
+from farewell.session import output_folder
 
 
 def scoring_candidates(
-    spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
 ) -> DataFrame:
     """The stored riders who registered or searched recently, with the columns that their features come from."""
-    recent = features.candidates(inputs.read_profile_rows(spark, data_dir), active_since)
-    return recent.select("rider_id", *features.PROFILE_INPUTS).distinct()
 
+    def recent(profiles: DataFrame) -> DataFrame:
+        return features.candidates(profiles, active_since).select("rider_id", *features.PROFILE_INPUTS)
 
-def churn_features(spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE) -> DataFrame:
+    return inputs.from_each_profile(spark, data_dir, profile_path, recent)
+
+
+def churn_features(
+    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
+) -> DataFrame:
     """The nine model inputs of every stored rider who can be scored, marking those who were recently active."""
-    is_candidate = features.is_candidate(active_since).alias("is_candidate")
-    return features.model_inputs(inputs.read_profile_rows(spark, data_dir), is_candidate).distinct()
+    mark = features.is_candidate(active_since).alias("is_candidate")
+    return inputs.from_each_profile(spark, data_dir, profile_path, lambda rows: features.model_inputs(rows, mark))
 
 
-def model_inputs(spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE) -> DataFrame:
+def model_inputs(
+    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
+) -> DataFrame:
     """Exactly the rows that scoring hands to the model: the nine inputs of the recently active riders."""
-    return eligible_inputs(inputs.read_profile_rows(spark, data_dir), active_since)
+    return inputs.from_each_profile(spark, data_dir, profile_path, lambda rows: eligible_inputs(rows, active_since))
 
 
 def unscorable_riders(
-    spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
 ) -> DataFrame:
     """The stored riders whom scoring leaves out: not recently active, without a ride, or with an infinite ratio."""
-    return features.unscorable(inputs.read_profile_rows(spark, data_dir), active_since).distinct()
+    return inputs.from_each_profile(spark, data_dir, profile_path, lambda rows: features.unscorable(rows, active_since))
 
 
 def eligible_inputs(profiles: DataFrame, active_since: datetime, *also: str) -> DataFrame:
-    """The model inputs of the recently active riders, each once even if their profile row is repeated."""
-    return features.model_inputs(features.candidates(profiles, active_since), *also).distinct()
+    """The model inputs of the recently active riders, with any further profile columns."""
+    return features.model_inputs(features.candidates(profiles, active_since), *also)
 
 
-def score_profiles(profiles: DataFrame, model: ChurnModel, active_since: datetime, *also: str) -> DataFrame:
-    """One prediction for each eligible rider, with any further profile columns."""
-    return model.predict(eligible_inputs(profiles, active_since, *also)).select(*PREDICTIONS.names, *also)
+def score_profiles(profiles: DataFrame, model: ChurnModel, active_since: datetime) -> DataFrame:
+    """A prediction for each eligible row, without a shuffle."""
+    return model.predict(eligible_inputs(profiles, active_since)).select(PREDICTIONS.names)
 
 
 def score_riders(
@@ -60,11 +68,16 @@ def score_riders(
     *,
     profile_path: str | None = None,
     model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
     active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
-    """The saved model's probability that each recently active rider leaves, and its label. Nothing is written."""
-    model = inputs.read_saved_model(spark, data_dir, model_path)
-    return score_profiles(inputs.read_profile_rows(spark, data_dir, profile_path), model, active_since)
+    """The saved model's probability that each recently active rider leaves, and its label. Nothing is written.
+
+    A pickled classifier that is given a ``churn_label`` also reports its own ``label``, as text.
+    """
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    scored = model.predict(model_inputs(spark, data_dir, profile_path=profile_path, active_since=active_since))
+    return scored.select(*PREDICTIONS.names, *{"label"}.intersection(scored.columns))
 
 
 def churn_scoring(
@@ -74,90 +87,65 @@ def churn_scoring(
     *,
     profile_path: str | None = None,
     model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
     active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """Score the recently active riders with the saved model, and store the result as ``<output_dir>/predictions``."""
-    scores = score_riders(spark, data_dir, profile_path=profile_path, model_path=model_path, active_since=active_since)
-    return store_predictions(scores, output_dir)
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    eligible = model_inputs(spark, data_dir, profile_path=profile_path, active_since=active_since)
+    return store_predictions(model.predict(eligible), output_dir)
 
 
 def store_predictions(scores: DataFrame, output_dir: str | None) -> DataFrame:
-    """Make ``scores`` the whole of ``<output_dir>/predictions``, and return them as stored."""
+    """Make ``scores`` the whole of ``<output_dir>/predictions``, unless they are already, and return them as stored."""
     spark = scores.sparkSession
-    table = inputs.predictions_table(spark, f"{output_folder(spark, output_dir)}/predictions")
-    table.replace(scores)
-    return table.read()
+    return inputs.predictions_table(spark, f"{output_folder(spark, output_dir)}/predictions").publish(scores)
 
 
-def profile_refresh_and_score(
+def churn_score_explanations(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
     *,
-    since: datetime = settings.SINCE,
-    through: datetime | None = None,
-    cancellations_since: datetime = settings.CANCELLATIONS_SINCE,
-    as_of: datetime = settings.AS_OF,
+    profile_path: str | None = None,
     model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
     active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
-    """The scheduled run: build the batch, merge it, score the merged profiles and upsert the predictions.
-
-    It keeps ``profile`` and ``predictions`` in ``output_dir``, and reports each rider's prediction beside their
-    previous one. Every stage is recorded once it is stored, so a restarted run does only what is left.
-    """
-    folder = output_folder(spark, output_dir)
-    model = inputs.read_saved_model(spark, data_dir, model_path)
-    predictions = inputs.predictions_table(spark, f"{folder}/predictions")
-
-    def refresh_profiles() -> DataFrame:
-        return profile_merge_upsert(
-            spark, data_dir, folder, since=since, through=through, cancellations_since=cancellations_since, as_of=as_of
-        )
-
-    def seed_predictions() -> None:
-        if not predictions.batches:
-            predictions.replace(score_profiles(inputs.read_profile_rows(spark, data_dir), model, active_since))
-
-    merged, _ = together(spark, refresh_profiles, seed_predictions)
-    batch = str(Period.after(since, through or as_of))
-    predictions.add(score_profiles(merged, model, active_since), batch)
-    return (
-        merged.join(predictions.read_before(batch).alias("old"), "rider_id", "left")
-        .join(predictions.read_batch(batch).alias("new"), "rider_id", "left")
-        .selectExpr(
-            "rider_id",
-            "total_searches",
-            "total_bookings",
-            "total_rides_overall",
-            "last_ride_date",
-            "coalesce(new.churn_status, old.churn_status) AS churn_status",
-            "coalesce(new.probability, old.probability) AS probability",
-            "old.churn_status AS previous_status",
-            "new.churn_status IS NOT NULL AS rescored",
-        )
-    )
+    """How much each feature raises or lowers each rider's score, so that an offer can address the reason."""
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    return shapley_values(model_inputs(spark, data_dir, profile_path=profile_path, active_since=active_since), model)
 
 
 def churn_risk_by_segment(
-    spark: SparkSession, data_dir: str, *, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
+    active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """Predicted churn, and the fare that the likely leavers have paid, by city, merchant and gender."""
-    return risk.risk_by_segment(_scores_with_fare(spark, data_dir, active_since), inputs.read_riders(spark, data_dir))
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    scores = model.predict(_inputs_with_fare(spark, data_dir, profile_path, active_since))
+    return risk.risk_by_segment(scores, inputs.read_riders(spark, data_dir))
 
 
 def top_at_risk_riders(
     spark: SparkSession,
     data_dir: str,
     *,
+    profile_path: str | None = None,
+    model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
     per_city: int = risk.CAMPAIGN_SIZE,
     active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """The list for a retention campaign: each city's highest-paying riders among those predicted to leave."""
-    scores = _scores_with_fare(spark, data_dir, active_since)
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
+    scores = model.predict(_inputs_with_fare(spark, data_dir, profile_path, active_since))
     return risk.campaign_list(scores, inputs.read_riders(spark, data_dir), per_city)
 
 
-def _scores_with_fare(spark: SparkSession, data_dir: str, active_since: datetime) -> DataFrame:
-    model = inputs.read_saved_model(spark, data_dir)
-    return score_profiles(inputs.read_profile_rows(spark, data_dir), model, active_since, "total_fair_paid")
+def _inputs_with_fare(spark: SparkSession, data_dir: str, path: str | None, since: datetime) -> DataFrame:
+    return inputs.from_each_profile(spark, data_dir, path, lambda rows: eligible_inputs(rows, since, "total_fair_paid"))

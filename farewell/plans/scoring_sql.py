@@ -53,7 +53,7 @@ def probabilities_sql(inputs: str, key: str = "rider_id") -> str:
     """
 
 
-def _scores_sql(profiles: str) -> str:
+def scores_sql(profiles: str) -> str:
     candidates = f"SELECT * FROM ({features_sql(profiles)}) WHERE is_candidate"
     scores = probabilities_sql(candidates)
     return f"SELECT rider_id, (probability > 0.5)::INT AS churn_status, probability FROM ({scores})"
@@ -80,18 +80,7 @@ SELECT DISTINCT rider_id, CASE
 FROM person_meta WHERE reason IS NOT NULL
 """
 
-CHURN_SCORES_SQL = _scores_sql("person_meta")
-
-REFRESHED_SCORES_SQL = f"""
-WITH merged AS MATERIALIZED ({MERGED_PROFILES_SQL})
-SELECT m.rider_id, total_searches, total_bookings, total_rides_overall, last_ride_date,
-       if(n.rider_id IS NULL, o.churn_status, n.churn_status) AS churn_status,
-       if(n.rider_id IS NULL, o.probability, n.probability) AS probability,
-       o.churn_status AS previous_status, n.rider_id IS NOT NULL AS rescored
-FROM merged m
-LEFT JOIN ({CHURN_SCORES_SQL}) o ON o.rider_id = m.rider_id
-LEFT JOIN ({_scores_sql("merged")}) n ON n.rider_id = m.rider_id
-"""
+CHURN_SCORES_SQL = scores_sql("person_meta")
 
 _SCORED_RIDERS = f"""(
     SELECT rider_id, churn_status, probability, coalesce(total_fair_paid, 0) AS total_fair_paid,

@@ -11,6 +11,7 @@ from farewell.functions.periods import Period
 from farewell.models import baseline, evaluation, learners, scaling, segments, splits, stacking
 from farewell.models.decision import LABEL, predicted_label
 from farewell.models.fitted import FittedModel
+from farewell.models.learners import Ensemble
 from farewell.models.training_set import assembler, training_set
 from farewell.operators import features, retention
 from farewell.operators.profile import build_profiles
@@ -25,6 +26,8 @@ from farewell.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+GRID_DEPTHS = (3, 5)
+
 
 def churn_labels(spark: SparkSession, data_dir: str, *, cutoff: datetime = settings.LABEL_CUTOFF) -> DataFrame:
     """Label each rider who rode before the cutoff: 1 if they took no ride in the 30 days from it, else 0."""
@@ -52,35 +55,48 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "churn_label").select("*", splits.split(), fold)
 
 
-def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scaled_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, profile_path: str | None = None
+) -> DataFrame:
     """Standardize the model inputs, and save their means and deviations in ``<output_dir>/scaling`` for later use."""
-    unscaled = inputs.read_model_inputs(spark, data_dir)
+    unscaled = inputs.read_model_inputs(spark, data_dir, profile_path)
     saved = VersionedTable(spark, f"{output_folder(spark, output_dir)}/scaling", scaling.MOMENTS)
-    saved.replace(scaling.feature_moments(unscaled))
-    return scaling.Scaling.from_moments(saved.read()).apply(unscaled)
+    return scaling.Scaling.from_moments(saved.publish(scaling.feature_moments(unscaled))).apply(unscaled)
 
 
-def base_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_model_fit(
+    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, ensemble: Ensemble = Ensemble()
+) -> DataFrame:
     """Fit a random forest and boosted trees on the training riders, and give both models' opinion of everyone."""
-    examples = inputs.read_examples(spark, data_dir)
+    examples = inputs.read_examples(spark, data_dir, profile_path)
     with training_set(examples.where(splits.is_train())) as training:
-        model = learners.fit_pipeline(training.rows, learners.BASE_LEARNERS)
-    return model.transform(examples).select("rider_id", LABEL, splits.split(), *learners.base_probabilities())
+        model = learners.fit_pipeline(training.rows, ensemble.learners)
+    return model.transform(examples).select("rider_id", LABEL, splits.split(), *ensemble.probabilities())
 
 
-def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_probabilities(
+    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, ensemble: Ensemble = Ensemble()
+) -> DataFrame:
     """Give every labelled rider the probabilities of a forest and of boosted trees that never saw that rider."""
-    with training_set(inputs.read_examples(spark, data_dir)) as training:
-        scored = learners.out_of_fold(assembler().transform(training.rows), learners.BASE_LEARNERS)
-        return checkpoint(scored.select("rider_id", LABEL, "fold", *learners.base_probabilities()))
+    with training_set(inputs.read_examples(spark, data_dir, profile_path)) as training:
+        scored = learners.out_of_fold(assembler().transform(training.rows), ensemble.learners)
+        return checkpoint(scored.select("rider_id", LABEL, "fold", *ensemble.probabilities()))
 
 
-def model_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    profile_path: str | None = None,
+    ensemble: Ensemble = Ensemble(),
+) -> DataFrame:
     """Cross-validate both tree learners at two depths, then refit the best and save it as ``<output_dir>/model``."""
     model_path = require_absent(spark, f"{output_folder(spark, output_dir)}/model")
-    with training_set(inputs.read_examples(spark, data_dir)) as training:
-        scores = checkpoint(learners.cross_validate(training.rows, learners.DEPTH_GRID))
-        best = learners.best_learner(scores)
+    with training_set(inputs.read_examples(spark, data_dir, profile_path)) as training:
+        grid = ensemble.at_depths(*GRID_DEPTHS)
+        scores = checkpoint(learners.cross_validate(training.rows, grid))
+        best = learners.best_learner(scores, grid)
         learners.fit_pipeline(training.rows, [best]).save(model_path)
     return scores.withColumn("is_best", (F.col("learner") == best.kind) & (F.col("max_depth") == best.max_depth))
 
@@ -93,6 +109,7 @@ def stacked_model_training(
     profile_path: str | None = None,
     label_path: str | None = None,
     model_path: str | None = None,
+    ensemble: Ensemble = Ensemble(),
 ) -> DataFrame:
     """Fit the stacked classifier on the training riders, save it, and score all labelled riders with it.
 
@@ -102,7 +119,7 @@ def stacked_model_training(
     folder = output_folder(spark, output_dir)
     model_path = require_absent(spark, model_path or f"{folder}/model")
     examples = inputs.read_examples(spark, data_dir, profile_path, label_path)
-    stack = stacking.fit_stack(examples.where(splits.is_train()))
+    stack = stacking.fit_stack(examples.where(splits.is_train()), ensemble)
     scored = stack.with_probability(examples).select("rider_id", LABEL, splits.split(), "probability")
     together(
         spark,
@@ -117,6 +134,8 @@ def retrained_model_scoring(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    profile_path: str | None = None,
+    ensemble: Ensemble = Ensemble(),
     since: datetime = settings.SINCE,
     cancellations_since: datetime = settings.CANCELLATIONS_SINCE,
     as_of: datetime = settings.AS_OF,
@@ -130,32 +149,49 @@ def retrained_model_scoring(
     model_path = require_absent(spark, f"{folder}/model")
 
     def retrain() -> None:
-        stacking.fit_stack(inputs.read_examples(spark, data_dir)).save(model_path)
+        stacking.fit_stack(inputs.read_examples(spark, data_dir, profile_path), ensemble).save(model_path)
 
     def refresh() -> DataFrame:
-        merged = merge_profiles(spark, data_dir, since=since, cancellations_since=cancellations_since, as_of=as_of)
+        merged = merge_profiles(
+            spark, data_dir, profile_path=profile_path, since=since, cancellations_since=cancellations_since, as_of=as_of
+        )
         return checkpoint(features.model_inputs(features.candidates(merged, active_since)))
 
     _, eligible = together(spark, retrain, refresh)
     return store_predictions(FittedModel.load(model_path).predict(eligible), folder)
 
 
-def churn_backtest(spark: SparkSession, data_dir: str, *, cutoff: datetime = settings.LABEL_CUTOFF) -> DataFrame:
+def churn_backtest(
+    spark: SparkSession, data_dir: str, *, ensemble: Ensemble = Ensemble(), cutoff: datetime = settings.LABEL_CUTOFF
+) -> DataFrame:
     """Test on a later period: score the examples at the cutoff with a forest fitted on those of 30 days before."""
     with training_set(point_in_time_examples(spark, data_dir, cutoff=cutoff - LAPSE)) as training:
-        model = FittedModel(learners.fit_pipeline(training.rows, [learners.FOREST]))
+        model = FittedModel(learners.fit_pipeline(training.rows, [ensemble.forest]))
     scored = model.with_probability(point_in_time_examples(spark, data_dir, cutoff=cutoff))
     return scored.select("rider_id", LABEL, "probability").withColumn("predicted", predicted_label())
 
 
-def logistic_churn_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_churn_fit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    max_iterations: int = baseline.MAX_ITERATIONS,
+) -> DataFrame:
     """A readable baseline: how far one standard deviation of each feature moves the log odds of leaving."""
-    return baseline.logistic_coefficients(inputs.read_examples(spark, data_dir))
+    return baseline.logistic_coefficients(inputs.read_examples(spark, data_dir, profile_path), max_iterations)
 
 
-def rider_segments(spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS) -> DataFrame:
+def rider_segments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    max_iterations: int = segments.MAX_ITERATIONS,
+    count: int = segments.SEGMENTS,
+) -> DataFrame:
     """Group riders by k-means on their standardized model inputs, so that offers can differ by segment."""
-    return segments.segment_riders(inputs.read_model_inputs(spark, data_dir), count)
+    return segments.segment_riders(inputs.read_model_inputs(spark, data_dir, profile_path), count, max_iterations)
 
 
 def _store_test_report(report: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farewell import settings
 from farewell.models import evaluation, learners, scaling, splits
 from farewell.models.fitted import chance_of_leaving
-from farewell.models.training_set import OneClassOnly, assembler, training_set
+from farewell.models.training_set import NotConverged, OneClassOnly, assembler, training_set
 from farewell.operators.features import FEATURES
 from farewell.plans import inputs, training
 from farewell.plans.evaluation import feature_importance
@@ -105,8 +105,8 @@ def test_the_grid_search_saves_its_most_accurate_setting(spark, large_sample_dir
 def test_a_folds_labels_do_not_affect_its_own_probabilities(spark, sample_dir):
     def probabilities(examples):
         with training_set(examples) as prepared:
-            scored = learners.out_of_fold(assembler().transform(prepared.rows), [learners.FOREST])
-            chance = chance_of_leaving(learners.FOREST.name)
+            scored = learners.out_of_fold(assembler().transform(prepared.rows), [learners.Ensemble().forest])
+            chance = chance_of_leaving(learners.Ensemble().forest.name)
             return by_rider(scored.withColumn("chance", chance), "fold", "chance")
 
     examples = inputs.read_examples(spark, sample_dir)
@@ -124,6 +124,25 @@ def test_retraining_scores_the_candidates_of_the_refreshed_profile(spark, awkwar
     assert (riders.churn_status == (riders.probability > 0.5)).all()
 
 
+def test_the_retrained_model_beats_every_feature_on_its_examples(spark, large_sample_dir, tmp_path):
+    training.retrained_model_scoring(spark, large_sample_dir, str(tmp_path))
+    saved = inputs.read_saved_model(spark, large_sample_dir, f"{tmp_path}/model")
+    scored = saved.with_probability(inputs.read_examples(spark, large_sample_dir)).select("rider_id", "probability")
+    assert lead_over_best_feature(beside(scored, large_sample_dir), "probability") > 0.02
+
+
+@pytest.mark.parametrize("job", [training.logistic_churn_fit, training.rider_segments])
+def test_a_fit_that_runs_out_of_iterations_fails(spark, sample_dir, job):
+    with pytest.raises(NotConverged):
+        job(spark, sample_dir, max_iterations=2)
+
+
+def test_the_learners_settings_are_the_callers(spark, sample_dir):
+    stumps = learners.Ensemble(forest_trees=1, forest_depth=1, boosting_trees=1, boosting_depth=1)
+    fitted = training.base_model_fit(spark, sample_dir, ensemble=stumps)
+    assert fitted.selectExpr("count(DISTINCT forest_probability)", "count(DISTINCT boosting_probability)").first() == (2, 2)
+
+
 def test_one_class_is_not_enough_to_learn_from(spark, tmp_path):
     profiles = alike_riders(20)
     labels = [{"rider_id": profile["rider_id"], "churn_status": 1} for profile in profiles]
