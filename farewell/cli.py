@@ -1,10 +1,14 @@
-"""Run a job from the command line. A job's arguments are its options: ``since`` becomes ``--since``."""
+"""Run a job from the command line. A job's arguments are its options: ``since`` becomes ``--since``.
+
+An argument that groups several settings, such as a stream's pace, gives one option for each of them.
+"""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import is_dataclass
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import get_args
 
@@ -17,9 +21,11 @@ from farewell.plans import (
     landing,
     profiles,
     providers,
+    refresh,
     reports,
     riders,
     scoring,
+    series,
     sketches,
     training,
     uploads,
@@ -31,18 +37,18 @@ from farewell.sources.database import Database, append_once
 from farewell.streaming import demand
 from farewell.streaming import riders as live_riders
 from farewell.streaming import uploads as live_uploads
-from farewell.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (profiles, scoring, landing, uploads, database, riders, providers, windows, reports, audits, sketches)
+_PROFILE_MODULES = (profiles, series, scoring, refresh)
+_BATCH_MODULES = (landing, uploads, database, riders, providers, windows, reports, audits, sketches)
 _MODEL_MODULES = (training, evaluation)
 _STREAM_MODULES = (live_riders, demand, live_uploads)
 
 # A job is a public function of one of these modules that takes the session first.
 JOBS: dict[str, Job] = {
     name: function
-    for module in (*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
+    for module in (*_PROFILE_MODULES, *_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
@@ -92,9 +98,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is Database:
         return
-    if kind is Pace:
-        command.add_argument("--files-per-batch", type=int)
-        command.add_argument("--every-seconds", type=int, help="keep running, and look for new files this often")
+    if is_dataclass(kind):
+        for field in inspect.signature(kind).parameters.values():
+            _add_option(command, field)
+    elif parameter.name == "clock":
+        now = datetime.now(UTC).replace(tzinfo=None)
+        command.add_argument(flag, type=datetime.fromisoformat, default=now, help="default: the present time")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:
@@ -124,6 +133,7 @@ def _database(options: argparse.Namespace) -> Database:
 def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     if parameter.annotation is Database:
         return _database(options)
-    if parameter.annotation is Pace:
-        return Pace(options.files_per_batch, options.every_seconds)
+    if is_dataclass(parameter.annotation):
+        fields = inspect.signature(parameter.annotation).parameters
+        return parameter.annotation(**{name: getattr(options, name) for name in fields})
     return getattr(options, parameter.name)

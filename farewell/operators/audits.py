@@ -13,7 +13,8 @@ from farewell.functions.rows import as_rows, names_where
 from farewell.functions.time import EPOCH, elapsed_days, first_open_day, ist_day, timestamp
 from farewell.operators import metrics
 from farewell.operators.extracts import with_rider
-from farewell.schemas import BOOKING_GAP, FIRST_DATES, LAST_DATES, MEASURES, VARIANT_RIDES
+from farewell.operators.skew import lookup_join
+from farewell.schemas import BOOKING_GAP, COUNT, FIRST_DATES, LAST_DATES, MEASURES, TEXT, VARIANT_RIDES, schema_of
 
 
 class Link(NamedTuple):
@@ -35,6 +36,9 @@ LINKS = (
 )
 
 _RECOUNTED = {"searches": "total_searches", "bookings": "total_bookings"}
+CORRECTIONS = schema_of(
+    rider_id=TEXT, **{f"{side}_{short}": COUNT for short in _RECOUNTED for side in ("stored", "recounted")}
+)
 
 
 def table_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -133,6 +137,12 @@ def late_changes(booking: DataFrame) -> DataFrame:
     )
 
 
+def in_final_state(booking: DataFrame) -> DataFrame:
+    """Give all rows of a rider's booking the status that was reached last; of several at once, the greatest."""
+    final = booking.groupBy("id", "rider_id").agg(F.max(F.struct("updated_at", "status"))["status"].alias("status"))
+    return lookup_join(booking.drop("status"), final, ["id", "rider_id"], "inner")
+
+
 def broken_profile_rules(profiles: DataFrame) -> DataFrame:
     """One row for each rider and invariant that their stored profile breaks."""
     return profiles.select("rider_id", names_where(_profile_faults()).alias("rule_name")).distinct()

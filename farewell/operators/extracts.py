@@ -44,8 +44,8 @@ def created_in(rows: DataFrame, period: Period) -> DataFrame:
 def riders(person: DataFrame) -> DataFrame:
     """Each rider's account as of its highest version.
 
-    One aggregate per column, where a ranking window would sort whole rows: versions are collapsed before the
-    shuffle, and columns that the caller doesn't use are never read.
+    With one aggregate per column, versions are collapsed before the shuffle, and columns that the caller doesn't use
+    are never read. Spark sorts for it only if a text column is among the rest.
     """
     # A join would add this filter to its own branch only. With it here, all uses in a plan share one shuffle.
     accounts = person.where("id IS NOT NULL")

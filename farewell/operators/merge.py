@@ -7,7 +7,9 @@ from farewell.functions.time import elapsed_days
 from farewell.operators.metrics import EARLY_DAYS
 from farewell.schemas import ADDITIVE, BOOKING_GAP, EARLY_RIDES, FIRST_DATES, LAST_DATES, PROFILE
 
-_IN_FIRST_DAYS = f"batch.days_since_reg <= {EARLY_DAYS}"
+# When a batch's count of early rides may raise the stored one: in a single merge, and in a series of batches.
+WHILE_NEW = f"days_since_reg <= {EARLY_DAYS}"
+AFTER_AN_EARLY_RIDE = "has_early_ride"
 
 # How each column combines. Every rule skips nulls, so a rider who is on one side only keeps that side's values.
 _RULES = {
@@ -18,10 +20,6 @@ _RULES = {
         name: f"coalesce(CAST(stored.{name} + batch.{name} AS {kind.simpleString()}), stored.{name}, batch.{name})"
         for name, kind in ADDITIVE.items()
     },
-    EARLY_RIDES: (
-        f"if({_IN_FIRST_DAYS}, greatest(stored.{EARLY_RIDES}, batch.{EARLY_RIDES}),"
-        f" coalesce(stored.{EARLY_RIDES}, batch.{EARLY_RIDES}))"
-    ),
 }
 
 # The short names under which a preview shows four telling columns.
@@ -53,34 +51,47 @@ def profiles_to_update(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.join(batch.select("rider_id"), "rider_id", "left_semi")
 
 
-def merge_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_profiles(stored: DataFrame, batch: DataFrame, may_raise: str = WHILE_NEW) -> DataFrame:
     """One row per rider of either side. The booking gap is worked out afresh for riders who are on both."""
-    return _merged(profile_pairs(stored, batch, "full"))
+    return _merged(profile_pairs(stored, batch, "full"), may_raise)
 
 
 def changed_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of ``merge_profiles`` for the batch's riders only, which is all that an upsert has to write."""
-    return _merged(profile_pairs(stored, batch, "right"))
+    return _merged(profile_pairs(stored, batch, "right"), WHILE_NEW)
 
 
-def profiles_after_each_day(stored: DataFrame, batches: DataFrame) -> DataFrame:
-    """What merging daily batches in turn would make of each rider, on each ``ist_day`` on which they have one.
+def with_action(stored: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``action`` by which each profile would follow from the stored ones: insert, update or keep."""
+    is_same = " AND ".join(f"stored.{name} <=> batch.{name}" for name in PROFILE.names)
+    action = f"CASE WHEN stored.rider_id IS NULL THEN 'insert' WHEN {is_same} THEN 'keep' ELSE 'update' END"
+    return profile_pairs(stored, profiles, "right").selectExpr("batch.*", f"{action} AS action")
 
-    The batches are first accumulated per rider, so the stored profiles are read once however many days there are.
+
+def differing_profiles(stored: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiles that are not stored just like that."""
+    return with_action(stored, profiles).where("action <> 'keep'").drop("action")
+
+
+def profiles_after_each_batch(stored: DataFrame, batches: DataFrame, may_raise: str) -> DataFrame:
+    """What merging batches in turn would make of each rider, after each ``batch_no`` that holds them.
+
+    The batches are first accumulated per rider, so the stored profiles are read once however many there are.
     """
-    so_far = "OVER (PARTITION BY rider_id ORDER BY ist_day ROWS UNBOUNDED PRECEDING)"
-    # Tenure only grows: the days that may raise the early rides come first, and after them the first count stays.
-    while_new = f"max(if(days_since_reg <= {EARLY_DAYS}, {EARLY_RIDES}, NULL)) {so_far}"
+    so_far = "OVER (PARTITION BY rider_id ORDER BY batch_no ROWS UNBOUNDED PRECEDING)"
+    # Counts only grow, so the last one that may raise the stored count is the highest. Without one, the first stays.
+    raised = f"max(if({may_raise}, {EARLY_RIDES}, NULL)) {so_far}"
     accumulated = batches.selectExpr(
         "rider_id",
-        "ist_day",
+        "batch_no",
         "registered_on",
-        *(f"min({name}) {so_far} AS {name}" for name in (*FIRST_DATES, "days_since_reg")),
+        *(f"min({name}) {so_far} AS {name}" for name in FIRST_DATES),
         *(f"max({name}) {so_far} AS {name}" for name in LAST_DATES),
         *(f"CAST(sum({name}) {so_far} AS {kind.simpleString()}) AS {name}" for name, kind in ADDITIVE.items()),
-        f"coalesce({while_new}, first({EARLY_RIDES}) {so_far}) AS {EARLY_RIDES}",
+        f"coalesce({raised}, first({EARLY_RIDES}) {so_far}) AS {EARLY_RIDES}",
+        f"{raised} IS NOT NULL AS was_raised",
     ).withColumn(BOOKING_GAP, _booking_gap())
-    return _merged(profile_pairs(stored, accumulated, "right"), "ist_day")
+    return _merged(profile_pairs(stored, accumulated, "right"), "was_raised", "batch_no")
 
 
 def preview_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -89,7 +100,7 @@ def preview_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         "batch.rider_id",
         "if(stored.rider_id IS NULL, 'insert', 'update') AS action",
         *(f"{side}.{name} AS {side}_{short}" for short, name in _PREVIEWED.items() for side in ("stored", "batch")),
-        f"coalesce({_IN_FIRST_DAYS}, false) AS in_first_30_days",
+        f"coalesce({WHILE_NEW}, false) AS in_first_30_days",
     )
 
 
@@ -97,8 +108,10 @@ def _booking_gap() -> Column:
     return elapsed_days("first_booking_date", "last_booking_date")
 
 
-def _merged(pairs: DataFrame, *also: str) -> DataFrame:
-    merged = [f"{_RULES[name]} AS {name}" for name in PROFILE.names]
+def _merged(pairs: DataFrame, may_raise: str, *also: str) -> DataFrame:
+    counts = f"stored.{EARLY_RIDES}, batch.{EARLY_RIDES}"
+    rules = _RULES | {EARLY_RIDES: f"if({may_raise}, greatest({counts}), coalesce({counts}))"}
+    merged = [f"{rules[name]} AS {name}" for name in PROFILE.names]
     rows = pairs.selectExpr(*merged, *also, "stored.rider_id = batch.rider_id AS on_both")
     gap = F.when(F.col("on_both"), _booking_gap()).otherwise(F.col(BOOKING_GAP))
     return rows.withColumn(BOOKING_GAP, gap).drop("on_both")

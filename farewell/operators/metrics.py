@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from farewell.functions.codes import CANCELLATION_CLASSES, OVERALL, is_completed, variant_name
 from farewell.functions.measures import money_total, total
-from farewell.functions.periods import ALL_TIME, Period
+from farewell.functions.periods import Period
 from farewell.functions.rows import names_where
 from farewell.functions.time import elapsed_days
 from farewell.operators.extracts import with_rider
-from farewell.operators.skew import lookup_join
+from farewell.operators.skew import Census, lookup_join
 from farewell.schemas import BOOKING_GAP, CANCELLATION_COUNTS, EARLY_RIDES
 
 BY_RIDER = ("rider_id",)
@@ -29,12 +29,12 @@ def distinct_searches(searches: DataFrame, by: Sequence[str] = BY_RIDER) -> Data
     return with_rider(searches).groupBy(*by, "bap_sr_id").agg(*sent)
 
 
-def search_measures() -> list[Column]:
-    """Aggregates over ``distinct_searches``."""
+def search_measures(counts: Column | None = None) -> list[Column]:
+    """Aggregates over ``distinct_searches``. All of them move the dates, even those that ``counts`` leaves out."""
     return [
         F.min("first_sent_at").alias("first_search_date"),
         F.max("last_sent_at").alias("last_search_date"),
-        F.count("first_sent_at").alias("total_searches"),
+        (F.count("first_sent_at") if counts is None else F.count_if(counts)).alias("total_searches"),
     ]
 
 
@@ -77,48 +77,63 @@ def distinct_bookings(bookings: DataFrame, by: Sequence[str] = BY_RIDER) -> Data
     )
 
 
-def booking_measures() -> list[Column]:
-    """Aggregates over ``distinct_bookings``. Rides are dated by their booking."""
+def booking_dates() -> list[Column]:
+    """The aggregates over ``distinct_bookings`` that no repeated row changes. Rides are dated by their booking."""
     return [
-        F.count("*").alias("total_bookings"),
         F.min("first_booked_at").alias("first_booking_date"),
         F.max("last_booked_at").alias("last_booking_date"),
         elapsed_days(F.min("first_booked_at"), F.max("last_booked_at")).alias(BOOKING_GAP),
-        F.count_if("is_completed").alias("completed_bookings"),
         F.min("first_ridden_at").alias("first_ride_date"),
         F.max("last_ridden_at").alias("last_ride_date"),
-        F.count_if("has_other_state").alias("other_bookings"),
     ]
 
 
 def booking_stats(bookings: DataFrame) -> DataFrame:
     """Counts and dates of each rider's bookings: all, completed and other."""
-    return distinct_bookings(bookings).groupBy("rider_id").agg(*booking_measures())
+    *booked, first_ride, last_ride = booking_dates()
+    return (
+        distinct_bookings(bookings)
+        .groupBy("rider_id")
+        .agg(
+            F.count("*").alias("total_bookings"),
+            *booked,
+            F.count_if("is_completed").alias("completed_bookings"),
+            first_ride,
+            last_ride,
+            F.count_if("has_other_state").alias("other_bookings"),
+        )
+    )
 
 
-def bookings_with(bookings: DataFrame, per_booking: DataFrame, how: str, by: Sequence[str] = BY_RIDER) -> DataFrame:
+def bookings_with(
+    bookings: DataFrame, per_booking: DataFrame, how: str, by: Sequence[str] = BY_RIDER, census: Census | None = None
+) -> DataFrame:
     """``distinct_bookings`` with figures that are already summed per booking id.
 
     The join comes first: it leaves a booking's rows together, so collapsing them needs no shuffle of its own.
     """
     figures = [name for name in per_booking.columns if name != "booking_id"]
-    return distinct_bookings(lookup_join(with_rider(bookings), per_booking, "booking_id", how), [*by, *figures])
+    needed = dict.fromkeys(["rider_id", *by, "booking_id", "booking_created_at", "booking_status"])
+    joined = lookup_join(with_rider(bookings).select(*needed), per_booking, "booking_id", how, census)
+    return distinct_bookings(joined, [*by, *figures])
+
+
+def cancellation_flags(cancellations: DataFrame) -> DataFrame:
+    """The records that fall in some cancellation class, with a flag for each class."""
+    source = F.col("source")
+    classed = cancellations.where(source.isin(*(code for kind in CANCELLATION_CLASSES for code in kind.sources)))
+    return classed.select("booking_id", *(source.isin(*kind.sources).alias(kind.column) for kind in CANCELLATION_CLASSES))
 
 
 def cancellations_per_booking(cancellations: DataFrame) -> DataFrame:
     """One row per booking that falls in some cancellation class, with a flag for each class."""
-    source = F.col("source")
-    return (
-        cancellations.where(source.isin(*(code for kind in CANCELLATION_CLASSES for code in kind.sources)))
-        .groupBy("booking_id")
-        .agg(*(F.bool_or(source.isin(*kind.sources)).alias(kind.column) for kind in CANCELLATION_CLASSES))
-    )
+    flags = (F.bool_or(name).alias(name) for name in CANCELLATION_COUNTS)
+    return cancellation_flags(cancellations).groupBy("booking_id").agg(*flags)
 
 
-def cancellation_measures(booked: Period = ALL_TIME) -> list[Column]:
-    """Aggregates over flagged bookings: how many of those last booked in a period fall in each class."""
-    counts = booked.contains("last_booked_at")
-    return [F.count_if(F.col(name) & counts).alias(name) for name in CANCELLATION_COUNTS]
+def cancellation_measures() -> list[Column]:
+    """Aggregates over flagged bookings: how many fall in each class."""
+    return [F.count_if(name).alias(name) for name in CANCELLATION_COUNTS]
 
 
 def cancelled_bookings(bookings: DataFrame, cancellations: DataFrame) -> DataFrame:
@@ -142,7 +157,7 @@ def bookings_and_cancellations(bookings: DataFrame, cancellations: DataFrame) ->
     return flagged.groupBy("rider_id").agg(F.count("*").alias("total_bookings"), *cancellation_measures())
 
 
-def with_registration(rows: DataFrame, riders: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def with_registration(rows: DataFrame, riders: DataFrame, census: DataFrame | Census | None = None) -> DataFrame:
     """Add ``registered_on``, which is null for a rider without an account."""
     return lookup_join(rows, riders.select("rider_id", "registered_on"), "rider_id", census=census)
 

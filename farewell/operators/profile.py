@@ -1,29 +1,27 @@
 """Assemble rider profiles: one row of dates, counts and totals per rider.
 
-All measures come from three aggregates, which are joined on the key that each is already partitioned by:
+All measures come from two aggregates, which are joined on the key that each is already partitioned by:
 
 * accounts and searches;
-* bookings, each flagged with the classes of its cancellations;
-* rides, summed for all vehicle variants at once.
+* bookings, each with the classes of its cancellations and the sums of its rides.
 
-Rows stay narrow until they have been reduced to one per rider.
+Every source table is scanned once, and rows stay narrow until they have been reduced to one per rider.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewell.functions.codes import VARIANT_CODES, is_completed
+from farewell.functions.codes import VARIANT_CODES
 from farewell.functions.measures import from_cents, to_cents
-from farewell.functions.periods import Period, ist_dates
-from farewell.functions.time import DAY, elapsed_days, ist_day, ist_day_start, timestamp
+from farewell.functions.periods import Period
+from farewell.functions.time import elapsed_days, timestamp
 from farewell.operators import metrics
-from farewell.operators.extracts import Activity, with_rider
-from farewell.schemas import EARLY_RIDES, MEASURES, MONEY, OVERALL_RIDES, PROFILE, VARIANT_RIDES
-
-BY_RIDER_AND_DAY = ["rider_id", "ist_day"]
+from farewell.operators.extracts import Activity
+from farewell.operators.skew import Census
+from farewell.schemas import CANCELLATION_COUNTS, EARLY_RIDES, MEASURES, MONEY, OVERALL_RIDES, PROFILE, VARIANT_RIDES
 
 
 def build_profiles(
@@ -36,95 +34,66 @@ def build_profiles(
     """Profile everyone who registered in the period ``registered`` or has a search in ``activity``.
 
     ``activity.riders`` must hold all accounts, since an old rider's registration decides which rides are early.
-    Batches that are to be added up need ``include_bookers``: a booking's search may lie in the batch before.
     """
-    bookings = metrics.with_registration(_flagged_bookings(activity), activity.riders, census=activity.bookings)
-    booked = bookings.groupBy("rider_id").agg(
-        *metrics.booking_measures(),
-        *metrics.cancellation_measures(Period.after(cancellations_since)),
-        F.count_if(metrics.is_early("first_ridden_at")).alias(EARLY_RIDES),
+    census = Census(activity.bookings, ["booking_id"], ["rider_id"])
+    bookings = metrics.with_registration(bookings_with_outcomes(activity, census=census), activity.riders, census)
+    counted = bookings.withColumns(
+        {
+            "counts": F.lit(True),
+            "counts_if_cancelled": Period.after(cancellations_since).contains("last_booked_at"),
+            "is_early": metrics.is_early("first_ridden_at"),
+        }
     )
     wanted = metrics.registered_or_searched(registered)
     if include_bookers:
         wanted |= F.col("total_bookings").isNotNull()
     known = metrics.registrations_and_searches(activity.riders, activity.searches)
-    profiles = known.join(booked, "rider_id", "full" if include_bookers else "left").where(wanted)
-    return _finish(profiles.join(_ride_totals(activity), "rider_id", "left"), timestamp(as_of))
-
-
-def with_recounted_early_rides(profiles: DataFrame, completed_bookings: DataFrame, riders: DataFrame) -> DataFrame:
-    """Count the early rides over a longer history than the profiles cover.
-
-    A merge keeps the larger of two counts, which is right only if the later one includes the earlier one's rides.
-    """
-    recounts = metrics.early_ride_counts(completed_bookings, riders).select("rider_id", EARLY_RIDES)
-    recounted = profiles.drop(EARLY_RIDES).join(recounts, "rider_id", "left").fillna({EARLY_RIDES: 0})
-    return recounted.select(profiles.columns)
-
+    profiles = known.join(booking_totals(counted), "rider_id", "full" if include_bookers else "left").where(wanted)
+    return finish(profiles, timestamp(as_of))
 
-def build_daily_profiles(history: Activity, days: Period) -> DataFrame:
-    """The batches of a run of Indian days, all in one pass: a profile per rider and ``ist_day`` with activity.
 
-    Rides and cancellations follow their booking's day. Each day's early rides are counted over all bookings up to
-    that day's end, so ``history`` must also hold the bookings from before ``days``.
-    """
-    searches = _by_day(history.searches, "created_at", days)
-    daily = history._replace(bookings=_by_day(history.bookings, "booking_created_at", days))
-    registrations = _by_day(history.riders, "registered_on", days).selectExpr(*BY_RIDER_AND_DAY, "true AS is_new")
-    seen = (
-        metrics.distinct_searches(searches, BY_RIDER_AND_DAY)
-        .unionByName(registrations, allowMissingColumns=True)
-        .unionByName(_early_rides(history, days), allowMissingColumns=True)
-        .groupBy(BY_RIDER_AND_DAY)
-        .agg(*metrics.search_measures(), F.bool_or("is_new").alias("is_new"), F.count("booking_id").alias(EARLY_RIDES))
-    )
-    booked = (
-        _flagged_bookings(daily, BY_RIDER_AND_DAY)
-        .groupBy(BY_RIDER_AND_DAY)
-        .agg(*metrics.booking_measures(), *metrics.cancellation_measures())
-        .join(_ride_totals(daily, BY_RIDER_AND_DAY), BY_RIDER_AND_DAY, "left")
+def bookings_with_outcomes(
+    activity: Activity, by: Sequence[str] = metrics.BY_RIDER, census: Census | None = None
+) -> DataFrame:
+    """``distinct_bookings`` with a flag for each cancellation class, and ``trips``: its ride sums by vehicle variant."""
+    # Unlisted variants share position 0, so no booking has more than ten sums.
+    variant = F.array_position(F.lit(list(VARIANT_CODES.values())), F.col("vehicle_variant"))
+    sums = activity.rides.groupBy("booking_id", F.zeroifnull(variant).alias("variant")).agg(
+        F.count("*").alias("rides"), F.sum("chargeable_distance").alias("distance"), F.sum(to_cents("total_fare")).alias("cents")
     )
-    profiles = (
-        seen.join(booked, BY_RIDER_AND_DAY, "full")
-        .withColumn(EARLY_RIDES, F.sum(EARLY_RIDES).over(Window.partitionBy("rider_id").orderBy("ist_day")))
-        .where("is_new OR total_searches > 0 OR total_bookings > 0")
-        .join(history.riders.select("rider_id", "registered_on"), "rider_id", "left")
+    outcomes = (
+        sums.select("booking_id", F.struct("variant", "rides", "distance", "cents").alias("trip"))
+        .unionByName(metrics.cancellation_flags(activity.cancellations), allowMissingColumns=True)
+        .groupBy("booking_id")
+        .agg(F.collect_list("trip").alias("trips"), *(F.bool_or(name).alias(name) for name in CANCELLATION_COUNTS))
     )
-    return _finish(profiles, ist_day_start("ist_day") + DAY, "ist_day")
-
-
-def _by_day(rows: DataFrame, moment: str, days: Period) -> DataFrame:
-    return rows.where(days.contains(moment)).withColumn("ist_day", ist_day(moment))
-
+    return metrics.bookings_with(activity.bookings, outcomes, "left", by, census)
 
-def _early_rides(history: Activity, days: Period) -> DataFrame:
-    """One row per early ride up to the end of ``days``. Those before the first day are dated on it."""
-    counts = is_completed("booking_status") & Period(end=days.end).contains("booking_created_at")
-    ridden = with_rider(history.bookings).where(counts).select("rider_id", "booking_id", "booking_created_at")
-    early = metrics.with_registration(ridden, history.riders).where(metrics.is_early("booking_created_at"))
-    day = F.greatest(ist_day(F.min("booking_created_at")), F.lit(ist_dates(days)[0]))
-    return early.groupBy("rider_id", "booking_id").agg(day.alias("ist_day"))
 
+def booking_totals(bookings: DataFrame, by: Sequence[str] = metrics.BY_RIDER) -> DataFrame:
+    """The profile's measures of ``bookings_with_outcomes``, with fares in cents.
 
-def _flagged_bookings(activity: Activity, by: Sequence[str] = metrics.BY_RIDER) -> DataFrame:
-    flags = metrics.cancellations_per_booking(activity.cancellations)
-    return metrics.bookings_with(activity.bookings, flags, "left", by)
-
-
-def _ride_totals(activity: Activity, by: Sequence[str] = metrics.BY_RIDER) -> DataFrame:
-    """Rides, distance and fare in cents: overall, and for each listed variant."""
-    rides = activity.rides.withColumn("cents", to_cents("total_fare"))
+    Every row moves the dates. Three flags say what else it does: ``counts`` as a booking with its rides,
+    ``counts_if_cancelled``, and ``is_early``.
+    """
+    trips = bookings.select("*", F.posexplode_outer(F.when(F.col("counts"), F.col("trips"))).alias("trip_no", "trip"))
+    once = "coalesce(trip_no, 0) = 0"
+    counted = {"total_bookings": "counts", EARLY_RIDES: "is_early"}
+    counted |= {name: f"{name} AND counts_if_cancelled" for name in CANCELLATION_COUNTS}
     covered = {OVERALL_RIDES: "true"}
-    covered |= {VARIANT_RIDES[name]: f"vehicle_variant = '{code}'" for name, code in VARIANT_CODES.items()}
-    sums = [
-        F.expr(f"sum({value}) FILTER (WHERE {condition}) AS {name}")
-        for columns, condition in covered.items()
-        for name, value in zip(columns, ("1", "chargeable_distance", "cents"))
-    ]
-    return metrics.rides_with_rider(rides, activity.bookings, "inner", by).groupBy(*by).agg(*sums)
+    covered |= {VARIANT_RIDES[name]: f"trip.variant = {position}" for position, name in enumerate(VARIANT_CODES, 1)}
+    return trips.groupBy(*by).agg(
+        *metrics.booking_dates(),
+        *(F.expr(f"count_if({once} AND {condition}) AS {name}") for name, condition in counted.items()),
+        *(
+            F.expr(f"sum(trip.{value}) FILTER (WHERE {condition}) AS {name}")
+            for columns, condition in covered.items()
+            for name, value in zip(columns, ("rides", "distance", "cents"))
+        ),
+    )
 
 
-def _finish(profiles: DataFrame, as_of: Column, *also: str) -> DataFrame:
+def finish(profiles: DataFrame, as_of: Column, *also: str) -> DataFrame:
     """Put the columns in order and add tenure. Missing measures become 0, while missing dates stay null."""
     filled = [f"coalesce({name}, 0) AS {name}" if name in MEASURES else name for name in PROFILE.names]
     fares = {name: from_cents(name) for name, kind in MEASURES.items() if kind == MONEY}

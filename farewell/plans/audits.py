@@ -18,9 +18,10 @@ def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.table_quality(_source_tables(spark, data_dir))
 
 
-def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_records(spark: SparkSession, data_dir: str, *, profile_path: str | None = None) -> DataFrame:
     """The ids that point to no parent row, which a profile would silently drop or leave without a registration."""
-    return audits.orphans({**_source_tables(spark, data_dir), "person_meta": inputs.read_profile_rows(spark, data_dir)})
+    profiles = inputs.read_profile_rows(spark, data_dir, profile_path)
+    return audits.orphans({**_source_tables(spark, data_dir), "person_meta": profiles})
 
 
 def ride_count_reconciliation(spark: SparkSession, data_dir: str, *, since: datetime = settings.SINCE) -> DataFrame:
@@ -55,18 +56,23 @@ def stored_profile_repair(
     """Correct search and booking totals that a replayed run spoiled, and return the corrections.
 
     Only riders who registered from ``history_start`` on can be recounted, as only their whole history is still in
-    the source tables. All profiles, corrected or not, go to ``<output_dir>/repaired_profile``.
+    the source tables. All profiles, corrected or not, go to ``<output_dir>/repaired_profile``, which any other job
+    takes as its ``profile_path``.
     """
     profiles = inputs.read_profiles(spark, data_dir, profile_path)
-    search, booking = read_tables(spark, data_dir, "search_request", "booking")
-    covered = Period(end=stored_until)
-    recounts = activity.rider_activity(extracts.searches(search, covered), extracts.bookings(booking, covered))
-    recountable = profiles.where(Period(history_start).contains("registered_on"))
-    corrections = checkpoint(audits.miscounted_riders(recountable, recounts))
+    corrections = checkpoint(find_miscounts(profiles, data_dir, history_start, stored_until))
     repaired = inputs.profile_table(spark, f"{output_folder(spark, output_dir)}/repaired_profile")
-    repaired.replace(audits.apply_recounts(profiles, corrections))
+    repaired.publish(audits.apply_recounts(profiles, corrections))
     return corrections
 
 
+def find_miscounts(profiles: DataFrame, data_dir: str, history_start: datetime, stored_until: datetime) -> DataFrame:
+    """The corrections of ``stored_profile_repair``."""
+    covered = Period(end=stored_until)
+    search, booking = read_tables(profiles.sparkSession, data_dir, "search_request", "booking", within=covered)
+    recounts = activity.rider_activity(extracts.searches(search, covered), extracts.bookings(booking, covered))
+    return audits.miscounted_riders(profiles.where(Period(history_start).contains("registered_on")), recounts)
+
+
 def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(SOURCE_TABLES, read_tables(spark, data_dir, *SOURCE_TABLES)))

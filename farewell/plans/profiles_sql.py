@@ -1,5 +1,6 @@
-"""The results of ``profiles``, in DuckDB SQL."""
+"""The results of ``profiles`` and ``series``, in DuckDB SQL."""
 
+from farewell.plans.audits_sql import LATE_CHANGES_SQL
 from farewell.plans.inputs_sql import AS_OF, CANCELLATION_COUNTS, CANCELLATIONS_SINCE, RIDERS, SINCE, VARIANTS, days
 
 # The names of the ride count, distance and fare columns, and the rides that each three cover.
@@ -66,24 +67,29 @@ def batch_sql(rows: str) -> str:
     return profile_sql(members, rows, f"created_at > {CANCELLATIONS_SINCE}", rows, rows, AS_OF)
 
 
-def bounded_batch_sql(through: str) -> str:
-    """The batch that ``rider_profile`` builds when it is given an end."""
-    rows, recent = f"created_at > {SINCE} AND created_at <= {through}", f"created_at >= {SINCE} - INTERVAL 40 DAY"
+def bounded_batch_sql(rows: str, as_of: str = AS_OF, cancelled: str = f"created_at > {CANCELLATIONS_SINCE}") -> str:
+    """One batch over a period, which ``rows`` gives as a condition on its start, then AND, then one on its end."""
     members = f"""SELECT rider_id FROM searched UNION SELECT rider_id FROM booked
-        UNION SELECT rider_id FROM {RIDERS} WHERE registered_on > {SINCE} AND registered_on <= {through}"""
-    early = f"{recent} AND created_at <= {through}"
-    return profile_sql(members, rows, f"created_at > {CANCELLATIONS_SINCE}", recent, early, through)
+        UNION SELECT rider_id FROM {RIDERS} WHERE {rows.replace("created_at", "registered_on")}"""
+    return profile_sql(members, rows, cancelled, "true", rows.partition(" AND ")[2], as_of)
+
+
+def series_sql(rows: str, stored: str = _STORED, cancelled: str = f"created_at > {CANCELLATIONS_SINCE}") -> str:
+    """The stored profiles with one batch over a whole period merged in, which any series over it must equal."""
+    rode_early = f"""rider_id IN (
+        SELECT rider_id FROM booking LEFT JOIN {RIDERS} r USING (rider_id)
+        WHERE {rows} AND status = 'COMPLETED' AND coalesce({days("r.registered_on", "created_at")}, 0) <= 30
+    )"""
+    batch = bounded_batch_sql(rows, cancelled=cancelled)
+    return f"WITH batch AS MATERIALIZED ({batch}) {_merge_sql(stored, 'batch', rode_early)}"
 
 
 def _day_batch_sql(day_no: int) -> str:
     start, end = (f"{SINCE} + INTERVAL {offset} DAY" for offset in (day_no, day_no + 1))
-    members = f"""SELECT rider_id FROM searched UNION SELECT rider_id FROM booked
-        UNION SELECT rider_id FROM {RIDERS} WHERE registered_on >= {start} AND registered_on < {end}"""
-    before_end = f"created_at < {end}"
-    return profile_sql(members, f"created_at >= {start} AND {before_end}", "true", "true", before_end, end)
+    return bounded_batch_sql(f"created_at >= {start} AND created_at < {end}", end, cancelled="true")
 
 
-def _merge_sql(stored: str, batch: str) -> str:
+def _merge_sql(stored: str, batch: str, may_raise: str = "b.days_since_reg <= 30") -> str:
     span = ("least(s.first_booking_date, b.first_booking_date)", "greatest(s.last_booking_date, b.last_booking_date)")
     return f"""
     SELECT * FROM {stored} WHERE rider_id NOT IN (SELECT rider_id FROM {batch})
@@ -92,7 +98,7 @@ def _merge_sql(stored: str, batch: str) -> str:
         {", ".join(f"least(s.first_{event}_date, b.first_{event}_date)" for event in _EVENTS)},
         {", ".join(f"greatest(s.last_{event}_date, b.last_{event}_date)" for event in _EVENTS)},
         CASE WHEN s.rides_in_first_30_days IS NULL THEN b.rides_in_first_30_days
-             WHEN b.days_since_reg <= 30 THEN greatest(s.rides_in_first_30_days, b.rides_in_first_30_days)
+             WHEN {may_raise} THEN greatest(s.rides_in_first_30_days, b.rides_in_first_30_days)
              ELSE s.rides_in_first_30_days END,
         {", ".join(f"(coalesce(s.{name}, 0) + coalesce(b.{name}, 0))::{kind}" for name, kind in _SUMMED.items())},
         {days(*span)}
@@ -127,3 +133,31 @@ BACKFILLED_PROFILES_SQL = (
     )
     + " SELECT * FROM stored_7"
 )
+
+_SERIES_ROWS = f"created_at > {SINCE} AND created_at <= {AS_OF}"
+
+SERIES_PROFILES_SQL = series_sql(_SERIES_ROWS)
+
+REBUILT_PROFILES_SQL = f"""
+WITH series AS MATERIALIZED ({SERIES_PROFILES_SQL}), marked AS MATERIALIZED (
+    SELECT DISTINCT series.rider_id,
+           p.rider_id IS NULL OR (p.registered_on >= TIMESTAMP '2024-10-19 18:30:00') IS TRUE AS is_recountable
+    FROM series JOIN ({LATE_CHANGES_SQL}) USING (rider_id) LEFT JOIN person_meta p ON p.rider_id = series.rider_id
+    WHERE needs_rebuild
+), settled AS MATERIALIZED (
+    SELECT * REPLACE (
+        first_value(status) OVER (PARTITION BY id, rider_id ORDER BY updated_at DESC, status DESC NULLS LAST) AS status
+    ) FROM booking
+), blank AS (
+    (FROM person_meta LIMIT 0) UNION ALL BY NAME
+    SELECT DISTINCT rider_id, registered_on FROM marked LEFT JOIN person_meta USING (rider_id)
+)
+SELECT *, false AS rebuilt FROM series ANTI JOIN marked USING (rider_id)
+UNION ALL (
+    WITH booking AS (FROM settled)
+    SELECT *, true FROM ({series_sql(f"true AND created_at <= {AS_OF}", "blank", cancelled="true")})
+    SEMI JOIN (FROM marked WHERE is_recountable) USING (rider_id)
+    UNION ALL
+    SELECT *, true FROM ({SERIES_PROFILES_SQL}) SEMI JOIN (FROM marked WHERE NOT is_recountable) USING (rider_id)
+)
+"""

@@ -25,3 +25,13 @@ PROFILE_BACKFILL_LAST_DATE = date(2024, 11, 25)
 SEARCH_BACKFILL_LAST_DATE = date(2025, 2, 21)
 REPORT_FIRST_DATE = date(2024, 12, 1)
 REPORT_LAST_DATE = date(2024, 12, 3)
+
+# The runs that bring the stored profile up to AS_OF: a backfill, one day's scheduled runs, and a long catch-up.
+REFRESH_SCHEDULE = (
+    {"mode": "date_range", "first_date": BACKFILL_FIRST_DATE, "last_date": date(2024, 12, 1)},
+    {"mode": "yesterday", "clock": DAY_CLOCK},
+    {"mode": "hour", "clock": DAY_CLOCK},
+    {"mode": "hour", "zone": "CDT", "clock": DAY_CLOCK},
+    {"mode": "daily_backfill", "clock": DAY_CLOCK},
+    {"mode": "daily_backfill", "clock": datetime(2025, 2, 24, 19, 0)},
+)

@@ -13,12 +13,15 @@ from farewell.plans import (
     profiles_sql,
     providers,
     providers_sql,
+    refresh,
+    refresh_sql,
     reports,
     reports_sql,
     riders,
     riders_sql,
     scoring,
     scoring_sql,
+    series,
     sketches,
     sketches_sql,
     training,
@@ -42,14 +45,18 @@ BATCH_JOBS = [
     (profiles.profile_change_set, profiles_sql.PROFILE_CHANGES_SQL),
     (profiles.merge_profiles, profiles_sql.MERGED_PROFILES_SQL),
     (profiles.profile_merge_upsert, profiles_sql.MERGED_PROFILES_SQL),
-    (profiles.profile_daily_backfill, profiles_sql.BACKFILLED_PROFILES_SQL),
+    (series.profile_daily_backfill, profiles_sql.BACKFILLED_PROFILES_SQL),
+    (series.profile_batch_series, profiles_sql.SERIES_PROFILES_SQL),
+    (series.profile_rebuild, profiles_sql.REBUILT_PROFILES_SQL),
+    (refresh.scheduled_profile_refresh, refresh_sql.RUN_LOG_SQL),
+    (refresh.retention_campaign_run, refresh_sql.CAMPAIGN_RIDERS_SQL),
     (scoring.scoring_candidates, scoring_sql.SCORING_CANDIDATES_SQL),
     (scoring.churn_features, scoring_sql.CHURN_FEATURES_SQL),
     (scoring.model_inputs, scoring_sql.MODEL_INPUTS_SQL),
     (scoring.unscorable_riders, scoring_sql.UNSCORABLE_RIDERS_SQL),
     (scoring.score_riders, scoring_sql.CHURN_SCORES_SQL),
     (scoring.churn_scoring, scoring_sql.CHURN_SCORES_SQL),
-    (scoring.profile_refresh_and_score, scoring_sql.REFRESHED_SCORES_SQL),
+    (refresh.profile_refresh_and_score, refresh_sql.REFRESHED_SCORES_SQL),
     (scoring.churn_risk_by_segment, scoring_sql.RISK_BY_SEGMENT_SQL),
     (scoring.top_at_risk_riders, scoring_sql.TOP_AT_RISK_SQL),
     (landing.current_riders, landing_sql.CURRENT_RIDERS_SQL),

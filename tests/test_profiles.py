@@ -6,7 +6,7 @@ import pytest
 
 from farewell import settings
 from farewell.operators import features
-from farewell.plans import audits, inputs, landing, profiles
+from farewell.plans import audits, inputs, landing, profiles, series
 from farewell.plans.landing_sql import LANDED_DAYS_SQL
 from farewell.plans.profiles_sql import BACKFILLED_PROFILES_SQL, MERGED_PROFILES_SQL, bounded_batch_sql
 from farewell.schemas import BOOKING_GAP, CANCELLATION_COUNTS, EARLY_RIDES, OVERALL_RIDES
@@ -101,7 +101,17 @@ def test_profiles_and_features_worked_out_by_hand(spark, history, tmp_path):
         "r1": (-1, 25.0, 60.0, 5 / 30),
         "r5": (0, 0.0, 100.0, 1.0),
     }
-    assert all(part.read_text().startswith("rider_id,registered_on,") for part in tmp_path.glob("profile_csv/*.csv"))
+    headers = {part.read_text().partition("\n")[0] for part in tmp_path.glob("profile_csv/*/*.csv")}
+    assert headers == {",".join(built.columns)}
+
+
+def test_the_export_can_be_repeated_changed_and_resumed(spark, history, tmp_path):
+    for _ in range(2):
+        profiles.rider_profile_build(spark, history, str(tmp_path))
+    assert spark.read.csv(f"{tmp_path}/profile_csv", header=True).count() == 5
+    with dying_before_publishing("profile_csv/_applied"):
+        profiles.rider_profile_build(spark, history, str(tmp_path), as_of=AS_OF)
+    assert by_rider(profiles.rider_profile_build(spark, history, str(tmp_path), as_of=AS_OF), "days_since_reg")["r3"] == 16
 
 
 def test_merge_rules_worked_out_by_hand(spark, history):
@@ -125,12 +135,13 @@ def test_a_batch_is_merged_once_through_a_crash_and_a_rerun(spark, history, tmp_
     with pytest.raises(ValueError, match="overlaps"):
         profiles.profile_merge_upsert(spark, history, str(tmp_path), since=at("2024-12-01"))
     with pytest.raises(ValueError, match="overlaps"):
-        profiles.profile_daily_backfill(spark, history, str(tmp_path))
+        series.profile_daily_backfill(spark, history, str(tmp_path))
 
 
 def test_a_bounded_batch_holds_only_its_own_period(spark, awkward_dir):
     through = at("2024-12-04 19:00")
-    expected = run_sql(awkward_dir, bounded_batch_sql(f"TIMESTAMP '{through}'"))
+    rows = f"created_at > '{settings.SINCE}' AND created_at <= '{through}'"
+    expected = run_sql(awkward_dir, bounded_batch_sql(rows, f"TIMESTAMP '{through}'"))
     assert_same_rows(profiles.rider_profile(spark, awkward_dir, through=through), expected)
 
 
@@ -141,7 +152,14 @@ def test_consecutive_batches_add_up_to_one_over_their_whole_period(spark, tmp_pa
     profiles.profile_merge_upsert(spark, tables, str(tmp_path), through=on_a_booking)
     stepwise = profiles.profile_merge_upsert(spark, tables, str(tmp_path), since=on_a_booking, through=AS_OF)
     assert by_rider(stepwise, "total_rides_overall") == {"r1": 3, "r2": 1, "r3": 0, "r4": 0, "r5": 2, "r6": 1}
-    assert_same_rows(stepwise.drop(EARLY_RIDES), whole.drop(EARLY_RIDES))
+    assert by_rider(stepwise, EARLY_RIDES)["r1"] == 2
+    assert_same_rows(stepwise, whole)
+
+
+def test_no_batch_can_follow_one_that_read_everything(spark, history, tmp_path):
+    profiles.profile_merge_upsert(spark, history, str(tmp_path), as_of=at("2024-12-05"))
+    with pytest.raises(ValueError, match="overlaps"):
+        profiles.profile_merge_upsert(spark, history, str(tmp_path), since=at("2024-12-05"))
 
 
 def test_early_rides_add_up_across_batches_while_a_rider_is_new(spark, tmp_path):
@@ -160,14 +178,14 @@ def test_a_stored_profile_of_another_shape_is_refused(spark, history, tmp_path):
 
 def test_a_backfill_resumes_after_a_stop_and_after_a_crash(spark, awkward_dir, tmp_path):
     def backfill(**options):
-        return profiles.profile_daily_backfill(spark, awkward_dir, str(tmp_path), **options)
+        return series.profile_daily_backfill(spark, awkward_dir, str(tmp_path), **options)
 
     def days_applied():
         return sum(map(bool, inputs.profile_table(spark, f"{tmp_path}/profile").batches))
 
     backfill(stop_after_days=2)
     assert days_applied() == 2
-    with dying_before_publishing("part-2024-11-22"):
+    with dying_before_publishing("(part|empty)-2024-11-22"):
         backfill()
     assert days_applied() == 4
     backfill()
@@ -179,7 +197,7 @@ def test_a_backfill_resumes_after_a_stop_and_after_a_crash(spark, awkward_dir, t
 @pytest.mark.parametrize(("first", "last"), [("2024-11-25", "2024-11-19"), ("19.11.2024", "2024-11-25")])
 def test_a_backfill_refuses_a_bad_range(spark, history, first, last):
     with pytest.raises(ValueError, match="date range"):
-        profiles.profile_daily_backfill(spark, history, first_date=first, last_date=last)
+        series.profile_daily_backfill(spark, history, first_date=first, last_date=last)
 
 
 def test_a_repair_changes_two_totals_and_leaves_nothing_to_repair(spark, awkward_dir, tmp_path):
@@ -199,3 +217,4 @@ def test_landing_twice_adds_no_copies(spark, history, tmp_path):
     report = landing.source_extract_landing(spark, history, str(tmp_path), since=at("2024-12-03 18:30"))
     assert_same_rows(report, run_sql(history, LANDED_DAYS_SQL))
     assert list(tmp_path.glob("searches/*/ist_day=2024-11-20/*.parquet"))
+    assert spark.read.parquet(f"{tmp_path}/searches").count() == 6

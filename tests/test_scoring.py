@@ -1,17 +1,19 @@
 """Scoring with the saved trees and with a pickled classifier."""
 
 import math
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 
-from farewell.models import pickled, tree_stack
+from farewell.models.saved import ModelOptions
 from farewell.models.tree_stack import InvalidModel
-from farewell.plans import inputs, scoring
-from farewell.plans.scoring_sql import CHURN_SCORES_SQL, REFRESHED_SCORES_SQL
-from tests.support import assert_same_rows, by_rider, dying_before_publishing, run_sql, write_tables
+from farewell.plans import inputs, refresh, scoring
+from farewell.plans.refresh_sql import REFRESHED_SCORES_SQL
+from farewell.plans.scoring_sql import CHURN_SCORES_SQL
+from tests.support import assert_same_rows, at, by_rider, dying_before_publishing, run_sql, write_tables
 
 PROFILES = """
     rider_id,  last_search_date,    last_ride_date,      total_searches, total_fair_paid, total_dist_travelled_overall
@@ -58,37 +60,78 @@ def test_scores_worked_out_by_hand(spark, tmp_path):
         ([], "needs forest and boosting"),
         (STUMPS[:2], "needs forest and boosting"),
         ([*STUMPS, stump(4, "forest", 0.0, 1.0, feature="shoe_size")], "unknown feature 'shoe_size'"),
-        (STUMPS * 2, "at most 4 trees"),
+        (STUMPS * 2, "more than the 500 bytes"),
     ],
 )
-def test_a_bad_model_is_refused(spark, tmp_path, monkeypatch, trees, complaint):
-    monkeypatch.setattr(tree_stack, "MAX_TREES", 4)
+def test_a_bad_model_is_refused(spark, tmp_path, trees, complaint):
+    tables = write_tables(tmp_path, churn_model_tree=trees)
     with pytest.raises(InvalidModel, match=complaint):
-        scoring.churn_scoring(spark, write_tables(tmp_path, churn_model_tree=trees))
+        scoring.churn_scoring(spark, tables, model_options=ModelOptions(max_model_bytes=500))
+
+
+def test_a_full_tree_of_depth_twelve_is_walked_to_its_leaves(spark, tmp_path):
+    inner, leaves = range(2**12 - 1), range(2**12)
+    deep = stump(1, "forest", 0, 0) | {
+        "feature": ["total_searches"] * len(inner) + [None] * len(leaves),
+        "threshold": [5.0] * len(inner) + [None] * len(leaves),
+        "left_child": [2 * node + 1 for node in inner] + [-1] * len(leaves),
+        "right_child": [2 * node + 2 for node in inner] + [-1] * len(leaves),
+        "leaf_value": [None] * len(inner) + [leaf / leaves[-1] for leaf in leaves],
+    }
+    tables = write_tables(tmp_path, person_meta=PROFILES, churn_model_tree=[deep, stump(2, "boosting", 0.0, 0.0)])
+    expected = {"on_split": logistic(-3 + 1.25), "above": logistic(-3 + 3.5 + 1.25)}
+    assert by_rider(scoring.score_riders(spark, tables), "probability") == pytest.approx(expected)
+
+
+def test_explanations_average_each_features_effect_over_all_orders(spark, tmp_path):
+    names = ["total_searches", "byusercanc", "bydrivercanc"]
+    riders = {"r1": (9, 9, 9), "r2": (1, 7, 2), "r3": (6, 0, 8), "r4": (2, 3, 7)}
+    active = {"last_search_date": at("2024-12-01"), "last_ride_date": at("2024-12-01")}
+    profiles = [active | {"rider_id": rider, **dict(zip(names, values))} for rider, values in riders.items()]
+    trees = [tree | {"feature": [name, None, None]} for tree, name in zip(STUMPS, names)]
+    tables = write_tables(tmp_path, person_meta=profiles + profiles[:1] * 3, churn_model_tree=trees)
+    neutral = dict(zip(names, (2, 3, 7)))
+
+    def worth(own, members):
+        a, b, c = ((own if name in members else neutral)[name] <= 5 for name in names)
+        return logistic(-3 + 3.5 * ((0.9 if a else 0.1) + (0.7 if b else 0.3)) / 2 + 2.5 * logistic(1 if c else -2))
+
+    found = scoring.churn_score_explanations(spark, tables).collect()
+    assert len(found) == len({(row.rider_id, row.feature) for row in found}) == 4 * 9
+    for rider, name, *figures in found:
+        own = dict(zip(names, riders[rider]))
+        earlier = [order[: order.index(name)] for order in permutations({*names, name})]
+        effect = np.mean([worth(own, [*others, name]) - worth(own, others) for others in earlier])
+        assert figures == pytest.approx([own.get(name, 0), neutral.get(name, 0), effect, worth(own, []), worth(own, names)])
+
+
+def test_without_riders_there_is_nothing_to_explain(spark, empty_dir):
+    assert scoring.churn_score_explanations(spark, empty_dir).collect() == []
 
 
 def test_a_missing_model_fails_the_run_before_anything_is_merged(spark, awkward_dir, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        scoring.profile_refresh_and_score(spark, awkward_dir, str(tmp_path), model_path=f"{tmp_path}/absent")
+        refresh.profile_refresh_and_score(spark, awkward_dir, str(tmp_path), model_path=f"{tmp_path}/absent")
     assert not list(tmp_path.iterdir())
 
 
 def test_scoring_again_leaves_the_same_predictions(spark, awkward_dir, tmp_path):
     scoring.churn_scoring(spark, awkward_dir, str(tmp_path))
     assert_same_rows(scoring.churn_scoring(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, CHURN_SCORES_SQL))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/predictions").drop("commit"), run_sql(awkward_dir, CHURN_SCORES_SQL))
 
 
 def test_the_scheduled_run_restarts_between_merging_and_scoring(spark, awkward_dir, tmp_path):
     with dying_before_publishing(r"predictions/_applied/.*part"):
-        scoring.profile_refresh_and_score(spark, awkward_dir, str(tmp_path))
+        refresh.profile_refresh_and_score(spark, awkward_dir, str(tmp_path))
     for _ in range(2):
-        report = scoring.profile_refresh_and_score(spark, awkward_dir, str(tmp_path))
+        report = refresh.profile_refresh_and_score(spark, awkward_dir, str(tmp_path))
         assert_same_rows(report, run_sql(awkward_dir, REFRESHED_SCORES_SQL))
     stored = inputs.predictions_table(spark, f"{tmp_path}/predictions").read()
     assert_same_rows(stored, report.select(stored.columns).dropna())
 
 
-def pickle_a_rule(path, with_probability):
+def pickle_a_rule(path, with_probability, leaves=1, stays=0):
     """A stand-in for a fitted estimator, made up for the test: riders with many searches leave."""
 
     class Labeller:
@@ -97,10 +140,10 @@ def pickle_a_rule(path, with_probability):
         def predict(self, features):
             if list(features.columns) != list(self.feature_names_in_):
                 raise ValueError("the columns differ from those seen in fitting")
-            return (features["total_searches"] > 5).to_numpy(int)
+            return np.where(features["total_searches"] > 5, leaves, stays)
 
     class Estimator(Labeller):
-        classes_ = np.array([1, 0])
+        classes_ = np.array([leaves, stays])
 
         def predict_proba(self, features):
             chance = features["total_searches"].to_numpy() / 10
@@ -118,7 +161,15 @@ def test_a_pickled_classifier_gets_its_own_columns(spark, tmp_path, with_probabi
     assert by_rider(scored, "churn_status", "probability") == {"on_split": (0, chances[0]), "above": (1, chances[1])}
 
 
-def test_a_pickle_too_large_to_broadcast_is_refused(spark, empty_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(pickled, "MAX_MODEL_BYTES", 10)
+def test_text_labels_are_reproduced_once_the_one_for_leaving_is_named(spark, tmp_path):
+    tables, path = write_tables(tmp_path, person_meta=PROFILES), pickle_a_rule(tmp_path / "m.pkl", True, "Yes", "No")
+    scored = scoring.score_riders(spark, tables, model_path=path, model_options=ModelOptions(churn_label="Yes"))
+    assert by_rider(scored, "label", "churn_status", "probability") == {"on_split": ("No", 0, 0.5), "above": ("Yes", 1, 0.6)}
+    with pytest.raises(Exception, match="give a churn_label"):
+        scoring.score_riders(spark, tables, model_path=path).collect()
+
+
+def test_a_pickle_too_large_to_broadcast_is_refused(spark, empty_dir, tmp_path):
+    path = pickle_a_rule(tmp_path / "m.pkl", True)
     with pytest.raises(ValueError, match="10 bytes"):
-        scoring.churn_scoring(spark, empty_dir, model_path=pickle_a_rule(tmp_path / "m.pkl", True))
+        scoring.churn_scoring(spark, empty_dir, model_path=path, model_options=ModelOptions(max_model_bytes=10))
