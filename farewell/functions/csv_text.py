@@ -11,6 +11,10 @@ TIME_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 COUNT_FORM = r"-?[0-9]{1,15}(\.0+)?"
 REAL_FORM = r"-?[0-9]{1,15}(\.[0-9]+)?"
 MONEY_FORM = r"-?[0-9]{1,15}(\.[0-9]{1,2})?"
+# The forms of an exported number, which may be as large as its type allows.
+ANY_COUNT_FORM = r"-?[0-9]+(\.0+)?"
+ANY_REAL_FORM = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
+ANY_MONEY_FORM = r"-?[0-9]+(\.[0-9]{1,2})?"
 
 
 def has_form(text: Column, form: str) -> Column:
@@ -24,7 +28,8 @@ def raw_fields(line: Column) -> Column:
     return F.when(has_form(line, f"{_FIELD}(?:,{_FIELD})*+"), fields)
 
 
-def field_text(field: Column) -> Column:
-    """What a raw field says; null if it is empty."""
+def field_text(field: Column, keep_empty_text: bool = False) -> Column:
+    """What a raw field says. An empty one is null, and so is a pair of quotes unless empty text is to be kept."""
     unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    is_null = field == "" if keep_empty_text else field.isin("", '""')
+    return F.when(is_null, None).when(field.startswith('"'), unquoted).otherwise(field)

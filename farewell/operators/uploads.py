@@ -1,71 +1,97 @@
 """Parse the lines of uploaded CSV files, each by its own file's header, and sort good records from bad."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farewell.functions import csv_text
-from farewell.functions.measures import money_total
+from farewell.functions.measures import total
 from farewell.functions.rows import first_name_where
-from farewell.operators.skew import lookup_join
+from farewell.operators.skew import Lookup
 from farewell.schemas import COUNT, MONEY, REAL, TEXT, TIME, schema_of
 
-# The values that an upload may carry beside the rider, in the order in which they are checked.
-VALUES = {
-    "registered_on": TIME,
-    "last_search_date": TIME,
-    "total_searches": COUNT,
-    "total_bookings": COUNT,
-    "total_dist_travelled_overall": REAL,
-    "total_fair_paid": MONEY,
-}
-COLUMNS = ("rider_id", *VALUES)
 
-ACCEPTED = schema_of(file_name=TEXT, line_no=COUNT, rider_id=TEXT, **VALUES)
+class Target(NamedTuple):
+    """The table that records go to: the values beside ``rider_id``, in the order in which they are checked.
+
+    Values are held to the plain forms that people write, unless the files are ``exported`` by this library. Those
+    may have numbers of any size, and tell empty text from null.
+    """
+
+    values: Mapping[str, T.DataType]
+    exported: bool = False
+
+    @property
+    def schema(self) -> T.StructType:
+        return schema_of(file_name=TEXT, line_no=COUNT, rider_id=TEXT, **self.values)
+
+
+KEY_FIGURES = Target(
+    {
+        "registered_on": TIME,
+        "last_search_date": TIME,
+        "total_searches": COUNT,
+        "total_bookings": COUNT,
+        "total_dist_travelled_overall": REAL,
+        "total_fair_paid": MONEY,
+    }
+)
 REJECTED = schema_of(file_name=TEXT, line_no=COUNT, line_text=TEXT, reason=TEXT, bad_column=TEXT)
-LOAD_LOG = schema_of(file_name=TEXT, loaded=COUNT, rejected=COUNT, riders=COUNT, fare_loaded=MONEY)
+LOAD_LOG = schema_of(file_name=TEXT, loaded=COUNT, rejected=COUNT, riders=COUNT, fare_loaded=MONEY, digest=COUNT)
 
 _FORMS = {TIME: csv_text.TIME_FORM, COUNT: csv_text.COUNT_FORM, REAL: csv_text.REAL_FORM, MONEY: csv_text.MONEY_FORM}
+_EXPORTED_FORMS = _FORMS | {
+    COUNT: csv_text.ANY_COUNT_FORM,
+    REAL: csv_text.ANY_REAL_FORM,
+    MONEY: csv_text.ANY_MONEY_FORM,
+}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, target: Target = KEY_FIGURES) -> DataFrame:
     """Every line with its typed values, ``is_record``, and for a bad record its ``reason`` and ``bad_column``.
 
-    Lines are parsed where they lie, and only the headers travel, so one huge file is no slower than many small.
-    A file whose header cannot be read fails the job.
+    Lines are parsed where they lie, and only the headers travel, as long as these are few enough to broadcast. So one
+    huge file is no slower than many small. A file whose header cannot be read fails the job.
     """
-    laid_out = lookup_join(lines, _layouts(lines), "file_name")
-    split = laid_out.withColumn("fields", csv_text.raw_fields(F.col("line_text")))
-    texts = split.withColumns({f"{name}_text": csv_text.field_text(F.get("fields", f"{name}_at")) for name in COLUMNS})
-    typed = texts.withColumns({name: _typed(F.col(f"{name}_text"), kind) for name, kind in VALUES.items()})
+    values = target.values
+    kinds = {"rider_id": TEXT, **values}
+    laid_out = Lookup(_layouts(lines, list(kinds))).join(lines, "file_name")
+    split = laid_out.withColumn("fields", _computed_once(csv_text.raw_fields(F.col("line_text"))))
+    in_order = F.transform("positions", lambda at: csv_text.field_text(F.get("fields", at), target.exported))
+    texts = {name: F.col("texts")[at] for at, name in enumerate(kinds)}
+    forms = _EXPORTED_FORMS if target.exported else _FORMS
+    typed = split.withColumn("texts", in_order).withColumns(
+        {name: _typed(texts[name], kind, forms) for name, kind in kinds.items()}
+    )
 
     is_record = F.expr("line_no <> 1 AND line_text <> ''")
     width = F.expr("coalesce(width, raise_error(concat(file_name, ' has no readable header')))")
     is_misshapen = ~F.array_size("fields").eqNullSafe(width)
-    lacks_id = F.col("rider_id_text").isNull()
-    malformed = first_name_where({name: F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL") for name in VALUES})
+    lacks_id = F.col("rider_id").isNull()
+    malformed = first_name_where({name: texts[name].isNotNull() & F.col(name).isNull() for name in kinds})
     reason = first_name_where(
         {
             "bad_shape": is_misshapen,
             "missing_id": lacks_id,
-            "bad_time": F.col("bad_column").isin([name for name, kind in VALUES.items() if kind == TIME]),
+            "bad_time": F.col("bad_column").isin([name for name, kind in values.items() if kind == TIME]),
             "bad_number": F.col("bad_column").isNotNull(),
         }
     )
     return typed.withColumn("bad_column", F.when(~is_misshapen & ~lacks_id, malformed)).select(
         *lines.columns,
-        F.col("rider_id_text").alias("rider_id"),
-        *VALUES,
+        *kinds,
         is_record.alias("is_record"),
-        # A filter cannot be pushed below a generator. Otherwise it would parse the line again for every check.
-        F.explode(F.array(F.when(is_record, reason))).alias("reason"),
+        _computed_once(F.when(is_record, reason)).alias("reason"),
         "bad_column",
     )
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The records that can be loaded, repeats included."""
-    return parsed.where(_is_accepted()).select(*ACCEPTED.names)
+    return parsed.where(_is_accepted()).drop("line_text", "is_record", "reason", "bad_column")
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -73,36 +99,42 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*REJECTED.names)
 
 
+def content_digest() -> Column:
+    """A checksum of a file's lines. No two of them cancel out, since no two have the same number."""
+    return F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest")
+
+
 def load_log(parsed: DataFrame) -> DataFrame:
-    """One row for each file, even one without records: what it loaded and what it had rejected."""
+    """One row for each file, even one without records. A sum of fares that is too large to store is null."""
     accepted = _is_accepted()
+    fare = F.col("total_fair_paid") if "total_fair_paid" in parsed.columns else F.lit(0)
     return parsed.groupBy("file_name").agg(
         F.count_if(accepted).alias("loaded"),
         F.count("reason").alias("rejected"),
         F.count_distinct(F.when(accepted, F.col("rider_id"))).alias("riders"),
-        money_total(F.when(accepted, F.col("total_fair_paid"))).alias("fare_loaded"),
+        total(F.when(accepted, fare.cast("decimal(28,2)"))).try_cast(MONEY).alias("fare_loaded"),
+        content_digest(),
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """Nothing is pushed below a generator. Otherwise every check and every field would parse the line again."""
+    return F.explode(F.array(value))
+
+
 def _is_accepted() -> Column:
     return F.expr("is_record AND reason IS NULL")
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file, its number of fields and the position of each known column, or -1."""
-    header = F.transform(csv_text.raw_fields(F.col("line_text")), csv_text.field_text)
-    return (
-        lines.where("line_no = 1")
-        .select("file_name", header.alias("names"))
-        .selectExpr(
-            "file_name",
-            "array_size(names) AS width",
-            *(f"CAST(array_position(names, '{name}') - 1 AS INT) AS {name}_at" for name in COLUMNS),
-        )
-    )
+def _layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """For each file, its number of fields and the position of each column, or -1."""
+    header = F.transform(csv_text.raw_fields(F.col("line_text")), lambda field: csv_text.field_text(field))
+    positions = F.transform(F.lit(columns), lambda name: (F.array_position("names", name) - 1).cast("int"))
+    named = lines.where("line_no = 1").select("file_name", header.alias("names"))
+    return named.select("file_name", F.array_size("names").alias("width"), positions.alias("positions"))
 
 
-def _typed(text: Column, kind: T.DataType) -> Column:
+def _typed(text: Column, kind: T.DataType, forms: Mapping[T.DataType, str]) -> Column:
     """The value of a field; null if it is empty or malformed. Counts may be written as ``3.0``."""
-    castable = F.substring_index(text, ".", 1) if kind == COUNT else text
-    return F.when(csv_text.has_form(text, _FORMS[kind]), castable.try_cast(kind))
+    value = (F.substring_index(text, ".", 1) if kind == COUNT else text).try_cast(kind)
+    return F.when(csv_text.has_form(text, forms[kind]), value) if kind in forms else value

@@ -1,37 +1,51 @@
-"""Load profile figures from uploaded CSV files, whose columns, order and quoting vary from file to file."""
+"""Load profile figures from CSV files, whose columns, order and quoting vary from file to file."""
 
 import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farewell.functions.measures import total
 from farewell.operators import uploads
-from farewell.operators.skew import lookup_join
+from farewell.operators.skew import Lookup
+from farewell.schemas import COUNT, PROFILE, TEXT, schema_of
 from farewell.session import checkpoint, concurrently, output_folder
-from farewell.sources.csv_files import read_lines
+from farewell.sources.csv_files import read_lines, read_records
 from farewell.sources.tables import read_table
 from farewell.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+RESTORED_PROFILE = T.StructType([*schema_of(origin=TEXT), *PROFILE, *schema_of(days_since_reg=COUNT)])
+_FILE_CONTENT = schema_of(file_name=TEXT, digest=COUNT)
+
 
 class UploadTables:
-    """The three tables of the loader: accepted ``records``, the ``quarantine``, and the ``load_log`` of files."""
+    """The loader's tables: accepted ``records``, the ``quarantine``, the ``load_log`` of files, and ``refused`` files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.records = VersionedTable(spark, f"{folder}/records", uploads.ACCEPTED)
+    def __init__(self, spark: SparkSession, folder: str, target: uploads.Target = uploads.KEY_FIGURES):
+        self.target = target
+        self.records = VersionedTable(spark, f"{folder}/records", target.schema)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", uploads.REJECTED)
-        self.load_log = VersionedTable(spark, f"{folder}/load_log", uploads.LOAD_LOG, key=("file_name",))
-
-    def load(self, lines: DataFrame) -> None:
-        """Load the files that the log does not list yet. The log is written last, and so marks a file as done."""
-        parsed = checkpoint(uploads.parse_lines(_without_files(lines, self.load_log.read())))
+        self.load_log = VersionedTable(spark, f"{folder}/load_log", uploads.LOAD_LOG)
+        self.refused = VersionedTable(spark, f"{folder}/refused", _FILE_CONTENT)
+
+    def load(self, lines: DataFrame, **fixed: str) -> None:
+        """Load the files that the log does not list yet, with ``fixed`` values for some columns.
+
+        The log is written last, and so marks a file as done.
+        """
+        if self.load_log.batches:
+            self._refuse_changed_files(lines)
+            lines = _without_files(lines, self.load_log.read())
+        parsed = checkpoint(uploads.parse_lines(lines, self.target))
         # Attempts at one load share a number, by which the next finds the rows that an interrupted one did store.
         load = f"load-{sum(map(bool, self.load_log.batches)) + 1}-"
         attempt = load + uuid.uuid4().hex
-        outputs = {self.records: uploads.accepted_records(parsed), self.quarantine: uploads.rejected_records(parsed)}
+        accepted = uploads.accepted_records(parsed).withColumns({name: F.lit(value) for name, value in fixed.items()})
+        outputs = {self.records: accepted, self.quarantine: uploads.rejected_records(parsed)}
 
         def append(table: VersionedTable) -> None:
             rows = outputs[table]
@@ -44,13 +58,26 @@ class UploadTables:
         counts = self.load_log.read_batch(attempt).agg(total("loaded"), F.count("*"), total("rejected")).first()
         log.info("loaded %d records from %d files, and rejected %d", *counts)
 
+    def _refuse_changed_files(self, lines: DataFrame) -> None:
+        """New content under a loaded name may repeat loaded records, so all its lines are quarantined, once."""
+        loaded = self.load_log.read().select(_FILE_CONTENT.names)
+        contents = lines.groupBy("file_name").agg(uploads.content_digest()).join(loaded, "file_name", "left_semi")
+        changed = Lookup(contents.subtract(loaded.union(self.refused.read())))
+        if changed.bytes:
+            refusal = f"refusal-{changed.rows.agg(F.bit_xor(F.xxhash64('*'))).first()[0]}"
+            reason = {"reason": F.lit("name_already_loaded"), "bad_column": F.lit(None).cast(TEXT)}
+            self.quarantine.add(changed.join(lines, "file_name", "left_semi").withColumns(reason), refusal)
+            self.refused.add(changed.rows)
+            log.warning("refused %d changed files, such as %s", changed.rows.count(), changed.rows.first().file_name)
+
 
 def csv_table_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_path: str | None = None
 ) -> DataFrame:
     """Append the uploads' good records to ``<output_dir>/records``, each file once, and quarantine the bad.
 
-    Uploads are the lines in ``profile_upload``, or the files at ``csv_path``. It returns the table of records.
+    Uploads are the lines in ``profile_upload``, or the files at ``csv_path``. A file that comes again with other
+    content is quarantined whole, and has to be sent under a new name. It returns the table of records.
     """
     tables = UploadTables(spark, output_folder(spark, output_dir))
     tables.load(_read_uploads(spark, data_dir, csv_path))
@@ -62,9 +89,27 @@ def csv_reject_report(spark: SparkSession, data_dir: str, *, csv_path: str | Non
     return uploads.rejected_records(uploads.parse_lines(_read_uploads(spark, data_dir, csv_path)))
 
 
+def restore_csv_export(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, *, origin: str | None = None, columns: str | None = None
+) -> DataFrame:
+    """Load exported CSV files, without loss, into ``<output_dir>/records``, by whatever columns their headers name.
+
+    That table decides the columns and their types. A new one gets ``columns``, such as "rider_id string, age int",
+    or else those of a profile export and ``origin``, which says where its rows came from. A column that a file lacks
+    is null. In all else it works like ``csv_table_load``.
+    """
+    folder = output_folder(spark, output_dir)
+    stored = VersionedTable(spark, f"{folder}/records", None).schema
+    schema = stored or (T.StructType.fromDDL(columns) if columns else RESTORED_PROFILE)
+    values = {field.name: field.dataType for field in schema if field.name not in uploads.Target({}).schema.names}
+    tables = UploadTables(spark, folder, uploads.Target(values, exported=True))
+    tables.load(read_records(spark, csv_path), **({"origin": origin} if origin else {}))
+    return tables.records.read().select(*{"origin"} & set(values), "rider_id", *(n for n in values if n != "origin"))
+
+
 def _read_uploads(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
     return read_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "profile_upload")
 
 
 def _without_files(rows: DataFrame, done: DataFrame) -> DataFrame:
-    return lookup_join(rows, done.select("file_name").distinct(), "file_name", "left_anti")
+    return Lookup(done.select("file_name").distinct()).join(rows, "file_name", "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farewell.operators.skew import Lookup
 from farewell.session import checkpoint
 
 # Files whose values may hold line breaks cannot be split between tasks, so none is allowed to grow large.
@@ -35,13 +36,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """Read text files as ``(file_name, line_no, line_text)``, with a large file spread over many tasks.
 
     Each task numbers the lines of its own blocks; only the blocks' line counts are then added up per file.
     """
     lines = checkpoint(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep=separator).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
@@ -51,6 +52,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
     lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (lines_through - F.col("last")).alias("shift"))
-    return lines.join(shifts, ["file_name", "block"]).select(
+    return Lookup(shifts).join(lines, ["file_name", "block"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` for files whose quoted values may hold line breaks. A record has the number of its first line.
+
+    Only the lines with an odd number of quotes are sorted. They take turns in opening and closing such a value.
+    """
+    lines = read_lines(spark, path, "\n")
+    in_order = Window.partitionBy("file_name").orderBy("line_no")
+    opening = (
+        lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1)
+        .select("file_name", "line_no", F.row_number().over(in_order).alias("turn"), F.lead("line_no").over(in_order).alias("last"))
+        .where("turn % 2 = 1")
+    )
+    spans = Lookup(opening.selectExpr("file_name", "line_no AS first", "explode(sequence(line_no, last)) AS line_no"))
+    if spans.bytes:
+        marked = spans.join(lines, ["file_name", "line_no"])
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+        joined = marked.where("first IS NOT NULL").groupBy("file_name", "first").agg(text)
+        lines = marked.where("first IS NULL").select(lines.columns).union(joined)
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))

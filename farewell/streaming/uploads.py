@@ -13,9 +13,10 @@ def stream_csv_load(
 ) -> DataFrame:
     """Load each upload once, into the tables of ``csv_table_load``, and return the log of what each file held.
 
-    All lines of an upload must arrive together. One that is delivered again under the same name is ignored.
+    All lines of an upload must arrive together. One that is delivered again is ignored, or quarantined if its
+    content has changed.
     """
     tables = UploadTables(spark, output_folder(spark, output_dir))
     lines = read_stream(spark, data_dir, "profile_upload", pace.files_per_batch)
     run_stream(lines, lambda arrived, _: tables.load(arrived), tables.load_log.path, pace)
-    return tables.load_log.read()
+    return tables.load_log.read().drop("digest")

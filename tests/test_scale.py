@@ -6,15 +6,17 @@ import subprocess
 import sys
 from collections import Counter
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farewell.operators import ranks, skew
-from farewell.plans import profiles, reports, riders, scoring, windows
+from farewell.functions.periods import date_range
+from farewell.operators import ranks, series, skew
+from farewell.plans import inputs, profiles, reports, riders, scoring, uploads, windows
 from farewell.session import SHARED_FOLDER_SETTING, shared_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 @pytest.fixture
@@ -92,6 +94,41 @@ def test_the_profile_reads_only_the_rows_and_columns_that_it_needs(spark, awkwar
     assert not re.search("first_name|location_id|updated_at", plan)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_on_huge_tables_the_profile_takes_one_census_and_scans_each_fact_table_once(spark, awkward_dir, plan_of):
+    with mock.patch.object(type(spark.range(0)), "sample", autospec=True, side_effect=lambda rows, *_, **__: rows) as census:
+        plan = plan_of(profiles.rider_profile(spark, awkward_dir))
+    assert census.call_count == 1 and "_salt" in plan and "Broadcast" not in plan
+    assert sorted(re.findall(r"/(search_request|booking|ride)\.parquet\]", plan)) == ["booking", "ride", "search_request"]
+    assert not re.search("first_name|location_id|updated_at", plan)
+
+
+def test_upload_lines_are_not_shuffled_however_large_spark_takes_the_headers_to_be(spark, sample_dir, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        assert "hashpartitioning" not in plan_of(uploads.csv_reject_report(spark, sample_dir))
+
+
+def test_a_days_batch_is_cut_down_to_its_own_riders_and_bookings_before_any_shuffle(spark, sample_dir, plan_of):
+    day = date_range("2025-01-10", "2025-01-10")
+    history = inputs.read_history(spark, sample_dir, day)
+    _, own = series._narrowed(history, day, day)
+    for name in ("bookings", "rides", "cancellations"):
+        assert "hashpartitioning" not in plan_of(getattr(own, name))
+        assert 0 < getattr(own, name).count() < getattr(history, name).count() / 5
+
+
+def test_a_table_that_jobs_keep_is_scored_without_a_shuffle(spark, awkward_dir, tmp_path, plan_of):
+    inputs.profile_table(spark, str(tmp_path)).replace(inputs.read_profiles(spark, awkward_dir))
+    assert "Exchange" not in plan_of(scoring.score_riders(spark, awkward_dir, profile_path=str(tmp_path)))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_TASK_SHARE", 0.5)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 600, "spark.sql.adaptive.coalescePartitions.enabled": True}):
+        assert len(skew.hot_keys(spark.range(11_000).selectExpr("id % 1100 AS key"), ["key"])) == 1_100
+
+
 def test_the_trees_are_evaluated_once_under_a_filter_on_the_score(spark, awkward_dir, plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(scoring.top_at_risk_riders(spark, awkward_dir)))) == 1
 

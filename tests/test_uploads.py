@@ -5,9 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from farewell.plans.uploads import UploadTables, csv_reject_report, csv_table_load
+from farewell.plans.profiles import rider_profile_build
+from farewell.plans.uploads import UploadTables, csv_reject_report, csv_table_load, restore_csv_export
 from farewell.plans.uploads_sql import ACCEPTED_RECORDS_SQL, REJECTED_RECORDS_SQL
+from farewell.sources.csv_files import write_csv
 from farewell.streaming.uploads_sql import LOAD_LOG_SQL
+from tests.awkward import NAMES
 from tests.support import assert_same_rows, at, dying_before_publishing, run_sql, write_rows, write_tables
 
 HEADER = 'total_fair_paid,"remark",total_searches,rider_id,registered_on'
@@ -48,7 +51,7 @@ def test_each_record_is_stored_once_though_files_arrive_between_a_crash_and_reru
     assert_same_rows(csv_table_load(spark, tables, output), run_sql(tables, ACCEPTED_RECORDS_SQL))
     stored = UploadTables(spark, output)
     assert_same_rows(stored.quarantine.read(), run_sql(tables, REJECTED_RECORDS_SQL))
-    assert_same_rows(stored.load_log.read(), run_sql(tables, LOAD_LOG_SQL))
+    assert_same_rows(stored.load_log.read().drop("digest"), run_sql(tables, LOAD_LOG_SQL))
 
 
 def test_a_file_without_a_readable_header_fails_the_load(spark, tmp_path):
@@ -56,3 +59,39 @@ def test_a_file_without_a_readable_header_fails_the_load(spark, tmp_path):
     with pytest.raises(Exception, match="upload.csv has no readable header"):
         csv_table_load(spark, "unused", f"{tmp_path}/output", csv_path=f"{tmp_path}/upload.csv")
     assert not (tmp_path / "output").exists()
+
+
+def test_new_content_under_a_loaded_name_is_quarantined_once(spark, tmp_path, caplog):
+    for content in ("rider_id\nr1", "rider_id\nr1", "rider_id\nr2", "rider_id\nr2"):
+        (tmp_path / "upload.csv").write_text(content)
+        loaded = csv_table_load(spark, "unused", f"{tmp_path}/output", csv_path=f"{tmp_path}/upload.csv")
+    assert loaded.select("rider_id").collect() == [("r1",)]
+    quarantined = UploadTables(spark, f"{tmp_path}/output").quarantine.read().select("line_text", "reason")
+    assert sorted(quarantined.collect()) == [("r2", "name_already_loaded"), ("rider_id", "name_already_loaded")]
+    assert caplog.text.count("refused 1 changed files") == 1
+
+
+def test_fares_too_large_to_add_up_are_still_loaded(spark, tmp_path):
+    (tmp_path / "upload.csv").write_text("rider_id,total_fair_paid" + f"\nr,{'9' * 15}" * 200)
+    assert csv_table_load(spark, "unused", csv_path=f"{tmp_path}/upload.csv").count() == 200
+
+
+def test_the_full_export_is_restored_without_loss_and_once(spark, awkward_dir, tmp_path):
+    exported = rider_profile_build(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        restored = restore_csv_export(spark, f"{tmp_path}/profile_csv", str(tmp_path), origin="batch")
+    assert_same_rows(restored, exported.selectExpr("'batch' AS origin", "*"))
+
+
+def test_the_target_decides_the_columns_and_any_text_or_number_comes_back(spark, tmp_path):
+    ids = [*filter(None, NAMES), "", "a\r", '"\n\n"\r\n']
+    rows = [(rider, -(2**63) + n, (-10.0) ** (40 * n % 600 - 300)) for n, rider in enumerate(ids)]
+    written = spark.createDataFrame(rows, "rider_id string, n bigint, distance double")
+    write_csv(written.select("distance", "n", "rider_id").coalesce(2), f"{tmp_path}/first")
+    restored = restore_csv_export(spark, f"{tmp_path}/first", str(tmp_path), columns=written.schema.toDDL())
+    assert sorted(restored.collect()) == sorted(rows)
+
+    (tmp_path / "second.csv").write_bytes(b'other,rider_id,n\r\nx,good,1\r\nx,bad,many\r\nx,"open,2\r\nx,last,\r\n')
+    restored = restore_csv_export(spark, f"{tmp_path}/second.csv", str(tmp_path))
+    assert sorted(restored.exceptAll(written).collect()) == [("good", 1, None), ("last", None, None)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/quarantine").select("line_no").collect()) == [(3,), (4,)]
