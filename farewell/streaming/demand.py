@@ -4,51 +4,96 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farewell import settings
 from farewell.functions.codes import is_completed
 from farewell.functions.measures import total
 from farewell.functions.periods import Period
 from farewell.functions.time import HOUR, first_open_day, ist_day, ist_hour_start
-from farewell.operators import activity, extracts, metrics, skew
+from farewell.operators import activity, extracts, metrics
+from farewell.operators.skew import Lookup, lookup_join
 from farewell.plans import inputs
-from farewell.schemas import COUNT, DATE, MONEY, REAL, TABLES, TIME, schema_of
-from farewell.session import output_folder
-from farewell.sources.tables import read_stream, read_table
+from farewell.schemas import COUNT, DATE, MONEY, REAL, TABLES, TEXT, TIME, schema_of
+from farewell.session import checkpoint, output_folder
+from farewell.sources.tables import read_stream
 from farewell.sources.versioned import VersionedTable
 from farewell.streaming.dedup import first_deliveries
-from farewell.streaming.runner import CATCH_UP, Pace, run_into_table, run_stream
+from farewell.streaming.runner import CATCH_UP, Pace, run_stream, store_stateful
 
 _DAY_TOTALS = {"ist_day": DATE, "rides": COUNT, "distance": REAL, "fare": MONEY}
 PUBLISHED_DAYS = schema_of(**_DAY_TOTALS, late_rides=COUNT)
 LEDGER = schema_of(**_DAY_TOTALS, late_rides=COUNT, latest_at=TIME)
 
-# Part of the join's saved state: changing it means starting the stream afresh.
-_BOOKING_SALTS = 256
+# An hour is one row, so that counting it again also drops a city that it no longer has.
+HOURS = schema_of(window_start=TIME, cities=T.ArrayType(schema_of(city_id=TEXT, searches=COUNT, riders=COUNT)))
+SEARCHES_SEEN = schema_of(window_start=TIME, rider_id=TEXT, bap_sr_id=TEXT)
+CITIES = schema_of(rider_id=TEXT, mocid=TEXT)
+
+_TRIP = {"ride_created_at": TIME, "vehicle_variant": TEXT, "total_fare": MONEY, "chargeable_distance": REAL}
+ATTRIBUTED_RIDES = schema_of(booking_id=TEXT, rider_id=TEXT, **_TRIP)
+
+
+class HourlySearches:
+    """The distinct searches ``seen`` in each hour, the riders' ``cities``, and the ``hours`` counted from both."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.seen = VersionedTable(spark, f"{folder}/searches_seen", SEARCHES_SEEN)
+        self.cities = VersionedTable(spark, f"{folder}/cities", CITIES, ("rider_id",))
+        self.hours = VersionedTable(spark, f"{folder}/hourly_searches", HOURS, ("window_start",))
+
+    def move_riders(self, riders: DataFrame) -> None:
+        """Take over the current accounts, and count again the hours of the riders whose city has changed."""
+        # Until the hours are stored under this name, a restart finds the same moves under it.
+        while (batch := f"moves-{sum(name.startswith('moves-') for name in self.hours.batches)}") in self.cities.batches:
+            moved = Lookup(self.cities.read_batch(batch).select("rider_id"))
+            self._count(moved.join(self.seen.read(), "rider_id", "left_semi"), batch)
+        known = self.cities.read().withColumnRenamed("mocid", "known")
+        moves = riders.select(CITIES.names).join(known, "rider_id", "full").where("!(mocid <=> known)")
+        if not self.seen.batches:
+            self.cities.add(moves)
+        elif not moves.isEmpty():
+            self.cities.add(moves, batch)
+            self.move_riders(riders)
+
+    def take_in(self, searches: DataFrame, batch: str) -> None:
+        # In time order, the searches of an hour lie in few row groups.
+        store_stateful(self.seen, searches.sortWithinPartitions("window_start"), batch)
+        self._count(self.seen.read_batch(batch), batch)
+
+    def counts(self) -> DataFrame:
+        hours = self.hours.read().select("window_start", F.inline("cities"))
+        return hours.select("city_id", "window_start", (F.col("window_start") + HOUR).alias("window_end"), "searches", "riders")
+
+    def _count(self, touched: DataFrame, batch: str) -> None:
+        hours = Lookup(touched.select("window_start").distinct())
+        first, last = hours.rows.agg(F.min("window_start"), F.max("window_start")).first()
+        around = Period(first, last + HOUR).contains("window_start") if first else F.lit(False)
+        per_city = (
+            activity.with_city(hours.join(self.seen.read().where(around), "window_start", "left_semi"), self.cities.read())
+            .select("window_start", "city_id", activity.search_and_searcher())
+            .where("id IS NOT NULL")
+            .distinct()
+            .groupBy("window_start", "city_id")
+            .agg(activity.count_of("search").alias("searches"), activity.count_of("rider").alias("riders"))
+        )
+        cities = F.collect_list(F.struct("city_id", "searches", "riders")).alias("cities")
+        self.hours.add(per_city.groupBy("window_start").agg(cities), batch)
 
 
 def stream_hourly_searches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep exact counts of searches and searchers per city and Indian hour in ``<output_dir>/hourly_searches``.
+    """Keep exact counts of searches and searchers per city and Indian hour. ``HourlySearches`` names the tables.
 
-    Cities come from the accounts that exist when the job starts, so restart a standing job to take in new riders.
+    Accounts are read once for each start. A restart takes in new riders, and moves their earlier searches too.
     """
+    tables = HourlySearches(spark, output_folder(spark, output_dir))
+    tables.move_riders(inputs.read_riders(spark, data_dir))
     searches = extracts.searches(read_stream(spark, data_dir, "search_request", pace.files_per_batch))
-    landed = read_table(spark, data_dir, "search_request")
-    seen = (
-        activity.with_city(searches, inputs.read_riders(spark, data_dir), census=landed)
-        .withColumn("window_start", ist_hour_start("created_at"))
-        .select("city_id", "window_start", activity.search_and_searcher())
-        .where("id IS NOT NULL")
-    )
-    hourly = (
-        first_deliveries(seen)
-        .groupBy("city_id", "window_start", (F.col("window_start") + HOUR).alias("window_end"))
-        .agg(activity.count_of("search").alias("searches"), activity.count_of("rider").alias("riders"))
-    )
-    path = f"{output_folder(spark, output_dir)}/hourly_searches"
-    return run_into_table(hourly, path, ("city_id", "window_start"), pace)
+    in_hours = searches.withColumn("window_start", ist_hour_start("created_at")).select(SEARCHES_SEEN.names)
+    run_stream(first_deliveries(in_hours), tables.take_in, tables.hours.path, pace, "append")
+    return tables.counts()
 
 
 def stream_ride_attribution(
@@ -59,26 +104,31 @@ def stream_ride_attribution(
     since: datetime = settings.SINCE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append each completed ride to ``<output_dir>/attributed_rides`` once both it and its booking have arrived."""
+    """Append each completed ride to ``<output_dir>/attributed_rides`` once both it and its booking have arrived.
+
+    Both sides wait in the table ``arrivals``. Each micro-batch is a join of its own, which shuffles only the rows of
+    its bookings and finds its own hot keys.
+    """
     ride, booking = (read_stream(spark, data_dir, name, pace.files_per_batch) for name in ("ride", "booking"))
     period = Period.after(since)
-    folder = output_folder(spark, output_dir)
-    hot = _hot_bookings(read_table(spark, data_dir, "ride"), f"{folder}/hot_bookings")
     riders = first_deliveries(extracts.with_rider(extracts.bookings(booking, period)).select("booking_id", "rider_id"))
     rides = extracts.completed_rides(ride, period).withColumnRenamed("created_at", "ride_created_at")
-    attributed = skew.salted_join(rides, riders, ["booking_id"], "inner", hot, _BOOKING_SALTS)
-    columns = ["booking_id", "rider_id", "ride_created_at", "vehicle_variant", "total_fare", "chargeable_distance"]
-    return run_into_table(attributed.select(columns), f"{folder}/attributed_rides", (), pace)
-
-
-def _hot_bookings(landed_rides: DataFrame, path: str) -> list[int]:
-    """The bookings to salt. They decide how the join's state is laid out, so the first run's choice is kept."""
-    spark = landed_rides.sparkSession
-    table = VersionedTable(spark, path, schema_of(key=COUNT))
-    if not table.batches:
-        keys = F.lit(skew.hot_keys(landed_rides, ["booking_id"])).cast("array<bigint>")
-        table.replace(spark.range(1, numPartitions=1).select(F.explode(keys).alias("key")))
-    return [row.key for row in table.read().take(skew.MAX_HOT_KEYS)]
+    folder = output_folder(spark, output_dir)
+    arrivals, attributed = (VersionedTable(spark, f"{folder}/{name}", ATTRIBUTED_RIDES) for name in ("arrivals", "attributed_rides"))
+
+    def pairs(with_rides: DataFrame, with_riders: DataFrame) -> DataFrame:
+        known = extracts.with_rider(with_riders).select("booking_id", "rider_id")
+        return lookup_join(with_rides.where("rider_id IS NULL").drop("rider_id"), known, "booking_id", "inner")
+
+    def store(arrived: DataFrame, batch: str) -> None:
+        store_stateful(arrivals, arrived, batch)
+        new = arrivals.read_batch(batch)
+        old = Lookup(new.select("booking_id").distinct()).join(arrivals.read_before(batch), "booking_id", "left_semi")
+        old = checkpoint(old)
+        attributed.add(pairs(new, new.union(old)).union(pairs(old, new)), batch)
+
+    run_stream(riders.unionByName(rides, allowMissingColumns=True), store, attributed.path, pace, "append")
+    return attributed.read()
 
 
 class DailyClose:

@@ -10,9 +10,11 @@ from farewell import settings
 from farewell.functions.codes import is_completed
 from farewell.functions.periods import Period
 from farewell.functions.time import elapsed_days
+from farewell.models.saved import ModelOptions
 from farewell.operators import activity, extracts, timelines
+from farewell.operators.skew import Lookup
 from farewell.plans import inputs
-from farewell.plans.scoring import score_profiles
+from farewell.plans.scoring import eligible_inputs
 from farewell.schemas import BOOKING_GAP, COUNT, TEXT, TIME, schema_of
 from farewell.session import output_folder
 from farewell.sources.tables import read_stream
@@ -62,6 +64,7 @@ def stream_profile_merge(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    profile_path: str | None = None,
     since: datetime = settings.SINCE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -73,8 +76,15 @@ def stream_profile_merge(
     booking = read_stream(spark, data_dir, "booking", pace.files_per_batch)
     period = Period.after(since)
     events = activity.events(extracts.searches(search, period), extracts.bookings(booking, period))
-    measures = running_measures(read_stream(spark, data_dir, "person_meta"), extracts.with_rider(events))
-    return run_into_table(measures, f"{output_folder(spark, output_dir)}/live_profile", ("rider_id",), pace)
+    folder = output_folder(spark, output_dir)
+    if profile_path and VersionedTable.exists(spark, profile_path):
+        # A stream follows files, so a table with several versions of a rider is copied as it stands at the first start.
+        start = inputs.profile_table(spark, f"{folder}/starting_profile")
+        start.replace(inputs.read_profiles(spark, data_dir, profile_path), "start")
+        (profile_path,) = start.folders()
+    stored = read_stream(spark, data_dir, "person_meta", path=profile_path)
+    measures = running_measures(stored, extracts.with_rider(events))
+    return run_into_table(measures, f"{folder}/live_profile", ("rider_id",), pace)
 
 
 def running_measures(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -102,18 +112,21 @@ def stream_churn_scoring(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    profile_path: str | None = None,
     model_path: str | None = None,
+    model_options: ModelOptions = ModelOptions(),
     active_since: datetime = settings.ACTIVE_SINCE,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Score profile rows with the saved model as they arrive, and upsert them into ``<output_dir>/predictions``."""
-    model = inputs.read_saved_model(spark, data_dir, model_path)
+    model = inputs.read_saved_model(spark, data_dir, model_path, model_options)
     predictions = inputs.predictions_table(spark, f"{output_folder(spark, output_dir)}/predictions")
 
     def store(profiles: DataFrame, batch: str) -> None:
-        predictions.add(score_profiles(profiles, model, active_since), batch)
+        predictions.add(model.predict(eligible_inputs(profiles, active_since).distinct()), batch)
 
-    run_stream(read_stream(spark, data_dir, "person_meta", pace.files_per_batch), store, predictions.path, pace)
+    arriving = read_stream(spark, data_dir, "person_meta", pace.files_per_batch, profile_path)
+    run_stream(arriving, store, predictions.path, pace)
     return predictions.read()
 
 
@@ -131,25 +144,25 @@ def stream_lapse_alerts(
     folder = output_folder(spark, output_dir)
     spans = VersionedTable(spark, f"{folder}/ride_spans", changes.schema, _BY_SPAN)
     alerts = VersionedTable(spark, f"{folder}/alerts", ALERTS, _BY_SPAN)
+    clock = VersionedTable(spark, f"{folder}/clock", schema_of(now=TIME))
 
     def store(changed: DataFrame, batch: str) -> None:
-        store_stateful(spans, changed, batch)
-        now = _latest_time(spans.read())
+        # In time order, the spans that fall due lie in few row groups.
+        store_stateful(spans, changed.sortWithinPartitions("last_ride_date"), batch)
+        before = clock.read_before(batch)
+        clock.replace(before.union(spans.read_batch(batch).select("last_ride_date")).agg(F.max("now").alias("now")), batch)
+        now = clock.read().first().now
         if now:
-            before = _latest_time(spans.read_before(batch)) or now
-            alerts.add(_revised_alerts(spans.read(), spans.read_batch(batch), before, now), batch)
+            since = before.agg(F.max("now")).first()[0] or now
+            alerts.add(_revised_alerts(spans.read(), spans.read_batch(batch), since, now), batch)
 
     run_stream(changes, store, alerts.path, pace)
     return alerts.read().where("lapsed_at IS NOT NULL").drop("slot")
 
 
-def _latest_time(spans: DataFrame) -> datetime | None:
-    return spans.agg(F.max("last_ride_date")).first()[0]
-
-
 def _revised_alerts(spans: DataFrame, changed: DataFrame, before: datetime, now: datetime) -> DataFrame:
     """All rows of the riders who rode in this batch, or for whom 30 days ran out as it moved the clock."""
     fell_due = spans.where(Period.after(before - timelines.LAPSE, now - timelines.LAPSE).contains("last_ride_date"))
-    affected = spans.join(changed.union(fell_due).select("rider_id"), "rider_id", "left_semi")
+    affected = Lookup(changed.union(fell_due).select("rider_id").distinct()).join(spans, "rider_id", "left_semi")
     raised_at = F.when(timelines.has_lapsed(now), F.col("lapsed_at"))
     return timelines.with_lapses(affected).withColumn("lapsed_at", raised_at)

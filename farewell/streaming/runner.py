@@ -64,9 +64,9 @@ def store_stateful(table: VersionedTable, rows: DataFrame, batch: str) -> None:
 
 
 def run_into_table(stream: DataFrame, path: str, key: tuple[str, ...], pace: Pace) -> DataFrame:
-    """Upsert a stateful stream into the table at ``path``, or append it if there is no key, and return the table."""
+    """Upsert a stateful stream into the table at ``path``, and return the table."""
     table = VersionedTable(stream.sparkSession, path, stream.schema, key)
-    run_stream(stream, partial(store_stateful, table), path, pace, "update" if key else "append")
+    run_stream(stream, partial(store_stateful, table), path, pace)
     return table.read()
 
 

@@ -88,6 +88,32 @@ def test_an_alert_is_raised_by_the_clock_closed_by_a_return_and_withdrawn_by_a_l
     assert deliver("r1", "2025-01-20") == []
 
 
+def test_a_search_counts_once_and_moves_to_its_city_when_the_account_arrives(spark, tmp_path):
+    def run():
+        counts = demand.stream_hourly_searches(spark, str(tmp_path), f"{tmp_path}/output")
+        return sorted(counts.select("window_start", "city_id", "searches", "riders").collect())
+
+    searches = [{"id": f"s{day}", "rider_id": "r1", "created_at": at(f"2025-01-0{day} 10:30")} for day in (1, 2)]
+    write_tables(tmp_path, search_request=searches)
+    assert run() == [(search["created_at"], "unknown", 1, 1) for search in searches]
+    write_rows(tmp_path, "person", [{"id": "r1", "version": 1, "merchant_operating_city_id": "c1"}])
+    write_rows(tmp_path, "search_request", searches[:1])
+    with dying_before_publishing("hourly_searches/_applied/.*moves"):
+        run()
+    assert run() == [(search["created_at"], "c1", 1, 1) for search in searches]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_booking_that_turns_hot_after_the_start_is_split(spark, tmp_path):
+    ride = {"booking_id": "b1", "status": "COMPLETED", "created_at": at("2025-01-01")}
+    write_tables(tmp_path, booking=[{"id": "b1", "rider_id": "r1", "created_at": at("2025-01-01")}], ride=[ride])
+    demand.stream_ride_attribution(spark, str(tmp_path), f"{tmp_path}/output")
+    write_rows(tmp_path, "ride", [ride | {"chargeable_distance": float(metres)} for metres in range(600)])
+    attributed = demand.stream_ride_attribution(spark, str(tmp_path), f"{tmp_path}/output")
+    per_task = [count for _, count in attributed.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
+    assert sum(per_task) == 601 and max(per_task) < 200
+
+
 def test_a_standing_stream_takes_in_files_as_they_come(spark, tmp_path):
     def deliver(version):
         write_rows(tmp_path, "person", [{"id": "r1", "version": version, "created_at": at("2025-01-01")}])
