@@ -31,7 +31,8 @@ FURNITURE_WORDS = frozenset(
 )
 # A name such as "has-sidebar" or "category-social" describes the page, and not its own element.
 DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
-
+# A form is furniture, unless it has so much of the text that the whole page must be wrapped in it.
+WRAPPER_FORM_CHARS = 500
 WRAPPER_FORM_FACTOR = 10
 
 _MARKUP = re.compile(
@@ -73,15 +74,15 @@ def page_lines(page: str, region_gap: int) -> list[Line]:
         position, name = tag.end(), (tag["name"] or "").lower()
         if tag["closing"]:
             layout.close(name)
-        elif name in RAW_TEXT:
-            position = position if tag["attributes"].endswith("/") else _RAW_TEXT_END[name].search(page, position).start()
-        elif name:
+        elif name in RAW_TEXT and not tag["attributes"].endswith("/"):
+            position = _RAW_TEXT_END[name].search(page, position).start()
+        elif name and name not in RAW_TEXT:
             layout.open(name, tag["attributes"])
     layout.add_text(page[position:])
     layout.end_line()
-    # A form is furniture, except on sites that wrap a whole page in one.
-    in_forms, outside = (sum(len(line.text) for line in layout.lines if (line.rank < 0) == side) for side in (True, False))
-    is_wrapped = in_forms > WRAPPER_FORM_FACTOR * outside
+    in_forms = sum(len(line.text) for line in layout.lines if line.rank < 0)
+    outside = sum(len(line.text) for line in layout.lines) - in_forms
+    is_wrapped = in_forms > max(WRAPPER_FORM_CHARS, WRAPPER_FORM_FACTOR * outside)
     lines = []
     for number, line in enumerate(layout.lines):
         if line.rank >= 0 or is_wrapped:
@@ -118,7 +119,9 @@ class _Layout:
         self.fragments, self.link_characters = [], 0
 
     def open(self, name: str, attributes: str) -> None:
-        if name in BLOCKS:
+        if name == "br":
+            self.end_line()
+        elif name in BLOCKS:
             self.close("p")
         if name == "a" or name in ("dd", "dt", "li", "td", "th") and self.stack[-1].name == name:
             self.close(name)

@@ -18,7 +18,7 @@ CHATTER = f"<p>{prose(3, 300)}</p><p>Me too.</p>"
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>c",
-    "named": f'<div id="cookieBanner">{CHATTER}</div><div class="has-sidebar">{STORY}</div><div class=comments>{CHATTER}',
+    "named": f'<div id=cookieBar>{CHATTER}</div><div class="has-sidebar">{STORY}</div><div class=comments>{CHATTER}',
     "unnamed": f"<div>{MENU}</div><div>{prose(4, 9)}</div><div>{STORY}</div><div><p>{prose(5, 9)}<p>Imprint</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Offer</b><br>{prose(4, 9)}</table>",
     "a div per paragraph": "<div>Log in</div><div>" + "".join(f"<div>{b}</div>" for b in BLOCKS) + "</div>Imprint",
@@ -26,7 +26,7 @@ LAYOUTS = {
     "longer talk beside the article": f"<main><article>{STORY}</article><section>{CHATTER}</section></main>",
     "title in the article's header": "<article>" + STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</header>"),
     "all inside one form": f"<form action=/page><div>{MENU}</div><div>{STORY}</div></form>",
-    "scripts and hidden text": f'<title>t</title><script>a="<p>x"</SCRIPT><!-- <p>y -->{STORY}<p hidden>z<style>p{{}}',
+    "scripts, hidden text": f'<style>t</style><script>a="<p>x"</SCRIPT><!-- <p>y -->{STORY}<p hidden>z<br>z',
     "indented": f"<BODY>\n <DIV title='a>b'>\n{STORY}\n </DIV>\n</BODY>".replace("<p>", "\n  <P>\n   "),
 }
 
