@@ -6,7 +6,7 @@ An argument that groups several settings, such as a stream's pace, gives one opt
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import UTC, datetime
 from pathlib import Path
@@ -57,15 +57,15 @@ JOBS: dict[str, Job] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     if options.save_table and not options.jdbc_url:
         parser.error("--save-table needs --jdbc-url")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("farewell").setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     result = job(build_session(), **{parameter.name: _value(parameter, options) for parameter in _parameters(job)})
     if options.save_parquet:
         result.write.parquet(options.save_parquet)
@@ -77,10 +77,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farewell", description="Rider profiles and churn scoring. Times are UTC.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="farewell", description="Run one job. Times are UTC.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):

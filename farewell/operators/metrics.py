@@ -122,7 +122,8 @@ def cancellation_flags(cancellations: DataFrame) -> DataFrame:
     """The records that fall in some cancellation class, with a flag for each class."""
     source = F.col("source")
     classed = cancellations.where(source.isin(*(code for kind in CANCELLATION_CLASSES for code in kind.sources)))
-    return classed.select("booking_id", *(source.isin(*kind.sources).alias(kind.column) for kind in CANCELLATION_CLASSES))
+    flags = (source.isin(*kind.sources).alias(kind.column) for kind in CANCELLATION_CLASSES)
+    return classed.select("booking_id", *flags)
 
 
 def cancellations_per_booking(cancellations: DataFrame) -> DataFrame:

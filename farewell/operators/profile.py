@@ -55,11 +55,13 @@ def build_profiles(
 def bookings_with_outcomes(
     activity: Activity, by: Sequence[str] = metrics.BY_RIDER, census: Census | None = None
 ) -> DataFrame:
-    """``distinct_bookings`` with a flag for each cancellation class, and ``trips``: its ride sums by vehicle variant."""
+    """``distinct_bookings`` with a flag for each cancellation class, and ``trips``: its ride sums by variant."""
     # Unlisted variants share position 0, so no booking has more than ten sums.
     variant = F.array_position(F.lit(list(VARIANT_CODES.values())), F.col("vehicle_variant"))
     sums = activity.rides.groupBy("booking_id", F.zeroifnull(variant).alias("variant")).agg(
-        F.count("*").alias("rides"), F.sum("chargeable_distance").alias("distance"), F.sum(to_cents("total_fare")).alias("cents")
+        F.count("*").alias("rides"),
+        F.sum("chargeable_distance").alias("distance"),
+        F.sum(to_cents("total_fare")).alias("cents"),
     )
     outcomes = (
         sums.select("booking_id", F.struct("variant", "rides", "distance", "cents").alias("trip"))

@@ -94,9 +94,10 @@ def _narrowed(history: Activity, span: Period, remembered: Period) -> tuple[Data
     searches = with_rider(history.searches).where(span.contains("created_at"))
     in_span = span.contains("booking_created_at")
     bookings = with_rider(history.bookings).select("rider_id", "booking_id", "booking_created_at", "booking_status")
-    active = searches.select("rider_id").union(bookings.where(in_span).select("rider_id")).withColumn("active", F.lit(True))
+    active = searches.select("rider_id").union(bookings.where(in_span).select("rider_id"))
     members = Lookup(
-        active.unionByName(history.riders.select("rider_id", "registered_on"), allowMissingColumns=True)
+        active.withColumn("active", F.lit(True))
+        .unionByName(history.riders.select("rider_id", "registered_on"), allowMissingColumns=True)
         .groupBy("rider_id")
         .agg(F.max("registered_on").alias("registered_on"), F.bool_or("active").alias("active"))
         .where(F.col("active") | span.contains("registered_on"))

@@ -44,7 +44,7 @@ class Census:
         if is_small(self.rows):
             return []
         hashes = self.rows.select(F.array(*(F.xxhash64(*key) for key in self.keys)).alias("hashes"))
-        sample = hashes.sample(CENSUS_FRACTION, seed=0).select(F.posexplode("hashes")).select(F.struct("*").alias("key"))
+        sample = hashes.sample(CENSUS_FRACTION, seed=0).select(F.posexplode("hashes")).selectExpr("struct(*) AS key")
         tasks = len(self.keys) * _shuffle_partitions(self.rows)
         # No more keys than this can each fill their share of a task. The rollup's grand total sorts before them.
         most = math.floor(tasks / HOT_KEY_TASK_SHARE)

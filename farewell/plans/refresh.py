@@ -142,7 +142,8 @@ def refresh_due_profiles(
     start = covered.end or stored_until
     due = Period(start, max(start, window.end))
     has_work = due.start < due.end and series.is_pending(profiles, due)
-    unfinished = [period for period in series.applied_periods(profiles)[-1:] if period.end and str(period) not in logged]
+    latest = series.applied_periods(profiles)[-1:]
+    unfinished = [period for period in latest if period.end and str(period) not in logged]
     for period in unfinished:
         score_and_log(period)
     if has_work:

@@ -31,7 +31,8 @@ _COVERED = (
 
 
 def _run_sql(run_no: int, start: str, end: str) -> str:
-    known = f"SELECT rider_id FROM person_meta UNION SELECT rider_id FROM ({bounded_batch_sql(within(_COVERED[0], start))})"
+    earlier = bounded_batch_sql(within(_COVERED[0], start))
+    known = f"SELECT rider_id FROM person_meta UNION SELECT rider_id FROM ({earlier})"
     totals = {"searches": "total_searches", "bookings": "total_bookings", "rides": "total_rides_overall"}
     totals["early_rides"] = "rides_in_first_30_days"
     return f"""(

@@ -20,7 +20,11 @@ from farewell.session import output_folder
 
 
 def scoring_candidates(
-    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """The stored riders who registered or searched recently, with the columns that their features come from."""
 
@@ -31,7 +35,11 @@ def scoring_candidates(
 
 
 def churn_features(
-    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """The nine model inputs of every stored rider who can be scored, marking those who were recently active."""
     mark = features.is_candidate(active_since).alias("is_candidate")
@@ -39,14 +47,22 @@ def churn_features(
 
 
 def model_inputs(
-    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """Exactly the rows that scoring hands to the model: the nine inputs of the recently active riders."""
     return inputs.from_each_profile(spark, data_dir, profile_path, lambda rows: eligible_inputs(rows, active_since))
 
 
 def unscorable_riders(
-    spark: SparkSession, data_dir: str, *, profile_path: str | None = None, active_since: datetime = settings.ACTIVE_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profile_path: str | None = None,
+    active_since: datetime = settings.ACTIVE_SINCE,
 ) -> DataFrame:
     """The stored riders whom scoring leaves out: not recently active, without a ride, or with an infinite ratio."""
     return inputs.from_each_profile(spark, data_dir, profile_path, lambda rows: features.unscorable(rows, active_since))

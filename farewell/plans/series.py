@@ -81,8 +81,8 @@ def profile_daily_backfill(
     if pending:
         spanned = days[days.index(pending[0]) : days.index(pending[-1]) + 1]
         numbers = {number: day for number, day in enumerate(spanned) if day in pending}
-        batches = build_batches(inputs.read_history(spark, data_dir, Period(pending[0].start, pending[-1].end)), spanned)
-        wanted = batches.where(F.col("batch_no").isin(*numbers))
+        history = inputs.read_history(spark, data_dir, Period(pending[0].start, pending[-1].end))
+        wanted = build_batches(history, spanned).where(F.col("batch_no").isin(*numbers))
         _store_each(table, merge.profiles_after_each_batch(table.read(), wanted, merge.WHILE_NEW), numbers)
     return table.read()
 
@@ -104,15 +104,17 @@ def profile_rebuild(
     """
     folder = output_folder(spark, output_dir)
     if not coverage(inputs.profile_table(spark, f"{folder}/profile")).start:
-        profile_batch_series(spark, data_dir, folder, profile_path=profile_path, cancellations_since=cancellations_since)
+        profile_batch_series(
+            spark, data_dir, folder, profile_path=profile_path, cancellations_since=cancellations_since
+        )
     table = inputs.profile_table(spark, f"{folder}/profile")
     covered = coverage(table)
     if not covered.end:
         raise ValueError(f"{table.path} holds a batch without an end, which cannot be built again")
 
     booking = read_table(spark, data_dir, "booking")
-    spoiled = audits.late_changes(booking).where("needs_rebuild")
-    marked = Lookup(table.read().select("rider_id").join(spoiled.select("rider_id").distinct(), "rider_id", "left_semi"))
+    spoiled = audits.late_changes(booking).where("needs_rebuild").select("rider_id").distinct()
+    marked = Lookup(table.read().select("rider_id").join(spoiled, "rider_id", "left_semi"))
     settled = checkpoint(audits.in_final_state(marked.join(booking, "rider_id", "left_semi")))
     starting = inputs.read_profiles(spark, data_dir, profile_path).withColumn("is_stored", F.lit(True))
     starting = checkpoint(marked.rows.join(starting, "rider_id", "left"))
@@ -125,9 +127,10 @@ def profile_rebuild(
         batch = build_batches(history, [period], period, cancellations_since)
         return checkpoint(merge.merge_profiles(stored.to(PROFILE), batch, merge.AFTER_AN_EARLY_RIDE))
 
+    blank = starting.where(is_recountable).select("rider_id", "registered_on")
     recounted, merged = together(
         spark,
-        lambda: rebuild(starting.where(is_recountable).select("rider_id", "registered_on"), Period(end=covered.end), None),
+        lambda: rebuild(blank, Period(end=covered.end), None),
         lambda: rebuild(starting.where(~is_recountable), covered, cancellations_since),
     )
     table.add(merge.differing_profiles(table.read(), recounted.union(merged)))

@@ -152,9 +152,8 @@ def retrained_model_scoring(
         stacking.fit_stack(inputs.read_examples(spark, data_dir, profile_path), ensemble).save(model_path)
 
     def refresh() -> DataFrame:
-        merged = merge_profiles(
-            spark, data_dir, profile_path=profile_path, since=since, cancellations_since=cancellations_since, as_of=as_of
-        )
+        cutoffs = {"since": since, "cancellations_since": cancellations_since, "as_of": as_of}
+        merged = merge_profiles(spark, data_dir, profile_path=profile_path, **cutoffs)
         return checkpoint(features.model_inputs(features.candidates(merged, active_since)))
 
     _, eligible = together(spark, retrain, refresh)

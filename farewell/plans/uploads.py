@@ -23,7 +23,7 @@ _FILE_CONTENT = schema_of(file_name=TEXT, digest=COUNT)
 
 
 class UploadTables:
-    """The loader's tables: accepted ``records``, the ``quarantine``, the ``load_log`` of files, and ``refused`` files."""
+    """The loader's tables: accepted ``records``, the ``quarantine``, the ``load_log`` and the ``refused`` files."""
 
     def __init__(self, spark: SparkSession, folder: str, target: uploads.Target = uploads.KEY_FIGURES):
         self.target = target
@@ -90,7 +90,12 @@ def csv_reject_report(spark: SparkSession, data_dir: str, *, csv_path: str | Non
 
 
 def restore_csv_export(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, *, origin: str | None = None, columns: str | None = None
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    *,
+    origin: str | None = None,
+    columns: str | None = None,
 ) -> DataFrame:
     """Load exported CSV files, without loss, into ``<output_dir>/records``, by whatever columns their headers name.
 

@@ -66,7 +66,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     in_order = Window.partitionBy("file_name").orderBy("line_no")
     opening = (
         lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1)
-        .select("file_name", "line_no", F.row_number().over(in_order).alias("turn"), F.lead("line_no").over(in_order).alias("last"))
+        .withColumns({"turn": F.row_number().over(in_order), "last": F.lead("line_no").over(in_order)})
         .where("turn % 2 = 1")
     )
     spans = Lookup(opening.selectExpr("file_name", "line_no AS first", "explode(sequence(line_no, last)) AS line_no"))

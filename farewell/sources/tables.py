@@ -61,9 +61,10 @@ def _require_columns_in_every_file(spark: SparkSession, path: str, schema: T.Str
     defaults = {field: _ABSENT[field.dataType] for field in schema if field.dataType in _ABSENT}
     fields = [T.StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": value}) for f, value in defaults.items()]
     lacks = {field.name: f"{field.name} = {value}" for field, value in defaults.items()}
-    rows = _days_within(spark.read.schema(T.StructType(fields)).parquet(path), within).where(" OR ".join(lacks.values()))
+    rows = _days_within(spark.read.schema(T.StructType(fields)).parquet(path), within)
+    faulty = rows.where(" OR ".join(lacks.values()))
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in lacks.items())
-    complaint = rows.selectExpr(f"min(_metadata.file_path || ' lacks ' || concat_ws(', ', {names}))").first()[0]
+    complaint = faulty.selectExpr(f"min(_metadata.file_path || ' lacks ' || concat_ws(', ', {names}))").first()[0]
     if complaint:
         raise SchemaMismatch(complaint)
 

@@ -13,7 +13,8 @@ While writes only add rows, any reader can take the folder as it is. A write tha
 ``_revisions``, which other readers skip, and leaves a notice on which they fail. So they never count a row twice, nor
 take an old version for the current one.
 
-A table has one writer at a time. No earlier write is ever deleted: ``unused_folders`` tells a retention job what can go.
+A table has one writer at a time. No earlier write is ever deleted: ``unused_folders`` tells a retention job what
+can go.
 """
 
 from functools import reduce
@@ -190,7 +191,7 @@ class VersionedTable:
         by_parent: dict[str, list[str]] = {}
         for folder in folders:
             by_parent.setdefault(folder.rpartition("/commit=")[0], []).append(folder)
-        scans = (self.spark.read.load(paths, "parquet", with_commit, basePath=base) for base, paths in by_parent.items())
+        scans = (self.spark.read.load(by_parent[base], "parquet", with_commit, basePath=base) for base in by_parent)
         return reduce(DataFrame.union, scans)
 
     def _data_folders(self, parts: list[Commit]) -> list[str]:
@@ -212,8 +213,9 @@ class DailyTable(VersionedTable):
         supersedes = False
         if self._commits:
             stored = self._digests(self.read(), "ist_day").withColumnRenamed("digest", "stored")
+            compared = self._digests(rows, "ist_day").join(stored, "ist_day", "left")
             # One row per day of the calendar, however large the table is.
-            changed = self._digests(rows, "ist_day").join(stored, "ist_day", "left").where("!(digest <=> stored)").collect()
+            changed = compared.where("!(digest <=> stored)").collect()
             if not changed and batch is None:
                 return
             rows = rows.where(F.col("ist_day").isin([day.ist_day for day in changed]))

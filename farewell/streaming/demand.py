@@ -44,17 +44,11 @@ class HourlySearches:
 
     def move_riders(self, riders: DataFrame) -> None:
         """Take over the current accounts, and count again the hours of the riders whose city has changed."""
-        # Until the hours are stored under this name, a restart finds the same moves under it.
-        while (batch := f"moves-{sum(name.startswith('moves-') for name in self.hours.batches)}") in self.cities.batches:
-            moved = Lookup(self.cities.read_batch(batch).select("rider_id"))
-            self._count(moved.join(self.seen.read(), "rider_id", "left_semi"), batch)
+        self._count_moved()
         known = self.cities.read().withColumnRenamed("mocid", "known")
         moves = riders.select(CITIES.names).join(known, "rider_id", "full").where("!(mocid <=> known)")
-        if not self.seen.batches:
-            self.cities.add(moves)
-        elif not moves.isEmpty():
-            self.cities.add(moves, batch)
-            self.move_riders(riders)
+        self.cities.add(moves, self._next_moves() if self.seen.batches else None)
+        self._count_moved()
 
     def take_in(self, searches: DataFrame, batch: str) -> None:
         # In time order, the searches of an hour lie in few row groups.
@@ -63,14 +57,25 @@ class HourlySearches:
 
     def counts(self) -> DataFrame:
         hours = self.hours.read().select("window_start", F.inline("cities"))
-        return hours.select("city_id", "window_start", (F.col("window_start") + HOUR).alias("window_end"), "searches", "riders")
+        end = (F.col("window_start") + HOUR).alias("window_end")
+        return hours.select("city_id", "window_start", end, "searches", "riders")
+
+    def _next_moves(self) -> str:
+        """Until the hours too are stored under this name, a restart finds the moves under it."""
+        return f"moves-{sum(name.startswith('moves-') for name in self.hours.batches)}"
+
+    def _count_moved(self) -> None:
+        if (batch := self._next_moves()) in self.cities.batches:
+            moved = Lookup(self.cities.read_batch(batch).select("rider_id"))
+            self._count(moved.join(self.seen.read(), "rider_id", "left_semi"), batch)
 
     def _count(self, touched: DataFrame, batch: str) -> None:
         hours = Lookup(touched.select("window_start").distinct())
         first, last = hours.rows.agg(F.min("window_start"), F.max("window_start")).first()
         around = Period(first, last + HOUR).contains("window_start") if first else F.lit(False)
+        searches = hours.join(self.seen.read().where(around), "window_start", "left_semi")
         per_city = (
-            activity.with_city(hours.join(self.seen.read().where(around), "window_start", "left_semi"), self.cities.read())
+            activity.with_city(searches, self.cities.read())
             .select("window_start", "city_id", activity.search_and_searcher())
             .where("id IS NOT NULL")
             .distinct()
@@ -114,7 +119,8 @@ def stream_ride_attribution(
     riders = first_deliveries(extracts.with_rider(extracts.bookings(booking, period)).select("booking_id", "rider_id"))
     rides = extracts.completed_rides(ride, period).withColumnRenamed("created_at", "ride_created_at")
     folder = output_folder(spark, output_dir)
-    arrivals, attributed = (VersionedTable(spark, f"{folder}/{name}", ATTRIBUTED_RIDES) for name in ("arrivals", "attributed_rides"))
+    arrivals = VersionedTable(spark, f"{folder}/arrivals", ATTRIBUTED_RIDES)
+    attributed = VersionedTable(spark, f"{folder}/attributed_rides", ATTRIBUTED_RIDES)
 
     def pairs(with_rides: DataFrame, with_riders: DataFrame) -> DataFrame:
         known = extracts.with_rider(with_riders).select("booking_id", "rider_id")

@@ -150,7 +150,8 @@ def stream_lapse_alerts(
         # In time order, the spans that fall due lie in few row groups.
         store_stateful(spans, changed.sortWithinPartitions("last_ride_date"), batch)
         before = clock.read_before(batch)
-        clock.replace(before.union(spans.read_batch(batch).select("last_ride_date")).agg(F.max("now").alias("now")), batch)
+        times = before.union(spans.read_batch(batch).select("last_ride_date"))
+        clock.replace(times.agg(F.max("now").alias("now")), batch)
         now = clock.read().first().now
         if now:
             since = before.agg(F.max("now")).first()[0] or now

@@ -62,6 +62,6 @@ def foreign_session(spark):
 def as_if_huge(spark):
     """Send small tables down the paths of huge ones: nothing is broadcast or coalesced, and busy keys are salted."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    low_thresholds = mock.patch.multiple(skew, CENSUS_FRACTION=1.0, HOT_KEY_ROWS=5, HOT_KEY_TASK_SHARE=0.01, MAX_MEASURED_BYTES=-1)
-    with session_settings(spark, settings), low_thresholds:
+    limits = {"CENSUS_FRACTION": 1.0, "HOT_KEY_ROWS": 5, "HOT_KEY_TASK_SHARE": 0.01, "MAX_MEASURED_BYTES": -1}
+    with session_settings(spark, settings), mock.patch.multiple(skew, **limits):
         yield

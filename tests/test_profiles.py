@@ -111,7 +111,8 @@ def test_the_export_can_be_repeated_changed_and_resumed(spark, history, tmp_path
     assert spark.read.csv(f"{tmp_path}/profile_csv", header=True).count() == 5
     with dying_before_publishing("profile_csv/_applied"):
         profiles.rider_profile_build(spark, history, str(tmp_path), as_of=AS_OF)
-    assert by_rider(profiles.rider_profile_build(spark, history, str(tmp_path), as_of=AS_OF), "days_since_reg")["r3"] == 16
+    changed = profiles.rider_profile_build(spark, history, str(tmp_path), as_of=AS_OF)
+    assert by_rider(changed, "days_since_reg")["r3"] == 16
 
 
 def test_merge_rules_worked_out_by_hand(spark, history):

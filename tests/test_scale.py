@@ -96,10 +96,11 @@ def test_the_profile_reads_only_the_rows_and_columns_that_it_needs(spark, awkwar
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_on_huge_tables_the_profile_takes_one_census_and_scans_each_fact_table_once(spark, awkward_dir, plan_of):
-    with mock.patch.object(type(spark.range(0)), "sample", autospec=True, side_effect=lambda rows, *_, **__: rows) as census:
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as census:
         plan = plan_of(profiles.rider_profile(spark, awkward_dir))
     assert census.call_count == 1 and "_salt" in plan and "Broadcast" not in plan
-    assert sorted(re.findall(r"/(search_request|booking|ride)\.parquet\]", plan)) == ["booking", "ride", "search_request"]
+    assert [plan.count(f"/{table}.parquet]") for table in ("booking", "ride", "search_request")] == [1, 1, 1]
     assert not re.search("first_name|location_id|updated_at", plan)
 
 
@@ -125,7 +126,8 @@ def test_a_table_that_jobs_keep_is_scored_without_a_shuffle(spark, awkward_dir,
 @pytest.mark.usefixtures("as_if_huge")
 def test_every_hot_key_is_found_however_many_partitions_there_are(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_TASK_SHARE", 0.5)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 600, "spark.sql.adaptive.coalescePartitions.enabled": True}):
+    many = {"spark.sql.shuffle.partitions": 600, "spark.sql.adaptive.coalescePartitions.enabled": True}
+    with session_settings(spark, many):
         assert len(skew.hot_keys(spark.range(11_000).selectExpr("id % 1100 AS key"), ["key"])) == 1_100
 
 

@@ -102,7 +102,8 @@ def test_explanations_average_each_features_effect_over_all_orders(spark, tmp_pa
         own = dict(zip(names, riders[rider]))
         earlier = [order[: order.index(name)] for order in permutations({*names, name})]
         effect = np.mean([worth(own, [*others, name]) - worth(own, others) for others in earlier])
-        assert figures == pytest.approx([own.get(name, 0), neutral.get(name, 0), effect, worth(own, []), worth(own, names)])
+        expected = [own.get(name, 0), neutral.get(name, 0), effect, worth(own, []), worth(own, names)]
+        assert figures == pytest.approx(expected)
 
 
 def test_without_riders_there_is_nothing_to_explain(spark, empty_dir):
@@ -118,7 +119,8 @@ def test_a_missing_model_fails_the_run_before_anything_is_merged(spark, awkward_
 def test_scoring_again_leaves_the_same_predictions(spark, awkward_dir, tmp_path):
     scoring.churn_scoring(spark, awkward_dir, str(tmp_path))
     assert_same_rows(scoring.churn_scoring(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, CHURN_SCORES_SQL))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/predictions").drop("commit"), run_sql(awkward_dir, CHURN_SCORES_SQL))
+    plainly_read = spark.read.parquet(f"{tmp_path}/predictions").drop("commit")
+    assert_same_rows(plainly_read, run_sql(awkward_dir, CHURN_SCORES_SQL))
 
 
 def test_the_scheduled_run_restarts_between_merging_and_scoring(spark, awkward_dir, tmp_path):
@@ -164,7 +166,8 @@ def test_a_pickled_classifier_gets_its_own_columns(spark, tmp_path, with_probabi
 def test_text_labels_are_reproduced_once_the_one_for_leaving_is_named(spark, tmp_path):
     tables, path = write_tables(tmp_path, person_meta=PROFILES), pickle_a_rule(tmp_path / "m.pkl", True, "Yes", "No")
     scored = scoring.score_riders(spark, tables, model_path=path, model_options=ModelOptions(churn_label="Yes"))
-    assert by_rider(scored, "label", "churn_status", "probability") == {"on_split": ("No", 0, 0.5), "above": ("Yes", 1, 0.6)}
+    expected = {"on_split": ("No", 0, 0.5), "above": ("Yes", 1, 0.6)}
+    assert by_rider(scored, "label", "churn_status", "probability") == expected
     with pytest.raises(Exception, match="give a churn_label"):
         scoring.score_riders(spark, tables, model_path=path).collect()
 

@@ -1,5 +1,6 @@
 """Streams: arrival order, batch boundaries, crashes and restarts must not change where they end up."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from time import monotonic, sleep
@@ -110,7 +111,7 @@ def test_a_booking_that_turns_hot_after_the_start_is_split(spark, tmp_path):
     demand.stream_ride_attribution(spark, str(tmp_path), f"{tmp_path}/output")
     write_rows(tmp_path, "ride", [ride | {"chargeable_distance": float(metres)} for metres in range(600)])
     attributed = demand.stream_ride_attribution(spark, str(tmp_path), f"{tmp_path}/output")
-    per_task = [count for _, count in attributed.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
+    per_task = Counter(attributed.selectExpr("input_file_name()").collect()).values()
     assert sum(per_task) == 601 and max(per_task) < 200
 
 

@@ -140,7 +140,7 @@ def test_a_fit_that_runs_out_of_iterations_fails(spark, sample_dir, job):
 def test_the_learners_settings_are_the_callers(spark, sample_dir):
     stumps = learners.Ensemble(forest_trees=1, forest_depth=1, boosting_trees=1, boosting_depth=1)
     fitted = training.base_model_fit(spark, sample_dir, ensemble=stumps)
-    assert fitted.selectExpr("count(DISTINCT forest_probability)", "count(DISTINCT boosting_probability)").first() == (2, 2)
+    assert [fitted.select(f"{kind}_probability").distinct().count() for kind in ("forest", "boosting")] == [2, 2]
 
 
 def test_one_class_is_not_enough_to_learn_from(spark, tmp_path):

@@ -51,7 +51,8 @@ def test_a_cancellation_is_followed_by_the_next_strictly_later_ride(run):
         5,  c,        2024-12-01 18:30:00, CANCELLED
         6,  c,        2024-12-31 18:30:01, COMPLETED
     """
-    reasons = "booking_id, source \n 1, ByUser \n 1, ByUser \n 3, ByUser \n 5, ByMerchant \n 5, ByApplication \n 5, byuser"
+    sources = [("1", "ByUser"), ("1", "ByUser"), ("3", "ByUser"), ("5", "ByMerchant"), ("5", "ByApplication")]
+    reasons = [{"booking_id": booking_id, "source": source} for booking_id, source in [*sources, ("5", "byuser")]]
     assert run(reports.rebooking_after_cancellation, booking=booking, booking_cancellation_reason=reasons) == [
         ("app_or_merchant", date(2024, 12, 2), 1, 0, 0, 0),
         ("user", date(2024, 12, 1), 2, 1, 1, 1),
