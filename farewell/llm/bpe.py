@@ -102,7 +102,7 @@ class BacktrackingEncoder:
         self.compatible = Memo(self._is_compatible, MAX_REMEMBERED_PAIRS)
 
     def _is_compatible(self, pair: int) -> bool:
-        """Undo the merges on both sides of the border, latest first, and see if one across it would have come before."""
+        """Undo the merges at the border, latest first, and see whether one across it would have come before."""
         (left, right), deadline = divmod(pair, self.size), float("inf")
         while self.merge_ranks.get(left * self.size + right, deadline) >= deadline:
             if self.rank[left] > self.rank[right]:

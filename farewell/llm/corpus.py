@@ -62,7 +62,7 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     others = [column_named(name) for name in docs.columns if name != "text"]
     first = F.row_number().over(Window.partitionBy(key).orderBy(F.struct(*others).cast("string")))
     distinct = docs.withColumn(key, row_key(text_digest())).withColumn(rank, first).where(F.col(rank) == 1)
-    kept = verdicts.where("kept").select(row_key(F.col("text_sha256")).alias(key))
+    kept = verdicts.where("kept").select(row_key(F.col("text_sha256")).alias(key)).distinct()
     return distinct.join(kept, key, "left_semi").drop(key, rank)
 
 

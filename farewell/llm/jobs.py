@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a folder of tables, each with its production settings.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and ``pages`` (page_id, url,
-html). Every job reads its whole table and returns one row for each of its rows.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url,
+html) and ``files`` (doc_id, path, text). Every job reads its whole table and returns one row for each of its rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farewell.llm import bpe, exact_dedup, html_text, mixing, near_dedup, quality, secret_scan, token_counts, toxicity
 from farewell.llm.corpus import tokenizer_file
+from farewell.llm.licenses import scan_licenses
 from farewell.operators.skew import lookup_join
 from farewell.session import checkpoint
 from farewell.sources.files import folder_bytes
@@ -31,8 +32,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2, percent: int = 80) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
-    found = near_dedup.near_duplicates(read_corpus_table(spark, data_dir), near_dedup.Similarity(shingle_words, percent))
-    return found.drop("text_sha256")
+    similarity = near_dedup.Similarity(shingle_words, percent)
+    return near_dedup.near_duplicates(read_corpus_table(spark, data_dir), similarity).drop("text_sha256")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
@@ -53,7 +54,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets. ``base_sha256`` covers the known forms, and so does not depend on the model."""
+    """Where each document holds secrets, as ``kind:start:end``. The span of an assignment is its value.
+
+    ``base_sha256`` covers the known forms alone, and so does not depend on the model.
+    """
     docs = read_corpus_table(spark, data_dir)
     model = secret_scan.fit_randomness_model(secret_scan.bootstrap_samples(docs))
 
@@ -71,10 +75,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str, recipe: mixing.Recipe = TRAINING_MIX) -> DataFrame:
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that covers each file: from its own notice, or else from the nearest licence file above it."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "files"))
+
+
+def source_mix(spark: SparkSession, data_dir: str, seed: int = TRAINING_MIX.seed) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     sized = checkpoint(read_corpus_table(spark, data_dir).select("doc_id", "source", mixing.word_count().alias("size")))
-    mix = mixing.mix_sources(sized, recipe, F.col("size"))
+    mix = mixing.mix_sources(sized, TRAINING_MIX._replace(seed=seed), F.col("size"))
     row = F.struct("doc_id", "source", "size").alias("row")
     passes = mix.rows.groupBy(row).agg((F.max("pass_number") + 1).alias("passes"))
     counted = lookup_join(sized.select(row), passes, "row").select("row.*", "passes")
@@ -103,7 +112,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in words and in greedy word pieces, for budgeting before anything is encoded."""
     vocabulary = token_counts.load_vocabulary(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
-    return token_counts.count_tokens(read_corpus_table(spark, data_dir).select("doc_id", "text"), vocabulary).drop("text")
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return token_counts.count_tokens(docs, vocabulary).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,17 +58,14 @@ def scan_licenses(
         license.alias("license"), "match.similarity", origin.alias("origin"), F.col("path").alias("license_path")
     )
     folder = F.array_remove(matches(F.col("path"), "([^/]*+)/", 1), "")
-    stated = checkpoint(
-        scanned.drop("passages")
-        .join(best, "file", "left")
-        .select("doc_id", "path", "is_license_file", folder.alias("folder"), F.when(license.isNotNull(), own).alias("own"))
-    )
+    columns = {"folder": folder, "own": F.when(license.isNotNull(), own)}
+    stated = checkpoint(scanned.drop("passages").join(best, "file", "left").withColumns(columns).drop("file", "match"))
     resolved = Lookup(_inherited(stated)).join(stated, "folder")
     return resolved.withColumn("covering", F.coalesce("own", "inherited")).select("doc_id", "path", "covering.*")
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """Where a notice may be, wherever in the text: a line, a paragraph, all paragraphs with a cue, or a licence file."""
+    """What may be a notice, anywhere in a text: a line, a paragraph, all paragraphs with a cue, a licence file."""
 
     def with_cue(separator: str) -> Column:
         return F.filter(F.split(text, separator), lambda passage: passage.rlike(CUE))
@@ -109,7 +106,8 @@ def _similarities(passages: DataFrame, templates: Sequence[tuple[str, str]]) ->
         .withColumn("weight", F.col("tf") * idf)
         .withColumn("unit", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template"))))
     )
-    index = weighted.groupBy("term", "holders").agg(F.collect_list(F.struct("template", "license", "unit")).alias("uses"))
+    uses = F.collect_list(F.struct("template", "license", "unit"))
+    index = weighted.groupBy("term", "holders").agg(uses.alias("uses"))
 
     weight = F.col("tf") * idf
     shared = F.when(F.col("uses").isNotNull(), F.struct(weight.alias("weight"), "uses"))

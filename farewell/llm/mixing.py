@@ -89,26 +89,24 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     draws = checkpoint(docs.groupBy(source.alias("key"), draw.alias("draw")).agg(F.sum(size).alias("size")))
     plan, quotas, shards = _plan(docs.sparkSession, draws, recipe)
 
-    key, own, turn, block, dealt = (free_name(docs, name) for name in ("_key", "_plan", "_turn", "_block", "_shard"))
-    drawn = free_name(docs, "_draw")
-    plans = _with_last_draws(plan, draws).select(F.col("key").alias(key), F.struct("*").alias(own))
-    planned = docs.withColumns({key: source, drawn: draw}).join(F.broadcast(checkpoint(plans)), key)
-    of = F.col(own)
-    passes = of["whole_passes"] + F.when(F.col(drawn) <= of["last_draw"], 1).otherwise(0)
-    taken = planned.withColumn(turn, F.explode(F.slice(F.sequence(F.lit(0), passes), 1, passes.cast("int"))))
-
-    shuffled = F.xxhash64(drawn, turn)
-    pass_blocks = F.when(F.col(turn) < of["whole_passes"], of["pass_blocks"]).otherwise(of["last_blocks"])
-    placed = taken.withColumn(block, of["first_block"] + F.col(turn) * of["pass_blocks"] + F.pmod(shuffled, pass_blocks))
-    homes = _deal_blocks(docs.sparkSession, quotas, shards, recipe.seed).toDF(block, dealt)
-    rows = (
-        Lookup(homes).join(placed.drop(key, own), block, "inner")
-        .repartition(shards, dealt)
-        .sortWithinPartitions(dealt, F.xxhash64(shuffled))
-        .withColumns({"shard": F.col(dealt), "pass_number": F.col(turn).cast("int")})
-        .drop(drawn, turn, block, dealt)
+    passes = checkpoint(_with_last_draws(plan, draws))
+    homes = Lookup(_deal_blocks(docs.sparkSession, quotas, shards, recipe.seed))
+
+    # Packed into a struct, the caller's columns cannot clash with any of the working ones.
+    packed = docs.select(F.struct("*").alias("document"), source.alias("key"), draw.alias("draw"))
+    times = F.expr("int(whole_passes + if(draw <= last_draw, 1, 0))")
+    shuffled = F.xxhash64("draw", "pass_number")
+    block_in_pass = F.pmod(shuffled, F.expr("if(pass_number < whole_passes, pass_blocks, last_blocks)"))
+    taken = (
+        packed.join(F.broadcast(passes), "key")
+        .withColumn("pass_number", F.explode(F.slice(F.sequence(F.lit(0), times), 1, times)))
+        .withColumn("block", F.expr("first_block + pass_number * pass_blocks") + block_in_pass)
+        .select("document", "pass_number", "block", F.xxhash64(shuffled).alias("place"))
     )
-    return Mix(rows, plan.select(F.col("key.name").alias("source"), "source_size", "target"))
+    own = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "pass_number")]
+    rows = homes.join(taken, "block", "inner").repartition(shards, "shard").sortWithinPartitions("shard", "place")
+    sources = plan.select(F.col("key.name").alias("source"), "source_size", "target")
+    return Mix(rows.select(*own, "shard", "pass_number"), sources)
 
 
 def _plan(spark: SparkSession, draws: DataFrame, recipe: Recipe) -> tuple[DataFrame, np.ndarray, int]:

@@ -63,7 +63,8 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     measured = checkpoint(with_fields(texts, text_measures(text_or_empty())).drop("text"))
     ratios = {name: F.try_divide(signal.numerator, signal.denominator) for name, signal in fences.signals.items()}
     values = measured.select("group", *(ratio.alias(name) for name, ratio in ratios.items()))
-    sketches = quantile_sketch.sketch(values.unpivot("group", list(ratios), "signal", "value"), ["group", "signal"], "value")
+    values = values.unpivot("group", list(ratios), "signal", "value")
+    sketches = quantile_sketch.sketch(values, ["group", "signal"], "value")
 
     def name_if_outside(name: str) -> Column:
         limits = F.col("limits")[name]
@@ -86,7 +87,7 @@ def drop_low_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
 
 def group_limits(sketches: DataFrame, fences: Fences) -> DataFrame:
-    """For each ``group`` of the sketches, a map of ``limits`` by signal, from the narrowest scope that is large enough."""
+    """For each ``group``, a map of ``limits`` by signal, from the narrowest scope that is large enough."""
     scopes = F.explode(F.array(*(F.slice("group", 1, depth) for depth in range(len(fences.groups) + 1)))).alias("scope")
     merged = quantile_sketch.merge(sketches.select("*", scopes), ["scope", "signal"])
     quartiles = quantile_sketch.quantiles(merged, ["scope", "signal"], {"q1": 0.25, "q3": 0.75})

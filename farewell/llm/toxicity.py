@@ -155,16 +155,16 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> _Exampl
     graded = labels.where("doc_id IS NOT NULL AND grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(graded, training.max_examples)), "doc_id")
     # A text counts once, or the harmless words of a much copied insult would look like abuse.
-    sample = checkpoint(
-        labelled.groupBy(F.xxhash64("text").alias("key")).agg(F.min("text").alias("text"), F.max("grade").alias("grade"))
-    )
+    texts = labelled.groupBy(F.xxhash64("text").alias("key"))
+    sample = checkpoint(texts.agg(F.min("text").alias("text"), F.max("grade").alias("grade")))
     terms = _telling_terms(sample, training)
-    features = let(
-        _words(), lambda words: F.struct(_terms_among(words, terms).alias("terms"), _length_factor(words).alias("factor"))
-    )
+
+    def features(words: Column) -> Column:
+        return F.struct(_terms_among(words, terms).alias("terms"), _length_factor(words).alias("factor"))
+
+    described = checkpoint(with_fields(sample, let(_words(), features)).drop("text"))
     # Ids that are shared by several texts could otherwise exceed the bound.
-    table = with_fields(sample, features).drop("text")
-    table = checkpoint(table).orderBy("key").limit(training.max_examples).toArrow().combine_chunks()
+    table = described.orderBy("key").limit(training.max_examples).toArrow().combine_chunks()
     rows = pc.list_parent_indices(table["terms"]).to_numpy()
     columns = pc.index_in(pc.list_flatten(table["terms"]), pa.array(terms, pa.string())).to_numpy()
     return _Examples(terms, table["grade"].to_numpy(), rows, columns, table["factor"].to_numpy()[rows])
@@ -181,10 +181,11 @@ def _telling_terms(sample: DataFrame, training: Training) -> list[str]:
         expected = share * F.count("*")
         return (F.count_if(F.col("grade") > grade) - expected) / F.sqrt(expected * (1 - share))
 
+    strongest = F.array_max(F.array(*map(evidence, sorted(counts)[:-1])))
     ranked = (
         sample.select("grade", F.explode(F.array_distinct(let(_words(), _terms))).alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("documents"), F.array_max(F.array(*map(evidence, sorted(counts)[:-1]))).alias("evidence"))
+        .agg(F.count("*").alias("documents"), strongest.alias("evidence"))
         .where((F.col("documents") > 1) & (F.col("evidence") >= training.min_evidence))
         .orderBy(F.desc("evidence"), "term")
     )

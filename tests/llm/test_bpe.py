@@ -70,7 +70,8 @@ def test_merges_that_overlap_or_can_never_apply(seed):
 @each_tokenizer
 def test_odd_rows(spark, name):
     docs = with_clashes(documents(spark, ODD_ROWS), "token_ids decoded _fields")
-    found = bpe.encode_texts(docs, tokenizer_file(name), decode=True).select("doc_id", "token_ids", "decoded", "_fields")
+    encoded = bpe.encode_texts(docs, tokenizer_file(name), decode=True)
+    found = encoded.select("doc_id", "token_ids", "decoded", "_fields")
     assert in_order(found.collect()) == in_order((row[0], *expected(name, row[1]), "mine") for row in ODD_ROWS)
 
 

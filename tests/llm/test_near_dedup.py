@@ -59,7 +59,8 @@ def test_a_pair_right_at_the_limit_is_linked_and_one_just_below_is_not(spark):
     words = prose(1, 101).split()
     others = prose(2, 101).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:81])), (3, " ".join(others)), (4, " ".join(others[:80]))]
-    assert found(documents(spark, rows), 2) == [(1, 100, 1, True), (2, 80, 1, False), (3, 100, 3, True), (4, 79, 4, True)]
+    expected = [(1, 100, 1, True), (2, 80, 1, False), (3, 100, 3, True), (4, 79, 4, True)]
+    assert found(documents(spark, rows), 2) == expected
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -81,7 +82,7 @@ def test_components_of_more_links_than_one_task_takes(spark, monkeypatch):
     links = [(n, n + 1) for n in range(200) if n != 77] + [(1000, n) for n in range(1001, 1100)] + [(-1, -2), (-2, -1)]
     roots = dict(components.connected_components(spark.createDataFrame(links, "node long, root long")).collect())
     nodes = {node for link in links for node in link}
-    assert {node: {other for other in nodes if roots[other] == roots[node]} for node in nodes} == partition(nodes, links)
+    assert {one: {node for node in nodes if roots[node] == roots[one]} for one in nodes} == partition(nodes, links)
 
 
 def test_dropping_keeps_all_columns_of_one_row_per_group(spark):

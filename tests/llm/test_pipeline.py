@@ -43,7 +43,8 @@ def test_toxic_documents_go_and_clean_ones_stay(results, sample_dir):
 
 
 def test_each_text_stays_once(results):
-    assert sorted(row.text or "" for row in results["exact_dedup"]) == sorted({r.text or "" for r in results["toxicity"]})
+    before, after = ([row.text or "" for row in results[name]] for name in ("toxicity", "exact_dedup"))
+    assert sorted(after) == sorted(set(before))
 
 
 def test_one_document_of_each_group_of_near_copies_stays(results):

@@ -46,8 +46,8 @@ def test_merged_sketches_are_the_sketch_of_everything_and_keep_their_error(spark
     assert in_order(merged.collect()) == in_order(quantile_sketch.sketch(rows, [], "value").collect())
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     exact = np.quantile(rows.toArrow()["value"], list(shares.values()), method="inverted_cdf")
-    within_error = pytest.approx([5_000, *exact], rel=quantile_sketch.RELATIVE_ERROR, abs=2 * quantile_sketch.RESOLUTION)
-    assert list(quantile_sketch.quantiles(merged, [], shares).first()) == within_error
+    close = pytest.approx([5_000, *exact], rel=quantile_sketch.RELATIVE_ERROR, abs=2 * quantile_sketch.RESOLUTION)
+    assert list(quantile_sketch.quantiles(merged, [], shares).first()) == close
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -66,6 +66,7 @@ def test_the_job_drops_what_annotators_call_junk_and_keeps_the_rest(spark, large
     verdicts = jobs.quality_verdicts(spark, large_sample_dir)
     expected = in_order((row["doc_id"], *measures(row["text"])) for row in read_rows(large_sample_dir))
     assert in_order(verdicts.select("doc_id", *MEASURES).collect()) == expected
-    labelled = verdicts.where("NOT base_failed").join(jobs.read_corpus_table(spark, large_sample_dir, "labels"), "doc_id")
+    labels = jobs.read_corpus_table(spark, large_sample_dir, "labels")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = labelled.toArrow().to_pandas().groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.1

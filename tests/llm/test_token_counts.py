@@ -32,7 +32,7 @@ def counts(vocabulary, text):
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(beginnings=st.frozensets(spellings, min_size=1), continuations=st.frozensets(spellings, min_size=4), data=st.data())
+@given(st.frozensets(spellings, min_size=1), st.frozensets(spellings, min_size=4), st.data())
 def test_any_vocabulary_gives_the_greedy_count(beginnings, continuations, data):
     vocabulary = Vocabulary(beginnings, continuations)
     tail = st.lists(st.sampled_from(sorted(continuations)) | spellings, max_size=6)
