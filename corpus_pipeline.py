@@ -29,9 +29,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, as its source's target asks, in shuffled order. Null is a source like others."""
-    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    size = mixing.word_count("document.text")
-    return mixing.mix_sources(rows, jobs.TRAINING_MIX, size).rows.select("document.*")
+    # Packed, a column of the documents that is itself called "shard" passes through.
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    return mixing.mix_sources(rows, jobs.TRAINING_MIX, mixing.word_count("row.text")).rows.select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
