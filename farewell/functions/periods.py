@@ -22,7 +22,7 @@ class Period:
         return cls(cutoff + TICK, through + TICK if through else None)
 
     def contains(self, column: str) -> Column:
-        """A predicate on the bare column, which Parquet and JDBC scans can apply themselves."""
+        """A predicate on the bare column, which a database can apply itself. Parquet is pruned by day folders."""
         moment = F.col(column)
         inside = moment >= timestamp(self.start) if self.start else moment.isNotNull()
         return inside & (moment < timestamp(self.end)) if self.end else inside

@@ -4,19 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farewell.functions.periods import ALL_TIME, Period
-from farewell.schemas import COUNT, DAY_FOLDER, INT, MONEY, REAL, TABLES, TEXT, TIME
+from farewell.schemas import DAY_FOLDER, TABLES, TIME
 from farewell.session import concurrently
 from farewell.sources.files import is_folder
-
-# For each type, a value that no table holds, to stand for a column that a file does not have.
-_ABSENT = {
-    TEXT: "'\U0010ffff absent'",
-    TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
-    INT: "2147480123",
-    COUNT: "9223372036854770123L",
-    REAL: "1.2345678E308",
-    MONEY: "9999999999999876.54",
-}
+from farewell.sources.footers import incomplete_file
 
 
 class SchemaMismatch(ValueError):
@@ -41,36 +32,21 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType, within: P
     Times that were stored as instants are read as their UTC time of day. A table that is divided into day folders
     keeps that column, and the days that do not touch the period ``within`` are never opened.
     """
+
+    def chosen(scan: DataFrame) -> DataFrame:
+        is_divided = DAY_FOLDER in scan.columns
+        return scan.where(within.touches_ist_day(DAY_FOLDER)) if is_divided and within != ALL_TIME else scan
+
     rows = spark.read.parquet(path)
     instants = {field.name for field in rows.schema if isinstance(field.dataType, T.TimestampType)}
     found = [T.StructField(field.name, TIME) if field.name in instants else field for field in rows.schema]
     require_columns(T.StructType(found), schema, path)
-    if len(rows._jdf.inputFiles()) > 1:
-        _require_columns_in_every_file(spark, path, schema, within)
+    if len(rows._jdf.inputFiles()) > 1 and (complaint := incomplete_file(spark, path, schema, chosen)):
+        raise SchemaMismatch(complaint)
     if instants:
         rows = spark.read.schema(schema).parquet(path)
     columns = [*schema.names, DAY_FOLDER] if DAY_FOLDER in rows.columns else schema.names
-    return _days_within(rows if rows.columns == columns else rows.select(columns), within)
-
-
-def _require_columns_in_every_file(spark: SparkSession, path: str, schema: T.StructType, within: Period) -> None:
-    """Have the executors fill in a telltale default for any missing column, and search for it.
-
-    In a sound file the footer's statistics rule that value out, so none of its rows is read.
-    """
-    defaults = {field: _ABSENT[field.dataType] for field in schema if field.dataType in _ABSENT}
-    fields = [T.StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": value}) for f, value in defaults.items()]
-    lacks = {field.name: f"{field.name} = {value}" for field, value in defaults.items()}
-    rows = _days_within(spark.read.schema(T.StructType(fields)).parquet(path), within)
-    faulty = rows.where(" OR ".join(lacks.values()))
-    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in lacks.items())
-    complaint = faulty.selectExpr(f"min(_metadata.file_path || ' lacks ' || concat_ws(', ', {names}))").first()[0]
-    if complaint:
-        raise SchemaMismatch(complaint)
-
-
-def _days_within(rows: DataFrame, period: Period) -> DataFrame:
-    return rows.where(period.touches_ist_day(DAY_FOLDER)) if DAY_FOLDER in rows.columns and period != ALL_TIME else rows
+    return chosen(rows if rows.columns == columns else rows.select(columns))
 
 
 def table_path(data_dir: str, name: str) -> str:

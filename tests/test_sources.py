@@ -1,6 +1,8 @@
 """Reading Parquet, and writing and reading CSV."""
 
+import uuid
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from farewell.schemas import MONEY, REAL, TABLES, TEXT, TIME, schema_of
+from farewell.sources import footers
 from farewell.sources.csv_files import read_csv, read_lines, write_csv
 from farewell.sources.tables import SchemaMismatch, read_stream, read_table
 from tests.awkward import NAMES
@@ -33,14 +36,20 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, read):
         read(spark, str(tmp_path), "search_request")
 
 
-@pytest.mark.parametrize("column", TABLES["ride"].names)
-def test_one_later_file_without_a_column_fails_the_job(spark, tmp_path, column):
+@pytest.mark.parametrize("column", ["status", "total_fare", "created_at"])
+@pytest.mark.parametrize("only_spark_can_open_it", [False, True])
+def test_one_later_file_without_a_column_fails_the_job(spark, tmp_path, column, only_spark_can_open_it):
     write_rows(tmp_path, "ride", [{"booking_id": "b1"}])
     write_rows(tmp_path, "ride", [{"booking_id": "b2"}])
-    sound = read_table(spark, str(tmp_path), "ride").toArrow()
-    pq.write_table(sound.drop(column), tmp_path / "ride.parquet" / "part-9.parquet")
-    with pytest.raises(SchemaMismatch, match=f"part-9.parquet lacks {column}$"):
-        read_table(spark, str(tmp_path), "ride")
+    store = uuid.uuid4().hex
+    folder = f"viewfs://{store}/tables" if only_spark_can_open_it else str(tmp_path)
+    mount = {f"fs.viewfs.mounttable.{store}.link./tables": tmp_path.as_uri()}
+    with session_settings(spark, mount), mock.patch.object(footers, "_by_scanning", wraps=footers._by_scanning) as scan:
+        sound = read_table(spark, folder, "ride").toArrow()
+        pq.write_table(sound.drop(column), tmp_path / "ride.parquet" / "part-9.parquet")
+        with pytest.raises(SchemaMismatch, match=f"part-9.parquet lacks {column}$"):
+            read_table(spark, folder, "ride")
+    assert scan.called == only_spark_can_open_it
 
 
 @pytest.mark.usefixtures("foreign_session")
