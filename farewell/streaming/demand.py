@@ -10,7 +10,7 @@ from farewell import settings
 from farewell.functions.codes import is_completed
 from farewell.functions.measures import total
 from farewell.functions.periods import Period
-from farewell.functions.time import HOUR, first_open_day, ist_day, ist_hour_start
+from farewell.functions.time import HOUR, first_open_day, ist_day, ist_hour_start, slot
 from farewell.operators import activity, extracts, metrics
 from farewell.operators.skew import Lookup, lookup_join
 from farewell.plans import inputs
@@ -27,7 +27,8 @@ LEDGER = schema_of(**_DAY_TOTALS, late_rides=COUNT, latest_at=TIME)
 
 # An hour is one row, so that counting it again also drops a city that it no longer has.
 HOURS = schema_of(window_start=TIME, cities=T.ArrayType(schema_of(city_id=TEXT, searches=COUNT, riders=COUNT)))
-SEARCHES_SEEN = schema_of(window_start=TIME, rider_id=TEXT, bap_sr_id=TEXT)
+# Spark skips row groups by the statistics of a number, but not by those of a time without a zone.
+SEARCHES_SEEN = schema_of(hour_no=COUNT, window_start=TIME, rider_id=TEXT, bap_sr_id=TEXT)
 CITIES = schema_of(rider_id=TEXT, mocid=TEXT)
 
 _TRIP = {"ride_created_at": TIME, "vehicle_variant": TEXT, "total_fare": MONEY, "chargeable_distance": REAL}
@@ -52,7 +53,7 @@ class HourlySearches:
 
     def take_in(self, searches: DataFrame, batch: str) -> None:
         # In time order, the searches of an hour lie in few row groups.
-        store_stateful(self.seen, searches.sortWithinPartitions("window_start"), batch)
+        store_stateful(self.seen, searches.sortWithinPartitions("hour_no"), batch)
         self._count(self.seen.read_batch(batch), batch)
 
     def counts(self) -> DataFrame:
@@ -70,10 +71,9 @@ class HourlySearches:
             self._count(moved.join(self.seen.read(), "rider_id", "left_semi"), batch)
 
     def _count(self, touched: DataFrame, batch: str) -> None:
-        hours = Lookup(touched.select("window_start").distinct())
-        first, last = hours.rows.agg(F.min("window_start"), F.max("window_start")).first()
-        around = Period(first, last + HOUR).contains("window_start") if first else F.lit(False)
-        searches = hours.join(self.seen.read().where(around), "window_start", "left_semi")
+        hours = Lookup(touched.select("hour_no").distinct())
+        around = F.col("hour_no").between(*hours.rows.agg(F.min("hour_no"), F.max("hour_no")).first())
+        searches = hours.join(self.seen.read().where(around), "hour_no", "left_semi")
         per_city = (
             activity.with_city(searches, self.cities.read())
             .select("window_start", "city_id", activity.search_and_searcher())
@@ -96,8 +96,9 @@ def stream_hourly_searches(
     tables = HourlySearches(spark, output_folder(spark, output_dir))
     tables.move_riders(inputs.read_riders(spark, data_dir))
     searches = extracts.searches(read_stream(spark, data_dir, "search_request", pace.files_per_batch))
-    in_hours = searches.withColumn("window_start", ist_hour_start("created_at")).select(SEARCHES_SEEN.names)
-    run_stream(first_deliveries(in_hours), tables.take_in, tables.hours.path, pace, "append")
+    in_hours = searches.withColumn("window_start", ist_hour_start("created_at"))
+    numbered = in_hours.withColumn("hour_no", slot("window_start", HOUR)).select(SEARCHES_SEEN.names)
+    run_stream(first_deliveries(numbered), tables.take_in, tables.hours.path, pace, "append")
     return tables.counts()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farewell import settings
 from farewell.functions.codes import is_completed
 from farewell.functions.periods import Period
-from farewell.functions.time import elapsed_days
+from farewell.functions.time import elapsed_days, ist_day
 from farewell.models.saved import ModelOptions
 from farewell.operators import activity, extracts, timelines
 from farewell.operators.skew import Lookup
@@ -141,6 +141,8 @@ def stream_lapse_alerts(
     # Rows that are no one's ride still move the clock, as the spans of a null rider.
     rider = F.when(is_completed("booking_status"), F.col("rider_id"))
     changes = timelines.ride_spans(bookings.withColumn("rider_id", rider))
+    # Spark skips row groups by the statistics of a date, but not by those of a time without a zone.
+    changes = changes.withColumn("last_ride_day", ist_day("last_ride_date"))
     folder = output_folder(spark, output_dir)
     spans = VersionedTable(spark, f"{folder}/ride_spans", changes.schema, _BY_SPAN)
     alerts = VersionedTable(spark, f"{folder}/alerts", ALERTS, _BY_SPAN)
@@ -163,7 +165,8 @@ def stream_lapse_alerts(
 
 def _revised_alerts(spans: DataFrame, changed: DataFrame, before: datetime, now: datetime) -> DataFrame:
     """All rows of the riders who rode in this batch, or for whom 30 days ran out as it moved the clock."""
-    fell_due = spans.where(Period.after(before - timelines.LAPSE, now - timelines.LAPSE).contains("last_ride_date"))
+    due = Period.after(before - timelines.LAPSE, now - timelines.LAPSE)
+    fell_due = spans.where(due.touches_ist_day("last_ride_day") & due.contains("last_ride_date"))
     affected = Lookup(changed.union(fell_due).select("rider_id").distinct()).join(spans, "rider_id", "left_semi")
     raised_at = F.when(timelines.has_lapsed(now), F.col("lapsed_at"))
     return timelines.with_lapses(affected).withColumn("lapsed_at", raised_at)
