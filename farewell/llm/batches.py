@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from operator import length_hint
 from pathlib import Path
 from typing import NamedTuple
 from weakref import WeakSet
@@ -98,13 +99,17 @@ def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
 
 
 class Memo(dict):
-    """The results of a function by argument, forgotten whenever there are ``limit`` of them."""
+    """The results of a function by argument, forgotten whenever they would take more than about ``max_bytes``."""
 
-    def __init__(self, function: Callable, limit: int):
-        self.function, self.limit = function, limit
+    ENTRY_BYTES, BYTES_PER_CHARACTER = 100, 8
+
+    def __init__(self, function: Callable, max_bytes: int):
+        self.function, self.max_bytes, self.bytes = function, max_bytes, 0
 
     def __missing__(self, argument):
-        if len(self) >= self.limit:
+        if self.bytes > self.max_bytes:
             self.clear()
+            self.bytes = 0
+        self.bytes += self.ENTRY_BYTES + self.BYTES_PER_CHARACTER * length_hint(argument)
         result = self[argument] = self.function(argument)
         return result

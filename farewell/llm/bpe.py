@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 
 from farewell.llm.batches import Memo, offsets_of, strings, with_computed
 
-# With these bounds a worker's memos stay at about a hundred megabytes.
-MAX_REMEMBERED_PIECES = 400_000
-MAX_REMEMBERED_PAIRS = 300_000
+# What each worker may spend on remembering encoded pieces, and checked pairs of tokens.
+PIECE_MEMO_BYTES = 72 << 20
+PAIR_MEMO_BYTES = 32 << 20
 
 # How byte-level vocabularies cut a text unless their file gives a pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,7 +99,7 @@ class BacktrackingEncoder:
             self.automaton.add_word(spelling, (token, len(spelling) - 1))
         self.automaton.make_automaton()
         # The pair-compatibility table, filled as pairs turn up.
-        self.compatible = Memo(self._is_compatible, MAX_REMEMBERED_PAIRS)
+        self.compatible = Memo(self._is_compatible, PAIR_MEMO_BYTES)
 
     def _is_compatible(self, pair: int) -> bool:
         """Undo the merges at the border, latest first, and see whether one across it would have come before."""
@@ -147,7 +147,7 @@ class Tokenizer:
         model = definition["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self.pieces = Memo(lambda piece: array("i", encoder.encode(piece)).tobytes(), MAX_REMEMBERED_PIECES)
+        self.pieces = Memo(lambda piece: array("i", encoder.encode(piece)).tobytes(), PIECE_MEMO_BYTES)
         self.normalizers = [_normalizer(step) for step in _steps(definition["normalizer"], "normalizers")]
         self.pattern = _piece_pattern(definition)
         self.added = {token["content"]: token["id"] for token in definition["added_tokens"]}

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from farewell.llm.batches import Memo, offsets_of, split_words, with_computed
 from farewell.llm.bpe import token_bytes
 
-MAX_REMEMBERED_WORDS = 500_000
+# What each worker may spend on remembering the counts of words.
+WORD_MEMO_BYTES = 96 << 20
 
 _WORD_START, _CONTINUATION, _NOWHERE = 0, 1, -1
 
@@ -126,4 +127,4 @@ class LongestMatchAutomaton:
 
 @lru_cache(maxsize=1)
 def _counter(vocabulary: tuple) -> Memo:
-    return Memo(LongestMatchAutomaton(Vocabulary(*vocabulary)).count, MAX_REMEMBERED_WORDS)
+    return Memo(LongestMatchAutomaton(Vocabulary(*vocabulary)).count, WORD_MEMO_BYTES)

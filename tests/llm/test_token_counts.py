@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farewell.llm import jobs
+from farewell.llm.batches import Memo
 from farewell.llm.corpus import tokenizer_file
 from farewell.llm.token_counts import LongestMatchAutomaton, Vocabulary, count_tokens, load_vocabulary
 from tests.llm.support import ODD_ROWS, documents, in_order, read_rows, with_clashes, words_of
@@ -61,6 +62,12 @@ def test_odd_rows_and_an_empty_table(spark):
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
 
 
+def test_long_words_do_not_make_a_workers_memo_outgrow_its_budget():
+    memo = Memo(len, max_bytes=100_000)
+    assert [memo["x" * length] for length in range(5_000, 5_100)] == list(range(5_000, 5_100))
+    assert sum(map(len, memo)) < 100_000
+
+
 def test_a_vocabulary_that_marks_word_ends_is_refused():
     with pytest.raises(ValueError, match="start of a word"):
         load_vocabulary(tokenizer_file("word_bpe_49k.json"))
