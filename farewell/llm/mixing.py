@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewell.llm.batches import ship_library
-from farewell.llm.corpus import WORD, free_name, text_or_empty
+from farewell.llm.corpus import WORD, text_or_empty
 from farewell.operators.ranks import running_totals
 from farewell.operators.skew import Lookup
 from farewell.session import checkpoint
@@ -37,18 +37,20 @@ class Recipe(NamedTuple):
     """``weights`` maps sources to weights (0 if missing), or is a function of all sources by code point, null last.
 
     The mix has ``scale`` times the corpus's words, unless no source may give more without exceeding ``max_passes``.
+    A shard has about ``shard_words``, or more if there would otherwise be over ``max_shards`` of them.
     """
 
     weights: Weights
     scale: float = 1.0
     max_passes: float = 1.0
     shard_words: int = 4_000_000
+    max_shards: int = 200_000
     blocks_per_shard: int = 256
     seed: int = 0
 
 
 class Mix(NamedTuple):
-    # The documents, once for each time that they are taken, with ``shard`` and ``pass_number``, shards in order.
+    # The documents, once for each time that they are taken, with ``shard`` and ``pass_number``. A shard is a partition.
     rows: DataFrame
     # For each ``source``, its ``source_size`` and ``target`` in words.
     sources: DataFrame
@@ -104,7 +106,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
         .select("document", "pass_number", "block", F.xxhash64(shuffled).alias("place"))
     )
     own = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "pass_number")]
-    rows = homes.join(taken, "block", "inner").repartition(shards, "shard").sortWithinPartitions("shard", "place")
+    rows = homes.join(taken, "block", "inner").repartitionById(shards, "shard").sortWithinPartitions("place")
     sources = plan.select(F.col("key.name").alias("source"), "source_size", "target")
     return Mix(rows.select(*own, "shard", "pass_number"), sources)
 
@@ -118,7 +120,7 @@ def _plan(spark: SparkSession, draws: DataFrame, recipe: Recipe) -> tuple[DataFr
     weights = recipe.weights(names) if callable(recipe.weights) else [recipe.weights.get(name, 0) for name in names]
     targets = np.array(capped_targets(sizes.tolist(), weights, recipe.scale, recipe.max_passes), np.float64)
 
-    shards = max(1, math.ceil(targets.sum() / recipe.shard_words))
+    shards = min(max(1, math.ceil(targets.sum() / recipe.shard_words)), recipe.max_shards)
     block_words = max(1.0, targets.sum() / (shards * recipe.blocks_per_shard))
     whole_passes, remainders = np.divmod(targets, np.maximum(sizes, 1))
     pass_blocks, last_blocks = np.ceil(sizes / block_words), np.ceil(remainders / block_words)
@@ -165,7 +167,7 @@ def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tupl
 def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
     ship_library(spark)
     numbers = spark.range(0, shards, 1, min(shards, spark.sparkContext.defaultParallelism))
-    return numbers.mapInArrow(partial(_blocks_of_shards, quotas, shards, seed), "block long, shard long")
+    return numbers.mapInArrow(partial(_blocks_of_shards, quotas, shards, seed), "block long, shard int")
 
 
 def _blocks_of_shards(
@@ -182,4 +184,4 @@ def _blocks_of_shards(
             sources = np.arange(len(quotas)).repeat(counts)
             slots = np.arange(len(sources)) + (starts + counts - np.cumsum(counts))[sources]
             blocks = first_blocks[sources] + (slots * strides[sources] + shifts[sources]) % quotas[sources]
-            yield pa.record_batch({"block": blocks, "shard": np.full(len(blocks), shard)})
+            yield pa.record_batch({"block": blocks, "shard": np.full(len(blocks), shard, np.int32)})
