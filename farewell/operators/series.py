@@ -103,17 +103,18 @@ def _narrowed(history: Activity, span: Period, remembered: Period) -> tuple[Data
         .where(F.col("active") | span.contains("registered_on"))
         .drop("active")
     )
-    booking_ids = Lookup(bookings.where(in_span).select("booking_id").distinct())
+    booking_ids = Lookup(bookings.where(in_span).select("booking_id", F.lit(True).alias("is_current")).distinct())
+    own = members.join(bookings.where(Period(end=span.end).contains("booking_created_at")), "rider_id", "inner")
+    needed = in_span | is_completed("booking_status") & metrics.is_early("booking_created_at")
 
     if remembered.start != span.start:
         earlier = history.searches.where(Period(remembered.start, span.start).contains("created_at"))
         search_ids = Lookup(searches.select("bap_sr_id").distinct())
         searches = searches.unionByName(search_ids.join(earlier, "bap_sr_id", "left_semi"))
-    is_early = is_completed("booking_status") & metrics.is_early("booking_created_at")
-    own = members.join(bookings.where(Period(end=span.end).contains("booking_created_at")), "rider_id", "inner")
+        own, needed = booking_ids.join(own, "booking_id"), needed | F.col("is_current")
     return members.rows, history._replace(
         searches=searches,
-        bookings=own.where(remembered.contains("booking_created_at") | is_early),
+        bookings=own.where(needed),
         cancellations=booking_ids.join(history.cancellations, "booking_id", "left_semi"),
         rides=booking_ids.join(history.rides.drop("created_at"), "booking_id", "left_semi"),
     )
