@@ -17,6 +17,7 @@ CONTENT_RANKS = {"main": 1, "article": 2}
 ARTICLES = frozenset(CONTENT_RANKS)
 REGIONS = frozenset("center div section td".split())
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+STRUCTURED = PROSE | frozenset("dl figure li table".split())
 FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 BLOCKS = ARTICLES | REGIONS | PROSE | frozenset(
     "address aside body br caption dd details dl dt fieldset figcaption figure footer form header hr li nav ol "
@@ -52,9 +53,11 @@ class Line(NamedTuple):
     text: str
     # The highest of ``CONTENT_RANKS`` around the line, else 0, or -1 inside a form.
     rank: int
+    # Whether the text stands directly in a region, and not in a paragraph, heading or list.
+    is_loose: bool
 
 
-BLANK = Line("", -1)
+BLANK = Line("", -1, False)
 
 
 class _Element(NamedTuple):
@@ -83,10 +86,12 @@ def page_lines(page: str, region_gap: int) -> list[Line]:
     in_forms = sum(len(line.text) for line in layout.lines if line.rank < 0)
     outside = sum(len(line.text) for line in layout.lines) - in_forms
     is_wrapped = in_forms > max(WRAPPER_FORM_CHARS, WRAPPER_FORM_FACTOR * outside)
+    # The page's title starts a region, and belongs to the one that follows it.
+    borders = layout.borders if layout.title is None else layout.borders - {layout.title + 1} | {layout.title}
     lines = []
     for number, line in enumerate(layout.lines):
         if line.rank >= 0 or is_wrapped:
-            lines += [BLANK] * (region_gap if number in layout.borders else 0) + [line._replace(rank=max(line.rank, 0))]
+            lines += [BLANK] * (region_gap if number in borders else 0) + [line._replace(rank=max(line.rank, 0))]
     return lines
 
 
@@ -97,7 +102,8 @@ class _Layout:
         self.lines: list[Line] = []
         # The numbers of the lines before which a region starts or ends.
         self.borders: set[int] = set()
-        self.stack = [_Element("", False, False, False, False, 0)]
+        self.title: int | None = None
+        self.stack = [_Element("", False, 0, False, False, 0)]
         self.open_names: Counter[str] = Counter()
         self.fragments: list[str] = []
         self.link_characters = 0
@@ -115,7 +121,10 @@ class _Layout:
         text = " ".join("".join(self.fragments).split())
         # Outside paragraphs and headings, a line that is mostly links is a menu.
         if 3 * self.link_characters < 2 * (len(text) - text.count(" ")):
-            self.lines.append(Line(text, self.stack[-1].rank))
+            is_loose = not any(self.open_names[name] for name in STRUCTURED)
+            self.lines.append(Line(text, self.stack[-1].rank, is_loose))
+            if self.open_names["h1"] and self.title is None:
+                self.title = len(self.lines) - 1
         self.fragments, self.link_characters = [], 0
 
     def open(self, name: str, attributes: str) -> None:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from farewell.llm.batches import strings, with_computed
-from farewell.llm.html_lines import page_lines
+from farewell.llm.html_lines import Line, page_lines
 
 WINDOW_LINES = 3
 # A rise is a surge if it reaches this share of the page's highest block. Being relative, it suits short articles too.
@@ -45,9 +45,22 @@ def main_text(page: str, window: int = WINDOW_LINES, surge_share: float = SURGE_
     blocks = [through[min(start + window, len(lines))] - through[start] for start in range(len(lines))]
     surge = surge_share * max(blocks, default=0)
 
-    kept = []
+    surges = []
     for is_rise, stretch in groupby(zip(blocks, lines), key=lambda point: point[0] > 0):
         heights, between_dives = zip(*stretch)
         if is_rise and max(heights) >= surge:
-            kept += [line.text for line in between_dives if line.text]
-    return "\n".join(kept)
+            surges.append(_without_loose_ends([line for line in between_dives if line.text]))
+    # One long paragraph can surge as high as an article, but it dives again at once.
+    least = surge_share / 2 * max(map(_length, surges), default=0)
+    return "\n".join(line.text for stretch in surges if _length(stretch) >= least for line in stretch)
+
+
+def _length(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
+def _without_loose_ends(lines: list[Line]) -> list[Line]:
+    """A text that is set in paragraphs starts and ends with one. Loose text next to it is part of the page."""
+    structured = [at for at, line in enumerate(lines) if not line.is_loose or line.rank > 0]
+    core = lines[structured[0] : structured[-1] + 1] if structured else []
+    return core if 2 * _length(core) > _length(lines) else lines

@@ -20,6 +20,8 @@ LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>c",
     "named": f'<div id=cookieBar>{CHATTER}</div><div class="has-sidebar">{STORY}</div><div class=comments>{CHATTER}',
     "unnamed": f"<div>{MENU}</div><div>{prose(4, 9)}</div><div>{STORY}</div><div><p>{prose(5, 9)}<p>Imprint</div>",
+    "flat": f"<div>{prose(4, 9)}</div>{STORY}<div>{prose(5, 9)}</div>",
+    "title above the body": "<div>Log in</div>" + STORY.replace("</h1>", "</h1><div>") + "</div><p>Imprint",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Offer</b><br>{prose(4, 9)}</table>",
     "a div per paragraph": "<div>Log in</div><div>" + "".join(f"<div>{b}</div>" for b in BLOCKS) + "</div>Imprint",
     "interrupted": "<div>" + STORY.replace("<p>", "<div class='ad-slot'>Buy</div><form>Mail: <input></form><p>"),
@@ -42,6 +44,11 @@ def test_every_surge_is_kept_up_to_its_dive_and_a_low_rise_between_them_is_not()
     assert "Read more" in main_text(page, surge_share=0.05)
 
 
+def test_a_lone_long_remark_does_not_pass_for_a_part_of_a_long_article():
+    page = f"<div>{STORY * 4}</div><div><b>A reader</b><p>{prose(6, 70)}</div>"
+    assert main_text(page).split("\n") == BLOCKS * 4
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     page = "<p> un<b>bro</b>ken &amp;amp; 1 < 2 &lt;p&gt;\t&#x1F600;&nbsp;<a href=x>link</a><br>next</i></p>"
     assert main_text(page) == "unbroken &amp; 1 < 2 <p> 😀 link\nnext"
@@ -60,7 +67,7 @@ def test_endless_broken_markup_takes_linear_time(part):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    texts = {None: "", "": "", f"<nav>{MENU}</nav>": "", "no markup 😀": "no markup 😀", f"<p>{LONG_TEXT}": LONG_TEXT}
+    texts = {None: "", "": "", f"<nav>{MENU}</nav>": "", "plain 😀": "plain 😀", f"<p>{LONG_TEXT}": LONG_TEXT}
     pages = spark.createDataFrame([(None, page) for page in texts] * 2, "page_id long, html string")
     found = extract_main_text(with_clashes(pages, "text n_chars")).select("html", "text", "n_chars")
     assert in_order(found.collect()) == in_order([(page, text, len(text)) for page, text in texts.items()] * 2)
