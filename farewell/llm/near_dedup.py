@@ -98,10 +98,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     clusters = _candidate_clusters(prefixes, similarity)
     linked = _confirm(docs, prefixes.join(clusters, "node"), similarity)
 
-    placed = nodes.join(linked, "node", "left").selectExpr("fingerprint", "first_id", "coalesce(root, node) AS root")
-    placed = checkpoint(placed)
-    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(placed, names, "root").select("fingerprint", "component_id")
+    placed = checkpoint(nodes.select("node", "fingerprint", "first_id").join(linked, "node", "left"))
+    in_components = placed.where("root IS NOT NULL")
+    names = Lookup(in_components.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    named = names.join(in_components, "root").select("fingerprint", "component_id")
+    named = named.union(placed.where("root IS NULL").select("fingerprint", "first_id"))
     alone = signed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     return (
         lookup_join(worded.drop("signature"), named, "fingerprint")
@@ -169,29 +170,36 @@ def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"list": lists.ravel(), "node": batch["node"].to_numpy().repeat(planes.shape[2])})
 
 
-def _with_list_lengths(postings: DataFrame) -> DataFrame:
-    """Lists are counted where they are sorted, but for the few hot ones, which no single task should see."""
-    length = F.count("*").over(Window.partitionBy("list"))
+def _shared_lists(postings: DataFrame) -> DataFrame:
+    """The postings in lists of two nodes or more, each with its list's ``length`` and a hash of its nodes, ``group``.
+
+    Lists are summed up where they are sorted, but for the few hot ones, which no single task should see.
+    """
+    summaries = {"length": F.count("*"), "group": F.bit_xor(F.xxhash64("node"))}
     hot = hot_keys(postings, ["list"])
-    if not hot:
-        return postings.withColumn("length", length)
     is_hot = F.xxhash64("list").isin(hot)
-    hot_lengths = postings.where(is_hot).groupBy("list").agg(F.count("*").alias("length"))
-    in_hot_lists = postings.join(F.broadcast(hot_lengths), "list")
-    return postings.where(~is_hot).withColumn("length", length).unionByName(in_hot_lists)
+    summed = postings.where(~is_hot).withColumns({n: s.over(Window.partitionBy("list")) for n, s in summaries.items()})
+    if hot:
+        hot_lists = postings.where(is_hot).groupBy("list").agg(*(s.alias(name) for name, s in summaries.items()))
+        summed = summed.unionByName(postings.join(F.broadcast(hot_lists), "list"))
+    return summed.where("length > 1")
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that can reach the match threshold, each with the shared lists among its shortest ones."""
+    """The nodes that can reach the match threshold, each with the shared lists among its shortest ones.
+
+    Near copies share dozens of lists with the very same nodes, of which one is enough to merge.
+    """
     postings = nodes.select("node", "signature").mapInArrow(_post, "list long, node long")
+    # A task holds few postings of any one node, so gathering them before the shuffle would only sort them once more.
     shared = (
-        _with_list_lengths(postings)
-        .where("length > 1")
+        _shared_lists(postings)
+        .repartition("node")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("length", "list")).alias("lists"))
+        .agg(F.collect_list(F.struct("length", "group")).alias("lists"))
         .where(F.size("lists") >= similarity.min_collisions)
     )
-    prefix = F.slice(F.sort_array("lists"), 1, F.size("lists") - (similarity.min_collisions - 1))
+    prefix = F.array_distinct(F.slice(F.sort_array("lists"), 1, F.size("lists") - (similarity.min_collisions - 1)))
     sketch = F.substring("signature", 1, similarity.coordinates)
     described = nodes.select("node", "row", "n_shingles", sketch.alias("sketch"))
     return shared.select("node", prefix.alias("prefix")).join(described, "node")
@@ -200,7 +208,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidate_clusters(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = prefixes.select("node", "n_shingles", "sketch", F.inline("prefix"))
     members = postings.withColumn("blocks", F.ceil(F.col("length") / BLOCK_NODES)).drop("length")
-    return components_within_groups(members.withColumnRenamed("list", "group"), partial(_collision_test, similarity))
+    return components_within_groups(members, partial(_collision_test, similarity))
 
 
 def _collision_test(similarity: Similarity, tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -220,13 +228,14 @@ def _confirm(docs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
     def with_blocks(members: DataFrame) -> DataFrame:
         load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
-        return Lookup(members.groupBy("group").agg(F.ceil(load).alias("blocks"))).join(members, "group")
+        blocks = F.least(F.ceil(load), F.count("*"))
+        return Lookup(members.groupBy("group").agg(blocks.alias("blocks"))).join(members, "group")
 
     members = checkpoint(with_blocks(candidates.drop("sketch").withColumnRenamed("root", "group")))
     # A sprawling cluster is cheaper to check list by list, as that copies a text only once per list of its prefix.
     sprawls = F.col("blocks") > similarity.prefix_length
     if not members.where(sprawls).isEmpty():
-        lists = F.transform("prefix.list", lambda shared: F.xxhash64("group", shared))
+        lists = F.transform("prefix.group", lambda shared: F.xxhash64("group", shared))
         by_list = members.where(sprawls).drop("blocks").withColumn("group", F.explode(lists))
         members = members.where(~sprawls).unionByName(with_blocks(by_list))
     places = members.groupBy("row", "node").agg(F.collect_list(F.struct("group", "blocks")).alias("places"))
