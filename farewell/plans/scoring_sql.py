@@ -2,7 +2,6 @@
 
 from farewell.operators.features import FEATURES
 from farewell.plans.inputs_sql import ACTIVE_SINCE, RIDERS, days
-from farewell.plans.profiles_sql import MERGED_PROFILES_SQL
 
 _IS_RECENT = f"(registered_on > {ACTIVE_SINCE} OR last_search_date > {ACTIVE_SINCE}) IS TRUE"
 

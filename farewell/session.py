@@ -11,7 +11,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from farewell.sources.files import tentative_folder
+from farewell.sources.files import new_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
@@ -68,7 +68,8 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new place in the shared folder for a job's working files, which go when the ``with`` block ends."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    with tentative_folder(spark, path):
+    with new_folder(spark, path) as discard_afterwards:
+        discard_afterwards()
         yield path
 
 

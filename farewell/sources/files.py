@@ -13,15 +13,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 @contextmanager
-def tentative_folder(spark: SparkSession, path: str) -> Iterator[Callable[[], None]]:
-    """Let a block make a folder that does not exist yet, and remove it again unless the block calls what it is given.
+def new_folder(spark: SparkSession, path: str) -> Iterator[Callable[[], object]]:
+    """Let a block make a folder that does not exist yet. If it calls what it is given, the folder goes when it ends.
 
     The library removes nothing else.
     """
     file_system, location = _locate(spark, require_absent(spark, path))
     with ExitStack() as cleanup:
-        cleanup.callback(file_system.delete, location, True)
-        yield cleanup.pop_all
+        yield lambda: cleanup.callback(file_system.delete, location, True)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

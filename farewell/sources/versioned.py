@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farewell.sources.csv_files import read_csv, write_csv
-from farewell.sources.files import create_file, folder_bytes, is_folder, list_folder, tentative_folder
+from farewell.sources.files import create_file, folder_bytes, is_folder, list_folder, new_folder
 from farewell.sources.tables import empty_table, require_columns
 
 # With this many parts the newest are merged, which bounds the folders, and the versions of a key, on read.
@@ -143,12 +143,12 @@ class VersionedTable:
         is_revision = bool(self._folders) and (supersedes or not published.issuperset(self._folders))
         number = max(*published, *self._folders, 0) + 1
         folder = f"{self.path}/{_REVISIONS}/commit={number}" if is_revision else f"{self.path}/commit={number}"
-        with tentative_folder(self.spark, folder) as keep:
+        with new_folder(self.spark, folder) as discard:
             self._write(rows if rows.columns == self.schema.names else rows.select(*self.schema.names), folder)
             if extent == "part" and self._holds_nothing(folder):
                 extent = "empty"
+                discard()
             else:
-                keep()
                 self._folders[number] = folder
         if is_revision and extent != "empty" and 0 not in self._folders:
             create_file(self.spark, f"{self.path}/{_NOTICE}", b"Newer rows are under _revisions. See VersionedTable.")
