@@ -21,13 +21,22 @@ from farewell.llm.corpus import with_fields
 from farewell.session import shared_folder
 from farewell.sources.files import create_file
 
-SLICE_BYTES = 4 << 20
+# The arrays made from a slice can be fifty times its size.
+SLICE_BYTES = 512 << 10
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in every Python worker, also on executors that join later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in every Python worker, also on executors that join later.
+
+    Unless the session sets its own, this also lowers the size of Arrow batches. Those of whole texts would reach
+    Spark's default, and every task holds several outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(farewell.__file__).parent, io.BytesIO()
@@ -46,7 +55,7 @@ def with_computed(
     rows: DataFrame, column: str, compute: Callable[[pa.Array], dict[str, pa.Array]], fields: str
 ) -> DataFrame:
     """Add the ``fields`` that ``compute`` derives from slices of one column. No other column leaves the JVM."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from farewell.llm.batches import Memo, offsets_of, strings, with_computed
 
 # What each worker may spend on remembering encoded pieces, and checked pairs of tokens.
-PIECE_MEMO_BYTES = 72 << 20
-PAIR_MEMO_BYTES = 32 << 20
+PIECE_MEMO_BYTES = 56 << 20
+PAIR_MEMO_BYTES = 24 << 20
 
 # How byte-level vocabularies cut a text unless their file gives a pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewell.llm.batches import ship_library
+from farewell.llm.batches import prepare_workers
 from farewell.operators.skew import Lookup, lookup_join
 from farewell.session import checkpoint
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     constant factor whatever its diameter (Lacki, Mirrokni and Wlodarczyk, 2018). What is left once it is below
     ``MAX_TASK_LINKS`` is resolved in memory.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     links = checkpoint(links.where("node != root").select(*ends).distinct())
     if links.count() <= MAX_TASK_LINKS:

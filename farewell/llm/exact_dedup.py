@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewell.llm.batches import ship_library
+from farewell.llm.batches import prepare_workers
 from farewell.llm.corpus import keep_rows, text_or_empty
 from farewell.operators.skew import Lookup
 from farewell.session import checkpoint, scratch_folder
@@ -34,7 +34,7 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     towards ``group_size`` each time, and gets the same answer each time. A row without an id is kept only if no copy
     has one. A text larger than ``bucket_bytes`` gets a bucket to itself. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(
         doc_id.alias("id"),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewell.llm.batches import ship_library
+from farewell.llm.batches import prepare_workers
 from farewell.llm.corpus import WORD, text_or_empty
 from farewell.operators.ranks import running_totals
 from farewell.operators.skew import Lookup
@@ -165,7 +165,7 @@ def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tupl
 
 
 def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
-    ship_library(spark)
+    prepare_workers(spark)
     numbers = spark.range(0, shards, 1, min(shards, spark.sparkContext.defaultParallelism))
     return numbers.mapInArrow(partial(_blocks_of_shards, quotas, shards, seed), "block long, shard int")
 
