@@ -30,6 +30,8 @@ from farewell.session import checkpoint
 # Weights are set per source by hand or by rule, so their number is small. More are refused, not dropped.
 MAX_SOURCES = 100_000
 
+_BEFORE_THE_CUT = "coalesce(draw <= last_draw, false)"
+
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
 
@@ -91,12 +93,12 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     draws = checkpoint(docs.groupBy(source.alias("key"), draw.alias("draw")).agg(F.sum(size).alias("size")))
     plan, quotas, shards = _plan(docs.sparkSession, draws, recipe)
 
-    passes = checkpoint(_with_last_draws(plan, draws))
+    passes = checkpoint(_with_last_passes(plan, draws))
     homes = Lookup(_deal_blocks(docs.sparkSession, quotas, shards, recipe.seed))
 
     # Packed into a struct, the caller's columns cannot clash with any of the working ones.
     packed = docs.select(F.struct("*").alias("document"), source.alias("key"), draw.alias("draw"))
-    times = F.expr("int(whole_passes + if(draw <= last_draw, 1, 0))")
+    times = F.expr(f"int(whole_passes + int({_BEFORE_THE_CUT} != (draw <=> exception)))")
     shuffled = F.xxhash64("draw", "pass_number")
     block_in_pass = F.pmod(shuffled, F.expr("if(pass_number < whole_passes, pass_blocks, last_blocks)"))
     taken = (
@@ -140,11 +142,19 @@ def _plan(spark: SparkSession, draws: DataFrame, recipe: Recipe) -> tuple[DataFr
     return spark.createDataFrame(table).withColumn("key", F.struct("name")).drop("name"), quotas, shards
 
 
-def _with_last_draws(plan: DataFrame, draws: DataFrame) -> DataFrame:
-    """A last pass takes the documents whose middle lies within the remainder. No task sorts a whole source."""
+def _with_last_passes(plan: DataFrame, draws: DataFrame) -> DataFrame:
+    """Cut each last pass at the ``last_draw`` whose middle is within the remainder. No task sorts a whole source.
+
+    The cut may be off by half a long document. So the one whose size best makes up for that is an ``exception``.
+    """
     reached = running_totals(draws, ["key"], "draw", ["size"]).join(F.broadcast(plan), "key")
-    last = reached.where("size_through - size / 2 < remainder").groupBy("key").agg(F.max("draw").alias("last_draw"))
-    return plan.join(last, "key", "left")
+    within = reached.where("size_through - size / 2 < remainder").groupBy("key")
+    last = within.agg(F.max("draw").alias("last_draw"), F.sum("size").alias("reached"))
+    cut = checkpoint(plan.join(last, "key", "left").withColumn("gap", F.expr("remainder - zeroifnull(reached)")))
+    gap_left = F.expr(f"abs(gap + if({_BEFORE_THE_CUT}, size, -size))")
+    helpful = draws.join(F.broadcast(cut), "key").where(gap_left < F.abs("gap"))
+    best = helpful.groupBy("key").agg(F.min_by("draw", F.struct(gap_left, "draw")).alias("exception"))
+    return cut.join(best, "key", "left")
 
 
 def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

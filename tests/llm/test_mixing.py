@@ -88,4 +88,4 @@ def test_the_job_accounts_for_every_row(spark, sample_dir, tmp_path):
     sizes = [sum(row.size for row in group) for group in members]
     for group, size, target in zip(members, sizes, reshared(sizes, [3, 1, 2] * len(sources))):
         assert all((row.source_size, row.target) == (size, pytest.approx(target)) for row in group)
-        assert abs(sum(row.taken for row in group) - target) <= max(row.size for row in group) / 2
+        assert abs(sum(row.taken for row in group) - target) <= min(max(row.size for row in group) / 2, 0.05 * target)

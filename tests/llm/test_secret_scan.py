@@ -8,7 +8,7 @@ import pytest
 
 from farewell.llm import jobs
 from farewell.llm.secret_scan import bootstrap_samples, fit_randomness_model, scan_secrets
-from tests.llm.support import ODD_ROWS, documents, in_order, read_rows, runs_python, sha256, with_clashes
+from tests.llm.support import ODD_ROWS, documents, read_rows, runs_python, sha256, with_clashes
 
 PATTERNS = {
     "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
