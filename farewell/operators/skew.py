@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewell.functions.rows import column_named
-from farewell.session import checkpoint
+from farewell.session import compact_checkpoint
 
 # A key is hot if it has this many rows, and this share of what an average task gets.
 HOT_KEY_ROWS = 5_000
@@ -57,7 +57,7 @@ class Lookup:
     """A lookup that is computed once and measured, for where Spark's estimate of its size is far too high."""
 
     def __init__(self, rows: DataFrame):
-        self.rows = checkpoint(rows)
+        self.rows = compact_checkpoint(rows)
 
     @cached_property
     def bytes(self) -> int:

@@ -81,6 +81,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compact_checkpoint(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` with one file per core, for rows too few or narrow to fill one per shuffle partition."""
+    return checkpoint(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
