@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farewell.llm.batches import prepare_workers
 from farewell.operators.skew import Lookup, lookup_join
-from farewell.session import checkpoint
+from farewell.session import compact_checkpoint
 
 # What one task resolves in about a hundred megabytes.
 MAX_TASK_LINKS = 1_000_000
@@ -28,20 +28,21 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     """
     prepare_workers(links.sparkSession)
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    links = checkpoint(links.where("node != root").select(*ends).distinct())
+    links = compact_checkpoint(links.where("node != root").select(*ends).distinct())
     if links.count() <= MAX_TASK_LINKS:
-        return checkpoint(links.coalesce(1).mapInArrow(_resolve_in_memory, "node long, root long"))
+        return compact_checkpoint(links.coalesce(1).mapInArrow(_resolve_in_memory, "node long, root long"))
 
     def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("id"))
 
     both_ways = links.union(links.select("root", "node"))
     first = F.min(F.least(drawn("node"), drawn("root")))["id"]
-    leaders = checkpoint(both_ways.groupBy("node").agg(first.alias("leader")))
+    leaders = compact_checkpoint(both_ways.groupBy("node").agg(first.alias("leader")))
     for _ in ("node", "root"):
         links = lookup_join(links, leaders, "node").selectExpr("root AS node", "leader AS root")
     roots = connected_components(links, seed + 1).withColumnRenamed("node", "leader")
-    return checkpoint(lookup_join(leaders, roots, "leader").selectExpr("node", "coalesce(root, leader) AS root"))
+    rooted = lookup_join(leaders, roots, "leader")
+    return compact_checkpoint(rooted.selectExpr("node", "coalesce(root, leader) AS root"))
 
 
 def _resolve_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from farewell.llm.batches import split_words, with_computed
 from farewell.llm.components import components_within_groups
 from farewell.llm.corpus import keep_rows, row_key, text_digest
 from farewell.operators.skew import Lookup, hot_keys, lookup_join
-from farewell.session import checkpoint
+from farewell.session import checkpoint, compact_checkpoint
 
 # A block is what a task compares with one other block.
 BLOCK_NODES = 512
@@ -85,7 +85,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     )
     signed = checkpoint(signed.drop("text"))
     worded = signed.where("n_shingles > 0")
-    nodes = checkpoint(
+    nodes = _settle(
         worded.groupBy("fingerprint", "n_shingles")
         .agg(
             F.min("doc_id").alias("first_id"),
@@ -94,11 +94,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    prefixes = checkpoint(_prefixes(nodes, similarity))
+    prefixes = _settle(_prefixes(nodes, similarity))
     clusters = _candidate_clusters(prefixes, similarity)
     linked = _confirm(docs, prefixes.join(clusters, "node"), similarity)
 
-    placed = checkpoint(nodes.select("node", "fingerprint", "first_id").join(linked, "node", "left"))
+    placed = compact_checkpoint(nodes.select("node", "fingerprint", "first_id").join(linked, "node", "left"))
     in_components = placed.where("root IS NOT NULL")
     names = Lookup(in_components.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = names.join(in_components, "root").select("fingerprint", "component_id")
@@ -129,6 +129,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
+def _settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint, and free the shuffle files that led there now, instead of at some later garbage collection."""
+    settled = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return settled
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a permutation in which every bit depends on every other."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -178,7 +185,9 @@ def _shared_lists(postings: DataFrame) -> DataFrame:
     summaries = {"length": F.count("*"), "group": F.bit_xor(F.xxhash64("node"))}
     hot = hot_keys(postings, ["list"])
     is_hot = F.xxhash64("list").isin(hot)
-    summed = postings.where(~is_hot).withColumns({n: s.over(Window.partitionBy("list")) for n, s in summaries.items()})
+    # Left to itself, the window would hash the nodes first, and send the hashes through the shuffle as well.
+    by_list = postings.where(~is_hot).repartition("list")
+    summed = by_list.withColumns({name: s.over(Window.partitionBy("list")) for name, s in summaries.items()})
     if hot:
         hot_lists = postings.where(is_hot).groupBy("list").agg(*(s.alias(name) for name, s in summaries.items()))
         summed = summed.unionByName(postings.join(F.broadcast(hot_lists), "list"))
@@ -231,7 +240,7 @@ def _confirm(docs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         blocks = F.least(F.ceil(load), F.count("*"))
         return Lookup(members.groupBy("group").agg(blocks.alias("blocks"))).join(members, "group")
 
-    members = checkpoint(with_blocks(candidates.drop("sketch").withColumnRenamed("root", "group")))
+    members = compact_checkpoint(with_blocks(candidates.drop("sketch").withColumnRenamed("root", "group")))
     # A sprawling cluster is cheaper to check list by list, as that copies a text only once per list of its prefix.
     sprawls = F.col("blocks") > similarity.prefix_length
     if not members.where(sprawls).isEmpty():
