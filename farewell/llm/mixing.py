@@ -25,7 +25,7 @@ from farewell.llm.batches import prepare_workers
 from farewell.llm.corpus import WORD, text_or_empty
 from farewell.operators.ranks import running_totals
 from farewell.operators.skew import Lookup
-from farewell.session import checkpoint
+from farewell.session import compact_checkpoint
 
 # Weights are set per source by hand or by rule, so their number is small. More are refused, not dropped.
 MAX_SOURCES = 100_000
@@ -90,10 +90,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     # Wrapped in a struct, a null source joins like any other.
     source = F.struct(F.col("source").cast("string").alias("name"))
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", size)
-    draws = checkpoint(docs.groupBy(source.alias("key"), draw.alias("draw")).agg(F.sum(size).alias("size")))
+    draws = compact_checkpoint(docs.groupBy(source.alias("key"), draw.alias("draw")).agg(F.sum(size).alias("size")))
     plan, quotas, shards = _plan(docs.sparkSession, draws, recipe)
 
-    passes = checkpoint(_with_last_passes(plan, draws))
+    passes = compact_checkpoint(_with_last_passes(plan, draws))
     homes = Lookup(_deal_blocks(docs.sparkSession, quotas, shards, recipe.seed))
 
     # Packed into a struct, the caller's columns cannot clash with any of the working ones.
@@ -150,7 +150,7 @@ def _with_last_passes(plan: DataFrame, draws: DataFrame) -> DataFrame:
     reached = running_totals(draws, ["key"], "draw", ["size"]).join(F.broadcast(plan), "key")
     within = reached.where("size_through - size / 2 < remainder").groupBy("key")
     last = within.agg(F.max("draw").alias("last_draw"), F.sum("size").alias("reached"))
-    cut = checkpoint(plan.join(last, "key", "left").withColumn("gap", F.expr("remainder - zeroifnull(reached)")))
+    cut = compact_checkpoint(plan.join(last, "key", "left").selectExpr("*", "remainder - zeroifnull(reached) AS gap"))
     gap_left = F.expr(f"abs(gap + if({_BEFORE_THE_CUT}, size, -size))")
     helpful = draws.join(F.broadcast(cut), "key").where(gap_left < F.abs("gap"))
     best = helpful.groupBy("key").agg(F.min_by("draw", F.struct(gap_left, "draw")).alias("exception"))

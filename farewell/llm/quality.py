@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farewell.llm import quantile_sketch
 from farewell.llm.corpus import WORD, keep_rows, let, matches, text_digest, text_or_empty, with_fields
 from farewell.operators.skew import Lookup
-from farewell.session import checkpoint
+from farewell.session import checkpoint, compact_checkpoint
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -72,7 +72,7 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
-        Lookup(group_limits(checkpoint(sketches), fences))
+        Lookup(group_limits(compact_checkpoint(sketches), fences))
         .join(measured, "group")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
         .withColumn("outliers", F.array_compact(F.array(*map(name_if_outside, ratios))))

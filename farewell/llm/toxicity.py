@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewell.llm.corpus import bounded_sample, let, matches, text_or_empty, with_fields
-from farewell.session import checkpoint
+from farewell.session import compact_checkpoint
 
 TOKEN = r"[\p{L}\p{N}]+"
 # A longer word also counts as its first letters, which covers forms of it that no example had.
@@ -156,13 +156,13 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> _Exampl
     labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(graded, training.max_examples)), "doc_id")
     # A text counts once, or the harmless words of a much copied insult would look like abuse.
     texts = labelled.groupBy(F.xxhash64("text").alias("key"))
-    sample = checkpoint(texts.agg(F.min("text").alias("text"), F.max("grade").alias("grade")))
+    sample = compact_checkpoint(texts.agg(F.min("text").alias("text"), F.max("grade").alias("grade")))
     terms = _telling_terms(sample, training)
 
     def features(words: Column) -> Column:
         return F.struct(_terms_among(words, terms).alias("terms"), _length_factor(words).alias("factor"))
 
-    described = checkpoint(with_fields(sample, let(_words(), features)).drop("text"))
+    described = compact_checkpoint(with_fields(sample, let(_words(), features)).drop("text"))
     # Ids that are shared by several texts could otherwise exceed the bound.
     table = described.orderBy("key").limit(training.max_examples).toArrow().combine_chunks()
     rows = pc.list_parent_indices(table["terms"]).to_numpy()
