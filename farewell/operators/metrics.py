@@ -15,7 +15,7 @@ from farewell.functions.periods import Period
 from farewell.functions.rows import names_where
 from farewell.functions.time import elapsed_days
 from farewell.operators.extracts import with_rider
-from farewell.operators.skew import Census, lookup_join
+from farewell.operators.skew import Census, is_small, lookup_join
 from farewell.schemas import BOOKING_GAP, CANCELLATION_COUNTS, EARLY_RIDES
 
 BY_RIDER = ("rider_id",)
@@ -110,8 +110,11 @@ def bookings_with(
 ) -> DataFrame:
     """``distinct_bookings`` with figures that are already summed per booking id.
 
-    The join comes first: it leaves a booking's rows together, so collapsing them needs no shuffle of its own.
+    A join that shuffles comes first: it leaves a booking's rows together, so collapsing them needs no shuffle of its
+    own. So does one that drops rows. Any other comes last, which keeps the figures out of the aggregate.
     """
+    if how == "left" and is_small(per_booking):
+        return lookup_join(distinct_bookings(bookings, by), per_booking, "booking_id")
     figures = [name for name in per_booking.columns if name != "booking_id"]
     needed = dict.fromkeys(["rider_id", *by, "booking_id", "booking_created_at", "booking_status"])
     joined = lookup_join(with_rider(bookings).select(*needed), per_booking, "booking_id", how, census)
