@@ -17,7 +17,7 @@ from farewell.session import checkpoint
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(md|rst|txt))?$"
 # A passage without one of these is no notice.
-CUE = r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|redistribut|permission"
+CUE = r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|redistribut|permission|cc0 1"
 MIN_SIMILARITY = 0.5
 # The SPDX term for a licence that is there, but is not recognized.
 UNRECOGNIZED = "NOASSERTION"
