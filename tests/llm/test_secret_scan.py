@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from string import ascii_letters, digits
 
 import pytest
@@ -75,6 +76,14 @@ def test_a_random_string_that_a_form_found_is_reported_once(spark, model):
     assert secrets == [("random", 0, 20), ("assign", 27, 47)]
 
 
+def test_a_long_list_of_checksums_takes_linear_time(spark, model):
+    text = "\n".join(sha256(str(n))[:32] for n in range(100_000))
+    started = time.monotonic()
+    assert spans(documents(spark, [(1, text)]), model) == [(text, known_forms(text))]
+    # Comparing every two findings takes several minutes.
+    assert time.monotonic() - started < 60
+
+
 def test_an_empty_corpus_gives_a_model_that_adds_nothing(spark):
     blank = fit_randomness_model(bootstrap_samples(documents(spark, [])))
     assert spans(documents(spark, []), blank) == []
