@@ -35,6 +35,8 @@ DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 # A form is furniture, unless it has so much of the text that the whole page must be wrapped in it.
 WRAPPER_FORM_CHARS = 500
 WRAPPER_FORM_FACTOR = 10
+# Wrappers lie inside each other and so are of similar size, while a masthead has less than this share of their text.
+WRAPPER_SHARE = 0.1
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))"""
@@ -67,11 +69,30 @@ class _Element(NamedTuple):
     in_prose: bool
     in_link: bool
     first_line: int
+    # How many elements, and how many characters outside links, came before it, hidden ones included.
+    number: int
+    first_character: int
 
 
 def page_lines(page: str, region_gap: int) -> list[Line]:
     """The lines of a page, with ``region_gap`` blank ones around an article or a region of several blocks."""
-    layout, position = _Layout(), 0
+    layout = _lay_out(page, wrappers=set())
+    if wrappers := layout.misnamed_wrappers():
+        layout = _lay_out(page, wrappers)
+    in_forms = sum(len(line.text) for line in layout.lines if line.rank < 0)
+    outside = sum(len(line.text) for line in layout.lines) - in_forms
+    is_wrapped = in_forms > max(WRAPPER_FORM_CHARS, WRAPPER_FORM_FACTOR * outside)
+    # The page's title starts a region, and belongs to the one that follows it.
+    borders = layout.borders if layout.title is None else layout.borders - {layout.title + 1} | {layout.title}
+    lines = []
+    for number, line in enumerate(layout.lines):
+        if line.rank >= 0 or is_wrapped:
+            lines += [BLANK] * (region_gap if number in borders else 0) + [line._replace(rank=max(line.rank, 0))]
+    return lines
+
+
+def _lay_out(page: str, wrappers: set[int]) -> "_Layout":
+    layout, position = _Layout(wrappers), 0
     while tag := _MARKUP.search(page, position):
         layout.add_text(page[position : tag.start()])
         position, name = tag.end(), (tag["name"] or "").lower()
@@ -83,33 +104,30 @@ def page_lines(page: str, region_gap: int) -> list[Line]:
             layout.open(name, tag["attributes"])
     layout.add_text(page[position:])
     layout.end_line()
-    in_forms = sum(len(line.text) for line in layout.lines if line.rank < 0)
-    outside = sum(len(line.text) for line in layout.lines) - in_forms
-    is_wrapped = in_forms > max(WRAPPER_FORM_CHARS, WRAPPER_FORM_FACTOR * outside)
-    # The page's title starts a region, and belongs to the one that follows it.
-    borders = layout.borders if layout.title is None else layout.borders - {layout.title + 1} | {layout.title}
-    lines = []
-    for number, line in enumerate(layout.lines):
-        if line.rank >= 0 or is_wrapped:
-            lines += [BLANK] * (region_gap if number in borders else 0) + [line._replace(rank=max(line.rank, 0))]
-    return lines
+    return layout
 
 
 class _Layout:
     """Follows the open elements as leniently as a browser: stray end tags are ignored, and missing ones implied."""
 
-    def __init__(self):
+    def __init__(self, wrappers: set[int]):
+        # The numbers of the elements whose names are not to be believed.
+        self.wrappers = wrappers
+        # By number, the characters in each hidden element that holds a landmark: a title, or the page's main part.
+        self.hidden_sizes: dict[int, int] = {}
+        self.elements = self.characters = self.last_landmark = 0
         self.lines: list[Line] = []
         # The numbers of the lines before which a region starts or ends.
         self.borders: set[int] = set()
         self.title: int | None = None
-        self.stack = [_Element("", False, 0, False, False, 0)]
+        self.stack = [_Element("", False, 0, False, False, 0, 0, 0)]
         self.open_names: Counter[str] = Counter()
         self.fragments: list[str] = []
         self.link_characters = 0
 
     def add_text(self, source: str) -> None:
         parent = self.stack[-1]
+        self.characters += 0 if parent.in_link else len(source.strip())
         if source and not parent.hidden:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
             self.fragments.append(text)
@@ -138,14 +156,19 @@ class _Layout:
             return
         parent = self.stack[-1]
         self.open_names[name] += 1
+        self.elements += 1
+        if name in ("h1", "main"):
+            self.last_landmark = self.elements
         self.stack.append(
             _Element(
                 name,
-                parent.hidden or _is_furniture(name, attributes, parent.rank > 0),
+                parent.hidden or _is_furniture(name, attributes, parent.rank > 0, self.elements in self.wrappers),
                 -1 if name == "form" else max(parent.rank, CONTENT_RANKS.get(name, -1)),
                 parent.in_prose or name in PROSE,
                 parent.in_link or name == "a" and "href" in attributes.lower(),
                 len(self.lines),
+                self.elements,
+                self.characters,
             )
         )
         if name in ARTICLES and not self.stack[-1].hidden:
@@ -160,14 +183,32 @@ class _Layout:
                 return
             element = self.stack.pop()
             self.open_names[element.name] -= 1
+            self._measure(element)
             size = len(self.lines) - element.first_line
             if size > 0 and element.name in ARTICLES or size > 1 and element.name in REGIONS and element.rank <= 0:
                 self.borders |= {element.first_line, len(self.lines)}
             if element.name == name:
                 return
 
+    def misnamed_wrappers(self) -> set[int]:
+        """The elements that took the article with them for a name such as "sidebar-layout" or "comments-open".
+
+        That has happened if neither a title nor an article is left, and they hold a landmark and more text than is.
+        """
+        if self.title is not None or any(line.rank == CONTENT_RANKS["article"] for line in self.lines):
+            return set()
+        for unclosed in self.stack:
+            self._measure(unclosed)
+        left = sum(len(line.text) for line in self.lines)
+        least = max(left, WRAPPER_SHARE * max(self.hidden_sizes.values(), default=0))
+        return {number for number, size in self.hidden_sizes.items() if size > least}
+
+    def _measure(self, element: _Element) -> None:
+        if element.hidden and element.number <= self.last_landmark:
+            self.hidden_sizes[element.number] = self.characters - element.first_character
+
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(name: str, attributes: str, in_article: bool, is_wrapper: bool) -> bool:
     """A header is furniture on the page, but holds the title inside an article."""
     if name in FURNITURE or name == "header" and not in_article:
         return True
@@ -177,7 +218,7 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         key = key.lower()
         if key == "hidden" or key == "style" and _INVISIBLE.search(value):
             return True
-        for label in value.split() if key in ("class", "id", "role") else ():
+        for label in value.split() if key in ("class", "id", "role") and not is_wrapper else ():
             words = {part.lower() for part in _NAME_PART.findall(label)}
             if not words & DESCRIPTIVE_WORDS and (words & FURNITURE_WORDS or "header" in words and not in_article):
                 return True

@@ -28,6 +28,9 @@ LAYOUTS = {
     "longer talk beside the article": f"<main><article>{STORY}</article><section>{CHATTER}</section></main>",
     "title in the article's header": "<article>" + STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</header>"),
     "all inside one form": f"<form action=/page><div>{MENU}</div><div>{STORY}</div></form>",
+    "misnamed wrapper": f"<div id=masthead><h1>Site</h1></div><div class=sidebar-layout>{STORY}<div id=side>{CHATTER}",
+    "misnamed article": f"<div id=nav-shut><article class=comments-open>{STORY}</article><div id=comments>{CHATTER}",
+    "talk with a title": f"<div>{STORY}</div><div id=comments><article><h1>Replies</h1>{CHATTER}</article></div>",
     "scripts, hidden text": f'<style>t</style><script>a="<p>x"</SCRIPT><!-- <p>y -->{STORY}<p hidden>z<br>z',
     "indented": f"<BODY>\n <DIV title='a>b'>\n{STORY}\n </DIV>\n</BODY>".replace("<p>", "\n  <P>\n   "),
 }
