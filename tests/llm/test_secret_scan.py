@@ -23,6 +23,11 @@ TEXTS = [
     f"secret:AKIA{'7' * 24} AKIA{'A' * 15} AKIAAKIA{'B' * 12}",
     " ".join(f"passwd={n:0{1 + n % 30}x}" for n in range(3_000)),
 ]
+HARMLESS = """
+    AbstractSingletonProxyFactoryBean QWidgetWindowPrivateHelper kCFStringEncodingUTF16 x86_64-unknown-linux-gnu
+    com/example/project/src/main/java /usr/local/lib/python3/site-packages application/x-www-form-urlencoded
+    2024-01-15_backup_final_v2 Donaudampfschifffahrtsgesellschaft
+""".split() + [sign * 40 for sign in "+/_-"]
 WORDS = "get set user account request handler factory config manager service buffer index value reader session".split()
 
 
@@ -90,10 +95,11 @@ def test_an_empty_corpus_gives_a_model_that_adds_nothing(spark):
     assert spans(documents(spark, [(1, "q8ZxK2mWv9Jt4RbY7nLc")]), blank) == [("q8ZxK2mWv9Jt4RbY7nLc", [])]
 
 
-def test_a_model_of_the_corpus_alone_finds_keys_that_no_form_knows(spark, sample_dir):
+def test_a_model_of_the_corpus_alone_finds_keys_that_no_form_knows_and_no_names_or_rules(spark, sample_dir):
     model = fit_randomness_model(bootstrap_samples(jobs.read_corpus_table(spark, sample_dir)))
     keys = [sample for sample, is_random in labelled_samples(2, 100) if is_random]
-    assert all(secrets for _, secrets in spans(documents(spark, enumerate(keys)), model))
+    found = spans(documents(spark, enumerate(keys + HARMLESS)), model)
+    assert {text for text, secrets in found if secrets} == set(keys)
 
 
 def test_the_job_finds_the_samples_secrets_and_none_of_its_long_words(spark, large_sample_dir):
