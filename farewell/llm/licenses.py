@@ -19,6 +19,10 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|\.lesser)?(\.(md|
 # A passage without one of these is no notice.
 CUE = r"(?i)licen[cs]|copyright|rights\W+reserved|public\W+domain|redistribut|permission|cc0 1"
 MIN_SIMILARITY = 0.5
+# A file states its own licence before those of what it bundles, so the first passage that is this similar decides.
+SURE_SIMILARITY = 0.85
+# How many paragraphs with a cue the first of several licences may span.
+OPENING_PARAGRAPHS = 8
 # The SPDX term for a licence that is there, but is not recognized.
 UNRECOGNIZED = "NOASSERTION"
 
@@ -33,7 +37,8 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and one of its wordings. The origin is ``notice``, ``license_file`` or
     ``inherited``, and ``license_path`` is the file that says so; all are null where nothing does. A licence file like
-    no template is ``NOASSERTION``, and hides those above it. Ties go to the first licence, and then path, by name.
+    no template is ``NOASSERTION``, and hides those above it. Of several licences that one text clearly states, the
+    first counts. Other ties go to the first licence, and then path, by name.
 
     A null or empty text has no notice, and a null path no folder. Repeated rows get the same answer. Other columns
     are ignored.
@@ -50,7 +55,9 @@ def scan_licenses(
     )
     passages = scanned.select("file", F.posexplode("passages").alias("passage", "text"))
     found = _similarities(passages, templates).where(F.col("similarity") >= min_similarity)
-    best = found.groupBy("file").agg(_best("license", "similarity").alias("match"))
+    is_sure = F.col("similarity") >= SURE_SIMILARITY
+    first_sure = (~is_sure, F.when(is_sure, F.col("passage")))
+    best = found.groupBy("file").agg(_best("license", "similarity", ahead=first_sure).alias("match"))
 
     license = F.coalesce("match.license", F.when(F.col("is_license_file"), UNRECOGNIZED))
     origin = F.when(F.col("is_license_file"), "license_file").otherwise("notice")
@@ -65,16 +72,21 @@ def scan_licenses(
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What may be a notice, anywhere in a text: a line, a paragraph, all paragraphs with a cue, a licence file."""
+    """What may be a notice, anywhere in a text, in order of start and then longest first.
 
-    def with_cue(separator: str) -> Column:
-        return F.filter(F.split(text, separator), lambda passage: passage.rlike(CUE))
+    That is a licence file, all paragraphs with a cue, the first few of them, each of them, and each of their lines.
+    """
+
+    def with_cue(whole: Column, separator: str) -> Column:
+        return F.filter(F.split(whole, separator), lambda passage: passage.rlike(CUE))
 
     def gather(paragraphs: Column) -> Column:
-        wholes = F.array(F.array_join(paragraphs, "\n"), F.when(is_license_file, text))
-        return F.array_distinct(F.concat(with_cue("\n"), paragraphs, F.array_compact(wholes)))
+        runs = [paragraphs, *(F.slice(paragraphs, 1, length) for length in range(OPENING_PARAGRAPHS, 1, -1))]
+        openings = F.array(F.when(is_license_file, text), *(F.array_join(run, "\n") for run in runs))
+        parts = F.transform(paragraphs, lambda paragraph: F.array_prepend(with_cue(paragraph, "\n"), paragraph))
+        return F.array_distinct(F.concat(F.array_compact(openings), F.flatten(parts)))
 
-    return let(with_cue(_PARAGRAPH_BREAK), gather)
+    return let(with_cue(text, _PARAGRAPH_BREAK), gather)
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -123,9 +135,9 @@ def _similarities(passages: DataFrame, templates: Sequence[tuple[str, str]]) ->
     )
 
 
-def _best(*columns: str) -> Column:
-    """The most similar finding, where any licence goes before a mere reservation of rights."""
-    order = F.struct(F.col("license") == RESERVED, -F.zeroifnull("similarity"), *columns)
+def _best(*columns: str, ahead: Sequence[Column] = ()) -> Column:
+    """The most similar finding of those that sort ``ahead``. Any licence goes before a mere reservation of rights."""
+    order = F.struct(F.col("license") == RESERVED, *ahead, -F.zeroifnull("similarity"), *columns)
     return F.min_by(F.struct(*columns), order)
 
 

@@ -78,13 +78,14 @@ def test_every_template_is_recognized_as_its_own_licence(spark):
     assert all(row.license == row.path for row in scan(spark, TEMPLATES).collect())
 
 
-def test_a_whole_licence_outweighs_its_single_clauses_and_the_licences_that_it_mentions(spark):
+def test_a_whole_licence_outweighs_its_single_clauses_and_the_licences_that_it_mentions_or_bundles(spark):
     def in_paragraphs(license):
         whole = max((text for name, text in TEMPLATES if name == license), key=len)
         return "Copyright 2020 Example Org\n\n" + re.sub(r"(?<=[.:]) ", "\n\n", whole).replace("holder", "owner")
 
     texts = {license: in_paragraphs(license) for license in ("BSD-2-Clause", "BSD-3-Clause")}
     texts["MPL-2.0"] = "Mozilla Public License Version 2.0\n===\nor\nthe GNU Lesser General Public License, Version 2.1"
+    texts["BSD-3-Clause"] += f"\n\nBundled parts:\n\n{MIT}\n{LGPL_HEADER}\nSPDX-License-Identifier: GPL-3.0"
     texts["CC0-1.0"] = f"Legal Code\n\nCC0 1.0 Universal\n\n{prose(1)}"
     found = scan(spark, [(f"{license}/LICENSE", text) for license, text in texts.items()])
     assert dict(found.select("path", "license").collect()) == {f"{license}/LICENSE": license for license in texts}
