@@ -54,7 +54,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, as ``kind:start:end``. The span of an assignment is its value.
+    """Where each document holds secrets, as ``kind:start:end``. An assignment spans keyword and value.
 
     ``base_sha256`` covers the known forms alone, and so does not depend on the model.
     """

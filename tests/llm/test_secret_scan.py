@@ -33,7 +33,7 @@ WORDS = "get set user account request handler factory config manager service buf
 
 def known_forms(text):
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -78,7 +78,17 @@ def test_held_out_random_strings_are_told_from_identifiers(spark, model):
 def test_a_random_string_that_a_form_found_is_reported_once(spark, model):
     key = "q8ZxK2mWv9Jt4RbY7nLc"
     ((_, secrets),) = spans(documents(spark, [(1, f"{key} token={key}")]), model)
-    assert secrets == [("random", 0, 20), ("assign", 27, 47)]
+    assert secrets == [("random", 0, 20), ("assign", 21, 47)]
+
+
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_the_length_of_its_value(spark, tmp_path):
+    rows = [(1, "😀 Password = 'abcdef' secret=abcde"), (2, f"token:{'0a' * 12}"), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(map(tuple, jobs.secret_findings(spark, str(tmp_path)).collect())) == [
+        (1, 1, 0, 0, sha256("assign:2:20"), "assign:2:20"),
+        (2, 1, 0, 1, sha256("assign:0:30,hex:6:30"), "assign:0:30,hex:6:30"),
+        (3, 0, 0, 0, sha256(""), ""),
+    ]
 
 
 def test_a_long_list_of_checksums_takes_linear_time(spark, model):
