@@ -5,18 +5,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewell.llm.batches import prepare_workers
 from farewell.operators.skew import Lookup, lookup_join
-from farewell.session import compact_checkpoint
+from farewell.session import compact_checkpoint, scratch_folder
 
 # What one task resolves in about a hundred megabytes.
 MAX_TASK_LINKS = 1_000_000
 
-# Given the rows of a tile, a test of whether the row at one position is linked to those at some others.
-LinkTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Whether the rows at some positions are linked to the row at one other, or each to a partner of its own.
+PairTest = Callable[[int | np.ndarray, np.ndarray], np.ndarray]
+# Given the rows of whole tiles, the test of their pairs.
+LinkTest = Callable[[pa.RecordBatch], PairTest]
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
@@ -26,9 +29,17 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     constant factor whatever its diameter (Lacki, Mirrokni and Wlodarczyk, 2018). What is left once it is below
     ``MAX_TASK_LINKS`` is resolved in memory.
     """
-    prepare_workers(links.sparkSession)
+    spark = links.sparkSession
+    prepare_workers(spark)
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    links = compact_checkpoint(links.where("node != root").select(*ends).distinct())
+    links = links.where("node != root").select(*ends).distinct()
+    # A checkpoint would inherit Spark's estimate of its size, whose digits multiply with the joins of every step.
+    with scratch_folder(spark) as folder:
+        links.coalesce(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/links")
+        return _contract(spark.read.schema(links.schema).parquet(f"{folder}/links"), seed)
+
+
+def _contract(links: DataFrame, seed: int) -> DataFrame:
     if links.count() <= MAX_TASK_LINKS:
         return compact_checkpoint(links.coalesce(1).mapInArrow(_resolve_in_memory, "node long, root long"))
 
@@ -47,8 +58,11 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
 
 def _resolve_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
+    if ends:
+        yield _resolve(ends)
+
+
+def _resolve(ends: list[np.ndarray]) -> pa.RecordBatch:
     nodes, positions = np.unique(np.hstack(ends).ravel(), return_inverse=True)
     one, other = positions.reshape(2, -1)
     parent = np.arange(len(nodes))
@@ -58,43 +72,53 @@ def _resolve_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         while not np.array_equal(parent, parent[parent]):
             parent = parent[parent]
         one, other = parent[one], parent[other]
-    yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+    return pa.record_batch({"node": nodes, "root": nodes[parent]})
 
 
-def components_within_groups(members: DataFrame, link_test: LinkTest) -> DataFrame:
+def components_within_groups(
+    members: DataFrame, link_test: LinkTest, *, deferred: DataFrame | None = None, pooled_rows: int = 1
+) -> DataFrame:
     """The components (``node``, ``root``) of the pairs that share a group and pass ``link_test``.
 
     ``members`` has ``group``, ``node``, the number of ``blocks`` into which the group must be cut for two of them
-    to fit a task, and what the test reads. Nodes without a link are left out.
+    to fit a task, the ``load`` or share of a block that the member takes, and what the test reads. Nodes without a
+    link are left out.
 
     No pair is ever a row: a tile of members yields only a spanning forest. A large group is first dealt into blocks
-    in two ways, which connects most of a crowd of near copies at linear cost. Pairs inside its largest component
-    can then change nothing and are skipped, while every other pair meets in some tile.
+    in two ways, which connects most of a crowd of near copies at linear cost. Pairs inside a component can then
+    change nothing and are skipped, while every other pair meets in some tile.
+
+    ``deferred`` has the members of further groups, which mostly repeat links and so take only that second step.
+    Tiles of up to ``pooled_rows`` rows are handed to the test many at once.
     """
-    payload = [name for name in members.columns if name not in ("group", "blocks")]
+    payload = ["root", *(name for name in members.columns if name not in ("group", "node", "blocks", "load"))]
 
     def forests(tiled: DataFrame, *tile: Column | str) -> DataFrame:
         # Tiles whose keys collide are merged, which costs a few more tests and loses none.
         keyed = tiled.select(F.xxhash64("group", *tile).alias("tile"), *payload)
-        in_order = keyed.repartition("tile").sortWithinPartitions("tile", "node")
-        return in_order.mapInArrow(partial(_spanning_forests, link_test), "node long, root long")
+        in_order = keyed.repartition("tile").sortWithinPartitions("tile", "root")
+        return in_order.mapInArrow(partial(_spanning_forests, link_test, pooled_rows), "node long, root long")
 
     def block(count: str, deal: Column) -> Column:
         return F.pmod(F.xxhash64("group", "node", deal), F.col(count))
 
-    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
+    dealt = members.selectExpr("*", "node AS root", "explode(sequence(1, least(blocks, 2))) AS deal")
     found = connected_components(forests(dealt, "deal", block("blocks", F.col("deal"))))
     large = members.where("blocks > 1")
+    if deferred is not None:
+        large = large.unionByName(deferred)
     if large.isEmpty():
         return found
 
     placed = large.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unsettled = Lookup(_largest_components(placed).where("outer_blocks > 0")).join(placed, "group", "inner")
+    unsettled = Lookup(_largest_components(placed))
+    if not unsettled.bytes:
+        return found
     # Blocks outside the largest component are numbered first. They meet all blocks, and the others meet only them.
     is_inner = F.col("root") == F.col("largest")
     inner_block = F.col("outer_blocks") + block("inner_blocks", F.lit(0))
     partners = F.col("outer_blocks") + F.when(is_inner, 0).otherwise(F.col("inner_blocks"))
-    tiled = unsettled.select(
+    tiled = unsettled.join(placed, "group", "inner").select(
         "*",
         F.when(is_inner, inner_block).otherwise(block("outer_blocks", F.lit(0))).alias("own"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
@@ -103,31 +127,35 @@ def components_within_groups(members: DataFrame, link_test: LinkTest) -> DataFra
 
 
 def _largest_components(placed: DataFrame) -> DataFrame:
-    """Each group's largest component, and how many blocks the members inside and outside it need."""
+    """The largest component of each group that has several, and the blocks that members inside and outside it need."""
     return (
-        placed.groupBy("group", "blocks", "root")
-        .count()
-        .groupBy("group", "blocks")
-        .agg(F.max(F.struct("count", "root")).alias("top"), F.sum("count").alias("size"))
+        placed.groupBy("group", "root")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
+        .agg(F.max(F.struct("load", "root")).alias("top"), F.sum("load").alias("load"), F.count("*").alias("roots"))
+        .where("roots > 1")
         .selectExpr(
-            "group",
-            "top.root AS largest",
-            "ceil(blocks * (top.count / size)) AS inner_blocks",
-            "ceil(blocks * ((size - top.count) / size)) AS outer_blocks",
+            "group", "top.root AS largest", "ceil(top.load) AS inner_blocks", "ceil(load - top.load) AS outer_blocks"
         )
     )
 
 
-def _spanning_forests(link_test: LinkTest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_tiles(batches):
-        tiles, nodes = batch["tile"].to_numpy(), batch["node"].to_numpy()
-        cuts = [0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1).tolist(), len(tiles)]
-        roots = np.arange(len(tiles))
-        for start, end in zip(cuts, cuts[1:]):
-            if end - start > 1:
-                roots[start:end] = start + _search(end - start, link_test(batch.slice(start, end - start)))
-        is_link = nodes != nodes[roots]
-        yield pa.record_batch({"node": nodes[is_link], "root": nodes[roots][is_link]})
+def _spanning_forests(
+    link_test: LinkTest, pooled_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Links between the components that the rows are known to be in: one for each that joins another."""
+    for batch in filter(len, _whole_tiles(batches)):
+        known = batch["root"].to_numpy()
+        _, starts, sizes = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+        is_pooled, links = sizes <= pooled_rows, []
+        if (sizes[is_pooled] > 1).any():
+            tile_ends = np.where(is_pooled, starts + sizes, 0).repeat(sizes)
+            links.extend(known[pairs] for pairs in _linked_pairs(tile_ends, link_test(batch)))
+        for start, size in zip(starts[~is_pooled], sizes[~is_pooled]):
+            links.append(_search(known[start : start + size], link_test(batch.slice(start, size))))
+        if links:
+            forest = _resolve(links)
+            yield forest.filter(pc.not_equal(forest["node"], forest["root"]))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,15 +170,28 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _search(size: int, is_linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The first position of each position's component. Members that are reached are never tested together."""
-    roots, unreached = np.arange(size), np.arange(size)
-    while len(unreached) > 1:
-        root, unreached = unreached[0], unreached[1:]
-        frontier = [root]
+def _linked_pairs(tile_ends: np.ndarray, is_linked: PairTest) -> Iterator[np.ndarray]:
+    """Test every position against the next, then the next but one, and so on to the end of its tile."""
+    ones, step = np.arange(len(tile_ends)), 1
+    while len(ones := ones[ones + step < tile_ends[ones]]):
+        linked = ones[is_linked(ones, ones + step)]
+        yield np.stack([linked, linked + step])
+        step += 1
+
+
+def _search(known: np.ndarray, is_linked: PairTest) -> np.ndarray:
+    """The ``known`` components of a tile's rows, above their roots. Rows that are reached are never tested together."""
+    names, components, sizes = np.unique(known, return_inverse=True, return_counts=True)
+    roots = np.arange(len(names))
+    # The largest component comes last, when nothing is left to test it against.
+    unreached = np.lexsort([components, sizes[components]])
+    while len(unreached) and (root := components[unreached[0]]) != components[unreached[-1]]:
+        frontier, unreached = list(unreached[: sizes[root]]), unreached[sizes[root] :]
         while frontier and len(unreached):
             hits = is_linked(frontier.pop(), unreached)
-            reached, unreached = unreached[hits], unreached[~hits]
-            roots[reached] = root
-            frontier.extend(reached)
-    return roots
+            if hits.any():
+                roots[components[unreached[hits]]] = root
+                is_reached = roots[components[unreached]] == root
+                frontier.extend(unreached[is_reached])
+                unreached = unreached[~is_reached]
+    return np.stack([names, names[roots]])

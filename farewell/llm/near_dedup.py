@@ -8,7 +8,7 @@
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewell.llm.batches import split_words, with_computed
-from farewell.llm.components import components_within_groups
+from farewell.llm.batches import offsets_of, split_words, with_computed
+from farewell.llm.components import PairTest, components_within_groups
 from farewell.llm.corpus import keep_rows, row_key, text_digest
-from farewell.operators.skew import Lookup, hot_keys, lookup_join
+from farewell.operators.skew import KeyFilter, Lookup, lookup_join, salt_count
 from farewell.session import checkpoint, compact_checkpoint
 
 # A block is what a task compares with one other block.
@@ -31,8 +31,18 @@ BLOCK_SHINGLES = 250_000
 # Forty bits per coordinate keep unrelated documents out of each other's lists up to some 10^11 documents.
 VALUE_BYTES = 5
 COORDINATE_BITS = 10
+# The postings of a chunk of nodes are counted together, and those of a bucket of lists are added up together.
+CHUNK_POSTINGS = 1 << 19
+BUCKET_POSTINGS = 1 << 19
+# Lists up to this length are all merged at once. Of its longer ones, a node first tries only a few.
+SHORT_LIST_NODES = 16
+TRIED_LISTS = 2
 
 _SHINGLES_AT_ONCE = 256
+_POOLED_NODES = 64
+_DIGEST_CHARACTERS = 64
+# A list, how many nodes it has, and the sum of their hashes.
+_SUMMARY = np.dtype([("list", "<i8"), ("length", "<i8"), ("group", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -167,64 +177,126 @@ def _byte_rows(values: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(values), -1)
 
 
-def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each node and coordinate. A ``list`` is the value, followed by the coordinate in the low bits."""
-    for batch in filter(len, batches):
-        planes = _byte_rows(batch["signature"]).reshape(len(batch), VALUE_BYTES, -1)
-        lists = np.arange(planes.shape[2])
-        for byte in range(VALUE_BYTES):
-            lists = lists | planes[:, byte].astype(np.int64) << (COORDINATE_BITS + 8 * byte)
-        yield pa.record_batch({"list": lists.ravel(), "node": batch["node"].to_numpy().repeat(planes.shape[2])})
-
-
-def _shared_lists(postings: DataFrame) -> DataFrame:
-    """The postings in lists of two nodes or more, each with its list's ``length`` and a hash of its nodes, ``group``.
-
-    Lists are summed up where they are sorted, but for the few hot ones, which no single task should see.
-    """
-    summaries = {"length": F.count("*"), "group": F.bit_xor(F.xxhash64("node"))}
-    hot = hot_keys(postings, ["list"])
-    is_hot = F.xxhash64("list").isin(hot)
-    # Left to itself, the window would hash the nodes first, and send the hashes through the shuffle as well.
-    by_list = postings.where(~is_hot).repartition("list")
-    summed = by_list.withColumns({name: s.over(Window.partitionBy("list")) for name, s in summaries.items()})
-    if hot:
-        hot_lists = postings.where(is_hot).groupBy("list").agg(*(s.alias(name) for name, s in summaries.items()))
-        summed = summed.unionByName(postings.join(F.broadcast(hot_lists), "list"))
-    return summed.where("length > 1")
+def _lists(signatures: np.ndarray) -> np.ndarray:
+    """The list of each node and coordinate: the value, followed by the coordinate in the low bits."""
+    planes = signatures.reshape(len(signatures), VALUE_BYTES, -1)
+    lists = np.arange(planes.shape[2])
+    for byte in range(VALUE_BYTES):
+        lists = lists | planes[:, byte].astype(np.int64) << (COORDINATE_BITS + 8 * byte)
+    return lists
+
+
+def _sums(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    sums = np.zeros(positions.max() + 1, np.int64)
+    np.add.at(sums, positions, values)
+    return sums
+
+
+def _packed(summaries: np.ndarray, key: str, values: np.ndarray) -> dict[str, pa.Array]:
+    """One row for each run of summaries with the same value of a key."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    runs = [run.tobytes() for run in np.split(summaries, starts)[1:]]
+    return {key: pa.array(values[starts]), "summaries": pa.array(runs, pa.binary())}
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["summaries"].to_pylist()), _SUMMARY)
+
+
+def _count_lists(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's part of its lists. Values are evenly spread, so a bucket is a range of them."""
+    width = (1 << (COORDINATE_BITS + 8 * VALUE_BYTES)) // buckets + 1
+    for batch in batches:
+        for chunk, start, size in zip(*np.unique(batch["chunk"].to_numpy(), return_index=True, return_counts=True)):
+            nodes = batch.slice(start, size)
+            postings = _lists(_byte_rows(nodes["signature"]))
+            lists, positions, lengths = np.unique(postings.ravel(), return_inverse=True, return_counts=True)
+            hashes = _scramble(~nodes["node"].to_numpy().view(np.uint64)).view(np.int64).repeat(postings.shape[1])
+            summaries = np.column_stack([lists, lengths, _sums(hashes, positions)])
+            rows = _packed(summaries, "bucket", lists // width)
+            yield pa.record_batch({"chunk": np.full(len(rows["bucket"]), chunk), **rows})
+
+
+def _shared_lists(bucket: pa.Table) -> pa.Table:
+    """Add up the parts of a bucket's lists, and tell each chunk the totals of its lists of two nodes or more."""
+    summaries = _unpacked(bucket).copy()
+    positions = pa.array(summaries["list"]).dictionary_encode().indices.to_numpy()
+    for name in ("length", "group"):
+        summaries[name] = _sums(summaries[name], positions)[positions]
+    chunks = bucket["chunk"].to_numpy().repeat(pc.binary_length(bucket["summaries"]).to_numpy() // _SUMMARY.itemsize)
+    shared = np.flatnonzero(summaries["length"] > 1)
+    return pa.table(_packed(summaries.take(shared), "chunk", chunks[shared]))
+
+
+def _choose_prefixes(similarity: Similarity, nodes: pa.Table, shared: pa.Table) -> pa.Table:
+    """The prefixes of one chunk. A list that is not shared stands first, and is then left out."""
+    summaries = np.append(_unpacked(shared), np.zeros(1, _SUMMARY))
+    signatures = _byte_rows(nodes["signature"].combine_chunks())
+    found = pc.index_in(pa.array(_lists(signatures).ravel()), pa.array(summaries["list"][:-1]))
+    found = found.fill_null(-1).to_numpy().reshape(len(nodes), -1)
+    chosen = np.flatnonzero((found >= 0).sum(axis=1) >= similarity.min_collisions)
+    lengths, groups = summaries["length"][found[chosen]], summaries["group"][found[chosen]]
+    order = np.lexsort([groups, lengths])[:, : similarity.prefix_length]
+    lengths, groups = np.take_along_axis(lengths, order, 1), np.take_along_axis(groups, order, 1)
+    merged = lengths > 1
+    merged[:, 1:] &= groups[:, 1:] != groups[:, :-1]
+    lists = pa.StructArray.from_arrays([lengths[merged], groups[merged]], ["length", "group"])
+    prefixes = pa.ListArray.from_arrays(offsets_of(merged.sum(axis=1)).astype(np.int32), lists)
+    sketches = pa.array([sketch.tobytes() for sketch in signatures[chosen, : similarity.coordinates]], pa.binary())
+    described = nodes.select(["node", "row", "n_shingles"]).take(chosen)
+    return described.append_column("sketch", sketches).append_column("prefix", prefixes)
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that can reach the match threshold, each with the shared lists among its shortest ones.
 
-    Near copies share dozens of lists with the very same nodes, of which one is enough to merge.
+    Near copies share dozens of lists with the very same nodes, of which one is enough to merge. So a list is given as
+    its ``length`` and a hash of its nodes, ``group``. Postings are summed per chunk of nodes and shuffled many to a
+    row, so that even a list of all nodes reaches its task as one summary per chunk.
     """
-    postings = nodes.select("node", "signature").mapInArrow(_post, "list long, node long")
-    # A task holds few postings of any one node, so gathering them before the shuffle would only sort them once more.
+    chunks = nodes.withColumn("chunk", F.expr(f"node DIV {CHUNK_POSTINGS // similarity.coordinates}"))
+    buckets = max(salt_count(nodes), nodes.count() * similarity.coordinates // BUCKET_POSTINGS)
     shared = (
-        _shared_lists(postings)
-        .repartition("node")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("length", "group")).alias("lists"))
-        .where(F.size("lists") >= similarity.min_collisions)
+        chunks.select("chunk", "node", "signature")
+        .mapInArrow(partial(_count_lists, buckets), "chunk long, bucket long, summaries binary")
+        .groupBy("bucket")
+        .applyInArrow(_shared_lists, "chunk long, summaries binary")
+    )
+    described = chunks.select("chunk", "node", "row", "n_shingles", "signature").groupBy("chunk")
+    return described.cogroup(shared.groupBy("chunk")).applyInArrow(
+        lambda chunk, lists: _choose_prefixes(similarity, chunk, lists),
+        "node long, row string, n_shingles long, sketch binary, prefix array<struct<length: long, group: long>>",
     )
-    prefix = F.array_distinct(F.slice(F.sort_array("lists"), 1, F.size("lists") - (similarity.min_collisions - 1)))
-    sketch = F.substring("signature", 1, similarity.coordinates)
-    described = nodes.select("node", "row", "n_shingles", sketch.alias("sketch"))
-    return shared.select("node", prefix.alias("prefix")).join(described, "node")
 
 
 def _candidate_clusters(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    postings = prefixes.select("node", "n_shingles", "sketch", F.inline("prefix"))
-    members = postings.withColumn("blocks", F.ceil(F.col("length") / BLOCK_NODES)).drop("length")
-    return components_within_groups(members, partial(_collision_test, similarity))
+    """A crowd of near copies meets in dozens of long lists. A few connect it, and the rest only add what is missing."""
+
+    def members(lists: Column) -> DataFrame:
+        postings = prefixes.select("node", "n_shingles", "sketch", F.inline(lists))
+        sizes = {"blocks": F.ceil(F.col("length") / BLOCK_NODES), "load": F.lit(1 / BLOCK_NODES)}
+        return postings.withColumns(sizes).drop("length")
+
+    short = F.filter("prefix", lambda shared: shared["length"] <= SHORT_LIST_NODES)
+    long = F.filter("prefix", lambda shared: shared["length"] > SHORT_LIST_NODES)
+    # Similar nodes draw the same lists. A trial is a group of its own, beside the whole list that is deferred.
+    drawn = F.sort_array(F.transform(long, lambda shared: F.array(F.xxhash64(shared["group"]), shared["length"])))
+    tried = F.transform(
+        F.slice(drawn, 1, TRIED_LISTS), lambda draw: F.struct(draw[1].alias("length"), draw[0].alias("group"))
+    )
+    return components_within_groups(
+        members(F.concat(short, tried)),
+        partial(_collision_test, similarity),
+        deferred=members(long),
+        pooled_rows=_POOLED_NODES,
+    )
 
 
-def _collision_test(similarity: Similarity, tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+def _collision_test(similarity: Similarity, tile: pa.RecordBatch) -> PairTest:
     """One byte per coordinate can only overstate the collisions, so no pair above the threshold is lost."""
     sketches, sizes = _byte_rows(tile["sketch"]), tile["n_shingles"].to_numpy()
 
-    def is_candidate(one: int, others: np.ndarray) -> np.ndarray:
+    def is_candidate(one: int | np.ndarray, others: np.ndarray) -> np.ndarray:
         collisions = (sketches[others] == sketches[one]).sum(axis=1, dtype=np.uint16)
         smaller, larger = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
         return (collisions >= similarity.min_collisions) & (100 * smaller >= similarity.percent * larger)
@@ -236,24 +308,38 @@ def _confirm(docs: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     """The exact components inside each cluster of candidates."""
 
     def with_blocks(members: DataFrame) -> DataFrame:
-        load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
-        blocks = F.least(F.ceil(load), F.count("*"))
-        return Lookup(members.groupBy("group").agg(blocks.alias("blocks"))).join(members, "group")
-
-    members = compact_checkpoint(with_blocks(candidates.drop("sketch").withColumnRenamed("root", "group")))
-    # A sprawling cluster is cheaper to check list by list, as that copies a text only once per list of its prefix.
-    sprawls = F.col("blocks") > similarity.prefix_length
-    if not members.where(sprawls).isEmpty():
-        lists = F.transform("prefix.group", lambda shared: F.xxhash64("group", shared))
-        by_list = members.where(sprawls).drop("blocks").withColumn("group", F.explode(lists))
-        members = members.where(~sprawls).unionByName(with_blocks(by_list))
-    places = members.groupBy("row", "node").agg(F.collect_list(F.struct("group", "blocks")).alias("places"))
-    texts = Lookup(places).join(docs.select(row_key(text_digest()).alias("row"), "text"), "row", "inner")
-    texts = checkpoint(texts.dropDuplicates(["row"]).drop("row"))
+        return Lookup(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))).join(members, "group")
+
+    load = F.least(F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES), F.lit(1.0))
+    clustered = candidates.select("node", "row", "prefix", F.col("root").alias("group"), load.alias("load"))
+    members = with_blocks(compact_checkpoint(clustered))
+    large = members.where(F.col("blocks") > similarity.prefix_length).drop("blocks")
+    if not large.isEmpty():
+        postings = large.withColumn("list", F.explode("prefix.group")).drop("prefix")
+        sprawling = Lookup(_sprawling(large, postings))
+        by_list = sprawling.join(postings, "group", "left_semi").withColumn("group", F.xxhash64("group", "list"))
+        whole = sprawling.join(members.drop("prefix"), "group", "left_anti")
+        members = whole.unionByName(with_blocks(by_list.drop("list")))
+    place = F.struct("group", "blocks", "load")
+    places = Lookup(members.groupBy("row", "node").agg(F.collect_list(place).alias("places")))
+    # What follows the digest in a row's key is its id, which rules most texts out before they are hashed or shuffled.
+    ids = KeyFilter(places.rows, F.substr("row", F.lit(_DIGEST_CHARACTERS + 1)))
+    texts = ids.keep(docs.select("doc_id", "text"), row_key(F.lit("")))
+    texts = texts.select(row_key(text_digest()).alias("row"), "text")
+    texts = checkpoint(places.join(texts, "row", "inner").dropDuplicates(["row"]).drop("row"))
     return components_within_groups(texts.select("node", "text", F.inline("places")), partial(_exact_test, similarity))
 
 
-def _exact_test(similarity: Similarity, tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+def _sprawling(members: DataFrame, postings: DataFrame) -> DataFrame:
+    """The clusters that take fewer tiles list by list. A chain does; a crowd would be compared again in every list."""
+    tiles = F.greatest(F.sum("load"), F.sum("load") ** 2)
+    whole = members.groupBy("group").agg(tiles.alias("whole"))
+    lists = postings.groupBy("group", "list").agg(tiles.alias("tiles"))
+    by_list = lists.groupBy("group").agg(F.sum("tiles").alias("by_list"))
+    return whole.join(by_list, "group").where("by_list < whole").select("group")
+
+
+def _exact_test(similarity: Similarity, tile: pa.RecordBatch) -> PairTest:
     """Sets are rows of bits, one for each shingle that two texts of the tile share."""
     sets = list(shingle_sets(tile["text"], similarity.words))
     sizes = np.array([len(shingles) for shingles in sets])
@@ -263,7 +349,7 @@ def _exact_test(similarity: Similarity, tile: pa.RecordBatch) -> Callable[[int,
     bits = np.zeros((len(sets), columns.max(initial=0) // 64 + 1), np.uint64)
     np.bitwise_or.at(bits, (rows, columns // 64), 1 << (columns % 64).astype(np.uint64))
 
-    def is_linked(one: int, others: np.ndarray) -> np.ndarray:
+    def is_linked(one: int | np.ndarray, others: np.ndarray) -> np.ndarray:
         common = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
         return 100 * common >= similarity.percent * (sizes[others] + sizes[one] - common)
 

@@ -2,8 +2,10 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from farewell.llm import components, jobs, near_dedup
 from farewell.llm.jobs_sql import NEAR_DUPLICATES_SQL
@@ -85,6 +87,48 @@ def test_components_of_more_links_than_one_task_takes(spark, monkeypatch):
     assert {one: {node for node in nodes if roots[node] == roots[one]} for one in nodes} == partition(nodes, links)
 
 
+def test_the_estimated_size_of_components_does_not_compound_from_step_to_step(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_TASK_LINKS", 60)
+    links = spark.range(200).select(F.col("id").alias("node"), (F.col("id") + 1).alias("root"))
+    for _ in range(8):
+        links = links.join(spark.range(200).toDF("node"), "node")
+    estimate = components.connected_components(links)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimate)) < 30
+
+
+def test_a_crowd_is_not_linked_again_in_every_list_that_it_shares(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 64)
+    links, forests = spark.sparkContext.accumulator(0), components._spanning_forests.__name__
+
+    def counted(*arguments):
+        for forest in getattr(components, forests)(*arguments):
+            links.add(len(forest))
+            yield forest
+
+    monkeypatch.setattr(components, forests, counted)
+    rows = [(seed, edited(prose(1, 200), 2, seed)) for seed in range(400)]
+    assert found(documents(spark, rows), 2) == in_order(brute_force(rows, 2))
+    assert len(rows) < links.value < 10 * len(rows)
+
+
+def test_a_large_cluster_is_confirmed_list_by_list_only_if_it_sprawls(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 800)
+    words = prose(2, 8_100).split()
+    chain = [(step, " ".join(words[8 * step :][:100])) for step in range(1_000)]
+    crowd = [(1_000 + seed, edited(prose(1, 100), 1, seed)) for seed in range(450)]
+    with mock.patch.object(near_dedup, "components_within_groups", wraps=components.components_within_groups) as search:
+        result = found(documents(spark, chain + crowd), 2)
+    assert {doc_id: first for doc_id, _, first, _ in result} == {n: n // 1_000 * 1_000 for n in range(1_450)}
+    copies = dict(search.call_args.args[0].groupBy(F.col("text").rlike("edit[0-9]")).count().collect())
+    assert copies[True] == len(crowd) and copies[False] > len(chain)
+
+
+def test_lists_that_span_chunks_of_nodes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CHUNK_POSTINGS", 7 * Similarity().coordinates)
+    rows = [(seed, edited(prose(seed % 23 % 12, 100), seed % 9, seed)) for seed in range(300)]
+    assert found(documents(spark, rows), 2) == in_order(brute_force(rows, 2))
+
+
 def test_dropping_keeps_all_columns_of_one_row_per_group(spark):
     rows = [(3, prose(1, 200)), (2, edited(prose(1, 200), 1, 0)), (5, prose(2)), (5, prose(2)), (6, None), (7, None)]
     docs = with_clashes(documents(spark, rows), "kept _key _rank")
