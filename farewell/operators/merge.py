@@ -94,6 +94,11 @@ def profiles_after_each_batch(stored: DataFrame, batches: DataFrame, may_raise:
     return _merged(profile_pairs(stored, accumulated, "right"), "was_raised", "batch_no")
 
 
+def profiles_after_only_batch(stored: DataFrame, batch: DataFrame, may_raise: str) -> DataFrame:
+    """``profiles_after_each_batch`` for a single ``batch_no``, which leaves nothing to accumulate."""
+    return _merged(profile_pairs(stored, batch.withColumn(BOOKING_GAP, _booking_gap()), "right"), may_raise, "batch_no")
+
+
 def preview_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """For each rider of the batch: whether a merge would insert or update, and what it would combine."""
     return profile_pairs(stored, batch, "right").selectExpr(

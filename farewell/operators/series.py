@@ -7,6 +7,7 @@ that history. It is instead cut down to the riders and ids of the batches before
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,19 @@ from farewell.functions.periods import ALL_TIME, Period
 from farewell.functions.time import timestamp
 from farewell.operators import metrics, profile
 from farewell.operators.extracts import Activity, with_rider
-from farewell.operators.skew import Lookup
+from farewell.operators.skew import Census, KeyFilter, Lookup
 from farewell.schemas import EARLY_RIDES
 
 BY_RIDER_AND_BATCH = ["rider_id", "batch_no"]
 
 
+class Members(NamedTuple):
+    """The riders of some batches: each with ``registered_on``, and a filter that all their ids pass."""
+
+    accounts: DataFrame
+    ids: KeyFilter
+
+
 def build_batches(
     history: Activity,
     periods: Sequence[Period],
@@ -34,8 +42,15 @@ def build_batches(
     each of them, or else once in all of ``counted_once_in``, which may reach back to batches of earlier runs and for
     which ``history`` must hold the searches. ``has_early_ride`` says whether one lies in the batch's own period.
     """
+    return batches_and_members(history, periods, counted_once_in, cancellations_since)[0]
+
+
+def batches_and_members(
+    history: Activity, periods: Sequence[Period], counted_once_in: Period | None, cancellations_since: datetime | None
+) -> tuple[DataFrame, Members]:
+    """``build_batches``, and who is in them."""
     span = Period(periods[0].start, periods[-1].end)
-    accounts, own = _narrowed(history, span, counted_once_in or span)
+    members, own = _narrowed(history, span, counted_once_in or span)
     searches = own.searches.withColumn("batch_no", _batch_no("created_at", periods))
     bookings = own.bookings.withColumn("batch_no", _batch_no("booking_created_at", periods))
 
@@ -49,16 +64,10 @@ def build_batches(
             return within.contains(moment)
         return first_batch_with(within.contains(moment) & counted_once_in.contains(moment), identifier)
 
-    registrations = accounts.select("rider_id", _batch_no("registered_on", periods).alias("batch_no"))
-    seen = (
-        metrics.distinct_searches(searches, BY_RIDER_AND_BATCH)
-        .withColumn("counts", counts("last_sent_at", "bap_sr_id"))
-        .unionByName(registrations.where("batch_no >= 0"), allowMissingColumns=True)
-        .groupBy(BY_RIDER_AND_BATCH)
-        .agg(*metrics.search_measures(counts=F.col("counts")))
-    )
     cancellable = Period.after(cancellations_since) if cancellations_since else ALL_TIME
-    flagged = profile.bookings_with_outcomes(own._replace(bookings=bookings), [*BY_RIDER_AND_BATCH, "registered_on"])
+    # A census of the narrowed bookings would run their joins a second time.
+    by, census = [*BY_RIDER_AND_BATCH, "registered_on"], Census(history.bookings, ["booking_id"])
+    flagged = profile.bookings_with_outcomes(own._replace(bookings=bookings), by, census)
     flagged = flagged.withColumns(
         {
             "counts": counts("last_booked_at", "booking_id"),
@@ -66,16 +75,50 @@ def build_batches(
             "is_early": first_batch_with(metrics.is_early("first_ridden_at"), "booking_id"),
         }
     )
-    so_far = Window.partitionBy("rider_id").orderBy("batch_no")
-    profiles = (
-        seen.join(profile.booking_totals(flagged, BY_RIDER_AND_BATCH), BY_RIDER_AND_BATCH, "full")
-        .withColumn(EARLY_RIDES, F.sum(EARLY_RIDES).over(so_far))
-        .where("batch_no >= 0")
-        .join(accounts, "rider_id")
-        .withColumn("has_early_ride", F.coalesce(metrics.is_early("first_ride_date"), F.lit(False)))
-    )
+    if len(periods) == 1:
+        profiles = _only_batch(members.accounts, searches, flagged)
+    else:
+        registrations = members.accounts.select("rider_id", _batch_no("registered_on", periods).alias("batch_no"))
+        seen = (
+            metrics.distinct_searches(searches, BY_RIDER_AND_BATCH)
+            .withColumn("counts", counts("last_sent_at", "bap_sr_id"))
+            .unionByName(registrations.where("batch_no >= 0"), allowMissingColumns=True)
+            .groupBy(BY_RIDER_AND_BATCH)
+            .agg(*metrics.search_measures(counts=F.col("counts")))
+        )
+        so_far = Window.partitionBy("rider_id").orderBy("batch_no")
+        profiles = (
+            seen.join(profile.booking_totals(flagged, BY_RIDER_AND_BATCH), BY_RIDER_AND_BATCH, "full")
+            .withColumn(EARLY_RIDES, F.sum(EARLY_RIDES).over(so_far))
+            .where("batch_no >= 0")
+            .join(members.accounts, "rider_id")
+        )
+    profiles = profiles.withColumn("has_early_ride", F.coalesce(metrics.is_early("first_ride_date"), F.lit(False)))
     ends = F.array(*(timestamp(period.end) for period in periods))
-    return profile.finish(profiles, ends[F.col("batch_no")], "batch_no", "has_early_ride")
+    return profile.finish(profiles, ends[F.col("batch_no")], "batch_no", "has_early_ride"), members
+
+
+def _only_batch(accounts: DataFrame, searches: DataFrame, bookings: DataFrame) -> DataFrame:
+    """A single batch needs no running sums, so searches are shuffled once and whole profiles are never dealt again.
+
+    Earlier rows keep their ids from counting again, and add nothing but their early rides.
+    """
+    is_current = F.col("batch_no") == 0
+    sent_at = F.when(is_current, F.col("created_at"))
+    seen = (
+        searches.groupBy("rider_id", "bap_sr_id")
+        .agg(
+            F.min(sent_at).alias("first_sent_at"),
+            F.max(sent_at).alias("last_sent_at"),
+            F.bool_and(is_current).alias("counts"),
+        )
+        .groupBy("rider_id")
+        .agg(*metrics.search_measures(counts=F.col("counts")))
+    )
+    dates = ("first_booked_at", "last_booked_at", "first_ridden_at", "last_ridden_at")
+    current = {name: F.when(is_current, F.col(name)) for name in (*dates, "counts", "counts_if_cancelled")}
+    totals = profile.booking_totals(bookings.withColumns(current))
+    return accounts.join(seen, "rider_id", "left").join(totals, "rider_id", "left").withColumn("batch_no", F.lit(0))
 
 
 def _batch_no(moment: str, periods: Sequence[Period]) -> Column:
@@ -86,10 +129,11 @@ def _batch_no(moment: str, periods: Sequence[Period]) -> Column:
     return number
 
 
-def _narrowed(history: Activity, span: Period, remembered: Period) -> tuple[DataFrame, Activity]:
-    """The registrations of the span's riders, and what the span needs of the history.
+def _narrowed(history: Activity, span: Period, remembered: Period) -> tuple[Members, Activity]:
+    """The span's riders, and what the span needs of the history.
 
     Beside its own rows, those are its riders' early rides, and earlier rows of its own ids from ``remembered`` on.
+    Some other rows pass the filters too, and change no batch.
     """
     searches = with_rider(history.searches).where(span.contains("created_at"))
     in_span = span.contains("booking_created_at")
@@ -103,18 +147,22 @@ def _narrowed(history: Activity, span: Period, remembered: Period) -> tuple[Data
         .where(F.col("active") | span.contains("registered_on"))
         .drop("active")
     )
-    booking_ids = Lookup(bookings.where(in_span).select("booking_id", F.lit(True).alias("is_current")).distinct())
-    own = members.join(bookings.where(Period(end=span.end).contains("booking_created_at")), "rider_id", "inner")
+    rider_ids, booking_ids = KeyFilter(members.rows, "rider_id"), KeyFilter(bookings.where(in_span), "booking_id")
+    so_far = rider_ids.keep(bookings.where(Period(end=span.end).contains("booking_created_at")), "rider_id")
+    own = members.join(so_far, "rider_id", "inner")
     needed = in_span | is_completed("booking_status") & metrics.is_early("booking_created_at")
 
-    if remembered.start != span.start:
+    if remembered.start == span.start:
+        own = own.where(needed)
+    else:
         earlier = history.searches.where(Period(remembered.start, span.start).contains("created_at"))
-        search_ids = Lookup(searches.select("bap_sr_id").distinct())
-        searches = searches.unionByName(search_ids.join(earlier, "bap_sr_id", "left_semi"))
-        own, needed = booking_ids.join(own, "booking_id"), needed | F.col("is_current")
-    return members.rows, history._replace(
+        # After a long pause, gathering the span's own ids would cost more than shuffling all that came before.
+        if not remembered.start or span.end - span.start < span.start - remembered.start:
+            earlier = KeyFilter(searches, "bap_sr_id").keep(earlier, "bap_sr_id")
+        searches, own = searches.unionByName(earlier), booking_ids.keep(own, "booking_id", also=needed)
+    return Members(members.rows, rider_ids), history._replace(
         searches=searches,
-        bookings=own.where(needed),
-        cancellations=booking_ids.join(history.cancellations, "booking_id", "left_semi"),
-        rides=booking_ids.join(history.rides.drop("created_at"), "booking_id", "left_semi"),
+        bookings=own,
+        cancellations=booking_ids.keep(history.cancellations, "booking_id"),
+        rides=booking_ids.keep(history.rides.drop("created_at"), "booking_id"),
     )

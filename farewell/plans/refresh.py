@@ -232,7 +232,7 @@ def _first(figures: DataFrame) -> dict:
 def _batch_counts(profiles: VersionedTable, period: Period) -> dict:
     if str(period) not in profiles.batches:
         return {"inserted": 0, "updated": 0}
-    known = profiles.read_before(str(period)).select("rider_id", F.lit(True).alias("known"))
+    known = profiles.keys_before(str(period)).distinct().withColumn("known", F.lit(True))
     batch = profiles.read_batch(str(period)).join(known, "rider_id", "left")
     return _first(batch.selectExpr("count_if(known IS NULL) AS inserted", "count(known) AS updated"))
 

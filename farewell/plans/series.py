@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farewell import settings
 from farewell.functions.periods import ALL_TIME, Period, date_range, ist_dates
 from farewell.operators import audits, extracts, merge
-from farewell.operators.series import build_batches
+from farewell.operators.series import batches_and_members, build_batches
 from farewell.operators.skew import Lookup
 from farewell.plans import inputs
 from farewell.schemas import PROFILE
@@ -176,9 +176,11 @@ def merge_periods(
 ) -> None:
     """Merge the periods that follow a table's coverage, reading the sources and the profiles once for all."""
     series = Period(coverage(table).start or periods[0].start, periods[-1].end)
-    batches = build_batches(inputs.read_history(table.spark, data_dir, series), periods, series, cancellations_since)
-    changes = merge.profiles_after_each_batch(table.read(), batches, merge.AFTER_AN_EARLY_RIDE)
-    _store_each(table, changes, dict(enumerate(periods)))
+    history = inputs.read_history(table.spark, data_dir, series)
+    batches, members = batches_and_members(history, periods, series, cancellations_since)
+    stored = table.read(lambda rows: members.ids.keep(rows, "rider_id"))
+    merged = merge.profiles_after_each_batch if len(periods) > 1 else merge.profiles_after_only_batch
+    _store_each(table, merged(stored, batches, merge.AFTER_AN_EARLY_RIDE), dict(enumerate(periods)))
 
 
 def _store_each(table: VersionedTable, changes: DataFrame, periods: dict[int, Period]) -> None:

@@ -17,6 +17,7 @@ A table has one writer at a time. No earlier write is ever deleted: ``unused_fol
 can go.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
@@ -38,6 +39,9 @@ _NOTICE = "commit=0/REVISED-read-this-table-through-farewell.parquet"
 # More than a file without rows can have.
 _SURELY_FILLED_BYTES = 32 * 1024
 
+# Drops rows by their key alone, and so all versions of a key or none.
+KeyChoice = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
     """``extent`` is ``whole``, ``part``, ``empty`` (no folder), or ``from<n>``: the parts from n on, merged."""
@@ -87,13 +91,21 @@ class VersionedTable:
         """The batches applied so far, oldest first. A write that was given no name is listed as empty text."""
         return [commit.batch for commit in self._commits]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the returned rows."""
-        return self._combined(_live(self._commits))
+    def read(self, chosen: KeyChoice | None = None) -> DataFrame:
+        """The table as it is now. Later writes don't change the returned rows.
+
+        Keys that are not ``chosen`` are dropped as the files are scanned, before their versions are compared.
+        """
+        return self._combined(_live(self._commits), chosen)
 
     def read_before(self, batch: str) -> DataFrame:
         """The table as a batch finds it: the same rows before and after that batch is applied."""
-        return self._combined(_live(list(takewhile(lambda commit: commit.batch != batch, self._commits))))
+        return self._combined(self._parts_before(batch))
+
+    def keys_before(self, batch: str) -> DataFrame:
+        """The keys of ``read_before``, once for each stored version, which takes no shuffle."""
+        folders = self._data_folders(self._parts_before(batch))
+        return (self._scan(folders) if folders else empty_table(self.spark, self.schema)).select(*self.key)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch brought."""
@@ -172,15 +184,21 @@ class VersionedTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _combined(self, parts: list[Commit]) -> DataFrame:
+    def _parts_before(self, batch: str) -> list[Commit]:
+        return _live(list(takewhile(lambda commit: commit.batch != batch, self._commits)))
+
+    def _combined(self, parts: list[Commit], chosen: KeyChoice | None = None) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            return chosen(self._scan(folders)) if chosen else self._scan(folders)
+
         folders = self._data_folders(parts)
         if not folders:
             return empty_table(self.spark, self.schema)
         oldest, *later = folders
         if not (self.key and later):
-            return self._scan(folders).drop("commit")
+            return scan(folders).drop("commit")
         # The oldest part is the large one. While the later keys are few enough to broadcast, it is not shuffled.
-        base, changes = self._scan([oldest]), self._scan(later)
+        base, changes = scan([oldest]), scan(later)
         untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
         newest = changes.withColumn("_age", age).where("_age = 1").drop("_age") if later[1:] else changes

@@ -12,9 +12,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farewell.functions.periods import date_range
-from farewell.operators import ranks, series, skew
+from farewell import settings
+from farewell.functions.periods import Period, date_range
+from farewell.operators import merge, ranks, series, skew
 from farewell.plans import inputs, profiles, reports, riders, scoring, uploads, windows
+from farewell.plans.series import merge_periods, start_table
 from farewell.session import SHARED_FOLDER_SETTING, shared_folder
 from tests.support import assert_same_rows, session_settings
 
@@ -118,6 +120,32 @@ def test_a_days_batch_is_cut_down_to_its_own_riders_and_bookings_before_any_shuf
         assert 0 < getattr(own, name).count() < getattr(history, name).count() / 5
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_batch_with_too_many_ids_to_broadcast_still_shuffles_no_whole_history(spark, sample_dir, plan_of):
+    day = date_range("2025-01-10", "2025-01-10")
+    remembered = Period(settings.SINCE, day.end)
+    history = inputs.read_history(spark, sample_dir, remembered)
+    _, own = series._narrowed(history, day, remembered)
+    for name in ("searches", "rides", "cancellations"):
+        assert "hashpartitioning" not in plan_of(getattr(own, name))
+        assert 0 < getattr(own, name).count() < getattr(history, name).count() / 5
+
+
+def test_a_days_merge_takes_only_its_own_stored_profiles_and_full_filters_change_no_value(spark, sample_dir, tmp_path):
+    def merged(folder):
+        table = inputs.profile_table(spark, f"{tmp_path}/{folder}")
+        start_table(table, sample_dir, None)
+        for period in (date_range("2024-11-19", "2024-12-03"), date_range("2024-12-04", "2024-12-04")):
+            merge_periods(table, sample_dir, [period], settings.CANCELLATIONS_SINCE)
+        return table.read()
+
+    with mock.patch.object(merge, "profile_pairs", wraps=merge.profile_pairs) as pairs:
+        filtered = merged("filtered")
+    assert 0 < pairs.call_args.args[0].count() < filtered.count() / 5
+    with mock.patch.object(skew.KeyFilter, "_place", return_value=(F.lit(0).cast("long"), F.lit(1))):
+        assert_same_rows(filtered, merged("unfiltered"))
+
+
 def test_a_table_that_jobs_keep_is_scored_without_a_shuffle(spark, awkward_dir, tmp_path, plan_of):
     inputs.profile_table(spark, str(tmp_path)).replace(inputs.read_profiles(spark, awkward_dir))
     assert "Exchange" not in plan_of(scoring.score_riders(spark, awkward_dir, profile_path=str(tmp_path)))
